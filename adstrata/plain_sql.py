@@ -1,8 +1,9 @@
 """What each job returns, stated once more in plain DuckDB SQL over the raw tables.
 
-The statements are in the `sql` folder of each package, named after the job. They favour clarity
-over speed and share no code with the jobs, so the tests use them as an independent check. The
-definitions that they build on, such as `standing` and `chain`, are in `sources/sql`.
+The statements are in the `sql` folder of each package, named after the job and written for its
+default parameters. They favour clarity over speed and share no code with the jobs, so the tests
+use them as an independent check. A statement may read another as if it were a table; those that
+many build on, such as `standing` and `chain`, are in `sources/sql`.
 """
 
 from __future__ import annotations
@@ -11,25 +12,27 @@ import re
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
-DEFINITIONS = PACKAGE / "sources" / "sql"
+_TABLE_NAME = re.compile(r"(?:FROM|JOIN) (\w+)")
 
 
-def _read(folder: Path, pattern: str) -> dict[str, str]:
+def _read(folder: Path, pattern: str = "*/sql/*.sql") -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob(pattern))}
 
 
-def statements(folder: Path = PACKAGE) -> dict[str, str]:
-    """The statements of the packages in `folder` by name, each with the definitions that it uses."""
-    definitions = _read(DEFINITIONS, "*.sql")
+def complete(sql: str) -> str:
+    """Put the statements that `sql` reads in front of it, so that it needs only the raw tables."""
+    known = _read(PACKAGE)
+
+    def read_by(text: str) -> list[str]:
+        direct = [name for name in _TABLE_NAME.findall(text) if name in known]
+        return [each for name in direct for each in (*read_by(known[name]), name)]
 
-    def used_by(sql: str) -> list[str]:
-        direct = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in definitions]
-        return [each for name in direct for each in (*used_by(definitions[name]), name)]
+    parts = {**{name: known[name] for name in read_by(sql)}, "result": sql}
+    tables = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM result"
 
-    def complete(sql: str) -> str:
-        parts = {**{name: definitions[name] for name in used_by(sql)}, "result": sql}
-        tables = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
-        return f"WITH {tables}\nSELECT * FROM result"
 
-    found = _read(folder, "*/sql/*.sql")
-    return {name: complete(sql) for name, sql in found.items() if name not in definitions}
+def statements(folder: Path = PACKAGE) -> dict[str, str]:
+    """The complete statement of every job in the packages under `folder`, by job name."""
+    shared = _read(PACKAGE, "sources/sql/*.sql")
+    return {name: complete(sql) for name, sql in _read(folder).items() if name not in shared}

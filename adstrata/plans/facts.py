@@ -11,12 +11,13 @@ from datetime import date, datetime, timedelta, timezone
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import defaults
 from adstrata.functions.json_text import may_mention
 from adstrata.functions.metrics import sums
+from adstrata.functions.parsing import read_integer
 from adstrata.operators.filters import filter_since
 from adstrata.operators.flatten import (
     Event,
