@@ -1,5 +1,6 @@
 """Analyses that only read.
 
-Each takes a session and a `source`. Those about figures accept a warehouse, whose stored tables
-they then read, as well as a folder of raw tables. Those about snapshots or runs need raw tables.
+Each takes a session and a `source`. Those about figures and current entities accept a warehouse,
+whose stored tables they then read, as well as raw tables. Those about runs or single snapshots
+need the raw tables.
 """

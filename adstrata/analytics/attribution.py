@@ -35,9 +35,19 @@ class Measure(NamedTuple):
         return sums(**dict(zip(names, ACTION_FIGURES.values())))
 
 
-COUNTS = Measure("actions", "total_actions", "inline_actions", "click_attributed", "view_attributed")
+COUNTS = Measure(
+    column="actions",
+    total="total_actions",
+    inline="inline_actions",
+    click="click_attributed",
+    view="view_attributed",
+)
 VALUES = Measure(
-    "action_values", "total_value", "inline_value", "click_attributed_value", "view_attributed_value"
+    column="action_values",
+    total="total_value",
+    inline="inline_value",
+    click="click_attributed_value",
+    view="view_attributed_value",
 )
 
 # Output columns and the action types that they total.
@@ -200,7 +210,7 @@ def roas_by_attribution(
     """Rank campaigns by return on ad spend, overall and per attribution window.
 
     The values of all action types count. A campaign without values or without spend is left out.
-    Both sides are summed before the join, so that spend counts once however many elements there are.
+    Both sides are summed before the join, so spend counts once however many elements there are.
     """
     facts = recent_campaign_facts(spark, source, as_of, months)
     spend = facts.base().groupBy("campaign_id").agg(*sums(total_spend="spend"))

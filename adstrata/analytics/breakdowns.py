@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.dates import month_label, month_start
-from adstrata.functions.metrics import delivery_sums, efficiency, ratio, sums
+from adstrata.functions.metrics import delivery_sums, efficiency, ratio, share, sums
 from adstrata.operators.flatten import PURCHASES, Event
 from adstrata.plans.fact_models import LIST_COLUMNS
 from adstrata.plans.facts import DELIVERY, integer_account, open_facts
@@ -69,6 +69,21 @@ def regional_conversion_stats(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def segment_trends(spark: SparkSession, source: str) -> DataFrame:
+    """Show month by month how cost divides among the segments of each breakdown, and what it buys.
+
+    It reads the monthly feeds, which alone have countries and impression devices.
+    """
+    facts = open_facts(spark, source, INSIGHTS_BREAKDOWN_MONTHLY)
+    segments = (
+        facts.totals(["feed", "date", "segment"], DELIVERY, {"purchases": PURCHASES["purchases"]})
+        .groupBy("feed", month_start("date").alias("month"), "segment")
+        .agg(*delivery_sums(), *sums("purchases"))
+    )
+    measures = {**efficiency(), "cost_per_purchase": ratio("cost", "purchases")}
+    return segments.withColumns({"cost_share": share("cost", "feed", "month"), **measures})
+
+
 def approx_active_ads(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many distinct ads reached each segment, per month and over `all` months.
 
@@ -88,7 +103,10 @@ def approx_active_ads(spark: SparkSession, source: str) -> DataFrame:
     return (
         monthly.withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
         .groupBy("feed", "segment", "period")
-        .agg(*sums("impressions"), F.hll_sketch_estimate(F.hll_union_agg("ads")).alias("active_ads"))
+        .agg(
+            *sums("impressions"),
+            F.hll_sketch_estimate(F.hll_union_agg("ads")).alias("active_ads"),
+        )
     )
 
 

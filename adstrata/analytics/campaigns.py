@@ -15,8 +15,9 @@ from adstrata.defaults import AS_OF
 from adstrata.functions.dates import month_label, month_start
 from adstrata.functions.metrics import efficiency, sums
 from adstrata.operators.filters import lookback_start
+from adstrata.operators.schema import names
 from adstrata.plans.facts import Facts, open_facts
-from adstrata.sources.raw import INSIGHTS_CAMPAIGN, names
+from adstrata.sources.raw import INSIGHTS_CAMPAIGN
 
 
 def recent_campaign_facts(spark: SparkSession, source: str, as_of: date, months: int) -> Facts:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.dates import month_start
 from adstrata.functions.metrics import sums, sums_or_zero
-from adstrata.operators.joins import lookup
 from adstrata.operators.schema import union_all
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.plans.dimension_models import creative_id
 from adstrata.plans.facts import DELIVERY, open_facts
 from adstrata.plans.hierarchy import Hierarchy
 from adstrata.sources import raw
-from adstrata.sources.raw import EntityTable, InsightTable, read_raw
+from adstrata.sources.raw import EntityTable, InsightTable
+from adstrata.sources.reading import read_raw
 
 # Sources report spend to the cent, so two sums that are a cent apart still agree.
 SPEND_TOLERANCE = 0.015

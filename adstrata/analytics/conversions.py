@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from adstrata.functions.metrics import ratio, sums, sums_or_zero
 from adstrata.operators.flatten import PURCHASES, Event
 from adstrata.operators.joins import lookup
+from adstrata.operators.schema import names
 from adstrata.plans.facts import integer_account, open_facts
 from adstrata.plans.hierarchy import Hierarchy
-from adstrata.sources.raw import INSIGHTS_AD, names
+from adstrata.sources.raw import INSIGHTS_AD
 
 # The stages of the funnel in order, with their action types, and the rates between them.
 FUNNEL = {
@@ -49,14 +50,16 @@ def conversion_funnel(spark: SparkSession, source: str) -> DataFrame:
 def custom_conversion_performance(spark: SparkSession, source: str) -> DataFrame:
     """Total each custom event under its name, including those never used and never defined."""
     measures = {"conversions": "conversions", "conversion_value": "conversion_values"}
-    values = {
-        name: F.when(F.col("measure") == column, F.col("value")) for name, column in measures.items()
-    }
+    measure, value = F.col("measure"), F.col("value")
     used = (
         open_facts(spark, source, INSIGHTS_AD)
         .elements(*measures.values(), prefix=CUSTOM_PREFIX)
         .groupBy(F.substr("action_type", F.lit(len(CUSTOM_PREFIX) + 1)).alias("conversion_id"))
-        .agg(*sums(**values), F.count_distinct("ad_id").alias("ads"), F.max("date").alias("last_date"))
+        .agg(
+            *sums(**{name: F.when(measure == column, value) for name, column in measures.items()}),
+            F.count_distinct("ad_id").alias("ads"),
+            F.max("date").alias("last_date"),
+        )
     )
     defined = Hierarchy(spark, source).custom_conversions.withColumn("defined", F.lit(True))
     return defined.join(used, "conversion_id", "full").select(

@@ -1,18 +1,23 @@
-"""Creatives, the links that they carry and the images that they share."""
+"""Creatives: the links that they carry, the images that they share and how they wear out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.json_text import id_list
+from adstrata.functions.metrics import delivery_sums, efficiency, ratio, sums
 from adstrata.operators.components import group_by_shared
+from adstrata.operators.flatten import PURCHASES
 from adstrata.operators.joins import lookup
 from adstrata.operators.runs import EXTRACTED
+from adstrata.operators.schema import names
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.operators.versions import membership_periods
+from adstrata.plans.facts import DELIVERY, open_facts
 from adstrata.plans.hierarchy import Hierarchy, image_hash
-from adstrata.sources.raw import CREATIVES, IMAGES, names, read_raw
+from adstrata.sources.raw import CREATIVES, IMAGES, INSIGHTS_AD, EntityTable
+from adstrata.sources.reading import read_raw
 from adstrata.sources.snapshots import offers
 
 
@@ -29,8 +34,9 @@ def creative_images(spark: SparkSession, source: str) -> DataFrame:
 
 def image_creative_links(spark: SparkSession, source: str) -> DataFrame:
     """Trace which creatives each image was linked to, from when and until when."""
-    images = offers(read_raw(spark, source, IMAGES)).withColumn("creatives", id_list("creatives"))
-    return membership_periods(images, "creatives").selectExpr(
+    images = offers(read_raw(spark, source, IMAGES), columns=["creatives"])
+    listed = images.withColumn("creatives", id_list("creatives"))
+    return membership_periods(listed, "creatives").selectExpr(
         "id AS image_id",
         "member AS creative_id",
         "effective_from AS linked_from",
@@ -42,19 +48,19 @@ def image_creative_links(spark: SparkSession, source: str) -> DataFrame:
 def _image_uses(spark: SparkSession, source: str) -> DataFrame:
     """Each creative with its own `image_hash`, or null, and those of the images that list it."""
 
-    def last(table, column: str) -> DataFrame:
+    def last(table: EntityTable, column: str) -> DataFrame:
         return latest_per_key(read_raw(spark, source, table), ["id"], [EXTRACTED], [column])
 
     own = last(CREATIVES, "image_hash").selectExpr("id AS creative_id", "image_hash")
     listed = last(IMAGES, "creatives").select(
         F.explode(id_list("creatives")).alias("creative_id"), image_hash().alias("image_hash")
     )
-    uses = own.unionByName(lookup(listed, own.select("creative_id"), "creative_id", how="left_semi"))
-    return uses.withColumn("image_hash", F.nullif("image_hash", F.lit("")))
+    known = lookup(listed, own.select("creative_id"), "creative_id", how="left_semi")
+    return own.unionByName(known).withColumn("image_hash", F.nullif("image_hash", F.lit("")))
 
 
 def creative_asset_families(spark: SparkSession, source: str) -> DataFrame:
-    """Group creatives that share images, directly or through others, to judge them together.
+    """Group creatives that share images, directly or through others, to assess them together.
 
     A family is named after its least creative id.
     """
@@ -65,3 +71,44 @@ def creative_asset_families(spark: SparkSession, source: str) -> DataFrame:
     )
     members = uses.select("creative_id", "family_id").distinct()
     return lookup(members, families, "family_id").select("creative_id", *families.columns)
+
+
+def asset_family_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Total delivery, purchases and return per family of creatives that share images.
+
+    A reused image is spread over many creatives, each with too few purchases to tell its worth.
+    Ads without a known creative form one row, so the costs add up to the whole spend.
+    """
+    per_ad = open_facts(spark, source, INSIGHTS_AD).totals(["ad_id"], DELIVERY, PURCHASES)
+    ads = Hierarchy(spark, source).attach(per_ad, "creative_id")
+    return (
+        lookup(ads, creative_asset_families(spark, source), "creative_id")
+        .groupBy("family_id", "family_size")
+        .agg(F.count("*").alias("ad_count"), *delivery_sums(), *sums(*PURCHASES))
+        .withColumns({**efficiency(), "roas": ratio("purchase_value", "cost")})
+    )
+
+
+def creative_fatigue(spark: SparkSession, source: str) -> DataFrame:
+    """Follow each creative's click rate through the weeks since it was first shown.
+
+    `ctr_retained` is the week's rate in percent of week 1's. When it sinks, the audience has seen
+    the creative too often. The windows run over one row per day, however many ads share it.
+    """
+    shown = open_facts(spark, source, INSIGHTS_AD).base().where(F.col("impressions") > 0)
+    creative = Window.partitionBy("creative_id")
+    age = F.date_diff("date", F.min("date").over(creative))
+    return (
+        Hierarchy(spark, source)
+        .attach(shown, "creative_id")
+        .where(F.isnotnull("creative_id"))
+        .groupBy("creative_id", "date")
+        .agg(*sums(*DELIVERY))
+        .withColumn("week_live", F.floor(age / 7) + 1)
+        .groupBy("creative_id", "week_live")
+        .agg(*delivery_sums())
+        .withColumn("ctr", ratio("clicks", "impressions", 100))
+        .withColumn("first_ctr", F.first("ctr").over(creative.orderBy("week_live")))
+        .withColumn("ctr_retained", ratio("ctr", "first_ctr", 100))
+        .drop("first_ctr")
+    )

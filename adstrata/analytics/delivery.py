@@ -17,10 +17,14 @@ from adstrata.operators.versions import join_as_of, open_on_change
 from adstrata.plans.facts import DELIVERY, integer_account, open_facts
 from adstrata.plans.hierarchy import Hierarchy
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import ADS, INSIGHTS_AD, read_raw
+from adstrata.sources.raw import ADS, INSIGHTS_AD
+from adstrata.sources.reading import read_raw
 
 # The levels of the rollup from the top, and the key that each adds.
-LEVEL_KEYS = {"account": "account_id", "campaign": "campaign_id", "ad_set": "ad_set_id", "ad": "ad_id"}
+LEVEL_KEYS = {level: f"{level}_id" for level in ("account", "campaign", "ad_set", "ad")}
+
+# Cost is taken to vary by at least this share, or a steady budget would make every cent an anomaly.
+LEAST_COST_VARIATION = 0.1
 
 
 def newest_run_campaign_kpis(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +85,9 @@ def rolling_campaign_kpis(spark: SparkSession, source: str) -> DataFrame:
             "campaign_id",
             "date",
             "cost",
-            *(F.sum(name).over(week).alias(f"{name}_7d") for name in ("cost", "clicks", "impressions")),
+            F.sum("cost").over(week).alias("cost_7d"),
+            F.sum("clicks").over(week).alias("clicks_7d"),
+            F.sum("impressions").over(week).alias("impressions_7d"),
             F.count("*").over(week).alias("days_7d"),
         )
         .withColumns(
@@ -94,6 +100,32 @@ def rolling_campaign_kpis(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def campaign_cost_anomalies(
+    spark: SparkSession, source: str, days: int = 14, threshold: float = 3.0
+) -> DataFrame:
+    """Find the days on which a campaign cost far more or less than in the `days` before.
+
+    `deviations` is the distance from their mean in standard deviations. At least half of those
+    days must have a cost. Runaway budgets and stalled delivery show up here.
+    """
+    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    usual = F.avg("cost").over(before)
+    variation = F.greatest(F.stddev_samp("cost").over(before), usual * LEAST_COST_VARIATION)
+    return (
+        campaign_days(spark, source)
+        .select(
+            "campaign_id",
+            "date",
+            "cost",
+            usual.alias("usual_cost"),
+            ratio(F.col("cost") - usual, variation).alias("deviations"),
+            F.count("cost").over(before).alias("days_known"),
+        )
+        .where((F.col("days_known") >= days / 2) & (F.abs("deviations") > threshold))
+        .drop("days_known")
+    )
+
+
 def spend_by_historic_status(spark: SparkSession, source: str) -> DataFrame:
     """Attribute each day's spend to the status that its ad had by the end of that UTC day.
 

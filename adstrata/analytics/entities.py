@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.defaults import PAST_INSTANT
-from adstrata.operators.versions import attribute_changes, current_versions, open_on_change
-from adstrata.plans.dimension_models import CONVERSION_HISTORY
+from adstrata.operators.schema import names
+from adstrata.operators.versions import attribute_changes, current_versions, state_as_of
+from adstrata.plans.dimension_models import CONVERSION_HISTORY, CREATIVE_HISTORY
+from adstrata.plans.dimensions import read_history
 from adstrata.plans.hierarchy import (
     AD_SET_DELIMITER,
     CAMPAIGN_DELIMITER,
@@ -17,7 +19,8 @@ from adstrata.plans.hierarchy import (
     PastHierarchy,
     name_categories,
 )
-from adstrata.sources.raw import ADS, CUSTOM_CONVERSIONS, names, read_raw
+from adstrata.sources.raw import ADS, CUSTOM_CONVERSIONS
+from adstrata.sources.reading import read_raw
 from adstrata.sources.snapshots import offers
 
 CHAIN = names("ad_set_id ad_set_name campaign_id campaign_name account_id account_name")
@@ -41,12 +44,24 @@ def ad_taxonomy(
     )
 
 
-def hierarchy_as_of(spark: SparkSession, source: str, instant: datetime = PAST_INSTANT) -> DataFrame:
+def hierarchy_as_of(
+    spark: SparkSession, source: str, instant: datetime = PAST_INSTANT
+) -> DataFrame:
     """Every ad with its ad set, campaign and account as they were known at a past instant."""
     ads = PastHierarchy(spark, source, instant).ads
     return ads.select("ad_id", "ad_name", "effective_status", "seen_at", *CHAIN)
 
 
+def creatives_as_of(
+    spark: SparkSession, source: str, instant: datetime = PAST_INSTANT
+) -> DataFrame:
+    """What each creative said and showed at a past instant, for complaints and policy reviews."""
+    content = names("account_id name status title body call_to_action_type link_url image_hash")
+    return state_as_of(read_history(spark, source, CREATIVE_HISTORY), instant).select(
+        F.col("id").alias("creative_id"), *content, "effective_from", "effective_to"
+    )
+
+
 def ad_version_changes(spark: SparkSession, source: str) -> DataFrame:
     """Which attribute of each ad changed from one run to the next, from what, to what and when."""
     changes = attribute_changes(offers(read_raw(spark, source, ADS)), AUDITED_AD_ATTRIBUTES)
@@ -55,9 +70,7 @@ def ad_version_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def current_custom_conversions(spark: SparkSession, source: str) -> DataFrame:
     """The current version of every custom conversion, since when it has held, and of how many."""
-    snapshots = read_raw(spark, source, CUSTOM_CONVERSIONS)
-    history = open_on_change(offers(snapshots), CONVERSION_HISTORY.tracked)
+    history = read_history(spark, source, CONVERSION_HISTORY)
     counted = history.withColumn("version_count", F.count("*").over(Window.partitionBy("id")))
-    return current_versions(counted).select(
-        *CUSTOM_CONVERSIONS.columns, "effective_from", "version_count"
-    )
+    columns = (*CUSTOM_CONVERSIONS.columns, "effective_from", "version_count")
+    return current_versions(counted).select(*columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.dates import utc_date
@@ -15,7 +15,8 @@ from adstrata.operators.schema import union_all
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.plans.fact_models import FACT_MODELS
 from adstrata.sources.insights import Insights, with_keys
-from adstrata.sources.raw import INSIGHT_TABLES, INSIGHTS_AD, read_raw
+from adstrata.sources.raw import INSIGHTS_AD, INSIGHT_TABLES
+from adstrata.sources.reading import read_raw
 
 
 def extraction_runs(spark: SparkSession, source: str) -> DataFrame:
@@ -24,9 +25,9 @@ def extraction_runs(spark: SparkSession, source: str) -> DataFrame:
     The tables are stacked as feeds named `<table>/<feed>`, so that one job serves them all.
     """
     rows = union_all(
-        with_keys(read_raw(spark, source, table), table).select(
-            F.concat(F.lit(f"{table.name}/"), "feed").alias("feed"), "date", "account_key", EXTRACTED
-        )
+        with_keys(read_raw(spark, source, table), table)
+        .select("feed", "date", "account_key", EXTRACTED)
+        .withColumn("feed", F.concat(F.lit(f"{table.name}/"), "feed"))
         for table in INSIGHT_TABLES
     )
     runs = (
@@ -56,7 +57,7 @@ def restatement_audit(spark: SparkSession, source: str) -> DataFrame:
     insights = Insights.read(spark, source, INSIGHTS_AD)
     day = ["account_key", "date"]
 
-    def next_run(*keys: str):
+    def next_run(*keys: str) -> Column:
         return F.lead("run_id").over(Window.partitionBy(*keys).orderBy("run_id"))
 
     deletions = (
@@ -74,11 +75,11 @@ def restatement_audit(spark: SparkSession, source: str) -> DataFrame:
     )
     added, deleted = F.col("event") == 0, F.col("event") == 1
     vanished = deleted & ~F.equal_null("replaced_by", "deleted_by")
-    rows, spend = F.col("rows"), F.col("spend")
+    rows, spend, account = F.col("rows"), F.col("spend"), F.col("account_key").cast("bigint")
     return (
         fates.select("*", F.posexplode(F.array("run_id", "deleted_by")).alias("event", "by_run"))
         .where(F.isnotnull("by_run"))
-        .groupBy(F.col("by_run").alias("run_id"), F.col("account_key").cast("bigint").alias("account_id"))
+        .groupBy(F.col("by_run").alias("run_id"), account.alias("account_id"))
         .agg(
             *sums_or_zero(
                 rows_added=F.when(added, rows),

@@ -15,7 +15,8 @@ SELECT campaign_id, month,
     CASE
         WHEN daily_spend IS NULL THEN 'monthly_only'
         WHEN monthly_spend IS NULL THEN 'daily_only'
-        WHEN monthly_clicks = daily_clicks AND abs(monthly_spend - daily_spend) <= 0.015 THEN 'match'
+        WHEN monthly_clicks = daily_clicks AND abs(monthly_spend - daily_spend) <= 0.015
+            THEN 'match'
         ELSE 'differs'
     END AS status,
     monthly_spend, daily_spend, monthly_clicks, daily_clicks

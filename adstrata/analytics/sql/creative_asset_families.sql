@@ -5,7 +5,9 @@ WITH RECURSIVE own AS MATERIALIZED (
     SELECT * FROM (
         SELECT * FROM own
         UNION
-        SELECT unnest(arg_max(listed, fetched)), string_split(id, ':')[2] FROM image_lists GROUP BY id
+        SELECT unnest(arg_max(listed, fetched)), string_split(id, ':')[2]
+        FROM image_lists
+        GROUP BY id
     )
     WHERE image_hash <> '' AND creative_id IN (SELECT creative_id FROM own)
 ), labels (creative_id, family_id) USING KEY (creative_id) AS (

@@ -1,7 +1,8 @@
 WITH observations AS (
     SELECT ad_id, date, run_id, (max(fetched)::DATE - date)::INTEGER AS age_days,
         coalesce(sum(spend), 0) AS spend,
-        coalesce(sum(value) FILTER (measure = 'actions' AND action_type = 'purchase'), 0) AS purchases
+        coalesce(sum(value) FILTER (measure = 'actions' AND action_type = 'purchase'), 0)
+            AS purchases
     FROM (SELECT * FROM valid_rows UNION ALL BY NAME SELECT * FROM valid_elements)
     WHERE source = 'insights_ad'
     GROUP BY ad_id, date, run_id

@@ -1,14 +1,16 @@
-"""Calendar expressions that give the same result in every session time zone."""
+"""Calendar arithmetic that gives the same result in every session time zone."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECONDS_PER_DAY = 86_400
+MICROSECONDS = 1_000_000
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -16,6 +18,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday of the week."""
+    return F.trunc(day, "week")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")
@@ -26,7 +33,22 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def instant_at(microseconds: int) -> Column:
+    """A timestamp literal for a time kept as microseconds since 1970."""
+    return F.timestamp_micros(F.lit(microseconds))
+
+
 def wall_clock(instant: datetime | None, zone: str) -> Column:
     """What clocks in `zone` showed at `instant`, as a timestamp without a zone."""
     local = instant and instant.astimezone(ZoneInfo(zone)).replace(tzinfo=None).isoformat()
     return F.lit(local).cast("timestamp_ntz")
+
+
+def monday(day: date) -> date:
+    """`week_start` for a plain date."""
+    return day - timedelta(days=day.weekday())
+
+
+def utc_time(microseconds: int) -> datetime:
+    """`instant_at` as a plain time."""
+    return EPOCH + timedelta(microseconds=microseconds)

@@ -20,7 +20,6 @@ ACTION_FIGURES = {
     "7d_click": "_7_d_click",
     "1d_view": "_1_d_view",
 }
-_ELEMENT = "struct<{}>".format(",".join(f"`{k}`:string" for k in ("action_type", *ACTION_FIGURES)))
 _NESTED_ACTION_TYPE = r'"action_type"\s*+:\s*+[\[{]'
 
 
@@ -61,20 +60,22 @@ def id_list(text: Column | str) -> Column:
     return F.coalesce(F.array_distinct(F.array_compact(ids)), F.array())
 
 
-def action_elements(text: Column | str) -> Column:
-    """The entries of an action array as structs of text.
+def _has_scalar_type(entry: Column) -> Column:
+    return _scalar_text(F.try_variant_get(entry, "$.action_type", "variant")).isNotNull()
+
+
+def action_elements(text: Column | str, figures: Iterable[str] = ACTION_FIGURES) -> Column:
+    """The entries of an action array as structs of text: `action_type` and the `figures`.
 
     An entry that is not an object with a scalar `action_type` is left out or has a null type.
     Nearly every array is read in one typed pass. Only one that holds an entry of another
     shape, which would spoil that pass, is sifted entry by entry.
     """
     text = as_column(text)
-    typed = F.when(~text.rlike(_NESTED_ACTION_TYPE), parse_document(text, f"array<{_ELEMENT}>"))
-    sifted = F.filter(
-        parse_document(text, "array<variant>"),
-        lambda entry: _scalar_text(F.try_variant_get(entry, "$.action_type", "variant")).isNotNull(),
-    )
-    return F.coalesce(typed, F.transform(sifted, lambda entry: entry.try_cast(_ELEMENT)))
+    element = f"struct<{','.join(f'`{key}`:string' for key in ('action_type', *figures))}>"
+    typed = F.when(~text.rlike(_NESTED_ACTION_TYPE), parse_document(text, f"array<{element}>"))
+    sifted = F.filter(parse_document(text, "array<variant>"), _has_scalar_type)
+    return F.coalesce(typed, F.transform(sifted, lambda entry: entry.try_cast(element)))
 
 
 def may_mention(text: Column | str, words: Iterable[str]) -> Column:

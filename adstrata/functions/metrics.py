@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.parsing import as_column
@@ -35,6 +35,11 @@ def ratio(dividend: Column | str, divisor: Column | str, scale: float = 1.0) ->
     return F.try_divide(as_column(dividend) * float(scale), divisor)
 
 
+def share(part: str, *whole: str) -> Column:
+    """`part` in percent of its total per `whole`, for rows already summed to one per segment."""
+    return ratio(part, F.sum(part).over(Window.partitionBy(*whole)), 100)
+
+
 def efficiency(
     cost: str = "cost", clicks: str = "clicks", impressions: str = "impressions"
 ) -> dict[str, Column]:

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 
 from adstrata.defaults import BACKFILL_END
 from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.schema import union_all
+from adstrata.operators.schema import names, union_all
 from adstrata.operators.versions import with_recency
 from adstrata.plans import dimension_models as models
 from adstrata.plans.dimension_load import load_dimension, load_history
 from adstrata.plans.dimension_models import VALIDITY, DimensionModel, HistoryModel, MergeRule
 from adstrata.session import run_concurrently
-from adstrata.sources.raw import find_raw, names
+from adstrata.sources.reading import find_raw
 from adstrata.sources.snapshots import snapshot_runs
 from adstrata.sources.tables import Warehouse
 
 
-def _dimension(model: DimensionModel, source: str, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
+def _dimension(
+    model: DimensionModel, source: str, warehouse: Warehouse, cutoff: datetime
+) -> DataFrame:
     """Load the snapshots fetched before `cutoff`, then the rest."""
     snapshots = find_raw(warehouse.spark, source, model.source)
     if snapshots is not None:
@@ -35,7 +37,9 @@ def _dimension(model: DimensionModel, source: str, warehouse: Warehouse, cutoff:
     return warehouse.open(model.table).read().select(*model.columns)
 
 
-def _history(model: HistoryModel, source: str, warehouse: Warehouse, at_once: bool = False) -> DataFrame:
+def _history(
+    model: HistoryModel, source: str, warehouse: Warehouse, at_once: bool = False
+) -> DataFrame:
     """Merge the runs before the newest, then the newest; or all of them `at_once`."""
     snapshots = find_raw(warehouse.spark, source, model.source)
     if snapshots is not None:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.defaults import NOW
+from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import Shape, models_of
 from adstrata.plans.facts import StoredFacts
@@ -23,8 +24,8 @@ from adstrata.sources.raw import (
     INSIGHTS_BREAKDOWN_MONTHLY,
     INSIGHTS_CAMPAIGN,
     InsightTable,
-    find_raw,
 )
+from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import Warehouse
 
 
@@ -52,7 +53,7 @@ class _Loader:
             load_facts(insights.only(insights.runs.before_newest()), models, warehouse, self._now)
             load_facts(insights, models, warehouse, self._now)
         if len(models) == 1:
-            return warehouse.open(models[0].table).read().select(*models[0].columns)
+            return warehouse.open(models[0].table).read().drop(EXTRACTED)
         return StoredFacts(warehouse, table).stacked(shape, column)
 
 

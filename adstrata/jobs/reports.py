@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from adstrata.defaults import BACKFILL_END, NOW
 from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.fact_load import load_facts
-from adstrata.plans.fact_models import FACT_MODELS
+from adstrata.plans.fact_models import AD_REPORT
 from adstrata.plans.hierarchy import Hierarchy
 from adstrata.reports.config import ReportConfig
 from adstrata.reports.incremental import INCREMENTAL_AD_REPORT, extend_ad_report
 from adstrata.reports.publish import publish_report
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import INSIGHTS_AD, find_raw
+from adstrata.sources.raw import INSIGHTS_AD
+from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import Warehouse
 
 
@@ -78,7 +79,7 @@ def incremental_ad_report(
     warehouse, hierarchy = Warehouse(spark, target), Hierarchy(spark, source)
 
     def execute(seen: DataFrame, clock: datetime) -> None:
-        load_facts(Insights.scan(seen, INSIGHTS_AD), [FACT_MODELS["ad_report"]], warehouse, clock)
+        load_facts(Insights.scan(seen, INSIGHTS_AD), [AD_REPORT], warehouse, clock)
         extend_ad_report(warehouse, hierarchy, warehouse)
 
     raw = find_raw(spark, source, INSIGHTS_AD)

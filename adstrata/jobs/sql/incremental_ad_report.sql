@@ -8,7 +8,8 @@ WITH early AS (
     SELECT *, TIMESTAMP '2025-05-20' AS last_synced_at
     FROM early r
     ANTI JOIN (SELECT DISTINCT account, run_id, min_date, max_date FROM early) s
-        ON s.account = r.account AND s.run_id > r.run_id AND r.date BETWEEN s.min_date AND s.max_date
+        ON s.account = r.account AND s.run_id > r.run_id
+            AND r.date BETWEEN s.min_date AND s.max_date
     UNION ALL BY NAME
     SELECT *, TIMESTAMP '2025-06-06 06:00:00' AS last_synced_at
     FROM standing

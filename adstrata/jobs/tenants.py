@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from adstrata.defaults import TENANTS
 from adstrata.functions.metrics import sums
 from adstrata.operators.filters import filter_tenants
-from adstrata.operators.schema import no_rows
+from adstrata.operators.schema import names, no_rows
 from adstrata.plans.facts import DELIVERY, open_facts
 from adstrata.session import scratch_folder
 from adstrata.sources.files import Folder
-from adstrata.sources.raw import INSIGHTS_BREAKDOWN, names
+from adstrata.sources.raw import INSIGHTS_BREAKDOWN
 
 DELIVERED = (*names("feed ad_id date account_id segment"), *DELIVERY, "tenant")
 _FOLDER_NAME = re.compile(r"[\w.-]+")

@@ -14,14 +14,12 @@ from adstrata.functions.dates import month_start
 from adstrata.functions.metrics import sums
 from adstrata.functions.parsing import is_unreadable, read_integer
 from adstrata.plans.fact_load import load_facts
-from adstrata.plans.fact_models import FACT_MODELS
+from adstrata.plans.fact_models import AD_REPORT
 from adstrata.plans.facts import DELIVERY
 from adstrata.sources.insights import FIGURE_READERS, Insights
 from adstrata.sources.raw import INSIGHTS_AD
 from adstrata.sources.tables import Warehouse
 
-AD_REPORT = FACT_MODELS["ad_report"]
-
 
 def strict_load_validation(
     spark: SparkSession, source: str, target: str | None = None, now: datetime = NOW

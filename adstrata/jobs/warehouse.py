@@ -11,16 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.defaults import NOW
-from adstrata.operators.runs import small_frame
-from adstrata.operators.schema import union_all
+from adstrata.operators.schema import small_frame, union_all
 from adstrata.plans.dimension_load import load_dimension, load_history
-from adstrata.plans.dimension_models import (
-    CURRENT,
-    DIMENSION_MODELS,
-    HISTORY_MODELS,
-    DimensionModel,
-    HistoryModel,
-)
+from adstrata.plans.dimension_models import CURRENT, ENTITY_MODELS, DimensionModel, HistoryModel
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import FACT_MODELS, FactModel
 from adstrata.plans.hierarchy import Hierarchy
@@ -29,7 +22,8 @@ from adstrata.reports.incremental import extend_ad_report
 from adstrata.reports.publish import has_stored_facts, publish_report
 from adstrata.session import run_concurrently
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import InsightTable, find_raw
+from adstrata.sources.raw import InsightTable
+from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import Warehouse, count_rows
 
 STANDARD_REPORTS = ("ad_performance_report", "campaign_performance_report")
@@ -52,10 +46,9 @@ def warehouse_refresh(
     default next to the tables.
     """
     warehouse = Warehouse(spark, target)
-    refreshes = [partial(refresh_facts, source, list(FACT_MODELS.values()), warehouse, now, catch_up)]
-    for model in (*HISTORY_MODELS, *DIMENSION_MODELS):
-        refreshes.append(partial(_refresh_entities, source, model, warehouse))
-    run_concurrently(spark, refreshes)
+    facts = partial(refresh_facts, source, list(FACT_MODELS.values()), warehouse, now, catch_up)
+    entities = [partial(_refresh_entities, source, m, warehouse) for m in ENTITY_MODELS.values()]
+    run_concurrently(spark, [facts, *entities])
     if configs is None:
         configs = [ReportConfig.bundled(name) for name in STANDARD_REPORTS]
     _publish_reports(warehouse, configs, Warehouse(spark, reports or warehouse.path), now)
@@ -78,7 +71,9 @@ def refresh_facts(
     run_concurrently(warehouse.spark, [partial(refresh, table) for table in tables])
 
 
-def _refresh_entities(source: str, model: DimensionModel | HistoryModel, warehouse: Warehouse) -> None:
+def _refresh_entities(
+    source: str, model: DimensionModel | HistoryModel, warehouse: Warehouse
+) -> None:
     snapshots = find_raw(warehouse.spark, source, model.source)
     if snapshots is not None:
         load = load_history if isinstance(model, HistoryModel) else load_dimension
@@ -102,7 +97,7 @@ def manifest(warehouse: Warehouse) -> DataFrame:
     """Count the rows of every stored fact table, and the entities of every dimension."""
     stored = set(warehouse.names())
     labels, folders = [], []
-    for model in (*FACT_MODELS.values(), *DIMENSION_MODELS, *HISTORY_MODELS):
+    for model in (*FACT_MODELS.values(), *ENTITY_MODELS.values()):
         if model.name not in stored:
             continue
         if isinstance(model, FactModel):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adstrata.defaults import FIRST_SCORED_DAY
 from adstrata.functions.metrics import sums
 from adstrata.learning.rates import estimate_rates
-from adstrata.operators.joins import lookup
 from adstrata.operators.schema import union_all
 from adstrata.plans.facts import DELIVERY, open_facts
 from adstrata.plans.hierarchy import Hierarchy, name_categories
@@ -35,17 +34,15 @@ def _log_size(amount: Column) -> Column:
 def _examples(ad_days: DataFrame, hierarchy: Hierarchy, first_scored: date) -> DataFrame:
     """Add the features. `age` is the ad's, in classes that double, as audiences tire of an ad."""
     positions = name_categories()
-    ads = (
-        lookup(hierarchy.ads, hierarchy.creatives, "creative_id")
-        .withColumns({name: F.lower(positions[at]) for name, at in NAME_CATEGORIES.items()})
-        .select(*GROUPS, *ATTRIBUTES, "ad_created_date")
-    )
+    categories = {name: F.lower(positions[at]) for name, at in NAME_CATEGORIES.items()}
+    ads = hierarchy.ads_with_creatives.withColumns(categories)
+    described = ad_days.join(ads.select(*GROUPS, *ATTRIBUTES, "ad_created_date"), "ad_id", "left")
     calendar = {
         "weekday": F.dayofweek("date").cast("string"),
         "age": F.floor(F.log2(F.date_diff("date", "ad_created_date") + 1)).cast("string"),
         "is_training": F.col("date") < first_scored,
     }
-    return ad_days.join(ads, "ad_id", "left").withColumns(calendar).fillna("unknown", list(FEATURES))
+    return described.withColumns(calendar).fillna("unknown", list(FEATURES))
 
 
 def click_rate_model(

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.metrics import sums
+from adstrata.functions.metrics import sums, sums_or_zero
 from adstrata.operators.joins import lookup
 from adstrata.session import checkpoint
 
@@ -39,45 +39,67 @@ def estimate_rates(
     to fine. `baseline` is the overall training rate, null if there is nothing to learn from.
     """
     examples = checkpoint(examples)
-    training = examples.where("is_training")
-    successes, trials = (total or 0 for total in training.agg(*sums("successes", "trials")).first())
+    totals = examples.where("is_training").agg(*sums_or_zero("successes", "trials"))
+    successes, trials = totals.first()
     if 0 < successes < trials:
-        scored = _with_log_odds(examples, training, features)
+        scored = _with_log_odds(examples, features)
     else:
-        scored = examples.withColumn("log_odds", F.lit(math.log((successes + 1) / (trials - successes + 1))))
+        smoothed_odds = (successes + 1) / (trials - successes + 1)
+        scored = examples.withColumn("log_odds", F.lit(math.log(smoothed_odds)))
+    records = checkpoint(_records(scored.where("is_training"), groups))
+    scored = scored.where(~F.col("is_training"))
     for group in groups:
-        scored = _with_offset(scored, group)
+        offsets = _offsets(records, group)
+        records, scored = (_shifted(rows, offsets, group) for rows in (records, scored))
     baseline = F.lit(successes / trials if trials else None).cast("double")
-    return scored.where(~F.col("is_training")).withColumns({"rate": _rate(), "baseline": baseline})
+    return scored.withColumns({"rate": _rate(), "baseline": baseline})
 
 
 def _rate() -> Column:
     return 1 / (1 + F.exp(-F.col("log_odds")))
 
 
-def _with_log_odds(examples: DataFrame, training: DataFrame, features: Sequence[str]) -> DataFrame:
+def _expected() -> tuple[Column, Column]:
+    """The successes and the failures that a group's log odds lead one to expect."""
+    return F.sum(F.col("trials") * _rate()), F.sum(F.col("trials") * (1 - _rate()))
+
+
+def _with_log_odds(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit on one weighted row per outcome and combination of features, not on one per trial."""
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     outcomes = F.array(F.col("trials") - F.col("successes"), "successes")
     cells = (
-        training.groupBy(*features)
+        examples.where("is_training")
+        .groupBy(*features)
         .agg(*sums("successes", "trials"))
         .select(*features, F.posexplode(outcomes).alias("label", "weight"))
         .where(F.col("weight") > 0)
     )
+    hashed = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    ).transform
     regression = LogisticRegression(
         weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-5
     )
-    predictions = regression.fit(hasher.transform(cells)).transform(hasher.transform(examples))
-    return predictions.select(*examples.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    predictions = regression.fit(hashed(cells)).transform(hashed(examples))
+    log_odds = vector_to_array("rawPrediction")[1]
+    return predictions.select(*examples.columns, log_odds.alias("log_odds"))
+
 
+def _records(training: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Sum the training rows per finest group, so that all offsets come from one pass over them."""
+    log_odds = F.log(F.try_divide(*_expected())).alias("log_odds")
+    return training.groupBy(*groups).agg(*sums("successes", "trials"), log_odds)
+
+
+def _offsets(records: DataFrame, group: str) -> DataFrame:
+    observed = F.sum("successes"), F.sum(F.col("trials") - F.col("successes"))
+    more_successes, more_failures = (
+        F.log((seen + PRIOR_SUCCESSES) / (expected + PRIOR_SUCCESSES))
+        for seen, expected in zip(observed, _expected())
+    )
+    return records.groupBy(group).agg((more_successes - more_failures).alias("offset"))
 
-def _with_offset(scored: DataFrame, group: str) -> DataFrame:
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.log((F.sum(observed) + PRIOR_SUCCESSES) / (F.sum(expected) + PRIOR_SUCCESSES))
 
-    successes, trials = F.col("successes"), F.col("trials")
-    offset = surprise(successes, trials * _rate()) - surprise(trials - successes, trials * (1 - _rate()))
-    offsets = scored.where("is_training").groupBy(group).agg(offset.alias("offset"))
+def _shifted(rows: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     shifted = F.col("log_odds") + F.coalesce("offset", F.lit(0.0))
-    return lookup(scored, offsets, group).withColumn("log_odds", shifted).drop("offset")
+    return lookup(rows, offsets, group).withColumn("log_odds", shifted).drop("offset")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.operators.joins import lookup
@@ -34,8 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_around(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id"))
+
+    least = F.least(ranked("a"), ranked("b")).alias("least")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), least)
     return ends.groupBy("node").agg(F.min("least")["id"].alias("component"))
 
 
@@ -58,6 +61,7 @@ def group_by_shared(uses: DataFrame, member: str, item: str, group: str) -> Data
     uses = checkpoint(uses.select(member, item))
     anchors = uses.groupBy(item).agg(F.min(member).alias("_anchor"))
     edges = lookup(uses, anchors, item, how="inner").select(member, "_anchor").toDF("a", "b")
-    labelled = checkpoint(_relabel(uses.withColumn("_component", F.col(member)), "_component", connected_components(edges)))
+    alone = uses.withColumn("_component", F.col(member))
+    labelled = checkpoint(_relabel(alone, "_component", connected_components(edges)))
     least = labelled.groupBy("_component").agg(F.min(member).alias(group))
     return lookup(labelled, least, "_component").drop("_component")

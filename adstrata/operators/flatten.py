@@ -70,8 +70,9 @@ def with_event_totals(rows: DataFrame, events: Mapping[str, Event]) -> DataFrame
     parsed = {}
     for column in dict.fromkeys(event.column for event in events.values()):
         types = [event.action_type for event in events.values() if event.column == column]
-        parsed[f"_{column}"] = F.when(may_mention(column, types), action_elements(column))
-    totals = {name: _total(f"_{column}", action_type) for name, (column, action_type) in events.items()}
+        elements = action_elements(column, figures=["value"])
+        parsed[f"_{column}"] = F.when(may_mention(column, types), elements)
+    totals = {name: _total(f"_{event.column}", event.action_type) for name, event in events.items()}
     return rows.withColumns(parsed).withColumns(totals).drop(*parsed)
 
 
@@ -79,4 +80,4 @@ def _total(elements: str, action_type: str) -> Column:
     own = F.filter(elements, lambda element: element["action_type"] == action_type)
     values = F.transform(own["value"], read_number)
     nothing = F.lit(None).cast("double")
-    return F.aggregate(values, nothing, lambda total, value: F.coalesce(total + value, total, value))
+    return F.aggregate(values, nothing, lambda total, more: F.coalesce(total + more, total, more))

@@ -8,68 +8,67 @@ run by run.
 
 from __future__ import annotations
 
-import calendar
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.dates import month_start
+from adstrata.functions.dates import week_start
 from adstrata.operators.joins import broadcast_if_small
-from adstrata.operators.runs import EXTRACTED, Run, RunCalendar, small_frame
+from adstrata.operators.runs import EXTRACTED, Run, RunCalendar
+from adstrata.operators.schema import small_frame
 
 
-def _run_months(runs: RunCalendar, other_months: Iterable[date]) -> list[tuple[Run, date]]:
-    """Only months that hold rows are listed, so a mistyped year does not add thousands."""
-    months = sorted({month for run in runs for month in run.months}.union(other_months))
-    return [(run, month) for run in runs for month in months if run.spans(month)]
-
-
-def _days_within(run: Run, month: date) -> tuple[date, date]:
-    month_end = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-    return max(run.min_date, month), min(run.max_date, month_end)
+def _run_weeks(runs: RunCalendar, stored_weeks: Collection[date]) -> list[tuple[Run, date]]:
+    """Only weeks that hold rows are listed, so a mistyped year does not add thousands."""
+    weeks = sorted({week for run in runs for week in run.weeks}.union(stored_weeks))
+    return [(run, week) for run in runs for week in run.covered(weeks)]
 
 
 def run_scopes(
-    valid: DataFrame, runs: RunCalendar, other_months: Iterable[date] = ()
+    valid: DataFrame, runs: RunCalendar, stored_weeks: Collection[date] = ()
 ) -> DataFrame:
-    """What each run replaces: one row per run, account and month, `first_date` to `last_date`.
+    """What each run replaces: one row per run, account and week, `first_date` to `last_date`.
 
-    `valid` holds the valid rows of `runs`, with `run_id` and `account_key`. `other_months` are
-    months of stored rows that the scopes will be applied to.
+    `valid` holds the valid rows of `runs`, with `run_id` and `account_key`. `stored_weeks` are the
+    weeks of any further rows that the scopes will be applied to.
     """
-    run_months = _run_months(runs, other_months)
+    run_weeks = _run_weeks(runs, stored_weeks)
     days = small_frame(
         valid.sparkSession,
-        [(r.feed, r.run_id, r.started_at, month, *_days_within(r, month)) for r, month in run_months],
+        [(r.feed, r.run_id, r.started_at, week, r.min_date, r.max_date) for r, week in run_weeks],
         feed=pa.string(),
         run_id=pa.int64(),
         started_at=pa.timestamp("us", "UTC"),
-        month=pa.date32(),
+        week=pa.date32(),
         first_date=pa.date32(),
         last_date=pa.date32(),
+    ).withColumns(
+        {
+            "first_date": F.greatest("first_date", "week"),
+            "last_date": F.least("last_date", F.date_add("week", 6)),
+        }
     )
-    accounts = valid.select("feed", "run_id", "account_key").dropna().distinct()
-    return accounts.join(broadcast_if_small(days, len(run_months)), ["feed", "run_id"])
+    accounts = valid.select("feed", "run_id", "account_key").distinct()
+    return accounts.join(broadcast_if_small(days, len(run_weeks)), ["feed", "run_id"])
 
 
 def restated_scopes(
-    valid: DataFrame, runs: RunCalendar, other_months: Iterable[date] = (), reused: bool = False
+    valid: DataFrame, runs: RunCalendar, stored_weeks: Collection[date] = (), reused: bool = False
 ) -> DataFrame:
     """The scopes ready for `drop_restated`: each range of days once, with its latest run.
 
-    A month has only 496 ranges, which bounds the scopes that a row is compared with, however
-    often the extractor runs. Scopes that will be `reused` by several jobs are computed once.
+    A week has only 28 ranges, which bounds the scopes that a row is compared with, however often
+    the extractor runs. Scopes that will be `reused` by several jobs are computed once.
     """
-    other_months = list(other_months)
     scopes = (
-        run_scopes(valid, runs, other_months)
-        .groupBy("feed", "account_key", "month", "first_date", "last_date")
+        run_scopes(valid, runs, stored_weeks)
+        .groupBy("feed", "account_key", "week", "first_date", "last_date")
         .agg(F.max("started_at").alias("started_at"))
     )
-    at_most = sum(run.valid_rows for run, _ in _run_months(runs, other_months))
+    at_most = sum(run.valid_rows for run, _ in _run_weeks(runs, stored_weeks))
     scopes = scopes.toDF(*(f"scope_{name}" for name in scopes.columns))
     return broadcast_if_small(scopes, None if reused else at_most)
 
@@ -78,12 +77,12 @@ def drop_restated(rows: DataFrame, scopes: DataFrame) -> DataFrame:
     """Remove the rows that a run fetched after them replaces.
 
     With few scopes the rows are not shuffled at all. With many, a large account is spread over
-    its months, and adaptive execution splits what is still too large.
+    its weeks, and adaptive execution splits what is still too large.
     """
     restated = (
         (F.col("feed") == F.col("scope_feed"))
         & (F.col("account_key") == F.col("scope_account_key"))
-        & (month_start("date") == F.col("scope_month"))
+        & (week_start("date") == F.col("scope_week"))
         & F.col("date").between(F.col("scope_first_date"), F.col("scope_last_date"))
         & (F.col(EXTRACTED) < F.col("scope_started_at"))
     )

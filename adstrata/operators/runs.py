@@ -9,6 +9,7 @@ day, however many rows there are.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from functools import reduce
@@ -20,20 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.functions.dates import month_start
+from adstrata.functions.dates import MICROSECONDS, instant_at, monday, week_start
 from adstrata.operators.joins import broadcast_if_small
+from adstrata.operators.schema import small_frame
 
 EXTRACTED = "_time_extracted"
 RUN_GAP_SECONDS = 121
 SLOT_SECONDS = 120
-MICROSECONDS = 1_000_000
 
 # What a table remembers of the runs that it has loaded: the feed, start and row count of each.
 Ledger = Sequence[Sequence]
 
 
 class Run(NamedTuple):
-    """One run. Times are microseconds since 1970; dates and months are those of valid rows."""
+    """One run. Times are microseconds since 1970; dates and weeks are those of its valid rows."""
 
     feed: str
     run_id: int
@@ -43,26 +44,27 @@ class Run(NamedTuple):
     valid_rows: int
     min_date: date | None
     max_date: date | None
-    months: Sequence[date]
+    weeks: Sequence[date]
 
-    def spans(self, month: date) -> bool:
-        """Whether the run's range of dates reaches into the month that starts on `month`."""
-        return self.min_date is not None and self.min_date.replace(day=1) <= month <= self.max_date
+    def covered(self, weeks: Sequence[date]) -> Sequence[date]:
+        """Those of the sorted `weeks`, given by their Monday, that its range of dates touches."""
+        if self.min_date is None:
+            return []
+        return weeks[bisect_left(weeks, monday(self.min_date)) : bisect_right(weeks, self.max_date)]
 
     @property
     def ledger_entry(self) -> tuple[str, int, int]:
         return self.feed, self.started_at, self.row_count
 
 
-def slot(instant: Column | str) -> Column:
-    """The number of the slot that holds an instant."""
-    return F.floor(F.unix_seconds(instant) / SLOT_SECONDS)
+def _slot() -> Column:
+    return F.floor(F.unix_seconds(EXTRACTED) / SLOT_SECONDS)
 
 
 def summarize_slots(rows: DataFrame) -> DataFrame:
     """Reduce rows to spans of time without a pause. A row is valid if its `date` is not null."""
     return (
-        rows.groupBy("feed", slot(EXTRACTED).alias("slot"), month_start("date").alias("month"))
+        rows.groupBy("feed", _slot().alias("slot"), week_start("date").alias("week"))
         .agg(
             F.min(EXTRACTED).alias("started_at"),
             F.max(EXTRACTED).alias("ended_at"),
@@ -71,8 +73,8 @@ def summarize_slots(rows: DataFrame) -> DataFrame:
             F.min("date").alias("min_date"),
             F.max("date").alias("max_date"),
         )
-        .withColumn("months", F.array_compact(F.array("month")))
-        .drop("slot", "month")
+        .withColumn("weeks", F.array_compact(F.array("week")))
+        .drop("slot", "week")
     )
 
 
@@ -94,7 +96,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
             F.sum("valid_rows").alias("valid_rows"),
             F.min("min_date").alias("min_date"),
             F.max("max_date").alias("max_date"),
-            F.array_distinct(F.flatten(F.collect_set("months"))).alias("months"),
+            F.array_distinct(F.flatten(F.collect_set("weeks"))).alias("weeks"),
         )
         .drop("session_window")
     )
@@ -115,7 +117,7 @@ class RunCalendar:
 
     @classmethod
     def of_spans(cls, merged: DataFrame) -> RunCalendar:
-        """Number each feed's merged spans from 1."""
+        """Number each feed's merged spans, of which there is one per run, from 1."""
         times = {name: F.unix_micros(name) for name in ("started_at", "ended_at")}
         spans = sorted(merged.withColumns(times).collect(), key=attrgetter("feed", "started_at"))
         return cls(
@@ -127,8 +129,18 @@ class RunCalendar:
     def __iter__(self) -> Iterator[Run]:
         return (run for runs in self.feeds.values() for run in runs)
 
-    def __bool__(self) -> bool:
-        return bool(self.feeds)
+    def __len__(self) -> int:
+        return sum(map(len, self.feeds.values()))
+
+    @property
+    def started_at(self) -> int:
+        """When the first of the runs started."""
+        return min(run.started_at for run in self)
+
+    @property
+    def valid_rows(self) -> int:
+        """How many valid rows the runs hold."""
+        return sum(run.valid_rows for run in self)
 
     def where(self, keep: Callable[[Run], bool]) -> RunCalendar:
         """The runs that pass a test. They keep their numbers."""
@@ -158,15 +170,20 @@ class RunCalendar:
             for run in dropwhile(lambda run: run.ledger_entry in loaded, runs)
         )
 
+    def follow(self, ledger: Ledger) -> bool:
+        """Whether these runs all come after those that the ledger lists for their feed."""
+        return len(self._earlier_entries(ledger)) == len(ledger)
+
     def recorded_in(self, ledger: Ledger) -> Ledger:
         """The ledger after these runs, which supersede its entries from their start on."""
-        starts = {feed: runs[0].started_at for feed, runs in self.feeds.items()}
-        earlier = [
+        return [*self._earlier_entries(ledger), *(run.ledger_entry for run in self)]
+
+    def _earlier_entries(self, ledger: Ledger) -> Ledger:
+        return [
             (feed, start, rows)
             for feed, start, rows in ledger
-            if feed not in starts or start < starts[feed]
+            if feed not in self.feeds or start < self.feeds[feed][0].started_at
         ]
-        return earlier + [run.ledger_entry for run in self]
 
     def period(self) -> Column:
         """Whether a row was fetched between the start of its feed's first run and its last's end.
@@ -175,14 +192,21 @@ class RunCalendar:
         """
         feed, fetched = F.col("feed"), F.col(EXTRACTED)
         tests = (
-            (feed == name) & fetched.between(instant(runs[0].started_at), instant(runs[-1].ended_at))
+            (feed == name)
+            & fetched.between(instant_at(runs[0].started_at), instant_at(runs[-1].ended_at))
             for name, runs in self.feeds.items()
         )
         return reduce(or_, tests, F.lit(False))
 
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """One row per run, with its range of dates."""
+        ranges = [(run.feed, run.run_id, run.min_date, run.max_date) for run in self]
+        dates = {"min_date": pa.date32(), "max_date": pa.date32()}
+        return small_frame(spark, ranges, feed=pa.string(), run_id=pa.int64(), **dates)
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of these runs and add their `run_id`."""
-        slotted = rows.where(self.period()).withColumn("_slot", slot(EXTRACTED))
+        slotted = rows.where(self.period()).withColumn("_slot", _slot())
         return slotted.join(self._slots(rows.sparkSession), ["feed", "_slot"]).drop("_slot")
 
     def _slots(self, spark: SparkSession) -> DataFrame:
@@ -192,14 +216,3 @@ class RunCalendar:
             spark, bounds, feed=pa.string(), run_id=pa.int64(), first=pa.int64(), last=pa.int64()
         ).select("feed", "run_id", F.explode(F.sequence("first", "last")).alias("_slot"))
         return broadcast_if_small(slots, sum(last - first + 1 for *_, first, last in bounds))
-
-
-def instant(microseconds: int) -> Column:
-    """A timestamp literal for a time kept as microseconds since 1970."""
-    return F.timestamp_micros(F.lit(microseconds))
-
-
-def small_frame(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:
-    """Hand a few rows about runs to Spark. Going through Arrow starts no Python worker."""
-    records = [dict(zip(types, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 
+def names(text: str) -> tuple[str, ...]:
+    """Column names, written with white space between them."""
+    return tuple(text.split())
+
+
 def declare(
     columns: Iterable[str], types: Mapping[str, DataType], required: Collection[str] = ()
 ) -> StructType:
@@ -21,7 +27,7 @@ def declare(
 
 def backfill_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the columns of `schema` that `rows` lacks, as typed nulls."""
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
     missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
     return rows.withColumns(missing) if missing else rows
 
@@ -31,12 +37,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     A null in a required column fails the job that meets it.
     """
+    if rows.schema == schema:
+        return rows
     found = {field.name: field for field in rows.schema}
     return rows.select([f.name if found.get(f.name) == f else _conformed(f) for f in schema])
 
 
 def _conformed(field: StructField) -> Column:
-    column = F.col(field.name).cast(field.dataType)
+    column = F.col(field.name).cast(field.dataType.simpleString())
     if not field.nullable:
         column = F.coalesce(column, F.raise_error(f"Required column {field.name} is null"))
     return column.alias(field.name, metadata=field.metadata)
@@ -44,11 +52,14 @@ def _conformed(field: StructField) -> Column:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from the joins and unions that it is in."""
-    return spark.sql(
-        "SELECT {} WHERE false".format(
-            ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-        )
-    ).to(schema.toNullable())
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false").to(schema.toNullable())
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:
+    """Hand a few rows about runs or tables to Spark. Through Arrow, no Python worker starts."""
+    records = [dict(zip(types, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

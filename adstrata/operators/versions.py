@@ -28,7 +28,8 @@ def _is_new(tracked: Sequence[str], timeline: WindowSpec) -> Column:
 
 
 def _valid_until(versions: DataFrame, end: Column) -> DataFrame:
-    return versions.withColumn("effective_to", end).withColumn("is_current", F.isnull("effective_to"))
+    ended = versions.withColumn("effective_to", end)
+    return ended.withColumn("is_current", F.isnull("effective_to"))
 
 
 def _valid_until_next(rows: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def versions_of_snapshots(snapshots: DataFrame, tracked: Sequence[str]) -> DataF
         snapshots.withColumn("_burst", F.floor(F.unix_seconds(start) / BURST_SECONDS))
         .withColumn("_new", _is_new(tracked, burst))
         .where("_new")
-        .withColumns({"_first": F.lag(start).over(burst).isNull(), "_next": F.lead(start).over(burst)})
+        .withColumn("_first", F.lag(start).over(burst).isNull())
+        .withColumn("_next", F.lead(start).over(burst))
         .withColumn("_inside", F.when(~F.col("_first") & F.isnotnull("_next"), F.col("_burst")))
     )
     later = (
@@ -122,9 +124,8 @@ def join_as_of(
 
     The hash in the condition lets adaptive execution split a hot key, as in `joins.lookup`.
     """
-    versions = history.select(
-        F.col("id").alias("_id"), F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"), *columns
-    )
+    bounds = ("id AS _id", "effective_from AS _from", "effective_to AS _to")
+    versions = history.selectExpr(*bounds, *columns)
     held = (
         (F.xxhash64(key) == F.xxhash64("_id"))
         & (F.col(key) == F.col("_id"))

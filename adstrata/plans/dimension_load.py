@@ -1,22 +1,22 @@
 """Merge entity snapshots into stored dimensions and histories.
 
 How far the snapshots have been consumed is part of the commit that publishes their merge. So they
-count as consumed only if it succeeded, and are never merged twice. The raw tables stay untouched.
+count as consumed only if it succeeded, and are not merged again. The raw tables stay untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.hashing import row_hash
+from adstrata.functions.dates import instant_at
 from adstrata.operators import versions
-from adstrata.operators.runs import EXTRACTED, RunCalendar, instant
-from adstrata.operators.schema import backfill_columns, union_all
+from adstrata.operators.runs import EXTRACTED, RunCalendar
+from adstrata.operators.schema import backfill_columns, conform, union_all
 from adstrata.operators.snapshots import latest_per_key, upsert
 from adstrata.plans.dimension_models import CURRENT, DimensionModel, HistoryModel, MergeRule
 from adstrata.sources.snapshots import EXTRACTOR_JOB, offers, snapshot_runs
-from adstrata.sources.tables import Warehouse
+from adstrata.sources.tables import Table, Warehouse
 
 
 def load_dimension(snapshots: DataFrame, model: DimensionModel, warehouse: Warehouse) -> None:
@@ -28,7 +28,7 @@ def load_dimension(snapshots: DataFrame, model: DimensionModel, warehouse: Wareh
     table = warehouse.open(model.table)
     snapshots = backfill_columns(snapshots, model.source.schema)
     through, consumed = table.progress.get("through"), table.progress.get("snapshots", 0)
-    is_new = F.lit(True) if through is None else F.col(EXTRACTED) > instant(through)
+    is_new = F.lit(True) if through is None else F.col(EXTRACTED) > instant_at(through)
     found = snapshots.agg(
         F.count("*").alias("total"),
         F.count_if(is_new).alias("new"),
@@ -39,20 +39,17 @@ def load_dimension(snapshots: DataFrame, model: DimensionModel, warehouse: Wareh
     if table.exists and not found.new and not landed_late:
         return
     if model.integers:
-        _set_aside(snapshots, found.rejected, model, warehouse)
-    offered = model.rows(model.newest(snapshots if landed_late else snapshots.where(is_new)))
-    merged = upsert(table.read(), offered.select(table.schema.names), ["id"])
+        _set_aside(model.rejected(snapshots), found.rejected, warehouse.open(model.source.rejects))
+    offered = model.rows(snapshots if landed_late else snapshots.where(is_new))
+    merged = upsert(table.read(), offered, ["id"])
     table.replace(merged, through=found.through, snapshots=found.total)
 
 
-def _set_aside(snapshots: DataFrame, count: int, model: DimensionModel, warehouse: Warehouse) -> None:
+def _set_aside(rejected: DataFrame, count: int, table: Table) -> None:
     """Make the side table hold the source's `count` rejected snapshots."""
-    table = warehouse.open(model.source.rejects)
     if count != table.progress.get("snapshots", 0):
-        rejected = snapshots.withColumn("reason", model.rejection()).where(F.isnotnull("reason"))
         table.replace(rejected, snapshots=count)
-    elif not table.exists:
-        table.record()
+    table.create()
 
 
 def load_history(
@@ -64,30 +61,34 @@ def load_history(
     has grown since, the history is first wound back to that run's start.
     """
     table = warehouse.open(model.table)
-    snapshots = backfill_columns(snapshots, model.source.schema).select(model.source.schema.names)
+    snapshots = conform(backfill_columns(snapshots, model.source.schema), model.source.schema)
     runs = snapshot_runs(snapshots) if runs is None else runs
     ledger = table.progress.get("runs", ())
     pending = runs.pending(ledger)
     if not pending:
-        if not table.exists:
-            table.record()
+        table.create()
         return
-    start = next(iter(pending)).started_at
-    if any(merged_start >= start for _, merged_start, _ in ledger):
-        partitions = None
-        closed, current = _wound_back(table.read(), start)
-    else:
-        partitions = [CURRENT]
-        closed, current = table.read(()), table.read(partitions)
-    merged = _merge(current, snapshots, model, runs, pending).select(table.schema.names)
-    table.replace(closed.unionByName(merged), partitions, runs=pending.recorded_in(ledger))
+    start = pending.started_at
+    partitions = partitions_to_revise(table, start)
+    known = table.read(partitions).where(F.col("effective_from") < instant_at(start))
+    merged = _merge(known.where(~closed_before(start)), snapshots, model, runs, pending)
+    table.replace(
+        known.where(closed_before(start)).unionByName(model.rows(merged)),
+        partitions,
+        runs=pending.recorded_in(ledger),
+        through=max(run.ended_at for run in pending),
+    )
+
+
+def partitions_to_revise(history: Table, start: int) -> list[str]:
+    """What snapshots from `start` on can change: the current versions, or if they are late, all."""
+    is_late = "through" in history.progress and start <= history.progress["through"]
+    return history.partitions if is_late else [CURRENT]
 
 
-def _wound_back(history: DataFrame, start: int) -> tuple[DataFrame, DataFrame]:
-    """The closed and the current versions as they stood just before `start`."""
-    known = history.where(F.col("effective_from") < instant(start))
-    was_closed = (F.col("effective_to") < instant(start)).eqNullSafe(True)
-    return known.where(was_closed), known.where(~was_closed)
+def closed_before(start: int) -> Column:
+    """Whether a version had ended before `start`, so that no snapshot from then on bears on it."""
+    return (F.col("effective_to") < instant_at(start)).eqNullSafe(True)
 
 
 def _merge(
@@ -100,7 +101,7 @@ def _merge(
     """Apply the model's rule to the current versions followed by the pending runs' offers."""
     run_ids = [run.run_id for run in pending]
     stored = (
-        current.select(*model.attributes, *model.carried, "effective_from")
+        current.drop("effective_to", "is_current", "row_hash")
         .withColumnRenamed("run_id", EXTRACTOR_JOB)
         .withColumn("run_id", F.lit(run_ids[0] - 1))
     )
@@ -113,8 +114,7 @@ def _merge(
         case MergeRule.CLOSE_ON_CHANGE:
             timeline = union_all([stored, _offers_with_backlog(snapshots, runs, run_ids[0])])
             merged = versions.close_on_change(timeline, model.tracked, run_ids[-1])
-    merged = merged.drop("run_id").withColumnRenamed(EXTRACTOR_JOB, "run_id")
-    return merged.withColumn("row_hash", row_hash(model.tracked))
+    return merged.drop("run_id").withColumnRenamed(EXTRACTOR_JOB, "run_id")
 
 
 def _offers_with_backlog(snapshots: DataFrame, runs: RunCalendar, first_run_id: int) -> DataFrame:

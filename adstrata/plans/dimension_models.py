@@ -13,11 +13,10 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 from adstrata.functions.hashing import row_hash
 from adstrata.functions.json_text import scalar_member
 from adstrata.functions.parsing import is_unreadable, read_integer
-from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.schema import backfill_columns, declare
+from adstrata.operators.schema import declare, names
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.sources import raw
-from adstrata.sources.raw import EntityTable, names
+from adstrata.sources.raw import EntityTable
 from adstrata.sources.tables import Partitioning, TableSpec
 
 VALIDITY = {
@@ -28,7 +27,7 @@ VALIDITY = {
 
 # Closed versions do not change, so a load rewrites only the current ones.
 CURRENT = "current"
-BY_STATE = Partitioning("state", f"if(is_current, '{CURRENT}', 'closed')")
+BY_STATE = Partitioning("state", lambda: F.when(F.col("is_current"), CURRENT).otherwise("closed"))
 
 
 def creative_id() -> Column:
@@ -40,8 +39,9 @@ def creative_id() -> Column:
 class DimensionModel:
     """A table with one row per entity, which each load overwrites.
 
-    `integers` and `hashed` name raw columns; `renamed` maps raw names to stored ones. `carried`
-    columns are stored after the others for the sake of the reports.
+    `integers` and `hashed` name raw columns; `renamed` maps raw names to stored ones. After its
+    `columns`, a row keeps the raw `snapshot` that it was made from. Reports take further fields
+    from there, and a stream ranks late snapshots against it.
     """
 
     name: str
@@ -50,13 +50,12 @@ class DimensionModel:
     hashed: tuple[str, ...]
     integers: tuple[str, ...] = ()
     renamed: Mapping[str, str] = field(default_factory=dict)
-    carried: tuple[str, ...] = (EXTRACTED,)
 
     @property
     def table(self) -> TableSpec:
         integers = {self.renamed.get(name, name): LongType() for name in self.integers}
-        types = {**raw.RAW_TYPES, **integers}
-        return TableSpec(self.name, declare((*self.columns, *self.carried), types, required=["id"]))
+        types = {**integers, "snapshot": self.source.schema}
+        return TableSpec(self.name, declare((*self.columns, "snapshot"), types, required=["id"]))
 
     def rejection(self) -> Column:
         """Why a snapshot cannot be loaded, or null."""
@@ -66,24 +65,28 @@ class DimensionModel:
         )
         return F.coalesce(*reasons, F.lit(None).cast("string"))
 
-    def key(self) -> Column:
-        """A snapshot's id as ids compare in this table."""
-        return read_integer("id") if "id" in self.integers else F.col("id")
-
-    def newest(self, snapshots: DataFrame) -> DataFrame:
-        """The newest snapshot of each entity among those that can be loaded, still raw."""
-        schema = self.source.schema
-        accepted = backfill_columns(snapshots, schema).where(self.rejection().isNull())
-        keyed = accepted.select(*schema.names, self.key().alias("_key"))
-        return latest_per_key(keyed, ["_key"], self.source.newest_by).select(schema.names)
+    def rejected(self, snapshots: DataFrame) -> DataFrame:
+        """The snapshots that cannot be loaded, each with the `reason`."""
+        return snapshots.withColumn("reason", self.rejection()).where(F.isnotnull("reason"))
 
     def rows(self, snapshots: DataFrame) -> DataFrame:
-        """Type accepted snapshots. The hash takes the ids as they were sent."""
+        """Make one row per entity from the newest of its snapshots that can be loaded.
+
+        The hash takes the ids as they were sent, before they are read as integers.
+        """
+        raw_columns = self.source.schema.names
+        key = read_integer("id") if "id" in self.integers else F.col("id")
+        keyed = snapshots.where(self.rejection().isNull()).select(*raw_columns, key.alias("_key"))
+        newest = latest_per_key(keyed, ["_key"], self.source.newest_by)
         if "creative_id" in self.columns:
-            snapshots = snapshots.withColumn("creative_id", creative_id())
-        typed = {name: read_integer(name) for name in self.integers}
-        rows = snapshots.withColumns({"row_hash": row_hash(self.hashed), **typed})
-        return rows.withColumnsRenamed(dict(self.renamed))
+            newest = newest.withColumn("creative_id", creative_id())
+        derived = {
+            "snapshot": F.struct(*raw_columns),
+            "row_hash": row_hash(self.hashed),
+            **{name: read_integer(name) for name in self.integers},
+        }
+        typed = newest.withColumns(derived).withColumnsRenamed(dict(self.renamed))
+        return typed.select(*self.columns, "snapshot")
 
 
 class MergeRule(Enum):
@@ -96,7 +99,10 @@ class MergeRule(Enum):
 
 @dataclass(frozen=True)
 class HistoryModel:
-    """A table with one row per version. Changes to its `untracked` attributes are ignored."""
+    """A table with one row per version. Changes to its `untracked` attributes are ignored.
+
+    `carried` columns are not tracked either. They are stored last, for the sake of the reports.
+    """
 
     name: str
     source: EntityTable
@@ -118,6 +124,11 @@ class HistoryModel:
         schema = declare((*self.columns, *self.carried), {**raw.RAW_TYPES, **VALIDITY}, ["id"])
         return TableSpec(self.name, schema, BY_STATE)
 
+    def rows(self, versions: DataFrame) -> DataFrame:
+        """Make the table's rows from snapshots that have been given their validity."""
+        hashed = versions.withColumn("row_hash", row_hash(self.tracked))
+        return hashed.select(*self.columns, *self.carried)
+
     def under(self, rule: MergeRule) -> HistoryModel:
         """The same history under another rule, in a table of its own."""
         return replace(self, name=f"{self.name}_{rule.name.lower()}", rule=rule)
@@ -139,7 +150,6 @@ CAMPAIGN_HISTORY = DimensionModel(
     raw.CAMPAIGNS,
     columns=names("id name account_id updated_time created_time tenant row_hash"),
     hashed=names("id name account_id updated_time created_time tenant"),
-    carried=("start_time", "stop_time", EXTRACTED),
 )
 AD_SET_HISTORY = DimensionModel(
     "ad_set_history",
@@ -181,6 +191,9 @@ CONVERSION_HISTORY = HistoryModel(
 )
 HISTORY_MODELS = (CREATIVE_HISTORY, IMAGE_HISTORY, CONVERSION_HISTORY)
 
+# The table that a refresh keeps for each raw entity table.
+ENTITY_MODELS = {model.source.name: model for model in (*HISTORY_MODELS, *DIMENSION_MODELS)}
+
 # Full histories of the four entities whose dimension keeps only their latest state.
 HIERARCHY_VERSIONS = tuple(
     HistoryModel(

@@ -1,15 +1,13 @@
 """Load extraction runs into stored fact tables.
 
 Each table's commit lists the runs that it holds. A load takes the runs that a table lacks, however
-many, and rewrites only the months that they cover. So repeating a load changes nothing, a load
-that died is simply started again, and a run that was still landing is loaded anew once it has
-grown.
+many, and rewrites only the weeks that they cover. So repeating a load changes nothing, a load that
+died is simply started again, and a run that was still landing is loaded anew once it has grown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from datetime import date, datetime
 from functools import partial
 from itertools import chain
@@ -18,13 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adstrata.functions.dates import week_start
+from adstrata.operators.parallelism import spread
 from adstrata.operators.restatement import drop_restated
-from adstrata.operators.runs import RunCalendar
+from adstrata.operators.runs import Ledger, RunCalendar
 from adstrata.plans.fact_models import FactModel
 from adstrata.session import run_concurrently
-from adstrata.sources.files import staged
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import months_since
 from adstrata.sources.tables import Table, Warehouse
 
 
@@ -36,29 +34,31 @@ class _Load(NamedTuple):
     runs: RunCalendar
 
     @property
-    def months(self) -> list[str]:
-        """The stored months that the runs reach into."""
-        return [
-            month
-            for month in self.table.partitions
-            if any(run.spans(date.fromisoformat(month)) for run in self.runs)
-        ]
+    def weeks(self) -> set[date]:
+        """The stored weeks that the runs reach into."""
+        stored = [date.fromisoformat(week) for week in self.table.partitions]
+        return {week for run in self.runs for week in run.covered(stored)}
 
 
-def _with_side_models(models: Sequence[FactModel]) -> list[FactModel]:
-    return [each for model in models for each in (model, *model.side_models)]
+def _ledger(table: Table) -> Ledger:
+    return table.progress.get("runs", ())
 
 
-def _lacked_by(table: Table, runs: RunCalendar, *feeds: str) -> RunCalendar:
-    return runs.of_feeds(*feeds).pending(table.progress.get("runs", ()))
+def _loads(runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse) -> list[_Load]:
+    def load(model: FactModel) -> _Load:
+        table = warehouse.open(model.table)
+        return _Load(model, table, runs.of_feeds(model.feed).pending(_ledger(table)))
+
+    return [load(each) for model in models for each in (model, *model.side_models)]
 
 
-def pending_runs(runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse) -> RunCalendar:
+def pending_runs(
+    runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse
+) -> RunCalendar:
     """The runs that `load_facts` would have to read, because some table lacks them."""
-    rejects = warehouse.open(models[0].source.rejects)
-    lacked = [_lacked_by(rejects, runs, *(model.feed for model in models))]
-    lacked += [_lacked_by(warehouse.open(m.table), runs, m.feed) for m in _with_side_models(models)]
-    return RunCalendar(chain.from_iterable(lacked))
+    runs = runs.of_feeds(*(model.feed for model in models))
+    unchecked = runs.pending(_ledger(warehouse.open(models[0].source.rejects)))
+    return RunCalendar(chain(unchecked, *(load.runs for load in _loads(runs, models, warehouse))))
 
 
 def load_facts(
@@ -68,56 +68,61 @@ def load_facts(
 
     A feed that does not occur in a stacked source counts as absent, and gets no tables.
     """
-    loads = []
-    for model in _with_side_models(models):
-        table = warehouse.open(model.table)
-        runs = _lacked_by(table, insights.runs, model.feed)
-        if runs:
-            loads.append(_Load(model, table, runs))
-        elif not (table.exists or model.feed):
-            table.record()
-    own_feeds = insights.only(insights.runs.of_feeds(*(model.feed for model in models)))
-    run_concurrently(
-        warehouse.spark,
-        [partial(_load_tables, insights, loads, now), partial(_set_aside, own_feeds, warehouse)],
-    )
+    insights = insights.only(insights.runs.of_feeds(*(model.feed for model in models)))
+    loads = _loads(insights.runs, models, warehouse)
+    steps = [
+        partial(_load_tables, insights, [load for load in loads if load.runs], now),
+        partial(_set_aside, insights, warehouse),
+    ]
+    run_concurrently(warehouse.spark, steps)
+    for load in loads:
+        if not load.model.feed:
+            load.table.create()
 
 
 def _load_tables(insights: Insights, loads: Sequence[_Load], now: datetime) -> None:
-    """Work out once what the runs add and replace, and let all tables share it."""
+    """Work out once what the runs replace. Each table then scans only its own feed and columns."""
     if not loads:
         return
     pending = insights.only(RunCalendar(run for load in loads for run in load.runs))
-    months = {date.fromisoformat(month) for load in loads for month in load.months}
-    scopes = pending.scopes(months, reused=len(loads) > 1) if months else None
-    standing = pending.standing(scopes)
-    stacked = len(pending.runs.feeds) > 1
-    with staged(standing, partition_by="feed") if stacked else nullcontext(standing) as rows:
-        steps = [partial(_restate, load, rows, scopes, now) for load in loads]
-        run_concurrently(rows.sparkSession, steps)
+    scopes = pending.scopes({week for load in loads for week in load.weeks}, reused=len(loads) > 1)
+    standing, feeds = pending.standing(scopes), len(pending.runs.feeds)
+
+    def write(load: _Load) -> None:
+        own = standing.where(load.runs.period())
+        own = spread(own, load.runs.valid_rows, week_start("date"), jobs=feeds)
+        _restate(load, load.model.rows(own, now), scopes)
+
+    run_concurrently(standing.sparkSession, [partial(write, load) for load in loads])
 
 
-def _restate(load: _Load, standing: DataFrame, scopes: DataFrame | None, now: datetime) -> None:
-    """Swap the months in range for their surviving rows plus the new ones, in one commit."""
+def _restate(load: _Load, rows: DataFrame, scopes: DataFrame | None) -> None:
+    """Swap the weeks in range for their surviving rows plus the new `rows`, in one commit."""
     model, table, runs = load
-    months, period = load.months, runs.period()
-    rows = model.rows(standing.where(period), now)
-    if months:
+    weeks = {week.isoformat() for week in load.weeks}
+    if weeks:
         keys = {"feed": F.lit(model.feed), "account_key": F.col("account_id").cast("string")}
-        stored = table.read(months).withColumns(keys).where(~period)
-        rows = drop_restated(stored, scopes).drop(*keys).unionByName(rows)
-    table.replace(rows, months, runs=runs.recorded_in(table.progress.get("runs", ())))
+        of_other_runs = table.read(weeks).withColumns(keys).where(~runs.period())
+        rows = drop_restated(of_other_runs, scopes).drop(*keys).unionByName(rows)
+    table.replace(rows, weeks, runs=runs.recorded_in(_ledger(table)))
 
 
 def _set_aside(insights: Insights, warehouse: Warehouse) -> None:
-    """Keep the rejected rows of all feeds in the raw table's side table."""
+    """Keep the rejected rows of all feeds in the raw table's side table.
+
+    Those of new runs are appended. The table is only rewritten if a run that it holds has grown.
+    """
     table = warehouse.open(insights.table.rejects)
-    ledger = table.progress.get("runs", ())
-    runs = insights.runs.pending(ledger)
-    if any(run.valid_rows < run.row_count for run in runs):
-        months = months_since(table, runs)
-        stored = table.read(months).withColumn("feed", insights.table.feed).where(~runs.period())
-        rejected = insights.only(runs).rejected().select(stored.columns)
-        table.replace(stored.unionByName(rejected), months, runs=runs.recorded_in(ledger))
-    elif runs:
-        table.record(runs=runs.recorded_in(ledger))
+    runs = insights.runs.pending(_ledger(table))
+    if not runs:
+        return
+    ledger = runs.recorded_in(_ledger(table))
+    if all(run.valid_rows == run.row_count for run in runs):
+        table.record(runs=ledger)
+        return
+    rejected = insights.only(runs).rejected()
+    if runs.follow(_ledger(table)):
+        table.append(rejected, runs=ledger)
+    else:
+        kept = table.read().withColumn("feed", insights.table.feed).where(~runs.period())
+        table.replace(kept.unionByName(rejected.select(kept.columns)), runs=ledger)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 
+from adstrata.functions.dates import week_start
 from adstrata.functions.hashing import row_hash
 from adstrata.functions.parsing import read_integer, read_number
 from adstrata.operators.flatten import broken_pairs, explode_actions, explode_pairs
 from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.schema import declare
+from adstrata.operators.schema import declare, names
 from adstrata.sources import raw
-from adstrata.sources.raw import InsightTable, names
+from adstrata.sources.raw import InsightTable, segment_column
 from adstrata.sources.tables import Partitioning, TableSpec
 
 LIST_COLUMNS = names("actions action_values conversions conversion_values")
@@ -31,13 +32,6 @@ FACT_TYPES = {
     **dict.fromkeys(names("value inline _7_d_click _1_d_view"), DoubleType()),
 }
 
-# The column that a breakdown's segment is stored in, where it is not named like the feed.
-SEGMENT_COLUMNS = {"device": "device_platform", "platform": "publisher_platform"}
-
-DAILY_BREAKDOWNS = names("age gender device platform dma region")
-MONTHLY_BREAKDOWNS = names("age gender country region device impression_device platform")
-ACCOUNT_PERIODS = names("daily weekly monthly")
-
 # This daily feed sends its conversions as `type:figure` text, not JSON. For each such list column:
 # the column that the figure is stored in, and how it is read.
 PAIR_FEED = "region"
@@ -46,7 +40,9 @@ PAIR_FIGURES = {
     "conversion_values": ("conversion_value", read_number),
 }
 
-BY_MONTH = Partitioning("month", "trunc(date, 'month')")
+# A run reaches back some days, so with weekly folders a load rewrites little more than it replaces.
+# Monthly rows are dated the first, and so get a folder per month.
+BY_WEEK = Partitioning("week", lambda: week_start("date"))
 
 
 class Shape(Enum):
@@ -73,7 +69,7 @@ class FactModel:
 
     @property
     def segment_column(self) -> str:
-        return SEGMENT_COLUMNS.get(self.feed, self.feed)
+        return segment_column(self.feed)
 
     @property
     def has_integer_account(self) -> bool:
@@ -84,7 +80,7 @@ class FactModel:
         """Stored rows also keep `_time_extracted`, so that a run that grew can be loaded anew."""
         types = {**FACT_TYPES, "account_id": LongType()} if self.has_integer_account else FACT_TYPES
         schema = declare((*self.columns, EXTRACTED), types, self.required)
-        return TableSpec(self.name, schema, BY_MONTH)
+        return TableSpec(self.name, schema, BY_WEEK)
 
     @property
     def side_models(self) -> tuple[FactModel, ...]:
@@ -142,7 +138,7 @@ def _unsegmented(name: str, source: InsightTable, entity: str, figures: str) ->
 
 
 def _breakdown(name: str, source: InsightTable, feed: str) -> list[FactModel]:
-    segment = SEGMENT_COLUMNS.get(feed, feed)
+    segment = segment_column(feed)
     synced_at = "" if feed == "dma" else "synced_at"
     keys, grain = f"ad_id date row_hash {synced_at} account_id", "ad_id date account_id"
     base = FactModel(
@@ -183,7 +179,8 @@ def _account_platform(period: str) -> list[FactModel]:
         names(grain),
         required=names(grain),
     )
-    return _with_actions(base, f"{keys} publisher_platform {ACTION_COLUMNS}", f"{grain} action_type")
+    action_columns = f"{keys} publisher_platform {ACTION_COLUMNS}"
+    return _with_actions(base, action_columns, f"{grain} action_type")
 
 
 _FAMILIES = (
@@ -194,14 +191,18 @@ _FAMILIES = (
         "campaign_id",
         "account_name campaign_name clicks impressions spend reach frequency",
     ),
-    *(_breakdown(f"{feed}_report", raw.INSIGHTS_BREAKDOWN, feed) for feed in DAILY_BREAKDOWNS),
+    *(
+        _breakdown(f"{feed}_report", raw.INSIGHTS_BREAKDOWN, feed)
+        for feed in raw.INSIGHTS_BREAKDOWN.feeds
+    ),
     *(
         _breakdown(f"monthly_{feed}_report", raw.INSIGHTS_BREAKDOWN_MONTHLY, feed)
-        for feed in MONTHLY_BREAKDOWNS
+        for feed in raw.INSIGHTS_BREAKDOWN_MONTHLY.feeds
     ),
-    *(_account_platform(period) for period in ACCOUNT_PERIODS),
+    *(_account_platform(period) for period in raw.INSIGHTS_ACCOUNT.feeds),
 )
 FACT_MODELS = {model.name: model for family in _FAMILIES for model in family}
+AD_REPORT = FACT_MODELS["ad_report"]
 
 
 def models_of(source: InsightTable, shape: Shape | None = None) -> list[FactModel]:

@@ -7,7 +7,7 @@ Both ways give the standing rows of an insight table. Where it has feeds they co
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import defaults
+from adstrata.functions.dates import utc_time
 from adstrata.functions.json_text import may_mention
 from adstrata.functions.metrics import sums
 from adstrata.functions.parsing import read_integer
@@ -26,13 +27,15 @@ from adstrata.operators.flatten import (
     stack_lists,
     with_event_totals,
 )
+from adstrata.operators.parallelism import spread
+from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import union_all
 from adstrata.plans.fact_models import PAIR_FIGURES, FactModel, Shape, models_of
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import InsightTable, is_catalog
+from adstrata.sources.raw import InsightTable
+from adstrata.sources.reading import is_catalog
 from adstrata.sources.tables import Warehouse
 
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DELIVERY = ("spend", "clicks", "impressions")
 
 
@@ -46,7 +49,7 @@ class Freshness(NamedTuple):
     def of(cls, facts: DataFrame) -> Freshness:
         """Measure stored base facts."""
         loaded, last_date = facts.agg(F.unix_micros(F.max("loaded_at")), F.max("date")).first()
-        return cls(None if loaded is None else EPOCH + timedelta(microseconds=loaded), last_date)
+        return cls(None if loaded is None else utc_time(loaded), last_date)
 
 
 class Facts(Protocol):
@@ -62,7 +65,7 @@ class Facts(Protocol):
         """
 
     def pairs(self) -> DataFrame:
-        """One row per `type:figure` pair, with either a `conversion_count` or a `conversion_value`."""
+        """One row per `type:figure` pair, with a `conversion_count` or a `conversion_value`."""
 
     def totals(
         self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
@@ -77,18 +80,23 @@ class ExtractFacts:
     """Facts worked out from the raw table, as if it had been loaded `now`."""
 
     def __init__(self, insights: Insights, since: date | None = None, now: datetime = defaults.NOW):
-        self._insights, self._since, self._now = insights, since, now
+        self._insights = insights.reaching(since) if since else insights
+        self._since, self._now = since, now
 
     @cached_property
     def _standing(self) -> DataFrame:
         return filter_since(self._insights.standing(), self._since)
 
+    def _to_parse(self) -> DataFrame:
+        return spread(self._standing, self._insights.runs.valid_rows)
+
     def _lists(self, columns: Sequence[str], shape: Shape) -> DataFrame:
         """The text of list columns, in the feeds where it has the given shape."""
         models = models_of(self._insights.table, shape)
         feeds = {name: [m.feed for m in models if m.list_column == name] for name in columns}
         lists = {name: F.when(F.col("feed").isin(own), F.col(name)) for name, own in feeds.items()}
-        return stack_lists(self.base().where(F.col("feed").isin([m.feed for m in models])), lists)
+        rows = self._to_parse().where(F.col("feed").isin([model.feed for model in models]))
+        return stack_lists(rows, lists)
 
     def base(self) -> DataFrame:
         return self._standing
@@ -104,19 +112,21 @@ class ExtractFacts:
             figure: F.when(F.col("measure") == column, read("figure"))
             for column, (figure, read) in PAIR_FIGURES.items()
         }
-        return explode_pairs(self._lists(list(PAIR_FIGURES), Shape.PAIRS), "list").withColumns(figures)
+        lists = self._lists(list(PAIR_FIGURES), Shape.PAIRS)
+        return explode_pairs(lists, "list").withColumns(figures)
 
     def totals(
         self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
     ) -> DataFrame:
-        return with_event_totals(self.base(), events).groupBy(*keys).agg(*sums(*figures, *events))
+        rows = with_event_totals(self._to_parse(), events) if events else self.base()
+        return rows.groupBy(*keys).agg(*sums(*figures, *events))
 
     def freshness(self) -> Freshness:
         return Freshness(self._now, self._insights.last_date)
 
 
 class StoredFacts:
-    """Facts as the warehouse has loaded them. Months before `since` are not read."""
+    """Facts as the warehouse has loaded them. Weeks before `since` are not read."""
 
     def __init__(self, warehouse: Warehouse, table: InsightTable, since: date | None = None):
         self._warehouse, self._table, self._since = warehouse, table, since
@@ -132,9 +142,8 @@ class StoredFacts:
 
     def _with_feed(self, model: FactModel) -> DataFrame:
         table = self._warehouse.open(model.table)
-        first_month = self._since.replace(day=1).isoformat() if self._since else ""
-        rows = table.read([month for month in table.partitions if month >= first_month])
-        rows = filter_since(rows, self._since).select(*model.columns)
+        rows = table.read(table.weeks_since(self._since or date.min))
+        rows = filter_since(rows, self._since).drop(EXTRACTED)
         if not model.feed:
             return rows
         if self._table.text_account_feeds:
@@ -179,7 +188,7 @@ def open_facts(
     since: date | None = None,
     now: datetime = defaults.NOW,
 ) -> Facts:
-    """The facts dated `since` or later: stored ones if `source` has them, else from its raw table."""
+    """The facts from `since` on: stored ones if `source` has them, else from its raw table."""
     stored = StoredFacts(Warehouse(spark, source), table, since)
     if not is_catalog(source) and stored.exist():
         return stored

@@ -21,17 +21,13 @@ from adstrata.functions.parsing import read_time
 from adstrata.functions.text import category, piece, url_parameter
 from adstrata.operators.joins import lookup
 from adstrata.operators.runs import EXTRACTED
+from adstrata.operators.schema import names
 from adstrata.operators.snapshots import latest_per_key
-from adstrata.plans.dimension_models import (
-    CURRENT,
-    DIMENSION_MODELS,
-    HISTORY_MODELS,
-    HistoryModel,
-    creative_id,
-)
+from adstrata.plans.dimension_models import creative_id
+from adstrata.plans.dimensions import read_snapshots
 from adstrata.sources import raw
-from adstrata.sources.raw import EntityTable, is_catalog, names, read_raw
-from adstrata.sources.tables import Warehouse
+from adstrata.sources.raw import EntityTable
+from adstrata.sources.reading import read_raw
 
 CAMPAIGN_DELIMITER = "|"
 AD_SET_DELIMITER = "_"
@@ -64,11 +60,7 @@ class Hierarchy:
         self._spark, self._source = spark, source
 
     def _snapshots(self, table: EntityTable) -> DataFrame:
-        if not is_catalog(self._source):
-            stored = _stored_as_snapshots(Warehouse(self._spark, self._source), table)
-            if stored is not None:
-                return stored
-        return read_raw(self._spark, self._source, table)
+        return read_snapshots(self._spark, self._source, table)
 
     def _order(self, table: EntityTable) -> Sequence[str]:
         return table.newest_by
@@ -85,7 +77,8 @@ class Hierarchy:
     @cached_property
     def campaigns(self) -> DataFrame:
         """Campaigns with their dates and their account."""
-        campaigns = self._states(raw.CAMPAIGNS, "id", "name account_id start_time stop_time").select(
+        wanted = "name account_id start_time stop_time"
+        campaigns = self._states(raw.CAMPAIGNS, "id", wanted).select(
             F.col("id").alias("campaign_id"),
             F.col("name").alias("campaign_name"),
             utc_date(read_time("start_time")).alias("campaign_start_date"),
@@ -105,15 +98,14 @@ class Hierarchy:
     @cached_property
     def ads(self) -> DataFrame:
         """Ads with their whole chain and their `creative_id`."""
-        wanted = "adset_id name effective_status created_time creative creative_id"
-        ads = self._states(raw.ADS, "id", wanted)
-        ads = ads.select(
+        wanted = "adset_id name effective_status created_time creative"
+        ads = self._states(raw.ADS, "id", wanted).select(
             F.col("id").alias("ad_id"),
             F.col("name").alias("ad_name"),
             "effective_status",
             F.col(EXTRACTED).alias("seen_at"),
             utc_date(read_time("created_time")).alias("ad_created_date"),
-            "creative_id" if "creative_id" in ads.columns else creative_id().alias("creative_id"),
+            creative_id().alias("creative_id"),
             F.col("adset_id").alias("_parent"),
         )
         return _with_parent(ads, self.ad_sets, "ad_set_id")
@@ -122,9 +114,8 @@ class Hierarchy:
     def images(self) -> DataFrame:
         """The most recently updated image of each hash, whatever its account."""
         snapshots = self._snapshots(raw.IMAGES).withColumn("image_hash", image_hash())
-        images = latest_per_key(
-            snapshots, ["image_hash"], ["updated_time", EXTRACTED], names("id permalink_url url_128")
-        )
+        wanted = names("id permalink_url url_128")
+        images = latest_per_key(snapshots, ["image_hash"], ["updated_time", EXTRACTED], wanted)
         return images.selectExpr(
             "image_hash",
             "id AS image_id",
@@ -150,6 +141,11 @@ class Hierarchy:
         tagged = creatives.withColumn("utm_campaign", url_parameter("website_url", "utm_campaign"))
         return lookup(tagged, self.images, "image_hash")
 
+    @cached_property
+    def ads_with_creatives(self) -> DataFrame:
+        """Ads with their whole chain and everything about their creative."""
+        return lookup(self.ads, self.creatives, "creative_id")
+
     @cached_property
     def custom_conversions(self) -> DataFrame:
         """The events that accounts have defined for themselves."""
@@ -175,20 +171,6 @@ class PastHierarchy(Hierarchy):
         return (EXTRACTED,)
 
 
-def _stored_as_snapshots(warehouse: Warehouse, table: EntityTable) -> DataFrame | None:
-    """An entity's dimension table under its raw names and types, if the warehouse has it."""
-    (model,) = (model for model in (*DIMENSION_MODELS, *HISTORY_MODELS) if model.source == table)
-    if not warehouse.has(model.name):
-        return None
-    stored = warehouse.open(model.table)
-    if isinstance(model, HistoryModel):
-        # The most recently updated image need not be the one that was fetched last.
-        versions = stored.read(None if table == raw.IMAGES else [CURRENT])
-        return versions.withColumnRenamed("effective_from", EXTRACTED)
-    rows = stored.read().withColumnsRenamed({new: old for old, new in model.renamed.items()})
-    return rows.withColumns({name: F.col(name).cast("string") for name in model.integers})
-
-
 def _with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Follow each child's `_parent`. The key comes from the parent, so a broken link has none."""
     return lookup(children, parents.withColumn("_parent", F.col(key)), "_parent").drop("_parent")

@@ -18,6 +18,15 @@ from adstrata.plans.hierarchy import AD_SET_DELIMITER, CAMPAIGN_DELIMITER
 SUBJECTS = ("ad", "campaign")
 _NAME = re.compile(r"\w+", re.ASCII)
 
+# Type names of SQL warehouses that a configuration may use, and Spark's names for them.
+TYPE_ALIASES = {
+    "bool": "boolean",
+    "int64": "bigint",
+    "float64": "double",
+    "numeric": "decimal(38,9)",
+    "datetime": "timestamp_ntz",
+}
+
 
 class ReportConfigError(ValueError):
     """The configuration does not describe a report that can be built."""
@@ -37,6 +46,10 @@ class Field:
     default: bool = False
     active: bool = False
 
+    @property
+    def spark_type(self) -> str:
+        return TYPE_ALIASES.get(self.type.lower(), self.type)
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -48,7 +61,7 @@ class Conversion:
 
 @dataclass(frozen=True)
 class PatternFilter:
-    """Keep rows in whose `dimension` the regular `expression` is found, or with `result` off, not."""
+    """Keep rows whose `dimension` matches the regular `expression`; with `result` off, the rest."""
 
     dimension: str
     expression: str

@@ -7,15 +7,14 @@ from datetime import date
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 
+from adstrata.functions.dates import EPOCH
 from adstrata.functions.hashing import joined_hash
 from adstrata.functions.metrics import delivery_sums
-from adstrata.operators.joins import lookup
-from adstrata.operators.schema import backfill_columns, declare
+from adstrata.operators.schema import backfill_columns, declare, names
 from adstrata.operators.snapshots import upsert
-from adstrata.plans.fact_models import BY_MONTH, FACT_MODELS
-from adstrata.plans.facts import EPOCH, Freshness
+from adstrata.plans.fact_models import AD_REPORT, BY_WEEK
+from adstrata.plans.facts import Freshness
 from adstrata.plans.hierarchy import Hierarchy
-from adstrata.sources.raw import names
 from adstrata.sources.tables import Table, TableSpec, Warehouse
 
 KEYS = ("date", "ad_id")
@@ -37,12 +36,12 @@ INCREMENTAL_AD_REPORT = TableSpec(
         },
         required=KEYS,
     ),
-    BY_MONTH,
+    BY_WEEK,
 )
 
 
 def high_water_mark(report: Table) -> date:
-    """The last date that the stored report covers. Only its last month needs to be read."""
+    """The last date that the stored report covers. Only its last week needs to be read."""
     if not report.partitions:
         return EPOCH.date()
     return report.read(report.partitions[-1:]).agg(F.max("last_data_date")).first()[0]
@@ -54,21 +53,19 @@ def extend_ad_report(warehouse: Warehouse, hierarchy: Hierarchy, reports: Wareho
     A date that has been reported is never corrected, so the report keeps the figures as they were
     first seen. Without the ad fact table nothing happens.
     """
-    facts = warehouse.open(FACT_MODELS["ad_report"].table)
+    facts = warehouse.open(AD_REPORT.table)
     if not facts.exists:
         return
     report = reports.open(INCREMENTAL_AD_REPORT)
     mark = high_water_mark(report)
-    months = [month for month in facts.partitions if month >= mark.replace(day=1).isoformat()]
-    new_facts = facts.read(months).where(F.col("date") > mark)
+    weeks = facts.weeks_since(mark)
+    new_facts = facts.read(weeks).where(F.col("date") > mark)
     freshness = Freshness.of(new_facts)
     if freshness.last_date is None:
-        if not report.exists:
-            report.record()
+        report.create()
         return
-    ads = lookup(hierarchy.ads, hierarchy.creatives, "creative_id")
-    ad_days = new_facts.groupBy(*KEYS).agg(*delivery_sums()).join(ads, "ad_id", "left")
-    stamped = ad_days.withColumns(
+    ad_days = new_facts.groupBy(*KEYS).agg(*delivery_sums())
+    stamped = ad_days.join(hierarchy.ads_with_creatives, "ad_id", "left").withColumns(
         {
             "last_synced_at": F.lit(freshness.loaded_at),
             "last_data_date": F.lit(freshness.last_date),
@@ -76,4 +73,4 @@ def extend_ad_report(warehouse: Warehouse, hierarchy: Hierarchy, reports: Wareho
         }
     )
     added = backfill_columns(stamped, report.schema).select(report.schema.names)
-    report.replace(upsert(report.read(months), added, KEYS), months)
+    report.replace(upsert(report.read(weeks), added, KEYS), weeks)

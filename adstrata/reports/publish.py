@@ -19,20 +19,24 @@ from adstrata.sources.tables import TableSpec, Warehouse
 def _column(field: Field, value: Column | None = None) -> Column:
     value = F.expr(field.expression) if value is None else value
     description = {"comment": f"[db_field_name = {field.name}]"}
-    return value.cast(field.type).alias(field.name, metadata=description)
+    return value.cast(field.spark_type).alias(field.name, metadata=description)
 
 
 def aggregate(rows: DataFrame, config: ReportConfig) -> DataFrame:
-    """Filter a subject's rows and compute the metrics by the dimensions, or without any, overall."""
+    """Filter a subject's rows and compute the metrics by the dimensions; without any, overall."""
     rows = filter_accounts(rows, config.account_ids)
     for rule in config.regexp_filters:
         rows = filter_pattern(rows, F.expr(rule.dimension), rule.expression, rule.result)
     dimensions = [_column(field) for field in config.chosen_dimensions]
     metrics = [_column(field) for field in config.chosen_metrics]
-    return rows.groupBy(*dimensions).agg(*metrics) if metrics else rows.select(dimensions).distinct()
+    if not metrics:
+        return rows.select(dimensions).distinct()
+    return rows.groupBy(*dimensions).agg(*metrics)
 
 
-def build_report(spark: SparkSession, source: str, config: ReportConfig, now: datetime) -> DataFrame:
+def build_report(
+    spark: SparkSession, source: str, config: ReportConfig, now: datetime
+) -> DataFrame:
     """Plan a report over a warehouse or raw tables, or raise `ReportConfigError`.
 
     An inactive report has all its columns but no rows, so that dashboards built on it keep
@@ -48,7 +52,9 @@ def build_report(spark: SparkSession, source: str, config: ReportConfig, now: da
         raise ReportConfigError(f"Report {config.name}: {error}") from error
 
 
-def publish_report(source: str, config: ReportConfig, reports: Warehouse, now: datetime) -> DataFrame:
+def publish_report(
+    source: str, config: ReportConfig, reports: Warehouse, now: datetime
+) -> DataFrame:
     """Replace the stored report and return it.
 
     The previous one stays as it is if the configuration does not resolve or fails on the data.

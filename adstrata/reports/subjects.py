@@ -36,15 +36,15 @@ def ad_days(facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datet
     Whatever depends only on the ad is worked out once per ad, before the join. An ad has one row
     per day, so that join has no hot key, and a report by ad needs no further shuffle after it.
     """
-    totals = facts.totals(["date", "ad_id"], DELIVERY, config.events)
-    ads = lookup(hierarchy.ads, hierarchy.creatives, "creative_id").withColumns(
+    days = facts.totals(["date", "ad_id"], DELIVERY, config.events)
+    ads = hierarchy.ads_with_creatives.withColumns(
         {
             **name_categories(config.campaign_delimiter, config.ad_set_delimiter),
             "post_url": F.concat(F.lit(config.post_url_prefix), "post_id"),
         }
     )
     constants = _constants(config, facts.freshness(), "frequency", "reach", "conversions")
-    return totals.withColumnRenamed("spend", "cost").join(ads, "ad_id", "left").withColumns(constants)
+    return days.withColumnRenamed("spend", "cost").join(ads, "ad_id", "left").withColumns(constants)
 
 
 def campaign_months(
@@ -60,9 +60,10 @@ def campaign_months(
     if config.events:
         events = facts.totals(["date", "campaign_id"], [], config.events)
         rows = lookup(rows, events, "date", "campaign_id")
-    names = hierarchy.campaigns.select("campaign_id", "campaign_name", "account_name")
-    constants = _constants(config, facts.freshness()._replace(loaded_at=now), "conversions")
-    return lookup(rows.withColumnRenamed("spend", "cost"), names, "campaign_id").withColumns(constants)
+    campaigns = hierarchy.campaigns.select("campaign_id", "campaign_name", "account_name")
+    named = lookup(rows.withColumnRenamed("spend", "cost"), campaigns, "campaign_id")
+    freshness = facts.freshness()._replace(loaded_at=now)
+    return named.withColumns(_constants(config, freshness, "conversions"))
 
 
 SUBJECTS = {"ad": (raw.INSIGHTS_AD, ad_days), "campaign": (raw.INSIGHTS_CAMPAIGN, campaign_months)}

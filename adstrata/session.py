@@ -20,6 +20,8 @@ SETTINGS = {
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sibling tables run the same generated code, far more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -39,12 +41,12 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share: `spark.checkpoint.dir`.
 
-    Only a local session may go without one, and then gets a temporary folder.
+    Only a session on a single machine may go without one, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="adstrata-")
     if not context.getCheckpointDir():

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-from adstrata.session import scratch_folder
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -52,18 +48,3 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
-
-
-@contextmanager
-def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
-    """Write `rows` once, split by a column, so that each reader scans only its own part.
-
-    The copy goes to a new folder in the shared scratch space, which is removed on leaving.
-    """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "staged"))
-    rows.write.mode("errorifexists").partitionBy(partition_by).parquet(folder.path)
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder._files.delete(folder._at(""), True)

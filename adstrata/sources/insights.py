@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from adstrata.functions.parsing import read_date, read_integer, read_number
 from adstrata.operators.restatement import drop_restated, restated_scopes
 from adstrata.operators.runs import RunCalendar
-from adstrata.sources.raw import InsightTable, read_raw
+from adstrata.sources.raw import InsightTable
+from adstrata.sources.reading import read_raw
 
 FIGURE_READERS = {
     "clicks": read_integer,
@@ -55,7 +56,7 @@ class Insights:
 
     @classmethod
     def scan(cls, raw: DataFrame, table: InsightTable) -> Insights:
-        """Find the runs in raw rows. This starts one Spark job over their narrow columns."""
+        """Find the runs in raw rows. This makes one pass over their narrow columns."""
         keyed = with_keys(raw, table)
         return cls(table, keyed, RunCalendar.of_rows(keyed))
 
@@ -68,6 +69,10 @@ class Insights:
         """The same table, as if no other runs had happened."""
         return Insights(self.table, self.keyed, runs)
 
+    def reaching(self, day: date) -> Insights:
+        """Without the runs that end before `day`, which neither hold nor replace later rows."""
+        return self.only(self.runs.where(lambda run: run.valid_rows > 0 and run.max_date >= day))
+
     @cached_property
     def rows(self) -> DataFrame:
         """All rows with their `run_id`, figures still as text."""
@@ -86,9 +91,14 @@ class Insights:
         reason = F.coalesce(_missing_key(self.table), F.lit("unreadable date_start"))
         return self.rows.where(F.isnull("date")).withColumn("reason", reason)
 
-    def scopes(self, stored_months: Iterable[date] = (), reused: bool = False) -> DataFrame:
-        """The accounts and dates that the runs replace, among their own and `stored_months`."""
-        return restated_scopes(self.valid, self.runs, stored_months, reused)
+    def scopes(self, stored_weeks: Collection[date] = (), reused: bool = False) -> DataFrame | None:
+        """The accounts and dates that the runs replace, among their own and `stored_weeks`.
+
+        None if there is nothing to replace, because each feed has one run and nothing is stored.
+        """
+        if not (stored_weeks or self.runs.before_newest()):
+            return None
+        return restated_scopes(self.valid, self.runs, stored_weeks, reused)
 
     def standing(self, scopes: DataFrame | None = None) -> DataFrame:
         """The valid rows that no later run replaces. Pass the `scopes` if they are at hand."""

@@ -1,20 +1,17 @@
-"""The twelve raw tables that the extractor lands, and how to read them."""
+"""The twelve raw tables that the extractor lands."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
-from adstrata.operators.runs import EXTRACTED, RunCalendar
-from adstrata.operators.schema import backfill_columns, conform, declare, no_rows
-from adstrata.sources.files import Folder
-from adstrata.sources.tables import Partitioning, Table, TableSpec
-
-CATALOG_PREFIX = "catalog:"
+from adstrata.functions.dates import utc_date, week_start
+from adstrata.operators.runs import EXTRACTED
+from adstrata.operators.schema import declare, names
+from adstrata.sources.tables import Partitioning, TableSpec
 
 # Raw columns are text, ids and figures included, except for these.
 RAW_TYPES = {
@@ -29,16 +26,15 @@ RAW_TYPES = {
     "run_id": LongType(),
 }
 
-BY_EXTRACTION_MONTH = Partitioning(
-    "extraction_month",
-    f"trunc(date_from_unix_date(int(floor(unix_seconds({EXTRACTED}) / 86400))), 'month')",
-)
+# The platform's names for the breakdowns that it does not call like their feed.
+SEGMENT_COLUMNS = {"device": "device_platform", "platform": "publisher_platform"}
+
+BY_EXTRACTION_WEEK = Partitioning("extraction_week", lambda: week_start(utc_date(EXTRACTED)))
 
 
-def months_since(table: Table, runs: RunCalendar) -> list[str]:
-    """The partitions of a table split `BY_EXTRACTION_MONTH` from the first of `runs` on."""
-    first_day = date(1970, 1, 1) + timedelta(microseconds=min(run.started_at for run in runs))
-    return [month for month in table.partitions if month >= first_day.replace(day=1).isoformat()]
+def segment_column(feed: str) -> str:
+    """What `segment` is called in a table that holds a single breakdown."""
+    return SEGMENT_COLUMNS.get(feed, feed)
 
 
 @dataclass(frozen=True)
@@ -53,35 +49,41 @@ class RawTable:
     def schema(self) -> StructType:
         return declare((*self.columns, EXTRACTED), RAW_TYPES)
 
-    @property
-    def feed(self) -> Column:
-        """A row's feed. A table without that column counts as the single feed `""`."""
-        return F.col("feed") if "feed" in self.columns else F.lit("")
-
     @property
     def table(self) -> TableSpec:
         """The raw table where this library is the one that stores it."""
-        return TableSpec(self.name, self.schema, BY_EXTRACTION_MONTH)
+        return TableSpec(self.name, self.schema, BY_EXTRACTION_WEEK)
+
+    @property
+    def log(self) -> TableSpec:
+        """The table in which a stream keeps the rows that it has seen."""
+        return self.table._replace(name=f"{self.name}_log")
 
     @property
     def rejects(self) -> TableSpec:
         """The side table for rows that cannot be loaded, each with the `reason`."""
-        schema = declare((*self.columns, EXTRACTED, "reason"), RAW_TYPES)
-        return TableSpec(f"{self.name}_rejects", schema, BY_EXTRACTION_MONTH)
+        return TableSpec(f"{self.name}_rejects", self.schema.add("reason", "string"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class InsightTable(RawTable):
     """Figures per period, fetched again and again as the platform corrects them.
 
-    Feeds are separate sources stacked in one table, and never affect each other. Accounts compare
-    as integers, but in `text_account_feeds` as text. With `keyed_by_account`, a row is only valid
-    with an account and a publisher platform.
+    `feeds` are separate sources, which never affect each other. They land either stacked in one
+    table or each in its own `feed_table`; a table without feeds counts as the single feed `""`.
+    Accounts compare as integers, but in `text_account_feeds` as text. With `keyed_by_account`, a
+    row is only valid with an account and a publisher platform.
     """
 
+    feed_table: str
+    feeds: tuple[str, ...] = ("",)
     text_account_feeds: tuple[str, ...] = ()
     keyed_by_account: bool = False
 
+    @property
+    def feed(self) -> Column:
+        return F.col("feed") if "feed" in self.columns else F.lit("")
+
 
 @dataclass(frozen=True)
 class EntityTable(RawTable):
@@ -91,11 +93,6 @@ class EntityTable(RawTable):
     newest_by: tuple[str, ...] = (EXTRACTED,)
 
 
-def names(text: str) -> tuple[str, ...]:
-    """Column names, written with white space between them."""
-    return tuple(text.split())
-
-
 INSIGHTS_AD = InsightTable(
     "insights_ad",
     names(
@@ -103,6 +100,7 @@ INSIGHTS_AD = InsightTable(
         " actions action_values conversions conversion_values"
     ),
     required=names("ad_id date_start"),
+    feed_table="adsinsights_default",
 )
 INSIGHTS_BREAKDOWN = InsightTable(
     "insights_breakdown",
@@ -111,12 +109,16 @@ INSIGHTS_BREAKDOWN = InsightTable(
         " actions action_values conversions conversion_values tenant"
     ),
     required=names("ad_id date_start feed"),
+    feed_table="adsinsights_{feed}_report",
+    feeds=names("age gender device platform dma region"),
     text_account_feeds=("platform", "region"),
 )
 INSIGHTS_BREAKDOWN_MONTHLY = InsightTable(
     "insights_breakdown_monthly",
     names("ad_id account_id date_start feed segment clicks impressions spend actions tenant"),
     required=names("ad_id date_start feed"),
+    feed_table="adsinsights_monthly_{feed}_report_ad_level",
+    feeds=names("age gender country region device impression_device platform"),
 )
 INSIGHTS_CAMPAIGN = InsightTable(
     "insights_campaign",
@@ -125,6 +127,7 @@ INSIGHTS_CAMPAIGN = InsightTable(
         " clicks impressions spend reach frequency actions action_values"
     ),
     required=names("campaign_id date_start"),
+    feed_table="adsinsights_monthly_campaign_insights",
     text_account_feeds=("",),
 )
 INSIGHTS_ACCOUNT = InsightTable(
@@ -134,6 +137,8 @@ INSIGHTS_ACCOUNT = InsightTable(
         " clicks impressions spend reach frequency actions"
     ),
     required=names("date_start feed"),
+    feed_table="adsinsights_{feed}_publisher_platform_account_insights",
+    feeds=names("daily weekly monthly"),
     keyed_by_account=True,
 )
 
@@ -158,6 +163,7 @@ ADS = EntityTable(
     ),
     newest_by=_BY_UPDATE,
 )
+# The platform's creative fields. An extract may hold any subset of them.
 CREATIVES = EntityTable(
     "creatives",
     names(
@@ -169,6 +175,7 @@ CREATIVES = EntityTable(
         " use_page_actor_override video_id tenant"
     ),
 )
+# The platform's image fields, and the extractor's job number.
 IMAGES = EntityTable(
     "adimages",
     names(
@@ -190,37 +197,3 @@ INSIGHT_TABLES = (
 )
 ENTITY_TABLES = (ACCOUNTS, CAMPAIGNS, AD_SETS, ADS, CREATIVES, IMAGES, CUSTOM_CONVERSIONS)
 RAW_TABLES = {table.name: table for table in (*INSIGHT_TABLES, *ENTITY_TABLES)}
-
-
-def is_catalog(source: str) -> bool:
-    """Whether `source` names a database in Spark's catalog rather than a folder."""
-    return str(source).startswith(CATALOG_PREFIX)
-
-
-def find_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame | None:
-    """Read a raw table with its declared schema, or return None if `source` does not have it.
-
-    `source` is `catalog:<database>`, or a folder that holds `<name>.parquet`, a Parquet folder
-    `<name>` or a stored table `<name>`. Sources drift: a column that some or all files lack is
-    null there, without the files being altered or their footers being merged.
-    """
-    if is_catalog(source):
-        name = f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}"
-        if not spark.catalog.tableExists(name):
-            return None
-        return conform(backfill_columns(spark.table(name), table.schema), table.schema)
-    folder = Folder(spark, source)
-    if folder.has(f"{table.name}/data") or folder.has(f"{table.name}/commits"):
-        stored = Table(spark, f"{folder.path}/{table.name}", table.table)
-        return stored.read() if stored.exists else None
-    for name in (f"{table.name}.parquet", table.name):
-        if folder.has(name):
-            files = spark.read.schema(table.schema).parquet(f"{folder.path}/{name}")
-            return files.select(table.schema.names)
-    return None
-
-
-def read_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame:
-    """Like `find_raw`, but an absent table has no rows."""
-    rows = find_raw(spark, source, table)
-    return no_rows(spark, table.schema) if rows is None else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,14 @@ def snapshot_runs(snapshots: DataFrame) -> RunCalendar:
     return RunCalendar.of_rows(_as_feed(snapshots))
 
 
-def offers(snapshots: DataFrame, runs: RunCalendar | None = None) -> DataFrame:
+def offers(
+    snapshots: DataFrame, runs: RunCalendar | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """What the runs, by default all, offer to a history: each id's last snapshot in each.
 
-    The time of the fetch becomes `effective_from`.
+    The time of the fetch becomes `effective_from`. Name the `columns` if only some are wanted.
     """
     runs = snapshot_runs(snapshots) if runs is None else runs
     tagged = runs.tag(_as_feed(snapshots.withColumnRenamed("run_id", EXTRACTOR_JOB)))
-    last = latest_per_key(tagged.drop("feed", "date"), ["id", "run_id"], [EXTRACTED])
+    last = latest_per_key(tagged.drop("feed", "date"), ["id", "run_id"], [EXTRACTED], columns)
     return last.withColumnRenamed(EXTRACTED, "effective_from")

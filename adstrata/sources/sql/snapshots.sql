@@ -20,5 +20,6 @@ WITH stacked AS (
             OVER (PARTITION BY entity ORDER BY _time_extracted) AS pause
     FROM stacked
 )
-SELECT *, 1 + count(*) FILTER (pause >= 121000000) OVER (PARTITION BY entity ORDER BY fetched) AS run
+SELECT *,
+    1 + count(*) FILTER (pause >= 121000000) OVER (PARTITION BY entity ORDER BY fetched) AS run
 FROM paused

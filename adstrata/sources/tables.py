@@ -4,7 +4,7 @@ Overwriting Parquet in place leaves a half-written table if the job dies. So eac
 files to a new folder and then publishes one small commit file, which names the folders that now
 make up the table and records how far its source has been consumed:
 
-    ad_report/data/<load>/month=2025-05-01/part-....parquet
+    ad_report/data/<load>/week=2025-05-26/part-....parquet
     ad_report/commits/00000002.json
 
 Until that file appears, readers and restarts see the previous state. Nothing is overwritten or
@@ -16,24 +16,31 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adstrata.functions.dates import monday
 from adstrata.operators.schema import conform, no_rows
 from adstrata.session import scratch_folder
 from adstrata.sources.files import Folder
 
+# A task's rows fall into a few partitions. With a file open for each, Spark need not sort the rows
+# first, which would double the cost of a write. A session's own value is left as it is.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 8
+
 
 class Partitioning(NamedTuple):
-    """How a table is split into folders: their label, and the SQL expression for its value."""
+    """How a table is split into folders: their label, and the expression for its value."""
 
     label: str
-    expression: str
+    expression: Callable[[], Column]
 
 
 class TableSpec(NamedTuple):
@@ -66,16 +73,14 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partitioning = spec.partitioning if spec else None
+        self._spec = spec
         self.version = self._last_version()
-        commit = json.loads(self._folder.read_text(_commit_file(self.version))) if self.exists else {}
-        if not (spec or commit):
+        if not (spec or self.exists):
             raise FileNotFoundError(f"No table at {path}")
-        if spec and commit and commit["partitioning"] != list(spec.partitioning or ()):
-            raise ValueError(f"{path} is partitioned by {commit['partitioning']}")
+        commit = self._last_commit() if self.exists else {"progress": {}, "folders": []}
         self.schema: StructType = spec.schema if spec else StructType.fromJson(commit["schema"])
-        self.progress: dict[str, Any] = commit.get("progress", {})
-        self._data: list[str] = commit.get("folders", [])
+        self.progress: dict[str, Any] = commit["progress"]
+        self._data: list[str] = commit["folders"]
 
     @property
     def exists(self) -> bool:
@@ -87,6 +92,10 @@ class Table:
         """The partition values that hold rows, as text."""
         return sorted({_partition_of(folder) for folder in self._data})
 
+    def weeks_since(self, day: date) -> list[str]:
+        """The partitions of a table split by week that can hold `day` or a later one."""
+        return [week for week in self.partitions if week >= monday(day).isoformat()]
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table, or some of its partitions."""
         return [
@@ -118,9 +127,14 @@ class Table:
         self.replace(rows, partitions=(), **progress)
 
     def record(self, **progress: Any) -> None:
-        """Record `progress` without changing a row. This creates the table if need be."""
+        """Record `progress` without changing a row."""
         self._commit(self._data, progress)
 
+    def create(self) -> None:
+        """Bring the table into being, without rows, unless it exists."""
+        if not self.exists:
+            self.record()
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or interrupted loads. A load under way shows up here too."""
         used_loads = {folder.split("/")[1] for folder in self._data}
@@ -141,27 +155,29 @@ class Table:
             missing *= 2
         return bisect_left(range(missing), True, lo=missing // 2 + 1, key=is_missing) - 1
 
+    def _last_commit(self) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_commit_file(self.version)))
+
     def _parts(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in self._folder.list(load) if "=" in name]
 
     def _write(self, rows: DataFrame) -> list[str]:
+        if self._spec is None:
+            raise ValueError(f"{self._folder.path} was opened for reading")
         load = f"data/{uuid.uuid4().hex}"
         rows, path = conform(rows, self.schema), f"{self._folder.path}/{load}"
-        if self._partitioning is None:
+        if self._spec.partitioning is None:
             rows.write.parquet(path)
             return [load]
-        label, expression = self._partitioning
-        rows.withColumn(label, F.expr(expression)).write.partitionBy(label).parquet(path)
+        if rows.sparkSession.conf.get(OPEN_FILES_SETTING, None) is None:
+            rows.sparkSession.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+        label, expression = self._spec.partitioning
+        rows.withColumn(label, expression()).write.partitionBy(label).parquet(path)
         return self._parts(load)
 
     def _commit(self, folders: list[str], progress: dict[str, Any]) -> None:
         progress = {**self.progress, **progress}
-        commit = {
-            "schema": self.schema.jsonValue(),
-            "partitioning": self._partitioning or (),
-            "folders": folders,
-            "progress": progress,
-        }
+        commit = {"schema": self.schema.jsonValue(), "folders": folders, "progress": progress}
         try:
             self._folder.create_text(_commit_file(self.version + 1), json.dumps(commit))
         except FileExistsError as error:
@@ -196,6 +212,11 @@ class Warehouse:
         """The tables that exist."""
         return [name for name in self._folder.list() if self.has(name)]
 
+    def create_views(self) -> None:
+        """Make every table, as it stands now, a temporary view for Spark SQL."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -204,5 +225,6 @@ class Warehouse:
 def count_rows(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     """Count the rows in data folders of many tables with one scan: `table_name`, `row_count`."""
     files = spark.read.schema("row_hash string").parquet(*folders)
-    table_name = F.regexp_extract("_metadata.file_path", r".*/([^/]+)/data/[0-9a-f]{32}/", 1)
-    return files.groupBy(table_name.alias("table_name")).agg(F.count("*").alias("row_count"))
+    per_file = files.groupBy(F.col("_metadata.file_path").alias("file")).count()
+    table_name = F.regexp_extract("file", r".*/([^/]+)/data/[0-9a-f]{32}/", 1)
+    return per_file.groupBy(table_name.alias("table_name")).agg(F.sum("count").alias("row_count"))

@@ -1,102 +1,82 @@
 """Keep dimensions and histories as snapshots land.
 
-The tables are split into buckets by a hash of the id. A micro-batch rewrites only the buckets that
-it touches, and within them works only on its own ids; the other rows are copied as they are.
+The stored table is the only state, and merging a micro-batch into it twice changes nothing. These
+are the tables that the scheduled refresh writes, so reports and analyses read them as usual.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType, TimestampType
 
-from adstrata.operators.joins import broadcast_if_small
+from adstrata.functions.dates import instant_at, utc_time
 from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.schema import declare
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.operators.versions import versions_of_snapshots
-from adstrata.plans.dimension_models import VALIDITY, DimensionModel, HistoryModel
-from adstrata.sources.raw import RAW_TYPES
-from adstrata.sources.tables import Partitioning, Table, TableSpec, Warehouse
+from adstrata.plans.dimension_load import closed_before, partitions_to_revise
+from adstrata.plans.dimension_models import DimensionModel, HistoryModel
+from adstrata.session import run_concurrently
+from adstrata.sources.tables import Warehouse
 from adstrata.streaming.landing import Landing, append_once
 
-BUCKETS = 8
-
-
-class _Touched(NamedTuple):
-    """The ids in a micro-batch, and their buckets."""
-
-    ids: DataFrame
-    buckets: list[str]
-
-    @classmethod
-    def of(cls, ids: DataFrame, layout: Partitioning) -> _Touched:
-        sizes = dict(ids.groupBy(F.expr(layout.expression).cast("string")).count().collect())
-        return cls(broadcast_if_small(ids.distinct(), sum(sizes.values())), list(sizes))
-
-    def rows_in(self, table: Table) -> DataFrame:
-        return table.read(self.buckets).join(self.ids, "id", "left_semi")
-
-    def replace_in(self, table: Table, rows: DataFrame) -> None:
-        others = table.read(self.buckets).join(self.ids, "id", "left_anti")
-        table.replace(others.unionByName(rows.select(table.schema.names)), self.buckets)
-
-
-def _by_id(buckets: int) -> Partitioning:
-    return Partitioning("bucket", f"pmod(xxhash64(id), {buckets})")
-
-
-def latest_table(model: DimensionModel, buckets: int = BUCKETS) -> TableSpec:
-    """The streamed dimension. Each row keeps its raw `snapshot`, for later ones to be ranked with."""
-    fields = [model.table.schema[name] for name in model.columns if name != "row_hash"]
-    fields += [StructField("synced_at", TimestampType()), StructField("snapshot", model.source.schema)]
-    return TableSpec(f"{model.source.name}_latest", StructType(fields), _by_id(buckets))
-
-
-def timeline_table(model: HistoryModel, buckets: int = BUCKETS) -> TableSpec:
-    """The streamed history."""
-    schema = declare((*model.source.columns, *VALIDITY), {**RAW_TYPES, **VALIDITY}, ["id"])
-    return TableSpec(f"{model.source.name}_timeline", schema, _by_id(buckets))
-
 
 def stream_dimension(
-    landing: Landing, model: DimensionModel, warehouse: Warehouse, buckets: int = BUCKETS
+    landing: Landing, model: DimensionModel, warehouse: Warehouse
 ) -> StreamingQuery:
-    """Keep `<source>_latest` at each entity's newest snapshot, even if an older one arrives later."""
-    spec = latest_table(model, buckets)
+    """Keep a dimension at each entity's newest snapshot, even if an older one arrives later."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", model.rejection())
-        append_once(warehouse.open(model.source.rejects), checked.dropna(subset="reason"), batch_id)
-        table = warehouse.open(spec)
-        touched = _Touched.of(batch.select(model.key().alias("id")), spec.partitioning)
-        newest = model.newest(touched.rows_in(table).select("snapshot.*").unionByName(batch))
-        kept = {"synced_at": F.col(EXTRACTED), "snapshot": F.struct(*newest.columns)}
-        touched.replace_in(table, model.rows(newest.withColumns(kept)))
+        table, rejects = warehouse.open(model.table), warehouse.open(model.source.rejects)
+        candidates = table.read().select("snapshot.*").unionByName(batch)
+        steps = [
+            partial(table.replace, model.rows(candidates)),
+            partial(append_once, rejects, model.rejected(batch), batch_id),
+        ]
+        run_concurrently(warehouse.spark, steps)
 
-    return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, spec.name)
+    return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, model.name)
 
 
-def stream_history(
-    landing: Landing, model: HistoryModel, warehouse: Warehouse, buckets: int = BUCKETS
-) -> StreamingQuery:
-    """Keep every version of each entity in `<source>_timeline`, putting late snapshots in place.
+def stream_history(landing: Landing, model: HistoryModel, warehouse: Warehouse) -> StreamingQuery:
+    """Keep every version of each entity, putting late snapshots in their place.
 
-    A late snapshot can split a version, after which one that had changed nothing opens a version
-    of its own. So all snapshots are kept in a log, from which the touched ids are worked out anew.
+    Unlike the scheduled load, which takes one snapshot per run, every snapshot counts. A late one
+    can split a version, after which one that had changed nothing opens a version of its own. So
+    all snapshots are kept in a log, and the history is redone from the micro-batch's earliest on.
+    When snapshots arrive in order, that touches only the current versions.
     """
-    spec = timeline_table(model, buckets)
-    log_spec = TableSpec(f"{model.source.name}_log", model.source.schema, spec.partitioning)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log = warehouse.open(log_spec)
+        table, log = warehouse.open(model.table), warehouse.open(model.source.log)
+        fetched = F.unix_micros(EXTRACTED)
+        start, end = batch.agg(F.min(fetched), F.max(fetched)).first()
+        if start is None:
+            table.create()
+            return
         append_once(log, batch, batch_id)
-        touched = _Touched.of(batch.select("id"), spec.partitioning)
-        snapshots = latest_per_key(touched.rows_in(log), ["id", EXTRACTED], order=[])
-        timeline = snapshots.withColumnRenamed(EXTRACTED, "effective_from")
-        touched.replace_in(warehouse.open(spec), versions_of_snapshots(timeline, model.tracked))
-
-    return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, spec.name)
+        logged = log.read(log.weeks_since(utc_time(start).date()))
+        partitions = partitions_to_revise(table, start)
+        history = table.read(partitions)
+        redone = _redo(
+            history.where(~closed_before(start)),
+            logged.where(F.col(EXTRACTED) >= instant_at(start)),
+            model,
+        )
+        table.replace(
+            history.where(closed_before(start)).unionByName(redone),
+            partitions,
+            through=max(end, table.progress.get("through", end)),
+        )
+
+    return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, model.name)
+
+
+def _redo(versions: DataFrame, snapshots: DataFrame, model: HistoryModel) -> DataFrame:
+    """Work out versions anew from the snapshots that opened them and further `snapshots`."""
+    openers = versions.withColumnRenamed("effective_from", EXTRACTED).select(snapshots.columns)
+    timeline = latest_per_key(snapshots.unionByName(openers), ["id", EXTRACTED], order=[])
+    timeline = timeline.withColumnRenamed(EXTRACTED, "effective_from")
+    return model.rows(versions_of_snapshots(timeline, model.tracked))

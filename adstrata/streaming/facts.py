@@ -3,7 +3,7 @@
 A micro-batch is not a run. A run may span several, and a late row may widen an old run or join two
 into one, which brings back rows that had been replaced. So the stream keeps every landed row in a
 log and the runs in a small table, and lets the batch loader redo the tables from the first run that
-changed. Usually that is the newest, and only its months are rewritten.
+changed. Usually that is the newest, and only its weeks are rewritten.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adstrata.functions.dates import utc_time
 from adstrata.operators.runs import RunCalendar
 from adstrata.plans.fact_load import load_facts, pending_runs
 from adstrata.plans.fact_models import FactModel
 from adstrata.session import run_concurrently
 from adstrata.sources.insights import Insights, with_keys
-from adstrata.sources.raw import months_since
 from adstrata.sources.tables import Warehouse
 from adstrata.streaming.landing import Landing, append_once
 from adstrata.streaming.runs import merge_batch, runs_table
@@ -33,20 +33,17 @@ def stream_facts(
     table, *others = {model.source for model in models}
     if others:
         raise ValueError("One stream can only serve the fact tables of one raw table")
-    log_spec = table.table._replace(name=f"{table.name}_log")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log, runs = warehouse.open(log_spec), warehouse.open(runs_table(log_spec.name))
-        run_concurrently(
-            warehouse.spark,
-            [
-                partial(append_once, log, batch, batch_id),
-                partial(merge_batch, runs, batch, batch_id, table),
-            ],
-        )
+        log, runs = warehouse.open(table.log), warehouse.open(runs_table(table.log.name))
+        steps = [
+            partial(append_once, log, batch, batch_id),
+            partial(merge_batch, runs, batch, batch_id, table),
+        ]
+        run_concurrently(warehouse.spark, steps)
         due = pending_runs(RunCalendar.of_spans(runs.read()), models, warehouse)
-        if due:
-            insights = Insights(table, with_keys(log.read(months_since(log, due)), table), due)
-            load_facts(insights, models, warehouse, datetime.now(timezone.utc))
+        logged = log.read(log.weeks_since(utc_time(due.started_at).date()) if due else ())
+        insights = Insights(table, with_keys(logged, table), due)
+        load_facts(insights, models, warehouse, datetime.now(timezone.utc))
 
-    return landing.start(landing.parquet(warehouse, table), on_batch, warehouse, log_spec.name)
+    return landing.start(landing.parquet(warehouse, table), on_batch, warehouse, table.log.name)

@@ -35,8 +35,8 @@ def ingest_json_lines(landing: Landing, table: RawTable, warehouse: Warehouse) -
     fields. Spark's JSON file reader would take the first of two objects on a line and silently
     lose the second, so the lines are read as text and parsed here. Blank lines are skipped.
     """
-    lines = landing.load(warehouse.spark.readStream.format("text")).where(F.col("value").rlike(r"\S"))
-    parsed = lines.select(
+    lines = landing.load(warehouse.spark.readStream.format("text"))
+    parsed = lines.where(F.col("value").rlike(r"\S")).select(
         F.col("_metadata.file_path").alias("file"),
         "value",
         parse_document("value", table.schema.simpleString()).alias("row"),

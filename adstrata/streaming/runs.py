@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DateType, LongType, TimestampType
 
 from adstrata.operators.runs import merge_spans, summarize_slots
-from adstrata.operators.schema import declare
+from adstrata.operators.schema import declare, names
 from adstrata.sources.insights import with_keys
 from adstrata.sources.raw import InsightTable
 from adstrata.sources.tables import Table, TableSpec, Warehouse
@@ -21,7 +21,7 @@ _SPAN_TYPES = {
     "valid_rows": LongType(),
     "min_date": DateType(),
     "max_date": DateType(),
-    "months": ArrayType(DateType()),
+    "weeks": ArrayType(DateType()),
 }
 
 
@@ -53,6 +53,9 @@ def stream_runs(landing: Landing, table: InsightTable, warehouse: Warehouse) ->
 
 def detected_runs(table: InsightTable, warehouse: Warehouse) -> DataFrame:
     """The runs found so far, each with the dates that it will replace."""
-    bad_dates = (F.col("row_count") - F.col("valid_rows")).alias("bad_dates")
-    runs = warehouse.open(runs_table(table.name)).read()
-    return runs.select("feed", "started_at", "ended_at", "row_count", bad_dates, "min_date", "max_date")
+    return (
+        warehouse.open(runs_table(table.name))
+        .read()
+        .withColumn("bad_dates", F.col("row_count") - F.col("valid_rows"))
+        .select(*names("feed started_at ended_at row_count bad_dates min_date max_date"))
+    )
