@@ -68,6 +68,10 @@ def load_history(
     if not pending:
         table.create()
         return
+    if model.rule is MergeRule.CLOSE_ON_CHANGE and not pending.follow(ledger):
+        # This rule opens versions from earlier runs' snapshots, so their start does not tell which
+        # load added them, and there is no winding back short of the beginning.
+        pending = runs
     start = pending.started_at
     partitions = partitions_to_revise(table, start)
     known = table.read(partitions).where(F.col("effective_from") < instant_at(start))

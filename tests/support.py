@@ -1,16 +1,77 @@
-"""Run plain SQL and compare results."""
+"""Build raw rows, run plain SQL and compare results."""
 
 from __future__ import annotations
 
+import json
 import math
-from datetime import datetime
+from collections import Counter
+from collections.abc import Iterable
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from adstrata.operators.runs import EXTRACTED
+from adstrata.sources.raw import RawTable
 
-def run_sql(sql: str, source: str) -> pa.Table:
+START = datetime(2025, 5, 1, tzinfo=timezone.utc)
+HOUR = 3_600
+
+
+def at(seconds: float) -> datetime:
+    """An instant, given in seconds after the start of all made-up extracts."""
+    return START + timedelta(seconds=seconds)
+
+
+def insight(seconds: float, account: str | None, day: str, **others) -> dict:
+    """An insight row fetched at `seconds`."""
+    row = {"ad_id": "1", "campaign_id": "1", "account_id": account, "date_start": day}
+    return {**row, **others, EXTRACTED: at(seconds)}
+
+
+def snapshot(seconds: float, entity_id: str, **others) -> dict:
+    """An entity snapshot fetched at `seconds`."""
+    return {"id": entity_id, **others, EXTRACTED: at(seconds)}
+
+
+def actions(**values: float) -> str:
+    """A JSON action array with one element per keyword."""
+    return json.dumps([{"action_type": key, "value": str(value)} for key, value in values.items()])
+
+
+def _arrow(table: RawTable, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
+
+
+def raw_frame(spark: SparkSession, table: RawTable, rows: Iterable[dict]) -> DataFrame:
+    """Rows in a raw table's schema. Columns that they lack are null."""
+    return spark.createDataFrame(_arrow(table, rows))
+
+
+def write_raw(
+    folder: str | Path, table: RawTable, rows: Iterable[dict], name: str | None = None
+) -> None:
+    """Write or replace one Parquet file of raw rows, by default named after the table."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table, rows), Path(folder) / f"{name or table.name}.parquet")
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Rows, or some of their columns, as tuples with times in UTC."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """Like `tuples`, but without an order."""
+    return Counter(tuples(rows, *columns))
+
+
+def run_sql(sql: str, source: str | Path) -> pa.Table:
     """Run DuckDB SQL over the Parquet files in `source`, each a view under its name."""
     with duckdb.connect() as connection:
         for path in Path(source).glob("*.parquet"):
@@ -18,20 +79,20 @@ def run_sql(sql: str, source: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _plain(value):
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+def _values(column: pa.ChunkedArray) -> list:
+    is_time = pa.types.is_timestamp(column.type)
+    return (column.cast(pa.timestamp("us")) if is_time else column).to_pylist()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Floats come last in the sort key, as sums may differ in their last digits."""
-    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns))
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
 
     def key(row: tuple) -> list[tuple]:
         values = (round(row[i], 5) if isinstance(row[i], float) else row[i] for i in order)
         return [(value is not None, value) for value in values]
 
-    return sorted(rows, key=key)
+    return sorted(zip(*map(_values, table.columns)), key=key)
 
 
 def _same(one, other) -> bool:
@@ -46,3 +107,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, row, wanted)), f"{row} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} is not {expected.num_rows}"
+
+
+def assert_same_order(actual: pa.Table, expected: pa.Table, columns: Iterable[str]) -> None:
+    """Both have the same values in the given columns, row by row."""
+    for name in columns:
+        assert all(map(_same, _values(actual[name]), _values(expected[name]))), name
