@@ -1,18 +1,49 @@
-"""Find what the extractor has not fetched: accounts that fell behind, and days that it skipped."""
+"""What the extractor has fetched, which accounts have fallen behind, and which days it skipped."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.operators.joins import broadcast_if_small
-from adstrata.operators.runs import EXTRACTED
+from adstrata.operators.runs import EXTRACTED, RunCalendar
 from adstrata.operators.schema import union_all
-from adstrata.session import run_concurrently
-from adstrata.sources.insights import Insights
-from adstrata.sources.raw import INSIGHTS_AD, INSIGHT_TABLES, InsightTable
+from adstrata.sources.insights import Insights, with_keys
+from adstrata.sources.raw import INSIGHTS_AD, INSIGHT_TABLES
+from adstrata.sources.reading import read_raw
+
+
+def _all_feeds(spark: SparkSession, source: str) -> tuple[DataFrame, RunCalendar]:
+    """Stack all insight tables as feeds named `<table>/<feed>`, so that one job serves them all."""
+    rows = union_all(
+        with_keys(read_raw(spark, source, table), table)
+        .select("feed", "date", "account_key", EXTRACTED)
+        .withColumn("feed", F.concat(F.lit(f"{table.name}/"), "feed"))
+        for table in INSIGHT_TABLES
+    )
+    runs = RunCalendar.of_rows(rows)
+    return runs.tag(rows), runs
+
+
+def _with_source(rows: DataFrame) -> DataFrame:
+    """Take the names of `_all_feeds` apart again."""
+    name = F.split("feed", "/", 2)
+    return rows.select(name[0].alias("source"), name[1].alias("feed"), *rows.drop("feed").columns)
+
+
+def extraction_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Number the runs of every insight table and feed, each with its size and what it replaces."""
+    rows, _ = _all_feeds(spark, source)
+    runs = rows.groupBy("feed", "run_id").agg(
+        F.min(EXTRACTED).alias("started_at"),
+        F.max(EXTRACTED).alias("ended_at"),
+        F.count("*").alias("row_count"),
+        F.count("date").alias("valid_rows"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.count_distinct(F.when(F.isnotnull("date"), F.col("account_key"))).alias("accounts"),
+    )
+    return _with_source(runs)
 
 
 def account_freshness(spark: SparkSession, source: str) -> DataFrame:
@@ -21,28 +52,24 @@ def account_freshness(spark: SparkSession, source: str) -> DataFrame:
     `runs_missed` counts the runs since its last, and `days_behind` is how much earlier its figures
     end than the feed's. Reports show one freshness for all, which hides a single stalled account.
     """
-
-    def of_table(table: InsightTable) -> DataFrame:
-        insights = Insights.read(spark, source, table)
-        accounts = insights.valid.groupBy("feed", F.col("account_key").alias("account_id")).agg(
+    rows, runs = _all_feeds(spark, source)
+    accounts = (
+        rows.dropna()
+        .groupBy("feed", F.col("account_key").alias("account_id"))
+        .agg(
             F.max("run_id").alias("last_run_id"),
             F.max(EXTRACTED).alias("last_fetched_at"),
             F.max("date").alias("last_date"),
         )
-        feeds = insights.runs.frame(spark).groupBy("feed")
-        feeds = feeds.agg(F.max("run_id").alias("run_id"), F.max("max_date").alias("max_date"))
-        return (
-            accounts.where(F.isnotnull("account_id"))
-            .join(broadcast_if_small(feeds, len(insights.runs.feeds)), "feed")
-            .select(
-                F.lit(table.name).alias("source"),
-                *accounts.columns,
-                (F.col("run_id") - F.col("last_run_id")).alias("runs_missed"),
-                F.date_diff("max_date", "last_date").alias("days_behind"),
-            )
-        )
-
-    return union_all(run_concurrently(spark, [partial(of_table, t) for t in INSIGHT_TABLES]))
+    )
+    newest = [F.max(name).alias(name) for name in ("run_id", "max_date")]
+    feeds = broadcast_if_small(runs.frame(spark).groupBy("feed").agg(*newest), len(runs.feeds))
+    behind = accounts.join(feeds, "feed").select(
+        *accounts.columns,
+        (F.col("run_id") - F.col("last_run_id")).alias("runs_missed"),
+        F.date_diff("max_date", "last_date").alias("days_behind"),
+    )
+    return _with_source(behind)
 
 
 def extract_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audit the extraction runs themselves: what they held, what they replaced and how late."""
+"""Audit the daily ad extracts: what each run replaced, what it sent twice, and how late."""
 
 from __future__ import annotations
 
@@ -10,42 +10,11 @@ from adstrata.functions.hashing import row_hash
 from adstrata.functions.metrics import ratio, sums, sums_or_zero
 from adstrata.operators.flatten import PURCHASES, with_event_totals
 from adstrata.operators.restatement import run_scopes
-from adstrata.operators.runs import EXTRACTED, RunCalendar
-from adstrata.operators.schema import union_all
+from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.plans.fact_models import FACT_MODELS
-from adstrata.sources.insights import Insights, with_keys
-from adstrata.sources.raw import INSIGHTS_AD, INSIGHT_TABLES
-from adstrata.sources.reading import read_raw
-
-
-def extraction_runs(spark: SparkSession, source: str) -> DataFrame:
-    """Number the runs of every insight table and feed, with each one's size and what it replaces.
-
-    The tables are stacked as feeds named `<table>/<feed>`, so that one job serves them all.
-    """
-    rows = union_all(
-        with_keys(read_raw(spark, source, table), table)
-        .select("feed", "date", "account_key", EXTRACTED)
-        .withColumn("feed", F.concat(F.lit(f"{table.name}/"), "feed"))
-        for table in INSIGHT_TABLES
-    )
-    runs = (
-        RunCalendar.of_rows(rows)
-        .tag(rows)
-        .groupBy("feed", "run_id")
-        .agg(
-            F.min(EXTRACTED).alias("started_at"),
-            F.max(EXTRACTED).alias("ended_at"),
-            F.count("*").alias("row_count"),
-            F.count("date").alias("valid_rows"),
-            F.min("date").alias("min_date"),
-            F.max("date").alias("max_date"),
-            F.count_distinct(F.when(F.isnotnull("date"), F.col("account_key"))).alias("accounts"),
-        )
-    )
-    label = F.split("feed", "/", 2)
-    return runs.select(label[0].alias("source"), label[1].alias("feed"), *runs.columns[1:])
+from adstrata.sources.insights import Insights
+from adstrata.sources.raw import INSIGHTS_AD
 
 
 def restatement_audit(spark: SparkSession, source: str) -> DataFrame:

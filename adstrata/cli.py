@@ -82,10 +82,10 @@ RUNNABLE = (
     creatives.creative_asset_families,
     creatives.asset_family_performance,
     creatives.creative_fatigue,
-    extracts.extraction_runs,
     extracts.restatement_audit,
     extracts.deduplicated_ad_report,
     extracts.late_correction_profile,
+    coverage.extraction_runs,
     coverage.account_freshness,
     coverage.extract_gaps,
     consistency.breakdown_reconciliation,

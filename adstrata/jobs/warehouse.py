@@ -21,7 +21,8 @@ from adstrata.reports.config import ReportConfig
 from adstrata.reports.incremental import extend_ad_report
 from adstrata.reports.publish import has_stored_facts, publish_report
 from adstrata.session import run_concurrently
-from adstrata.sources.insights import Insights
+from adstrata.sources.calendars import runs_table, update_calendar
+from adstrata.sources.insights import Insights, with_keys
 from adstrata.sources.raw import InsightTable
 from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import Warehouse, count_rows
@@ -63,8 +64,9 @@ def refresh_facts(
     def refresh(table: InsightTable) -> None:
         raw = find_raw(warehouse.spark, source, table)
         if raw is not None:
-            insights = Insights.scan(raw, table)
-            due = insights if catch_up else insights.only(insights.runs.newest())
+            keyed = with_keys(raw, table)
+            runs = update_calendar(warehouse.open(runs_table(table.name)), keyed)
+            due = Insights(table, keyed, runs if catch_up else runs.newest())
             load_facts(due, [model for model in models if model.source == table], warehouse, now)
 
     tables = dict.fromkeys(model.source for model in models)

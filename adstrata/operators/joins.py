@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.session import checkpoint
-
 # The session setting that limits broadcasts, and its default. The sides in question are a few
 # keys and dates wide, so the default comes to about 100 MB.
 BROADCAST_ROWS_SETTING = "spark.adstrata.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(side: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark a narrow join side for broadcast if it is proven small; else it is shuffled.
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a narrow join side of that many rows may be sent to every executor."""
+    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
-    `at_most` is a bound on its rows that the caller already knows. Where that settles nothing,
-    the side is computed once and counted.
-    """
-    limit = int(side.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    if at_most is not None and at_most <= limit:
-        return F.broadcast(side)
-    side = checkpoint(side)
-    return F.broadcast(side) if side.count() <= limit else side
+
+def broadcast_if_small(side: DataFrame, at_most: int) -> DataFrame:
+    """Mark a narrow join side for broadcast if a proven bound on its rows allows it."""
+    return F.broadcast(side) if fits_broadcast(side.sparkSession, at_most) else side
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:

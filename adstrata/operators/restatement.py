@@ -10,20 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.dates import week_start
-from adstrata.operators.joins import broadcast_if_small
+from adstrata.operators.joins import broadcast_if_small, fits_broadcast
 from adstrata.operators.runs import EXTRACTED, Run, RunCalendar
 from adstrata.operators.schema import small_frame
+from adstrata.session import checkpoint
 
 
 def _run_weeks(runs: RunCalendar, stored_weeks: Collection[date]) -> list[tuple[Run, date]]:
     """Only weeks that hold rows are listed, so a mistyped year does not add thousands."""
-    weeks = sorted({week for run in runs for week in run.weeks}.union(stored_weeks))
+    weeks = sorted(runs.weeks.union(stored_weeks))
     return [(run, week) for run in runs for week in run.covered(weeks)]
 
 
@@ -55,35 +57,50 @@ def run_scopes(
     return accounts.join(broadcast_if_small(days, len(run_weeks)), ["feed", "run_id"])
 
 
-def restated_scopes(
-    valid: DataFrame, runs: RunCalendar, stored_weeks: Collection[date] = (), reused: bool = False
-) -> DataFrame:
-    """The scopes ready for `drop_restated`: each range of days once, with its latest run.
+class Scopes(NamedTuple):
+    """What some runs replace together, in `at_most` that many rows.
 
-    A week has only 28 ranges, which bounds the scopes that a row is compared with, however often
-    the extractor runs. Scopes that will be `reused` by several jobs are computed once.
+    Each range of days is listed once per account, with its latest run. A week has only 28 ranges,
+    which bounds the scopes that a row is compared with, however often the extractor runs.
     """
-    scopes = (
-        run_scopes(valid, runs, stored_weeks)
-        .groupBy("feed", "account_key", "week", "first_date", "last_date")
-        .agg(F.max("started_at").alias("started_at"))
-    )
-    at_most = sum(run.valid_rows for run, _ in _run_weeks(runs, stored_weeks))
-    scopes = scopes.toDF(*(f"scope_{name}" for name in scopes.columns))
-    return broadcast_if_small(scopes, None if reused else at_most)
-
 
-def drop_restated(rows: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Remove the rows that a run fetched after them replaces.
-
-    With few scopes the rows are not shuffled at all. With many, a large account is spread over
-    its weeks, and adaptive execution splits what is still too large.
-    """
-    restated = (
-        (F.col("feed") == F.col("scope_feed"))
-        & (F.col("account_key") == F.col("scope_account_key"))
-        & (week_start("date") == F.col("scope_week"))
-        & F.col("date").between(F.col("scope_first_date"), F.col("scope_last_date"))
-        & (F.col(EXTRACTED) < F.col("scope_started_at"))
-    )
-    return rows.join(scopes, restated, "left_anti")
+    ranges: DataFrame
+    at_most: int
+
+    @classmethod
+    def of(
+        cls, valid: DataFrame, runs: RunCalendar, stored_weeks: Collection[date], reused: bool
+    ) -> Scopes:
+        """Scopes that may be many, or will be `reused` by several jobs, are stored and counted."""
+        ranges = (
+            run_scopes(valid, runs, stored_weeks)
+            .groupBy("feed", "account_key", "week", "first_date", "last_date")
+            .agg(F.max("started_at").alias("started_at"))
+        )
+        ranges = ranges.toDF(*(f"scope_{name}" for name in ranges.columns))
+        at_most = sum(run.valid_rows for run, _ in _run_weeks(runs, stored_weeks))
+        if reused or not fits_broadcast(valid.sparkSession, at_most):
+            ranges = checkpoint(ranges)
+        if not fits_broadcast(valid.sparkSession, at_most):
+            at_most = ranges.count()
+        return cls(ranges, at_most)
+
+    @property
+    def need_shuffle(self) -> bool:
+        """Whether they are too many to broadcast, so that applying them shuffles the rows."""
+        return not fits_broadcast(self.ranges.sparkSession, self.at_most)
+
+    def survivors(self, rows: DataFrame) -> DataFrame:
+        """The rows that no run fetched after them replaces.
+
+        If that takes a shuffle, a large account is spread over its weeks, and adaptive execution
+        splits what is still too large.
+        """
+        restated = (
+            (F.col("feed") == F.col("scope_feed"))
+            & (F.col("account_key") == F.col("scope_account_key"))
+            & (week_start("date") == F.col("scope_week"))
+            & F.col("date").between(F.col("scope_first_date"), F.col("scope_last_date"))
+            & (F.col(EXTRACTED) < F.col("scope_started_at"))
+        )
+        return rows.join(broadcast_if_small(self.ranges, self.at_most), restated, "left_anti")

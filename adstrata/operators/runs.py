@@ -137,11 +137,26 @@ class RunCalendar:
         """When the first of the runs started."""
         return min(run.started_at for run in self)
 
+    @property
+    def ended_at(self) -> int:
+        """When the last of the runs ended."""
+        return max(run.ended_at for run in self)
+
+    @property
+    def row_count(self) -> int:
+        """How many rows the runs hold."""
+        return sum(run.row_count for run in self)
+
     @property
     def valid_rows(self) -> int:
         """How many valid rows the runs hold."""
         return sum(run.valid_rows for run in self)
 
+    @property
+    def weeks(self) -> set[date]:
+        """The weeks in which the runs have valid rows."""
+        return {week for run in self for week in run.weeks}
+
     def where(self, keep: Callable[[Run], bool]) -> RunCalendar:
         """The runs that pass a test. They keep their numbers."""
         return RunCalendar(filter(keep, self))

@@ -6,6 +6,8 @@ count as consumed only if it succeeded, and are not merged again. The raw tables
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from adstrata.operators.runs import EXTRACTED, RunCalendar
 from adstrata.operators.schema import backfill_columns, conform, union_all
 from adstrata.operators.snapshots import latest_per_key, upsert
 from adstrata.plans.dimension_models import CURRENT, DimensionModel, HistoryModel, MergeRule
+from adstrata.session import run_concurrently
 from adstrata.sources.snapshots import EXTRACTOR_JOB, offers, snapshot_runs
 from adstrata.sources.tables import Table, Warehouse
 
@@ -36,19 +39,25 @@ def load_dimension(snapshots: DataFrame, model: DimensionModel, warehouse: Wareh
         F.unix_micros(F.max(EXTRACTED)).alias("through"),
     ).first()
     landed_late = found.total - found.new > consumed
-    if table.exists and not found.new and not landed_late:
-        return
-    if model.integers:
-        _set_aside(model.rejected(snapshots), found.rejected, warehouse.open(model.source.rejects))
-    offered = model.rows(snapshots if landed_late else snapshots.where(is_new))
-    merged = upsert(table.read(), offered, ["id"])
-    table.replace(merged, through=found.through, snapshots=found.total)
+
+    def merge() -> None:
+        if found.new or landed_late:
+            offered = model.rows(snapshots if landed_late else snapshots.where(is_new))
+            merged = upsert(table.read(), offered, ["id"])
+            table.replace(merged, through=found.through, snapshots=found.total)
+        table.create()
+
+    set_aside = partial(_set_aside, snapshots, found.rejected, model, warehouse)
+    run_concurrently(warehouse.spark, [merge, set_aside] if model.integers else [merge])
 
 
-def _set_aside(rejected: DataFrame, count: int, table: Table) -> None:
+def _set_aside(
+    snapshots: DataFrame, count: int, model: DimensionModel, warehouse: Warehouse
+) -> None:
     """Make the side table hold the source's `count` rejected snapshots."""
+    table = warehouse.open(model.source.rejects)
     if count != table.progress.get("snapshots", 0):
-        table.replace(rejected, snapshots=count)
+        table.replace(model.rejected(snapshots), snapshots=count)
     table.create()
 
 
@@ -80,7 +89,7 @@ def load_history(
         known.where(closed_before(start)).unionByName(model.rows(merged)),
         partitions,
         runs=pending.recorded_in(ledger),
-        through=max(run.ended_at for run in pending),
+        through=pending.ended_at,
     )
 
 

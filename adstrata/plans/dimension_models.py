@@ -65,6 +65,10 @@ class DimensionModel:
         )
         return F.coalesce(*reasons, F.lit(None).cast("string"))
 
+    def key(self) -> Column:
+        """A snapshot's id as this table stores and compares it."""
+        return read_integer("id") if "id" in self.integers else F.col("id")
+
     def rejected(self, snapshots: DataFrame) -> DataFrame:
         """The snapshots that cannot be loaded, each with the `reason`."""
         return snapshots.withColumn("reason", self.rejection()).where(F.isnotnull("reason"))
@@ -75,8 +79,8 @@ class DimensionModel:
         The hash takes the ids as they were sent, before they are read as integers.
         """
         raw_columns = self.source.schema.names
-        key = read_integer("id") if "id" in self.integers else F.col("id")
-        keyed = snapshots.where(self.rejection().isNull()).select(*raw_columns, key.alias("_key"))
+        accepted = snapshots.where(self.rejection().isNull())
+        keyed = accepted.select(*raw_columns, self.key().alias("_key"))
         newest = latest_per_key(keyed, ["_key"], self.source.newest_by)
         if "creative_id" in self.columns:
             newest = newest.withColumn("creative_id", creative_id())

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.dates import week_start
 from adstrata.operators.parallelism import spread
-from adstrata.operators.restatement import drop_restated
+from adstrata.operators.restatement import Scopes
 from adstrata.operators.runs import Ledger, RunCalendar
 from adstrata.plans.fact_models import FactModel
 from adstrata.session import run_concurrently
 from adstrata.sources.insights import Insights
-from adstrata.sources.tables import Table, Warehouse
+from adstrata.sources.tables import OPEN_FILES, Table, Warehouse
 
 
 class _Load(NamedTuple):
@@ -89,21 +89,33 @@ def _load_tables(insights: Insights, loads: Sequence[_Load], now: datetime) -> N
     standing, feeds = pending.standing(scopes), len(pending.runs.feeds)
 
     def write(load: _Load) -> None:
-        own = standing.where(load.runs.period())
-        own = spread(own, load.runs.valid_rows, week_start("date"), jobs=feeds)
+        own = _arranged(standing.where(load.runs.period()), load.runs, scopes, feeds)
         _restate(load, load.model.rows(own, now), scopes)
 
     run_concurrently(standing.sparkSession, [partial(write, load) for load in loads])
 
 
-def _restate(load: _Load, rows: DataFrame, scopes: DataFrame | None) -> None:
+def _arranged(rows: DataFrame, runs: RunCalendar, scopes: Scopes | None, jobs: int) -> DataFrame:
+    """Divide rows among the writing tasks while they are still few, before they are flattened.
+
+    As scanned, a task's rows cover few weeks. Any shuffle mixes them, so in a load of many weeks
+    they are then regrouped, or every task would write a small file for each week.
+    """
+    if len(runs.weeks) <= OPEN_FILES:
+        return spread(rows, runs.valid_rows, jobs=jobs)
+    if scopes and scopes.need_shuffle:
+        return rows.withColumn("week", week_start("date")).hint("rebalance", "week")
+    return spread(rows, runs.valid_rows, week_start("date"), jobs=jobs)
+
+
+def _restate(load: _Load, rows: DataFrame, scopes: Scopes | None) -> None:
     """Swap the weeks in range for their surviving rows plus the new `rows`, in one commit."""
     model, table, runs = load
     weeks = {week.isoformat() for week in load.weeks}
     if weeks:
         keys = {"feed": F.lit(model.feed), "account_key": F.col("account_id").cast("string")}
         of_other_runs = table.read(weeks).withColumns(keys).where(~runs.period())
-        rows = drop_restated(of_other_runs, scopes).drop(*keys).unionByName(rows)
+        rows = scopes.survivors(of_other_runs).drop(*keys).unionByName(rows)
     table.replace(rows, weeks, runs=runs.recorded_in(_ledger(table)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.functions.parsing import read_date, read_integer, read_number
-from adstrata.operators.restatement import drop_restated, restated_scopes
+from adstrata.operators.restatement import Scopes
 from adstrata.operators.runs import RunCalendar
 from adstrata.sources.raw import InsightTable
 from adstrata.sources.reading import read_raw
@@ -91,20 +91,20 @@ class Insights:
         reason = F.coalesce(_missing_key(self.table), F.lit("unreadable date_start"))
         return self.rows.where(F.isnull("date")).withColumn("reason", reason)
 
-    def scopes(self, stored_weeks: Collection[date] = (), reused: bool = False) -> DataFrame | None:
+    def scopes(self, stored_weeks: Collection[date] = (), reused: bool = False) -> Scopes | None:
         """The accounts and dates that the runs replace, among their own and `stored_weeks`.
 
         None if there is nothing to replace, because each feed has one run and nothing is stored.
         """
         if not (stored_weeks or self.runs.before_newest()):
             return None
-        return restated_scopes(self.valid, self.runs, stored_weeks, reused)
+        return Scopes.of(self.valid, self.runs, stored_weeks, reused)
 
-    def standing(self, scopes: DataFrame | None = None) -> DataFrame:
+    def standing(self, scopes: Scopes | None = None) -> DataFrame:
         """The valid rows that no later run replaces. Pass the `scopes` if they are at hand."""
         if not self.runs.before_newest():
             return self.valid
-        return drop_restated(self.valid, self.scopes() if scopes is None else scopes)
+        return (scopes or self.scopes()).survivors(self.valid)
 
     @property
     def last_date(self) -> date | None:

@@ -1,7 +1,8 @@
 """Keep dimensions and histories as snapshots land.
 
-The stored table is the only state, and merging a micro-batch into it twice changes nothing. These
-are the tables that the scheduled refresh writes, so reports and analyses read them as usual.
+Stored tables are the only state, and merging a micro-batch twice changes nothing. Only the ids in
+a micro-batch are worked out anew; other rows are copied. The tables are those that the scheduled
+refresh writes, so reports and analyses read them as usual.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.functions.dates import instant_at, utc_time
+from adstrata.operators.joins import lookup
 from adstrata.operators.runs import EXTRACTED
+from adstrata.operators.schema import union_all
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.operators.versions import versions_of_snapshots
 from adstrata.plans.dimension_load import closed_before, partitions_to_revise
@@ -30,9 +33,10 @@ def stream_dimension(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table, rejects = warehouse.open(model.table), warehouse.open(model.source.rejects)
-        candidates = table.read().select("snapshot.*").unionByName(batch)
+        touched, others = _split(table.read(), batch.withColumn("id", model.key()))
+        newest = model.rows(touched.select("snapshot.*").unionByName(batch))
         steps = [
-            partial(table.replace, model.rows(candidates)),
+            partial(table.replace, others.unionByName(newest)),
             partial(append_once, rejects, model.rejected(batch), batch_id),
         ]
         run_concurrently(warehouse.spark, steps)
@@ -60,13 +64,11 @@ def stream_history(landing: Landing, model: HistoryModel, warehouse: Warehouse)
         logged = log.read(log.weeks_since(utc_time(start).date()))
         partitions = partitions_to_revise(table, start)
         history = table.read(partitions)
-        redone = _redo(
-            history.where(~closed_before(start)),
-            logged.where(F.col(EXTRACTED) >= instant_at(start)),
-            model,
-        )
+        touched, others = _split(history.where(~closed_before(start)), batch)
+        snapshots, _ = _split(logged.where(F.col(EXTRACTED) >= instant_at(start)), batch)
+        redone = _redo(touched, snapshots, model)
         table.replace(
-            history.where(closed_before(start)).unionByName(redone),
+            union_all([history.where(closed_before(start)), others, redone]),
             partitions,
             through=max(end, table.progress.get("through", end)),
         )
@@ -74,6 +76,12 @@ def stream_history(landing: Landing, model: HistoryModel, warehouse: Warehouse)
     return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, model.name)
 
 
+def _split(rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `id` is in the batch, and the others."""
+    ids = batch.select("id").distinct()
+    return lookup(rows, ids, "id", how="left_semi"), lookup(rows, ids, "id", how="left_anti")
+
+
 def _redo(versions: DataFrame, snapshots: DataFrame, model: HistoryModel) -> DataFrame:
     """Work out versions anew from the snapshots that opened them and further `snapshots`."""
     openers = versions.withColumnRenamed("effective_from", EXTRACTED).select(snapshots.columns)

@@ -20,10 +20,11 @@ from adstrata.operators.runs import RunCalendar
 from adstrata.plans.fact_load import load_facts, pending_runs
 from adstrata.plans.fact_models import FactModel
 from adstrata.session import run_concurrently
+from adstrata.sources.calendars import runs_table
 from adstrata.sources.insights import Insights, with_keys
 from adstrata.sources.tables import Warehouse
 from adstrata.streaming.landing import Landing, append_once
-from adstrata.streaming.runs import merge_batch, runs_table
+from adstrata.streaming.runs import merge_batch
 
 
 def stream_facts(

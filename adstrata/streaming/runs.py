@@ -5,45 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DateType, LongType, TimestampType
 
-from adstrata.operators.runs import merge_spans, summarize_slots
-from adstrata.operators.schema import declare, names
+from adstrata.operators.schema import names
+from adstrata.sources.calendars import runs_table, runs_with
 from adstrata.sources.insights import with_keys
 from adstrata.sources.raw import InsightTable
 from adstrata.sources.tables import Table, TableSpec, Warehouse
 from adstrata.streaming.landing import Landing, lacks_batch
 
-_SPAN_TYPES = {
-    "started_at": TimestampType(),
-    "ended_at": TimestampType(),
-    "row_count": LongType(),
-    "valid_rows": LongType(),
-    "min_date": DateType(),
-    "max_date": DateType(),
-    "weeks": ArrayType(DateType()),
-}
-
-
-def runs_table(owner: str) -> TableSpec:
-    """The table in which a stream keeps one row per feed and run."""
-    return TableSpec(f"{owner}_runs", declare(("feed", *_SPAN_TYPES), _SPAN_TYPES))
-
 
 def merge_batch(runs: Table, batch: DataFrame, batch_id: int, table: InsightTable) -> None:
-    """Fold a micro-batch into the stored runs, which it may extend, join or add to.
+    """Fold a micro-batch into the stored runs, unless they have it already.
 
     The batch is summed per slot in parallel first, so no task ever sees a whole feed, as it would
     in a streaming session window.
     """
     if lacks_batch(runs, batch_id):
-        spans = runs.read().unionByName(summarize_slots(with_keys(batch, table)))
-        runs.replace(merge_spans(spans), batch_id=batch_id)
+        runs.replace(runs_with(runs, with_keys(batch, table)), batch_id=batch_id)
+
+
+def _landed_runs(table: InsightTable) -> TableSpec:
+    return runs_table(f"{table.name}_landed")
 
 
 def stream_runs(landing: Landing, table: InsightTable, warehouse: Warehouse) -> StreamingQuery:
-    """Keep `<table>_runs` up to date."""
-    spec = runs_table(table.name)
+    """Keep `<table>_landed_runs` up to date."""
+    spec = _landed_runs(table)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(warehouse.open(spec), batch, batch_id, table)
@@ -54,7 +41,7 @@ def stream_runs(landing: Landing, table: InsightTable, warehouse: Warehouse) ->
 def detected_runs(table: InsightTable, warehouse: Warehouse) -> DataFrame:
     """The runs found so far, each with the dates that it will replace."""
     return (
-        warehouse.open(runs_table(table.name))
+        warehouse.open(_landed_runs(table))
         .read()
         .withColumn("bad_dates", F.col("row_count") - F.col("valid_rows"))
         .select(*names("feed started_at ended_at row_count bad_dates min_date max_date"))

@@ -61,6 +61,7 @@ LINKS = (
 )
 
 IDS = tuple("123456")
+ACCOUNTS = ("1", "2", "100200300400500", "310000000001009")
 REFERENCES = (*IDS, *IDS, "01", "99", "x", None)
 COUNTS = ("3", "40", "500", "6000", "7000", "0", "-1", " 12 ", "+8", "1,204", "3.5", "", None)
 HASHES = ("h1", "h2", "h3", "h4", "", None)
@@ -68,7 +69,7 @@ HASHES = ("h1", "h2", "h3", "h4", "", None)
 POOLS = {
     "id": (*IDS, *IDS, "01", "x"),
     "ad_id": (*IDS, "1", "1", "01", "99", ""),
-    "account_id": (*"1112223", "4", "01", " 2", "act_3", "99999999999999999999", "", None),
+    "account_id": (*ACCOUNTS, *ACCOUNTS, "3", "01", " 2", "act_3", "9" * 20, "", None),
     "campaign_id": REFERENCES,
     "adset_id": REFERENCES,
     "clicks": COUNTS,

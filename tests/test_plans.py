@@ -14,11 +14,15 @@ from adstrata.operators.joins import BROADCAST_ROWS_SETTING, lookup
 from adstrata.operators.parallelism import COMPACT_ROWS, ROWS_PER_TASK, spread
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import backfill_columns
+from adstrata.plans.fact_load import load_facts
+from adstrata.plans.fact_models import AD_REPORT
 from adstrata.reports.config import ReportConfig
 from adstrata.reports.publish import build_report
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import INSIGHTS_AD
+from adstrata.sources.tables import Warehouse
 
+SHUFFLE_PARTITIONS = 32
 DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas"
 
 
@@ -30,10 +34,21 @@ def large(spark) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.shuffle.partitions", SHUFFLE_PARTITIONS)
     return session
 
 
+def two_runs(session: SparkSession, weeks: int) -> Insights:
+    """Two runs of 15,000 rows over the same accounts and dates. One account has a third of them."""
+    rows = session.range(30_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS ad_id",
+        "string(if(id % 3 = 0, 0, id % 1001)) AS account_id",
+        f"string(date_add('2023-01-02', int(id % {weeks} * 7))) AS date_start",
+        f"timestamp_seconds(id % 2 * 3600) AS {EXTRACTED}",
+    )
+    return Insights.scan(backfill_columns(rows, INSIGHTS_AD.schema), INSIGHTS_AD)
+
+
 @pytest.fixture
 def plan(capsys):
     def explain(rows: DataFrame) -> str:
@@ -79,20 +94,17 @@ def test_a_hot_key_in_a_lookup_is_split(large, plan):
 
 
 def test_a_hot_account_is_split_when_it_is_restated(large, plan):
-    def extracts_of(session: SparkSession) -> Insights:
-        rows = session.range(30_000, numPartitions=8).selectExpr(
-            "md5(string(id)) AS ad_id",
-            "string(if(id % 3 = 0, 0, id % 1001)) AS account_id",
-            "'2025-04-01' AS date_start",
-            f"timestamp_seconds(id % 2 * 3600) AS {EXTRACTED}",
-        )
-        return Insights.scan(backfill_columns(rows, INSIGHTS_AD.schema), INSIGHTS_AD)
-
-    large.conf.set(BROADCAST_ROWS_SETTING, 100)
-    standing = extracts_of(large).standing()
-    large.conf.set(BROADCAST_ROWS_SETTING, 0)
+    standing = two_runs(large, weeks=1).standing()
     assert len(standing.collect()) == 15_000
-    assert "SortMergeJoin(skew=true) LeftAnti" in plan(standing)
+    assert "Join(skew=true) LeftAnti" in plan(standing)
+
+
+def test_a_shuffled_backfill_does_not_write_a_file_per_task_and_week(large):
+    warehouse = Warehouse(large)
+    load_facts(two_runs(large, weeks=101), [AD_REPORT], warehouse, NOW)
+    stored = warehouse.read("ad_report")
+    assert stored.count() == 15_000
+    assert len(stored.inputFiles()) < 101 * SHUFFLE_PARTITIONS / 4
 
 
 def test_only_small_inputs_are_spread(spark):

@@ -8,10 +8,13 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adstrata.operators.joins import BROADCAST_ROWS_SETTING
 from adstrata.operators.runs import EXTRACTED
-from adstrata.sources.insights import Insights
+from adstrata.session import checkpoint
+from adstrata.sources.calendars import runs_table, update_calendar
+from adstrata.sources.insights import Insights, with_keys
 from adstrata.sources.raw import INSIGHTS_AD, INSIGHTS_BREAKDOWN
 from tests import brute_force
 from tests.odd_tables import odd_insights
@@ -40,6 +43,19 @@ def test_runs_equal_those_of_a_plain_sort(spark, first_second):
     )
 
 
+def test_a_stored_calendar_reads_old_rows_again_only_if_some_landed_late(spark, warehouse):
+    def update(*seconds: int, readable_from: int = 0) -> list[int]:
+        rows = raw_frame(spark, INSIGHTS_AD, [insight(s, "1", "2025-04-01") for s in seconds])
+        too_old = F.when(F.col(EXTRACTED) < at(readable_from), F.raise_error("read again"))
+        guarded = checkpoint(rows).withColumn("date_start", F.coalesce(too_old, "date_start"))
+        stored = warehouse.open(runs_table("insights_ad"))
+        return [run.row_count for run in update_calendar(stored, with_keys(guarded, INSIGHTS_AD))]
+
+    assert update(0, 200) == [1, 1]
+    assert update(0, 200, 300, 900, readable_from=300) == [1, 2, 1]
+    assert update(0, 200, 300, 900, 100) == [4, 1]
+
+
 def test_feeds_neither_bridge_nor_restate_each_other(spark):
     fetches = ((0, "age"), (100, "gender"), (200, "age"))
     rows = [insight(second, "1", "2025-04-01", feed=feed) for second, feed in fetches]
@@ -72,7 +88,7 @@ def test_mistyped_years_widen_a_run_without_multiplying_its_scopes(spark):
     rows += [insight(HOUR, "1", day) for day in ("0001-01-01", "9999-12-31")]
     insights = scan(spark, rows)
     assert sorted(tuples(insights.standing(), "date")) == [(date.min,), (date.max,)]
-    assert insights.scopes().count() == 4
+    assert insights.scopes().ranges.count() == 4
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])

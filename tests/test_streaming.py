@@ -110,7 +110,7 @@ def test_runs(landing, warehouse, deliver):
     seconds = Random(23).choices(range(20_000), k=300)
     rows = [insight(second, "1", "n/a") for second in seconds]
     start = partial(stream_runs, landing, INSIGHTS_AD, warehouse)
-    deliver(INSIGHTS_AD, rows, start, "insights_ad_runs")
+    deliver(INSIGHTS_AD, rows, start, "insights_ad_landed_runs")
     found = tuples(detected_runs(INSIGHTS_AD, warehouse), "started_at", "ended_at", "bad_dates")
     assert sorted(found) == [
         (run[0][EXTRACTED], run[-1][EXTRACTED], len(run)) for run in brute_force.split_runs(rows)
