@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -28,10 +29,11 @@ from adstrata.jobs.warehouse import warehouse_refresh
 from adstrata.learning import ad_days, response_curves
 from adstrata.plans.dimension_models import ENTITY_MODELS, DimensionModel, HistoryModel
 from adstrata.plans.fact_models import FACT_MODELS, models_of
-from adstrata.reports.config import ReportConfig
+from adstrata.reports.config import ReportConfig, ReportConfigError
 from adstrata.reports.publish import publish_report
 from adstrata.session import build_session
 from adstrata.sources.raw import RAW_TABLES
+from adstrata.sources.reading import source_exists
 from adstrata.sources.tables import Warehouse
 from adstrata.streaming.dimensions import stream_dimension, stream_history
 from adstrata.streaming.facts import stream_facts
@@ -235,4 +237,11 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser(datetime.now(timezone.utc)).parse_args(argv)
-    args.command(build_session(), args)
+    spark = build_session()
+    # Jobs skip absent tables, so a mistyped source would otherwise pass as a day without data.
+    if "source" in args and not source_exists(spark, args.source):
+        sys.exit(f"There is no source {args.source}")
+    try:
+        args.command(spark, args)
+    except ReportConfigError as error:
+        sys.exit(str(error))

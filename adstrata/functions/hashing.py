@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def _texts(columns: Iterable[str]) -> list[Column]:
-    return [F.col(name).cast("string") for name in columns]
+    return [F.expr(f"string(`{name}`)") for name in columns]
 
 
 def row_hash(columns: Iterable[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adstrata.defaults import NOW
 from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.fact_load import load_facts
-from adstrata.plans.fact_models import Shape, models_of
+from adstrata.plans.fact_models import Shape, siblings
 from adstrata.plans.facts import StoredFacts
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import (
@@ -45,8 +45,7 @@ class _Loader:
         return self._load(table, Shape.PAIRS, column)
 
     def _load(self, table: InsightTable, shape: Shape, column: str | None) -> DataFrame:
-        warehouse = self._warehouse
-        models = [model for model in models_of(table, shape) if model.list_column == column]
+        warehouse, models = self._warehouse, siblings(table, shape, column)
         raw = find_raw(warehouse.spark, self._source, table)
         if raw is not None:
             insights = Insights.scan(raw, table)

@@ -103,7 +103,8 @@ def manifest(warehouse: Warehouse) -> DataFrame:
         if model.name not in stored:
             continue
         if isinstance(model, FactModel):
-            labels.append((model.name, model.source.name, model.feed, model.list_column or "base"))
+            kind = model.content.list_column or "base"
+            labels.append((model.name, model.source.name, model.feed, kind))
         else:
             labels.append((model.name, model.source.name, "", "history"))
         partitions = [CURRENT] if isinstance(model, HistoryModel) else None

@@ -23,7 +23,7 @@ from adstrata.session import checkpoint
 
 HASHED_FEATURES = 2**13
 REGULARIZATION = 1e-4
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 # An id's record counts as much as the general model once it has this many expected successes.
 PRIOR_SUCCESSES = 10.0

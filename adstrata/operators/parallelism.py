@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-# Action arrays compress some fiftyfold, so up to this many rows come in too few megabytes for
-# Spark to give every core a split, although parsing them takes seconds.
-COMPACT_ROWS = 500_000
+# Action arrays compress more than tenfold, so up to this many rows come in too few megabytes for
+# Spark to give every core a split, although parsing them takes many seconds.
+COMPACT_ROWS = 1_000_000
 ROWS_PER_TASK = 4_000
 
 
 def spread(rows: DataFrame, at_most: int, *keys: Column, jobs: int = 1) -> DataFrame:
     """Share a small input of `at_most` rows among the cores, evenly or by `keys`.
 
-    `jobs` is the number of jobs that use the cores side by side. A larger input has splits enough
-    and is never shuffled.
+    `jobs` is the number of jobs that will each take a part of the rows, side by side. A larger
+    input has splits enough and is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism // jobs
-    tasks = min(cores, at_most // ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, at_most // ROWS_PER_TASK) // max(jobs, 1)
     return rows.repartition(tasks, *keys) if tasks > 1 and at_most <= COMPACT_ROWS else rows

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.dates import week_start
 from adstrata.operators.joins import broadcast_if_small, fits_broadcast
 from adstrata.operators.runs import EXTRACTED, Run, RunCalendar
 from adstrata.operators.schema import small_frame
@@ -96,11 +95,10 @@ class Scopes(NamedTuple):
         If that takes a shuffle, a large account is spread over its weeks, and adaptive execution
         splits what is still too large.
         """
-        restated = (
-            (F.col("feed") == F.col("scope_feed"))
-            & (F.col("account_key") == F.col("scope_account_key"))
-            & (week_start("date") == F.col("scope_week"))
-            & F.col("date").between(F.col("scope_first_date"), F.col("scope_last_date"))
-            & (F.col(EXTRACTED) < F.col("scope_started_at"))
+        restated = F.expr(
+            "feed = scope_feed AND account_key = scope_account_key"
+            " AND trunc(date, 'week') = scope_week"
+            " AND date >= scope_first_date AND date <= scope_last_date"
+            f" AND {EXTRACTED} < scope_started_at"
         )
         return rows.join(broadcast_if_small(self.ranges, self.at_most), restated, "left_anti")

@@ -39,8 +39,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     if rows.schema == schema:
         return rows
-    found = {field.name: field for field in rows.schema}
-    return rows.select([f.name if found.get(f.name) == f else _conformed(f) for f in schema])
+    fitting = rows.schema.toNullable().fields
+    return rows.select([f.name if f in fitting else _conformed(f) for f in schema])
 
 
 def _conformed(field: StructField) -> Column:

@@ -81,40 +81,41 @@ def load_facts(
 
 
 def _load_tables(insights: Insights, loads: Sequence[_Load], now: datetime) -> None:
-    """Work out once what the runs replace. Each table then scans only its own feed and columns."""
+    """Plan all feeds together, and work out once what the runs replace.
+
+    Each table's filter reaches the scan, so that its job reads only its own feed, runs and columns.
+    """
     if not loads:
         return
     pending = insights.only(RunCalendar(run for load in loads for run in load.runs))
     scopes = pending.scopes({week for load in loads for week in load.weeks}, reused=len(loads) > 1)
-    standing, feeds = pending.standing(scopes), len(pending.runs.feeds)
-
-    def write(load: _Load) -> None:
-        own = _arranged(standing.where(load.runs.period()), load.runs, scopes, feeds)
-        _restate(load, load.model.rows(own, now), scopes)
-
-    run_concurrently(standing.sparkSession, [partial(write, load) for load in loads])
+    standing = _arranged(pending.standing(scopes), pending.runs, scopes)
+    contents = {each: each.rows(standing, now) for each in {load.model.content for load in loads}}
+    steps = [partial(_restate, load, contents[load.model.content], scopes) for load in loads]
+    run_concurrently(standing.sparkSession, steps)
 
 
-def _arranged(rows: DataFrame, runs: RunCalendar, scopes: Scopes | None, jobs: int) -> DataFrame:
+def _arranged(rows: DataFrame, runs: RunCalendar, scopes: Scopes | None) -> DataFrame:
     """Divide rows among the writing tasks while they are still few, before they are flattened.
 
     As scanned, a task's rows cover few weeks. Any shuffle mixes them, so in a load of many weeks
     they are then regrouped, or every task would write a small file for each week.
     """
     if len(runs.weeks) <= OPEN_FILES:
-        return spread(rows, runs.valid_rows, jobs=jobs)
+        return spread(rows, runs.valid_rows, jobs=len(runs.feeds))
     if scopes and scopes.need_shuffle:
         return rows.withColumn("week", week_start("date")).hint("rebalance", "week")
-    return spread(rows, runs.valid_rows, week_start("date"), jobs=jobs)
+    return spread(rows, runs.valid_rows, week_start("date"), jobs=len(runs.feeds))
 
 
-def _restate(load: _Load, rows: DataFrame, scopes: Scopes | None) -> None:
-    """Swap the weeks in range for their surviving rows plus the new `rows`, in one commit."""
+def _restate(load: _Load, content: DataFrame, scopes: Scopes | None) -> None:
+    """Swap the weeks in range for their surviving rows plus the new ones, in one commit."""
     model, table, runs = load
-    weeks = {week.isoformat() for week in load.weeks}
+    weeks, period = {week.isoformat() for week in load.weeks}, runs.period()
+    rows = model.rows(content.where(period))
     if weeks:
         keys = {"feed": F.lit(model.feed), "account_key": F.col("account_id").cast("string")}
-        of_other_runs = table.read(weeks).withColumns(keys).where(~runs.period())
+        of_other_runs = table.read(weeks).withColumns(keys).where(~period)
         rows = scopes.survivors(of_other_runs).drop(*keys).unionByName(rows)
     table.replace(rows, weeks, runs=runs.recorded_in(_ledger(table)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum, auto
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,17 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 
 from adstrata.functions.dates import week_start
 from adstrata.functions.hashing import row_hash
+from adstrata.functions.json_text import ACTION_FIGURES
 from adstrata.functions.parsing import read_integer, read_number
 from adstrata.operators.flatten import broken_pairs, explode_actions, explode_pairs
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import declare, names
 from adstrata.sources import raw
-from adstrata.sources.raw import InsightTable, segment_column
+from adstrata.sources.raw import InsightTable, with_segment_named
 from adstrata.sources.tables import Partitioning, TableSpec
 
 LIST_COLUMNS = names("actions action_values conversions conversion_values")
-ACTION_COLUMNS = "action_type value inline _7_d_click _1_d_view"
+ACTION_COLUMNS = ("action_type", *ACTION_FIGURES.values())
 
 # Fact columns are text, except for these and, in most feeds, `account_id`.
 FACT_TYPES = {
@@ -29,7 +31,7 @@ FACT_TYPES = {
     **dict.fromkeys(("synced_at", "loaded_at", EXTRACTED), TimestampType()),
     **dict.fromkeys(names("clicks impressions reach run_id conversion_count"), LongType()),
     **dict.fromkeys(names("spend frequency conversion_value"), DoubleType()),
-    **dict.fromkeys(names("value inline _7_d_click _1_d_view"), DoubleType()),
+    **dict.fromkeys(ACTION_FIGURES.values(), DoubleType()),
 }
 
 # This daily feed sends its conversions as `type:figure` text, not JSON. For each such list column:
@@ -40,6 +42,9 @@ PAIR_FIGURES = {
     "conversion_values": ("conversion_value", read_number),
 }
 
+# This feed's tables have no `synced_at`.
+UNSYNCED_FEED = "dma"
+
 # A run reaches back some days, so with weekly folders a load rewrites little more than it replaces.
 # Monthly rows are dated the first, and so get a folder per month.
 BY_WEEK = Partitioning("week", lambda: week_start("date"))
@@ -54,22 +59,43 @@ class Shape(Enum):
     BROKEN_PAIRS = auto()
 
 
+class Content(NamedTuple):
+    """What the same table of all feeds has in common: its rows, and the `grain` that it hashes."""
+
+    shape: Shape
+    grain: tuple[str, ...]
+    list_column: str | None = None
+
+    def rows(self, insights: DataFrame, now: datetime) -> DataFrame:
+        """Flatten, hash and stamp valid insight rows. The hash takes the account as it was sent."""
+        stamps = {"synced_at": F.col(EXTRACTED), "loaded_at": F.lit(now)}
+        return self._flatten(insights).withColumns({"row_hash": row_hash(self.grain), **stamps})
+
+    def _flatten(self, insights: DataFrame) -> DataFrame:
+        match self.shape:
+            case Shape.ACTIONS:
+                return explode_actions(insights, self.list_column)
+            case Shape.PAIRS:
+                column, read = PAIR_FIGURES[self.list_column]
+                return explode_pairs(insights, self.list_column).withColumn(column, read("figure"))
+            case Shape.BROKEN_PAIRS:
+                return broken_pairs(insights, self.list_column)
+        return insights
+
+
 @dataclass(frozen=True)
 class FactModel:
-    """A fact table: the feed that it is loaded from, its columns, and the `grain` it hashes."""
+    """A fact table and the feed that it is loaded from.
+
+    Among its `columns`, `segment` is stored under the name of the breakdown.
+    """
 
     name: str
     source: InsightTable
     feed: str
+    content: Content
     columns: tuple[str, ...]
-    grain: tuple[str, ...]
-    required: tuple[str, ...] = ()
-    shape: Shape = Shape.BASE
-    list_column: str | None = None
-
-    @property
-    def segment_column(self) -> str:
-        return segment_column(self.feed)
+    required: tuple[str, ...]
 
     @property
     def has_integer_account(self) -> bool:
@@ -79,108 +105,81 @@ class FactModel:
     def table(self) -> TableSpec:
         """Stored rows also keep `_time_extracted`, so that a run that grew can be loaded anew."""
         types = {**FACT_TYPES, "account_id": LongType()} if self.has_integer_account else FACT_TYPES
-        schema = declare((*self.columns, EXTRACTED), types, self.required)
-        return TableSpec(self.name, schema, BY_WEEK)
+        columns = with_segment_named((*self.columns, EXTRACTED), self.feed)
+        return TableSpec(self.name, declare(columns, types, self.required), BY_WEEK)
 
     @property
     def side_models(self) -> tuple[FactModel, ...]:
         """A pair table has a side table for the pieces that it rejects."""
-        if self.shape is not Shape.PAIRS:
+        if self.content.shape is not Shape.PAIRS:
             return ()
-        keys = names(f"ad_id date account_id {self.segment_column} piece")
-        name = f"{self.name}_rejects"
-        return (replace(self, name=name, columns=keys, grain=keys, shape=Shape.BROKEN_PAIRS),)
+        keys = names("ad_id date account_id segment piece")
+        pieces = Content(Shape.BROKEN_PAIRS, keys, self.content.list_column)
+        return (replace(self, name=f"{self.name}_rejects", content=pieces, columns=keys),)
 
-    def rows(self, insights: DataFrame, now: datetime) -> DataFrame:
-        """Make the table's rows from valid insight rows of its feed.
-
-        The hash takes the account as it was sent, before it is read as an integer.
-        """
-        rows = self._flatten(insights).withColumnRenamed("segment", self.segment_column)
-        derived = {
-            "row_hash": row_hash(self.grain),
-            "synced_at": F.col(EXTRACTED),
-            "loaded_at": F.lit(now),
-        }
+    def rows(self, content: DataFrame) -> DataFrame:
+        """Give its feed's share of the content the table's columns."""
         if self.has_integer_account:
-            derived["account_id"] = F.col("account_key").cast("bigint")
-        return rows.withColumns(derived).select(*self.columns, EXTRACTED)
+            content = content.withColumn("account_id", F.col("account_key").cast("bigint"))
+        return content.selectExpr(*self.columns, EXTRACTED).toDF(*self.table.schema.names)
 
-    def _flatten(self, insights: DataFrame) -> DataFrame:
-        match self.shape:
-            case Shape.ACTIONS:
-                return explode_actions(insights, self.list_column)
-            case Shape.PAIRS:
-                column, read = PAIR_FIGURES[self.list_column]
-                return explode_pairs(insights, self.list_column).withColumn(column, read("figure"))
-            case Shape.BROKEN_PAIRS:
-                return broken_pairs(insights, self.list_column)
-        return insights
 
+def _child(base: FactModel, content: Content, columns: tuple[str, ...]) -> FactModel:
+    name = f"{base.name}_{content.list_column}"
+    return replace(base, name=name, content=content, columns=columns)
 
-def _with_actions(
-    base: FactModel, columns: str, grain: str, lists: tuple[str, ...] = LIST_COLUMNS
-) -> list[FactModel]:
-    """A base table, and an action table for each of `lists` that its source has."""
-    actions = replace(base, columns=names(columns), grain=names(grain), shape=Shape.ACTIONS)
-    return [base] + [
-        replace(actions, name=f"{base.name}_{column}", list_column=column)
-        for column in lists
-        if column in base.source.columns
-    ]
+
+def _lists(source: InsightTable) -> list[str]:
+    return [column for column in LIST_COLUMNS if column in source.columns]
 
 
 def _unsegmented(name: str, source: InsightTable, entity: str, figures: str) -> list[FactModel]:
-    keys, grain = f"{entity} date row_hash account_id", f"{entity} date account_id"
-    columns = names(f"{keys} {figures} run_id loaded_at")
-    base = FactModel(name, source, "", columns, names(grain), required=(entity, "date"))
-    return _with_actions(base, f"{keys} {ACTION_COLUMNS}", f"{grain} action_type")
+    keys, grain = (entity, "date", "row_hash", "account_id"), (entity, "date", "account_id")
+    columns = (*keys, *names(figures), "run_id", "loaded_at")
+    base = FactModel(name, source, "", Content(Shape.BASE, grain), columns, (entity, "date"))
+    actions = [Content(Shape.ACTIONS, (*grain, "action_type"), each) for each in _lists(source)]
+    return [base, *(_child(base, content, (*keys, *ACTION_COLUMNS)) for content in actions)]
 
 
 def _breakdown(name: str, source: InsightTable, feed: str) -> list[FactModel]:
-    segment = segment_column(feed)
-    synced_at = "" if feed == "dma" else "synced_at"
-    keys, grain = f"ad_id date row_hash {synced_at} account_id", "ad_id date account_id"
+    synced_at = () if feed == UNSYNCED_FEED else ("synced_at",)
+    keys, labels = ("ad_id", "date", "row_hash", *synced_at, "account_id"), ("segment", "tenant")
+    grain = ("ad_id", "date", "account_id")
     base = FactModel(
         name,
         source,
         feed,
-        names(f"{keys} clicks impressions spend {segment} tenant"),
-        names(f"{grain} {segment}"),
+        Content(Shape.BASE, (*grain, "segment")),
+        columns=(*keys, "clicks", "impressions", "spend", *labels),
         required=("ad_id", "date"),
     )
-    pairs = PAIR_FIGURES if (source, feed) == (raw.INSIGHTS_BREAKDOWN, PAIR_FEED) else {}
-    return _with_actions(
-        base,
-        f"{keys} {ACTION_COLUMNS} {segment} tenant",
-        f"{grain} action_type {segment}",
-        lists=tuple(column for column in LIST_COLUMNS if column not in pairs),
-    ) + [
-        replace(
-            base,
-            name=f"{name}_{column}",
-            columns=names(f"{grain} conversion_type {figure} {segment} tenant row_hash synced_at"),
-            grain=(*base.grain, "conversion_type"),
-            shape=Shape.PAIRS,
-            list_column=column,
-        )
-        for column, (figure, _) in pairs.items()
-    ]
+
+    def child(list_column: str) -> FactModel:
+        if feed == PAIR_FEED and list_column in PAIR_FIGURES:
+            figure, _ = PAIR_FIGURES[list_column]
+            content = Content(Shape.PAIRS, (*grain, "segment", "conversion_type"), list_column)
+            columns = (*grain, "conversion_type", figure, *labels, "row_hash", "synced_at")
+        else:
+            content = Content(Shape.ACTIONS, (*grain, "action_type", "segment"), list_column)
+            columns = (*keys, *ACTION_COLUMNS, *labels)
+        return _child(base, content, columns)
+
+    return [base, *map(child, _lists(source))]
 
 
 def _account_platform(period: str) -> list[FactModel]:
-    keys = "account_id account_name date row_hash synced_at"
-    grain = "account_id date publisher_platform"
+    keys = names("account_id account_name date row_hash synced_at")
+    grain = names("account_id date publisher_platform")
     base = FactModel(
         f"{period}_publisher_platform_account_report",
         raw.INSIGHTS_ACCOUNT,
         period,
-        names(f"{keys} impressions reach spend clicks frequency publisher_platform"),
-        names(grain),
-        required=names(grain),
+        Content(Shape.BASE, grain),
+        columns=(*keys, *names("impressions reach spend clicks frequency publisher_platform")),
+        required=grain,
     )
-    action_columns = f"{keys} publisher_platform {ACTION_COLUMNS}"
-    return _with_actions(base, action_columns, f"{grain} action_type")
+    actions = Content(Shape.ACTIONS, (*grain, "action_type"), "actions")
+    return [base, _child(base, actions, (*keys, "publisher_platform", *ACTION_COLUMNS))]
 
 
 _FAMILIES = (
@@ -205,6 +204,15 @@ FACT_MODELS = {model.name: model for family in _FAMILIES for model in family}
 AD_REPORT = FACT_MODELS["ad_report"]
 
 
-def models_of(source: InsightTable, shape: Shape | None = None) -> list[FactModel]:
-    """The fact tables that are loaded from a raw table: all, or those of one shape."""
-    return [m for m in FACT_MODELS.values() if m.source == source and shape in (None, m.shape)]
+def models_of(source: InsightTable) -> list[FactModel]:
+    """The fact tables that are loaded from a raw table."""
+    return [model for model in FACT_MODELS.values() if model.source == source]
+
+
+def siblings(source: InsightTable, shape: Shape, list_column: str | None = None) -> list[FactModel]:
+    """The same table in each feed that has it."""
+    return [
+        model
+        for model in models_of(source)
+        if model.content.shape is shape and model.content.list_column == list_column
+    ]

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +31,9 @@ from adstrata.operators.flatten import (
 from adstrata.operators.parallelism import spread
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import union_all
-from adstrata.plans.fact_models import PAIR_FIGURES, FactModel, Shape, models_of
+from adstrata.plans.fact_models import PAIR_FIGURES, FactModel, Shape, siblings
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import InsightTable
+from adstrata.sources.raw import InsightTable, segment_column
 from adstrata.sources.reading import is_catalog
 from adstrata.sources.tables import Warehouse
 
@@ -92,11 +93,10 @@ class ExtractFacts:
 
     def _lists(self, columns: Sequence[str], shape: Shape) -> DataFrame:
         """The text of list columns, in the feeds where it has the given shape."""
-        models = models_of(self._insights.table, shape)
-        feeds = {name: [m.feed for m in models if m.list_column == name] for name in columns}
-        lists = {name: F.when(F.col("feed").isin(own), F.col(name)) for name, own in feeds.items()}
-        rows = self._to_parse().where(F.col("feed").isin([model.feed for model in models]))
-        return stack_lists(rows, lists)
+        table, feed = self._insights.table, F.col("feed")
+        fits = {name: feed.isin([m.feed for m in siblings(table, shape, name)]) for name in columns}
+        rows = self._to_parse().where(reduce(or_, fits.values()))
+        return stack_lists(rows, {name: F.when(fits[name], F.col(name)) for name in columns})
 
     def base(self) -> DataFrame:
         return self._standing
@@ -133,12 +133,11 @@ class StoredFacts:
 
     def exist(self) -> bool:
         """Whether the warehouse has a base table of this source."""
-        return any(self._warehouse.has(model.name) for model in models_of(self._table, Shape.BASE))
+        return any(self._warehouse.has(model.name) for model in siblings(self._table, Shape.BASE))
 
     def stacked(self, shape: Shape, list_column: str | None = None) -> DataFrame:
         """The tables of all feeds as one. If some keep the account as text, it is text in all."""
-        models = [m for m in models_of(self._table, shape) if m.list_column == list_column]
-        return union_all(self._with_feed(model) for model in models)
+        return union_all(map(self._with_feed, siblings(self._table, shape, list_column)))
 
     def _with_feed(self, model: FactModel) -> DataFrame:
         table = self._warehouse.open(model.table)
@@ -148,7 +147,7 @@ class StoredFacts:
             return rows
         if self._table.text_account_feeds:
             rows = rows.withColumn("account_id", F.col("account_id").cast("string"))
-        rows = rows.withColumnRenamed(model.segment_column, "segment")
+        rows = rows.withColumnRenamed(segment_column(model.feed), "segment")
         return rows.select(F.lit(model.feed).alias("feed"), "*")
 
     def base(self) -> DataFrame:

@@ -140,7 +140,10 @@ class ReportConfig:
     @classmethod
     def from_file(cls, path: str | Path) -> ReportConfig:
         """Read a configuration from a JSON file."""
-        return cls.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, json.JSONDecodeError) as error:
+            raise ReportConfigError(f"Cannot read {path}: {error}") from error
 
     @classmethod
     def bundled(cls, name: str) -> ReportConfig:

@@ -49,7 +49,8 @@ def build_report(
         facts = open_facts(spark, source, table, now=now)
         return aggregate(subject_rows(facts, Hierarchy(spark, source), config, now), config)
     except AnalysisException as error:
-        raise ReportConfigError(f"Report {config.name}: {error}") from error
+        reason, *_ = str(error).strip().splitlines()
+        raise ReportConfigError(f"Report {config.name}: {reason}") from error
 
 
 def publish_report(

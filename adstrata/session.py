@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where each partition of a shuffled lookup table proves this small, wide facts need no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sibling tables run the same generated code, far more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -36,8 +36,18 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the recommended settings. Results do not depend on them."""
-    builder = SparkSession.builder.appName("adstrata").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("adstrata").config(map=STARTUP_SETTINGS)
+    builder = builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prefer(spark, RUNTIME_SETTINGS)
+    return spark
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Apply those of the runtime `settings` that the session has not been given a value for."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -37,6 +38,11 @@ def segment_column(feed: str) -> str:
     return SEGMENT_COLUMNS.get(feed, feed)
 
 
+def with_segment_named(columns: Iterable[str], feed: str) -> list[str]:
+    """Column names as they are in the table of one breakdown."""
+    return [segment_column(feed) if name == "segment" else name for name in columns]
+
+
 @dataclass(frozen=True)
 class RawTable:
     """A raw table. Its rows end with `_time_extracted`, which, like `required`, is never null."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adstrata.operators.schema import backfill_columns, conform, declare, no_rows, union_all
 from adstrata.sources.files import Folder
-from adstrata.sources.raw import RAW_TYPES, InsightTable, RawTable, segment_column
+from adstrata.sources.raw import RAW_TYPES, InsightTable, RawTable, with_segment_named
 from adstrata.sources.tables import TableSpec, Warehouse
 
 CATALOG_PREFIX = "catalog:"
@@ -23,6 +23,13 @@ def is_catalog(source: str) -> bool:
     return str(source).startswith(CATALOG_PREFIX)
 
 
+def source_exists(spark: SparkSession, source: str) -> bool:
+    """Whether there is such a database or folder, whatever tables it has."""
+    if is_catalog(source):
+        return spark.catalog.databaseExists(source.removeprefix(CATALOG_PREFIX))
+    return Folder(spark, source).has("")
+
+
 def find_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame | None:
     """Read a raw table with its declared schema, or return None if `source` does not have it.
 
@@ -64,9 +71,8 @@ def _find_feed(
     spark: SparkSession, source: str, table: InsightTable, feed: str
 ) -> DataFrame | None:
     columns = [name for name in table.schema.names if name != "feed"]
-    landed = [segment_column(feed) if name == "segment" else name for name in columns]
-    spec = TableSpec(table.feed_table.format(feed=feed), declare(landed, RAW_TYPES))
-    rows = _find(spark, source, spec)
+    schema = declare(with_segment_named(columns, feed), RAW_TYPES)
+    rows = _find(spark, source, TableSpec(table.feed_table.format(feed=feed), schema))
     if rows is None:
         return None
     return rows.toDF(*columns).withColumn("feed", F.lit(feed)).select(table.schema.names)

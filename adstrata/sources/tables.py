@@ -27,13 +27,13 @@ from pyspark.sql.types import StructType
 
 from adstrata.functions.dates import monday
 from adstrata.operators.schema import conform, no_rows
-from adstrata.session import scratch_folder
+from adstrata.session import prefer, scratch_folder
 from adstrata.sources.files import Folder
 
 # A task's rows fall into a few partitions. With a file open for each, Spark need not sort the rows
-# first, which would double the cost of a write. A session's own value is left as it is.
-OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# first, which would double the cost of a write. There is no option for this on a single write.
 OPEN_FILES = 8
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}
 
 
 class Partitioning(NamedTuple):
@@ -169,8 +169,7 @@ class Table:
         if self._spec.partitioning is None:
             rows.write.parquet(path)
             return [load]
-        if rows.sparkSession.conf.get(OPEN_FILES_SETTING, None) is None:
-            rows.sparkSession.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+        prefer(rows.sparkSession, WRITE_SETTINGS)
         label, expression = self._spec.partitioning
         rows.withColumn(label, expression()).write.partitionBy(label).parquet(path)
         return self._parts(load)

@@ -23,6 +23,14 @@ def test_every_job_can_be_called_with_a_source_alone():
         assert parser.parse_args(["run", job.__name__, "--source", "raw"]).job is job
 
 
+def test_a_mistyped_source_or_configuration_ends_with_a_message(tmp_path, source):
+    for absent in (source, "catalog:absent"):
+        with pytest.raises(SystemExit, match="There is no source"):
+            main(["run", "monthly_trends", "--source", absent])
+    with pytest.raises(SystemExit, match="Cannot read absent.json"):
+        main(["report", "absent.json", "--source", str(tmp_path), "--target", source])
+
+
 def test_ingest_refresh_and_analyse(spark, tmp_path, source, warehouse, capsys):
     landing, result = tmp_path / "landing", str(tmp_path / "result")
     landing.mkdir()

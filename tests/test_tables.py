@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.operators.schema import declare
-from adstrata.session import shared_folder
+from adstrata.session import build_session, shared_folder
 from adstrata.sources.raw import ACCOUNTS, INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_CAMPAIGN
 from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import ConcurrentLoadError, Partitioning, TableSpec, Warehouse
@@ -101,6 +101,11 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Warehouse(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_the_recommended_settings_give_way_to_those_of_the_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    assert build_session().conf.get("spark.sql.session.timeZone") == zone != "UTC"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
