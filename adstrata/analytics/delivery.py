@@ -129,7 +129,8 @@ def campaign_cost_anomalies(
 def spend_by_historic_status(spark: SparkSession, source: str) -> DataFrame:
     """Attribute each day's spend to the status that its ad had by the end of that UTC day.
 
-    `known` is false for the days before an ad was first fetched.
+    `known` is false for the days before an ad was first fetched. Snapshots are first reduced to
+    the days on which the status changed, so a row is compared with few, however many there are.
     """
     snapshots = read_raw(spark, source, ADS).withColumn("effective_from", utc_date(EXTRACTED))
     days = latest_per_key(snapshots, ["id", "effective_from"], [EXTRACTED], ["effective_status"])

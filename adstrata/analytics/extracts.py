@@ -12,7 +12,7 @@ from adstrata.operators.flatten import PURCHASES, with_event_totals
 from adstrata.operators.restatement import run_scopes
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.snapshots import latest_per_key
-from adstrata.plans.fact_models import FACT_MODELS
+from adstrata.plans.fact_models import AD_REPORT
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import INSIGHTS_AD
 
@@ -65,7 +65,7 @@ def deduplicated_ad_report(spark: SparkSession, source: str) -> DataFrame:
 
     The copy fetched last wins, and among those the one with the greatest figures.
     """
-    grain = FACT_MODELS["ad_report"].grain
+    grain = AD_REPORT.content.grain
     winners = latest_per_key(
         Insights.read(spark, source, INSIGHTS_AD).standing(),
         grain,

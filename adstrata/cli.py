@@ -35,6 +35,7 @@ from adstrata.session import build_session
 from adstrata.sources.raw import RAW_TABLES
 from adstrata.sources.reading import source_exists
 from adstrata.sources.tables import Warehouse
+from adstrata.sources.views import create_temporary_views, publish_views
 from adstrata.streaming.dimensions import stream_dimension, stream_history
 from adstrata.streaming.facts import stream_facts
 from adstrata.streaming.ingest import ingest_json_lines
@@ -122,6 +123,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest = warehouse_refresh(
         spark, args.source, args.target, args.reports, args.now, args.catch_up, configs
     )
+    if args.database:
+        for folder in filter(None, (args.target, args.reports)):
+            publish_views(Warehouse(spark, folder), args.database)
     manifest.orderBy("source", "feed", "model").show(len(FACT_MODELS) + len(ENTITY_MODELS), False)
 
 
@@ -158,10 +162,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL over the tables of a warehouse, and print or save its result."""
-    Warehouse(spark, args.source).create_views()
+    create_temporary_views(Warehouse(spark, args.source))
     _output(spark.sql(args.query), args)
 
 
+def _views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point a view in the catalog at each table as it stands now."""
+    publish_views(Warehouse(spark, args.source), args.database)
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that no table uses any more. Run it while no load is under way."""
     warehouse = Warehouse(spark, args.target)
@@ -186,17 +195,23 @@ _ARGUMENTS = {
     "--reports": {"help": "the folder of the reports, if it is not the target"},
     "--catch-up": {"action": "store_true", "help": "load every missing run, not only the newest"},
     "--config": {"action": "append", "default": [], "help": "publish this, not the standard ones"},
+    "--database": {"help": "afterwards, point views in this catalog database at the tables"},
+    "database": {"help": "the catalog database for the views"},
     "config": {"help": "the report's JSON file"},
     "table": {"choices": RAW_TABLES},
     "query": {"help": "a SELECT statement"},
 }
 _COMMANDS = {
-    "refresh": (_refresh, ("--source", "--target", "--reports", "--catch-up", "--config")),
+    "refresh": (
+        _refresh,
+        ("--source", "--target", "--reports", "--catch-up", "--config", "--database"),
+    ),
     "report": (_report, ("config", "--source", "--target")),
     "ingest": (_ingest, ("table", "--landing", "--target", "--interval")),
     "stream": (_stream, ("table", "--landing", "--target", "--interval")),
     "run": (_run, ()),
     "sql": (_sql, ("query", "--source", "--output")),
+    "views": (_views, ("database", "--source")),
     "unused": (_unused, ("--target",)),
 }
 

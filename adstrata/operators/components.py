@@ -1,32 +1,28 @@
-"""Connected components by repeated contraction.
+"""Connected components, found by merging nodes until no edge is left.
 
 Each pass merges every node into the least node around it, in an order that is drawn anew by
 hashing, and keeps only the edges between different merged nodes. Whatever the graph's shape, a
-constant share of its nodes is expected to go each time. So a long chain takes a logarithmic
-number of passes, each over fewer edges than the last. See Bögeholz, Brand and Todor, "In-database
+constant share of its nodes is expected to go each time. So a long chain takes a logarithmic number
+of passes, each over fewer edges than the last. See Bögeholz, Brand and Todor, "In-database
 connected component analysis", ICDE 2020.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.operators.joins import lookup
-from adstrata.session import checkpoint
+from adstrata.session import checkpoint, write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of edges `a`-`b`: one row per `node`, with some member as its `component`."""
     merges = []
-    edges = checkpoint(edges.where(F.col("a") != F.col("b")))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(checkpoint(_least_around(edges, seed)))
-        edges = checkpoint(_contract(edges, merges[-1]))
+    edges = write_out(edges.where("a != b"))
+    while not edges.isEmpty():
+        merges.append(_least_around(edges, seed=len(merges)))
+        edges = write_out(_between_merged(edges, merges[-1]))
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels)
@@ -43,13 +39,14 @@ def _least_around(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their component, where they have one."""
     found = lookup(rows, labels.select("node", "component").toDF(column, "_label"), column)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    moved = _relabel(_relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
-    return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _between_merged(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    moved = _relabel(_relabel(edges, "a", labels), "b", labels).where("a != b")
+    return moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def group_by_shared(uses: DataFrame, member: str, item: str, group: str) -> DataFrame:

@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from functools import reduce
-from itertools import dropwhile, groupby
+from itertools import groupby
 from operator import attrgetter, or_
 from typing import NamedTuple
 
@@ -29,9 +29,6 @@ EXTRACTED = "_time_extracted"
 RUN_GAP_SECONDS = 121
 SLOT_SECONDS = 120
 
-# What a table remembers of the runs that it has loaded: the feed, start and row count of each.
-Ledger = Sequence[Sequence]
-
 
 class Run(NamedTuple):
     """One run. Times are microseconds since 1970; dates and weeks are those of its valid rows."""
@@ -52,10 +49,6 @@ class Run(NamedTuple):
             return []
         return weeks[bisect_left(weeks, monday(self.min_date)) : bisect_right(weeks, self.max_date)]
 
-    @property
-    def ledger_entry(self) -> tuple[str, int, int]:
-        return self.feed, self.started_at, self.row_count
-
 
 def _slot() -> Column:
     return F.floor(F.unix_seconds(EXTRACTED) / SLOT_SECONDS)
@@ -173,33 +166,6 @@ class RunCalendar:
         """All but the last run of each feed."""
         return RunCalendar(run for runs in self.feeds.values() for run in runs[:-1])
 
-    def pending(self, ledger: Ledger) -> RunCalendar:
-        """The runs that a table has yet to load: each feed's first new or grown run and all after.
-
-        Late rows can widen a run or join two into one, which changes what later runs replace.
-        """
-        loaded = set(map(tuple, ledger))
-        return RunCalendar(
-            run
-            for runs in self.feeds.values()
-            for run in dropwhile(lambda run: run.ledger_entry in loaded, runs)
-        )
-
-    def follow(self, ledger: Ledger) -> bool:
-        """Whether these runs all come after those that the ledger lists for their feed."""
-        return len(self._earlier_entries(ledger)) == len(ledger)
-
-    def recorded_in(self, ledger: Ledger) -> Ledger:
-        """The ledger after these runs, which supersede its entries from their start on."""
-        return [*self._earlier_entries(ledger), *(run.ledger_entry for run in self)]
-
-    def _earlier_entries(self, ledger: Ledger) -> Ledger:
-        return [
-            (feed, start, rows)
-            for feed, start, rows in ledger
-            if feed not in self.feeds or start < self.feeds[feed][0].started_at
-        ]
-
     def period(self) -> Column:
         """Whether a row was fetched between the start of its feed's first run and its last's end.
 

@@ -50,10 +50,15 @@ def _conformed(field: StructField) -> Column:
     return column.alias(field.name, metadata=field.metadata)
 
 
+def select_nothing(schema: StructType) -> str:
+    """A query with the columns of `schema` and no rows."""
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return f"SELECT {nulls} WHERE false"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from the joins and unions that it is in."""
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    return spark.sql(f"SELECT {nulls} WHERE false").to(schema.toNullable())
+    return spark.sql(select_nothing(schema)).to(schema.toNullable())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:

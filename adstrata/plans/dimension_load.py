@@ -17,6 +17,7 @@ from adstrata.operators.runs import EXTRACTED, RunCalendar
 from adstrata.operators.schema import backfill_columns, conform, union_all
 from adstrata.operators.snapshots import latest_per_key, upsert
 from adstrata.plans.dimension_models import CURRENT, DimensionModel, HistoryModel, MergeRule
+from adstrata.plans.ledger import Ledger
 from adstrata.session import run_concurrently
 from adstrata.sources.snapshots import EXTRACTOR_JOB, offers, snapshot_runs
 from adstrata.sources.tables import Table, Warehouse
@@ -72,12 +73,12 @@ def load_history(
     table = warehouse.open(model.table)
     snapshots = conform(backfill_columns(snapshots, model.source.schema), model.source.schema)
     runs = snapshot_runs(snapshots) if runs is None else runs
-    ledger = table.progress.get("runs", ())
-    pending = runs.pending(ledger)
+    ledger = Ledger(table)
+    pending = ledger.pending(runs)
     if not pending:
         table.create()
         return
-    if model.rule is MergeRule.CLOSE_ON_CHANGE and not pending.follow(ledger):
+    if model.rule is MergeRule.CLOSE_ON_CHANGE and not ledger.precedes(pending):
         # This rule opens versions from earlier runs' snapshots, so their start does not tell which
         # load added them, and there is no winding back short of the beginning.
         pending = runs
@@ -88,7 +89,7 @@ def load_history(
     table.replace(
         known.where(closed_before(start)).unionByName(model.rows(merged)),
         partitions,
-        runs=pending.recorded_in(ledger),
+        runs=ledger.after(pending),
         through=pending.ended_at,
     )
 

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from adstrata.functions.dates import week_start
 from adstrata.operators.parallelism import spread
 from adstrata.operators.restatement import Scopes
-from adstrata.operators.runs import Ledger, RunCalendar
+from adstrata.operators.runs import RunCalendar
+from adstrata.operators.schema import union_all
 from adstrata.plans.fact_models import FactModel
+from adstrata.plans.ledger import Ledger
 from adstrata.session import run_concurrently
 from adstrata.sources.insights import Insights
 from adstrata.sources.tables import OPEN_FILES, Table, Warehouse
@@ -40,14 +42,10 @@ class _Load(NamedTuple):
         return {week for run in self.runs for week in run.covered(stored)}
 
 
-def _ledger(table: Table) -> Ledger:
-    return table.progress.get("runs", ())
-
-
 def _loads(runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse) -> list[_Load]:
     def load(model: FactModel) -> _Load:
         table = warehouse.open(model.table)
-        return _Load(model, table, runs.of_feeds(model.feed).pending(_ledger(table)))
+        return _Load(model, table, Ledger(table).pending(runs.of_feeds(model.feed)))
 
     return [load(each) for model in models for each in (model, *model.side_models)]
 
@@ -57,7 +55,7 @@ def pending_runs(
 ) -> RunCalendar:
     """The runs that `load_facts` would have to read, because some table lacks them."""
     runs = runs.of_feeds(*(model.feed for model in models))
-    unchecked = runs.pending(_ledger(warehouse.open(models[0].source.rejects)))
+    unchecked = Ledger(warehouse.open(models[0].source.rejects)).pending(runs)
     return RunCalendar(chain(unchecked, *(load.runs for load in _loads(runs, models, warehouse))))
 
 
@@ -117,7 +115,7 @@ def _restate(load: _Load, content: DataFrame, scopes: Scopes | None) -> None:
         keys = {"feed": F.lit(model.feed), "account_key": F.col("account_id").cast("string")}
         of_other_runs = table.read(weeks).withColumns(keys).where(~period)
         rows = scopes.survivors(of_other_runs).drop(*keys).unionByName(rows)
-    table.replace(rows, weeks, runs=runs.recorded_in(_ledger(table)))
+    table.replace(rows, weeks, runs=Ledger(table).after(runs))
 
 
 def _set_aside(insights: Insights, warehouse: Warehouse) -> None:
@@ -126,16 +124,14 @@ def _set_aside(insights: Insights, warehouse: Warehouse) -> None:
     Those of new runs are appended. The table is only rewritten if a run that it holds has grown.
     """
     table = warehouse.open(insights.table.rejects)
-    runs = insights.runs.pending(_ledger(table))
+    ledger = Ledger(table)
+    runs = ledger.pending(insights.runs)
     if not runs:
         return
-    ledger = runs.recorded_in(_ledger(table))
-    if all(run.valid_rows == run.row_count for run in runs):
-        table.record(runs=ledger)
-        return
-    rejected = insights.only(runs).rejected()
-    if runs.follow(_ledger(table)):
-        table.append(rejected, runs=ledger)
+    if runs.valid_rows == runs.row_count:
+        table.record(runs=ledger.after(runs))
+    elif ledger.precedes(runs):
+        table.append(insights.only(runs).rejected(), runs=ledger.after(runs))
     else:
         kept = table.read().withColumn("feed", insights.table.feed).where(~runs.period())
-        table.replace(kept.unionByName(rejected.select(kept.columns)), runs=ledger)
+        table.replace(union_all([kept, insights.only(runs).rejected()]), runs=ledger.after(runs))

@@ -77,6 +77,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, from which Spark takes the true size. Loops need this.
+
+    A checkpoint keeps the estimated size, which joins multiply. After some twenty passes that
+    number has millions of digits, and planning takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 

@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The folder's full address, which means the same in every session."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists."""
         return self._files.exists(self._at(name))

@@ -211,11 +211,6 @@ class Warehouse:
         """The tables that exist."""
         return [name for name in self._folder.list() if self.has(name)]
 
-    def create_views(self) -> None:
-        """Make every table, as it stands now, a temporary view for Spark SQL."""
-        for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
-
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)

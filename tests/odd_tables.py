@@ -11,7 +11,7 @@ from random import Random
 
 from adstrata.operators.runs import EXTRACTED
 from adstrata.sources.raw import ENTITY_TABLES, INSIGHT_TABLES, EntityTable, InsightTable, RawTable
-from tests.support import HOUR, at
+from tests.support import HOUR, at, snapshot
 
 DAY = 24 * HOUR
 
@@ -60,6 +60,8 @@ LINKS = (
     7,
 )
 
+MISTYPED_DAY = "1025-05-03"
+RARE_ACCOUNT = "5"
 IDS = tuple("123456")
 ACCOUNTS = ("1", "2", "100200300400500", "310000000001009")
 REFERENCES = (*IDS, *IDS, "01", "99", "x", None)
@@ -102,6 +104,14 @@ POOLS = {
     "run_id": (1, 2, None),
 }
 
+# The newest snapshots of one ad and its parents, so that at least one chain is whole.
+WHOLE_CHAIN = {
+    "ads": {"name": "Spring", "adset_id": "1", "creative": '{"id":"1"}'},
+    "adsets": {"name": "Broad_18-34", "campaign_id": "1"},
+    "campaigns": {"name": "North | Sales", "account_id": "100200300400500"},
+    "adaccounts": {"name": "Shop", "account_id": "100200300400500"},
+}
+
 
 def _array(random: Random) -> str | None:
     if random.random() < 0.2:
@@ -147,7 +157,8 @@ def odd_insights(random: Random, table: InsightTable, per_run: int = 50) -> list
                 has_pairs = row["feed"] == "region" and name.startswith("conversion")
                 row[name] = _pairs(random) if has_pairs else _array(random)
             rows.append(row)
-    rows[per_run * 2]["date_start"] = "1025-05-03"
+    rows[per_run * 2]["date_start"] = MISTYPED_DAY
+    rows[0]["account_id"] = rows[-1]["account_id"] = RARE_ACCOUNT
     rows += random.sample(rows, per_run // 2)
     return random.sample(rows, len(rows))
 
@@ -164,6 +175,9 @@ def odd_snapshots(random: Random, table: EntityTable, per_run: int = 10) -> list
                 row = {**previous[row["id"]], EXTRACTED: row[EXTRACTED]}
             rows.append(row)
             previous[row["id"]] = row
+    if table.name in WHOLE_CHAIN:
+        newest = {**WHOLE_CHAIN[table.name], "updated_time": "2025-06-01T00:00:00Z"}
+        rows.append(snapshot(RUN_STARTS[-1], "1", **newest))
     return random.sample(rows, len(rows))
 
 

@@ -52,3 +52,4 @@ def test_job_matches_its_statement(tables, results, name):
     actual, expected = results[name].result(), run_sql(STATEMENTS[name], tables)
     assert_same_rows(actual, expected)
     assert_same_order(actual, expected, sort_columns(STATEMENTS[name]))
+    assert expected.num_rows, "the tables give this job nothing to do"

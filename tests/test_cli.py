@@ -38,8 +38,10 @@ def test_ingest_refresh_and_analyse(spark, tmp_path, source, warehouse, capsys):
     (landing / "rows.json").write_text("\n".join(lines))
 
     main(["ingest", "insights_campaign", "--landing", str(landing), "--target", source])
-    main(["refresh", "--source", source, "--target", warehouse.path, "--catch-up"])
+    main(["refresh", "--source", source, "--target", warehouse.path, "--catch-up", "--database=ad"])
     assert "insights_campaign" in capsys.readouterr().out
+    first_column, *_ = spark.catalog.listColumns("ad.campaign_performance_report")
+    assert first_column.description == "[db_field_name = date]"
 
     options = ["--source", warehouse.path, "--as-of", "2025-05-01", "--months", "1"]
     main(["run", "monthly_trends", *options, "--output", result])

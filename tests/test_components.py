@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
 
-from adstrata.operators.components import group_by_shared
+from adstrata.operators.components import connected_components, group_by_shared
 from tests.support import tuples
 
 
@@ -27,6 +28,13 @@ GRAPHS = {
 }
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark, capsys):
+    labels = connected_components(spark.range(2_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert labels.select("component").distinct().count() == 1
+    labels.explain("cost")
+    assert not re.search(r"E\+\d{3}", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_groups_equal_those_of_brute_force(spark, graph):
     uses = [(str(member), item) for member, item in GRAPHS[graph]]

@@ -16,6 +16,7 @@ from adstrata.jobs.validation import strict_load_validation
 from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS, FactModel
+from adstrata.plans.ledger import LostRowsError
 from adstrata.sources.files import Folder
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import INSIGHTS_ACCOUNT, INSIGHTS_AD, INSIGHTS_BREAKDOWN
@@ -104,6 +105,17 @@ def test_a_load_that_dies_changes_nothing_and_can_be_restarted(spark, warehouse,
     assert bag(warehouse.read("ad_report"), *COMPARED) == Counter(brute_force.load_runs(rows))
 
 
+def test_old_runs_may_leave_the_source_unless_they_have_to_be_loaded_again(warehouse):
+    rows = [insight(second, None, "2025-04-01") for second in (HOUR, HOUR + 1, 2 * HOUR, 3 * HOUR)]
+    load(warehouse, rows[:3], AD_REPORT)
+    load(warehouse, rows[2:], AD_REPORT)
+    half_of_a_run, before_a_lost_run = rows[1:], [insight(0, None, "2025-04-01"), *rows[2:]]
+    for remaining in (half_of_a_run, before_a_lost_run):
+        with pytest.raises(LostRowsError):
+            load(warehouse, remaining, AD_REPORT)
+    assert warehouse.read("ad_report").count() == 4
+
+
 def test_a_table_added_later_catches_up_alone(warehouse):
     rows = [insight(run * HOUR, None, "2025-04-01", actions=actions(lead=1)) for run in range(3)]
     load(warehouse, rows[:2], AD_REPORT)

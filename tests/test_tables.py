@@ -14,6 +14,7 @@ from adstrata.session import build_session, shared_folder
 from adstrata.sources.raw import ACCOUNTS, INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_CAMPAIGN
 from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import ConcurrentLoadError, Partitioning, TableSpec, Warehouse
+from adstrata.sources.views import publish_views
 from tests.support import bag, insight, raw_frame, tuples
 
 SPEC = TableSpec(
@@ -71,6 +72,18 @@ def test_the_last_of_many_commits_is_found(warehouse):
     assert warehouse.names() == ["things"]
 
 
+def test_a_published_view_shows_the_table_as_it_stood(spark, warehouse):
+    table = warehouse.open(SPEC)
+    table.create()
+    publish_views(warehouse, "shown")
+    table.append(things(spark, ("1", "a"), ("2", "b")))
+    assert tuples(spark.table("shown.things"), "id", "kind") == []
+
+    table.replace(things(spark, ("3", "b")), ["b"])
+    publish_views(warehouse, "shown")
+    assert sorted(tuples(spark.newSession().table("shown.things"))) == [("1", "a"), ("3", "b")]
+
+
 def test_files_of_differing_schemas_are_one_source(spark, source):
     rows = raw_frame(spark, INSIGHTS_AD, [insight(0, "1", "2025-04-01", conversions="[]")])
     rows.drop("conversions", "conversion_values").write.parquet(f"{source}/insights_ad")
