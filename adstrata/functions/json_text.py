@@ -26,12 +26,13 @@ _NESTED_ACTION_TYPE = r'"action_type"\s*+:\s*+[\[{]'
 def parse_document(text: Column | str, data_type: str) -> Column:
     """Parse text that is one well-formed JSON value of `data_type`, and nothing more.
 
-    On its own, `from_json` ignores trailing text and takes a bare object for an array. It does
-    neither to a member of an object, and reaches the next member only if this one was whole.
+    On its own, `from_json` ignores trailing text and takes a bare object for an array. Inside a
+    wrapper it does neither, and it reaches the wrapper's last member only if the text was whole.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, whole boolean", STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda wrapper: wrapper["whole"]), 0)["document"]
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"whole":true}'))
+    parsed = F.from_json(wrapped, f"found array<{data_type}>, whole boolean", STRICT_JSON)
+    accepted = F.filter(F.array(parsed), lambda it: it["whole"] & (F.size(it["found"]) == 1))
+    return F.get(accepted, 0)["found"][0]
 
 
 def _text_if(value: Column, types: str) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
+# Without the look-behind, a long inner stretch would be rescanned from each of its characters.
+_OUTER_SPACE = r"(?U)^\s+|(?<!\s)\s++\z"
+
 
 def _literal_pattern(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
@@ -19,7 +22,7 @@ def piece(text: Column | str, delimiter: str, position: int) -> Column:
 
 def category(name: Column | str, delimiter: str, position: int) -> Column:
     """A piece of a name without the Unicode white space around it."""
-    return F.regexp_replace(piece(name, delimiter, position), r"(?U)^\s+|\s+\z", "")
+    return F.regexp_replace(piece(name, delimiter, position), _OUTER_SPACE, "")
 
 
 def url_decode(text: Column) -> Column:

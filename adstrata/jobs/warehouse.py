@@ -25,7 +25,7 @@ from adstrata.sources.calendars import runs_table, update_calendar
 from adstrata.sources.insights import Insights, with_keys
 from adstrata.sources.raw import InsightTable
 from adstrata.sources.reading import find_raw
-from adstrata.sources.tables import Warehouse, count_rows
+from adstrata.sources.tables import Warehouse
 
 STANDARD_REPORTS = ("ad_performance_report", "campaign_performance_report")
 
@@ -96,25 +96,22 @@ def _publish_reports(
 
 
 def manifest(warehouse: Warehouse) -> DataFrame:
-    """Count the rows of every stored fact table, and the entities of every dimension."""
-    stored = set(warehouse.names())
-    labels, folders = [], []
-    for model in (*FACT_MODELS.values(), *ENTITY_MODELS.values()):
-        if model.name not in stored:
-            continue
-        if isinstance(model, FactModel):
-            kind = model.content.list_column or "base"
-            labels.append((model.name, model.source.name, model.feed, kind))
-        else:
-            labels.append((model.name, model.source.name, "", "history"))
+    """Count the rows of every stored fact table, and the entities of every dimension.
+
+    A plain count needs only the footers of the files.
+    """
+
+    def line(model: FactModel | DimensionModel | HistoryModel) -> tuple[str, str, str, int]:
         partitions = [CURRENT] if isinstance(model, HistoryModel) else None
-        folders += warehouse.open(model.table).folders(partitions)
-    columns = dict.fromkeys(("table_name", "source", "feed", "model"), pa.string())
-    return (
-        small_frame(warehouse.spark, labels, **columns)
-        .join(count_rows(warehouse.spark, folders), "table_name", "left")
-        .select("source", "feed", "model", F.coalesce("row_count", F.lit(0)).alias("row_count"))
-    )
+        count = warehouse.open(model.table).read(partitions).count()
+        if isinstance(model, FactModel):
+            return model.source.name, model.feed, model.content.list_column or "base", count
+        return model.source.name, "", "history", count
+
+    stored = [m for m in (*FACT_MODELS.values(), *ENTITY_MODELS.values()) if warehouse.has(m.name)]
+    lines = run_concurrently(warehouse.spark, [partial(line, model) for model in stored])
+    labels = dict.fromkeys(("source", "feed", "model"), pa.string())
+    return small_frame(warehouse.spark, lines, **labels, row_count=pa.int64())
 
 
 def fact_inventory(warehouse: Warehouse, models: Sequence[FactModel]) -> DataFrame:

@@ -22,7 +22,6 @@ from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adstrata.functions.dates import monday
@@ -214,11 +213,3 @@ class Warehouse:
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
-
-
-def count_rows(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """Count the rows in data folders of many tables with one scan: `table_name`, `row_count`."""
-    files = spark.read.schema("row_hash string").parquet(*folders)
-    per_file = files.groupBy(F.col("_metadata.file_path").alias("file")).count()
-    table_name = F.regexp_extract("file", r".*/([^/]+)/data/[0-9a-f]{32}/", 1)
-    return per_file.groupBy(table_name.alias("table_name")).agg(F.sum("count").alias("row_count"))

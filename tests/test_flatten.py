@@ -47,7 +47,7 @@ def test_any_scalar_is_a_type(spark):
 
 def test_text_that_is_not_one_whole_array_has_no_elements(spark):
     cut_off = (f"[{LEAD}", f"[{LEAD},{{", f"[{LEAD},]")
-    trailing = (f"[{LEAD}] x", f"[{LEAD}]]", f"[{LEAD}]}}", f"[{LEAD}][{LEAD}]")
+    trailing = (f"[{LEAD}]{rest}" for rest in (" x", "]", "}", "]}", "[]", ",[]", ',"spend":"1"'))
     lax = (f"[{LEAD}]".replace('"', "'"), f"[{LEAD}]".replace('"3"', "NaN"))
     assert elements(spark, None, "", "[]", "null", LEAD, *cut_off, *trailing, *lax) == []
 

@@ -89,6 +89,11 @@ def test_categories(spark):
     check(spark, lambda name: category(name, r"\E|", 2), {r"a\E|b|c": "b|c"})
 
 
+def test_a_name_with_a_long_inner_gap_is_trimmed_in_one_pass(spark):
+    name = "a" + " " * 1_000_000 + "b"
+    check(spark, lambda text: category(text, "|", 1), {f" {name} ": name})
+
+
 def test_url_parameter(spark):
     found = {
         "x?utm_campaign=a+b%2Bc%2541&utm_campaign=2": "a b+c%41",
