@@ -12,6 +12,7 @@ from adstrata.operators.snapshots import latest_per_key
 from adstrata.plans.dimension_models import creative_id
 from adstrata.plans.facts import DELIVERY, open_facts
 from adstrata.plans.hierarchy import Hierarchy
+from adstrata.session import checkpoint
 from adstrata.sources import raw
 from adstrata.sources.raw import EntityTable, InsightTable
 from adstrata.sources.reading import read_raw
@@ -50,10 +51,9 @@ def campaign_month_reconciliation(spark: SparkSession, source: str) -> DataFrame
     """Compare the monthly campaign source with the daily ad facts, in the months that have any."""
     month = month_start("date").alias("month")
     ad_days = open_facts(spark, source, raw.INSIGHTS_AD).base()
-    daily = (
+    daily = checkpoint(
         Hierarchy(spark, source)
         .attach(ad_days.groupBy("ad_id", month).agg(*sums("spend", "clicks")), "campaign_id")
-        .where(F.isnotnull("campaign_id"))
         .groupBy("campaign_id", "month")
         .agg(*sums_or_zero(daily_spend="spend", daily_clicks="clicks"))
     )
@@ -62,7 +62,7 @@ def campaign_month_reconciliation(spark: SparkSession, source: str) -> DataFrame
         .base()
         .select("campaign_id", month, "spend", "clicks")
         # Years have four digits, so there are at most 120,000 months to broadcast.
-        .join(F.broadcast(ad_days.select(month).distinct()), "month", "left_semi")
+        .join(F.broadcast(daily.select("month").distinct()), "month", "left_semi")
         .groupBy("campaign_id", "month")
         .agg(*sums_or_zero(monthly_spend="spend", monthly_clicks="clicks"))
     )
@@ -76,7 +76,7 @@ def campaign_month_reconciliation(spark: SparkSession, source: str) -> DataFrame
         .otherwise("match")
     )
     compared = ("monthly_spend", "daily_spend", "monthly_clicks", "daily_clicks")
-    both = monthly.join(daily, ["campaign_id", "month"], "full")
+    both = monthly.join(daily.dropna(subset="campaign_id"), ["campaign_id", "month"], "full")
     return both.select("campaign_id", "month", status.alias("status"), *compared)
 
 

@@ -24,12 +24,14 @@ _FOLDER_NAME = re.compile(r"[\w.-]+")
 def deliver(rows: DataFrame, tenants: Sequence[str], target: str) -> DataFrame:
     """Write each tenant's rows to `<target>/tenant=<name>` in one pass, and read them back.
 
-    `target` must not exist yet. A tenant without rows gets a folder with an empty file.
+    `target` must not exist yet. A small tenant gets one file and a large one many; one without rows
+    gets an empty file.
     """
     spark = rows.sparkSession
     if unfit := [tenant for tenant in tenants if not _FOLDER_NAME.fullmatch(tenant)]:
         raise ValueError(f"These tenants cannot name a folder: {unfit}")
-    filter_tenants(rows, tenants).write.partitionBy("tenant").parquet(target)
+    listed = filter_tenants(rows, tenants).hint("rebalance", "tenant")
+    listed.write.partitionBy("tenant").parquet(target)
     folder = Folder(spark, target)
     for name in {f"tenant={tenant}" for tenant in tenants}.difference(folder.list()):
         no_rows(spark, rows.drop("tenant").schema).write.parquet(f"{folder.path}/{name}")

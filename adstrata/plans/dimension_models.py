@@ -92,6 +92,18 @@ class DimensionModel:
         typed = newest.withColumns(derived).withColumnsRenamed(dict(self.renamed))
         return typed.select(*self.columns, "snapshot")
 
+    def snapshots(self, stored: DataFrame) -> DataFrame:
+        """The snapshots behind stored rows. For a row from an older table, its columns stand in."""
+
+        def restored(name: str) -> str:
+            own = self.renamed.get(name, name)
+            stand_in = f"string({own})" if own in self.columns else "NULL"
+            if name == "creative":
+                stand_in = "nullif(to_json(named_struct('id', creative_id)), '{}')"
+            return f"coalesce(snapshot.{name}, {stand_in}) AS {name}"
+
+        return stored.selectExpr(*map(restored, self.source.schema.names))
+
 
 class MergeRule(Enum):
     """How an offer changes a history. `adstrata.operators.versions` explains each."""

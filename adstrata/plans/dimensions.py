@@ -34,7 +34,7 @@ def read_snapshots(spark: SparkSession, source: str, table: EntityTable) -> Data
     if stored is None:
         return read_raw(spark, source, table)
     if isinstance(model, DimensionModel):
-        return stored.read().select("snapshot.*")
+        return model.snapshots(stored.read())
     # The most recently updated image need not be the one that was fetched last.
     versions = stored.read(None if table == IMAGES else [CURRENT])
     return versions.withColumnRenamed("effective_from", EXTRACTED).select(table.schema.names)

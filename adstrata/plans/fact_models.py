@@ -106,7 +106,8 @@ class FactModel:
         """Stored rows also keep `_time_extracted`, so that a run that grew can be loaded anew."""
         types = {**FACT_TYPES, "account_id": LongType()} if self.has_integer_account else FACT_TYPES
         columns = with_segment_named((*self.columns, EXTRACTED), self.feed)
-        return TableSpec(self.name, declare(columns, types, self.required), BY_WEEK)
+        sparse = self.content.shape is Shape.BROKEN_PAIRS
+        return TableSpec(self.name, declare(columns, types, self.required), BY_WEEK, sparse)
 
     @property
     def side_models(self) -> tuple[FactModel, ...]:

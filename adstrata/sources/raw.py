@@ -68,7 +68,7 @@ class RawTable:
     @property
     def rejects(self) -> TableSpec:
         """The side table for rows that cannot be loaded, each with the `reason`."""
-        return TableSpec(f"{self.name}_rejects", self.schema.add("reason", "string"))
+        return TableSpec(f"{self.name}_rejects", self.schema.add("reason", "string"), sparse=True)
 
 
 @dataclass(frozen=True, kw_only=True)

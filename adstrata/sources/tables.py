@@ -43,11 +43,15 @@ class Partitioning(NamedTuple):
 
 
 class TableSpec(NamedTuple):
-    """The declaration of a stored table."""
+    """The declaration of a stored table.
+
+    A `sparse` one takes a few rows from each of many tasks, which are gathered into fewer files.
+    """
 
     name: str
     schema: StructType
     partitioning: Partitioning | None = None
+    sparse: bool = False
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -165,6 +169,8 @@ class Table:
             raise ValueError(f"{self._folder.path} was opened for reading")
         load = f"data/{uuid.uuid4().hex}"
         rows, path = conform(rows, self.schema), f"{self._folder.path}/{load}"
+        if self._spec.sparse:
+            rows = rows.hint("rebalance")
         if self._spec.partitioning is None:
             rows.write.parquet(path)
             return [load]

@@ -34,7 +34,7 @@ def stream_dimension(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table, rejects = warehouse.open(model.table), warehouse.open(model.source.rejects)
         touched, others = _split(table.read(), batch.withColumn("id", model.key()))
-        newest = model.rows(touched.select("snapshot.*").unionByName(batch))
+        newest = model.rows(model.snapshots(touched).unionByName(batch))
         steps = [
             partial(table.replace, others.unionByName(newest)),
             partial(append_once, rejects, model.rejected(batch), batch_id),

@@ -25,7 +25,7 @@ _FOLDER_DAY = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 
 def corrupt_lines(table: RawTable) -> TableSpec:
     """The side table of lines that are not a row, each with its file."""
-    return TableSpec(f"{table.name}_corrupt_lines", declare(("file", "line"), {}))
+    return TableSpec(f"{table.name}_corrupt_lines", declare(("file", "line"), {}), sparse=True)
 
 
 def ingest_json_lines(landing: Landing, table: RawTable, warehouse: Warehouse) -> StreamingQuery:

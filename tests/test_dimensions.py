@@ -28,6 +28,7 @@ from adstrata.plans.dimension_models import (
     MergeRule,
 )
 from adstrata.plans.dimensions import read_history
+from adstrata.plans.hierarchy import Hierarchy
 from adstrata.sources.files import Folder
 from adstrata.sources.raw import ADS, CUSTOM_CONVERSIONS
 from adstrata.sources.tables import TableSpec, Warehouse
@@ -96,6 +97,14 @@ def test_a_source_without_creative_and_a_target_without_creative_id(spark, wareh
     assert dict(tuples(warehouse.read("ad_history"), "id", "creative_id")) == {1: None, 2: None}
 
 
+def test_rows_taken_over_without_their_snapshot_still_serve_reports(spark, warehouse):
+    ads = raw_frame(spark, ADS, [snapshot(0, "1", name="Spring", creative='{"id":"5"}')])
+    older = AD_HISTORY.rows(ads).drop("snapshot")
+    warehouse.open(TableSpec("ad_history", older.schema)).replace(older)
+    found = tuples(Hierarchy(spark, warehouse.path).ads, "ad_id", "ad_name", "creative_id")
+    assert found == [("1", "Spring", "5")]
+
+
 def test_an_absent_source_creates_no_table(spark, source, warehouse):
     for job in (dimensions.ad_history, dimensions.creative_history):
         assert job(spark, source, warehouse.path).count() == 0

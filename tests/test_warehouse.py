@@ -9,11 +9,13 @@ import pytest
 from adstrata import plain_sql
 from adstrata.analytics import attribution, breakdowns, campaigns, conversions, entities, platforms
 from adstrata.defaults import NOW
+from adstrata.jobs.facts import breakdown_report_actions
 from adstrata.jobs.tenants import tenant_extracts
 from adstrata.jobs.warehouse import STANDARD_REPORTS, refresh_facts, warehouse_refresh
 from adstrata.plans.dimension_models import ENTITY_MODELS
 from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS
-from adstrata.sources.raw import INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_CAMPAIGN
+from adstrata.sources.raw import INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_CAMPAIGN, segment_column
+from adstrata.sources.reading import read_raw
 from adstrata.sources.tables import Warehouse
 from tests.support import HOUR, actions, assert_same_rows, bag, insight, run_sql, tuples, write_raw
 
@@ -74,6 +76,16 @@ def test_refreshing_again_only_republishes_the_configured_reports(spark, loaded,
     assert versions() - before == {(name, 2) for name in STANDARD_REPORTS}
 
 
+def test_feeds_landed_as_tables_of_their_own_load_the_same(spark, odd_source, source):
+    table = INSIGHTS_BREAKDOWN
+    stacked = read_raw(spark, odd_source, table)
+    for feed in table.feeds:
+        own = stacked.where(stacked.feed == feed).withColumnRenamed("segment", segment_column(feed))
+        own.drop("feed").write.parquet(f"{source}/adsinsights_{feed}_report")
+    expected = run_sql(plain_sql.statements()["breakdown_report_actions"], odd_source)
+    assert_same_rows(breakdown_report_actions(spark, source).toArrow(), expected)
+
+
 def test_absent_sources_are_skipped(spark, source, warehouse):
     reports = Warehouse(spark)
     assert warehouse_refresh(spark, source, warehouse.path, reports.path).count() == 0
