@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from adstrata.defaults import PAST_INSTANT
 from adstrata.operators.schema import names
-from adstrata.operators.versions import attribute_changes, current_versions, state_as_of
-from adstrata.plans.dimension_models import CONVERSION_HISTORY, CREATIVE_HISTORY
+from adstrata.operators.versions import (
+    attribute_changes,
+    current_versions,
+    state_as_of,
+    versions_of,
+)
+from adstrata.plans.dimension_models import (
+    CONVERSION_HISTORY,
+    CREATIVE_HISTORY,
+    HIERARCHY_VERSIONS,
+    HISTORY_MODELS,
+)
 from adstrata.plans.dimensions import read_history
 from adstrata.plans.hierarchy import (
     AD_SET_DELIMITER,
@@ -62,6 +72,14 @@ def creatives_as_of(
     )
 
 
+def entity_versions(spark: SparkSession, source: str, entity: str, entity_id: str) -> DataFrame:
+    """Every version of one entity, newest first. `entity` is the name of its raw table."""
+    models = {model.source.name: model for model in (*HISTORY_MODELS, *HIERARCHY_VERSIONS)}
+    if entity not in models:
+        raise ValueError(f"The entity must be one of {', '.join(models)}")
+    return versions_of(read_history(spark, source, models[entity]), entity_id)
+
+
 def ad_version_changes(spark: SparkSession, source: str) -> DataFrame:
     """Which attribute of each ad changed from one run to the next, from what, to what and when."""
     changes = attribute_changes(offers(read_raw(spark, source, ADS)), AUDITED_AD_ATTRIBUTES)

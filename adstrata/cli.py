@@ -6,7 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +77,7 @@ RUNNABLE = (
     entities.ad_taxonomy,
     entities.hierarchy_as_of,
     entities.creatives_as_of,
+    entities.entity_versions,
     entities.ad_version_changes,
     entities.current_custom_conversions,
     creatives.creative_utm,
@@ -116,6 +117,9 @@ _OPTIONS = {
     "Sequence[str]": {"nargs": "+"},
 }
 
+# Where a job writes, and for whom, has to be said.
+_NEVER_ASSUMED = ("target", "tenants")
+
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all fact and dimension tables, publish the reports and print a manifest."""
@@ -227,14 +231,19 @@ def _add_parser(group, name: str, function: Callable, arguments: Sequence[str]):
 def _add_job(group, job: Callable, now: datetime) -> None:
     parser = _add_parser(group, job.__name__, job, ("--source", "--output"))
     parser.set_defaults(job=job)
-    clock = {"now": now, "as_of": now.date()}
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            default=clock.get(parameter.name, parameter.default),
-            help="default: %(default)s",
-            **_OPTIONS.get(parameter.annotation, {}),
-        )
+    clock = {
+        "now": now,
+        "instant": now,
+        "as_of": now.date(),
+        "first_scored": now.date() - timedelta(weeks=2),
+    }
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if parameter.default is parameter.empty or name in _NEVER_ASSUMED:
+            fallback = {"required": True}
+        else:
+            fallback = {"default": clock.get(name, parameter.default), "help": "else %(default)s"}
+        reading = _OPTIONS.get(parameter.annotation, {})
+        parser.add_argument(f"--{name.replace('_', '-')}", **reading, **fallback)
 
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:

@@ -131,9 +131,10 @@ class StoredFacts:
     def __init__(self, warehouse: Warehouse, table: InsightTable, since: date | None = None):
         self._warehouse, self._table, self._since = warehouse, table, since
 
-    def exist(self) -> bool:
-        """Whether the warehouse has a base table of this source."""
-        return any(self._warehouse.has(model.name) for model in siblings(self._table, Shape.BASE))
+    @cached_property
+    def feeds(self) -> set[str]:
+        """The feeds whose base table the warehouse has."""
+        return {m.feed for m in siblings(self._table, Shape.BASE) if self._warehouse.has(m.name)}
 
     def stacked(self, shape: Shape, list_column: str | None = None) -> DataFrame:
         """The tables of all feeds as one. If some keep the account as text, it is text in all."""
@@ -150,15 +151,22 @@ class StoredFacts:
         rows = rows.withColumnRenamed(segment_column(model.feed), "segment")
         return rows.select(F.lit(model.feed).alias("feed"), "*")
 
+    def _flattened(self, shape: Shape, list_column: str) -> DataFrame:
+        """A table that is missing beside its base table must not pass for one without events."""
+        for model in siblings(self._table, shape, list_column):
+            if model.feed in self.feeds and not self._warehouse.has(model.name):
+                raise FileNotFoundError(f"{self._warehouse.path} has not loaded {model.name}")
+        return self.stacked(shape, list_column)
+
     def base(self) -> DataFrame:
         return self.stacked(Shape.BASE)
 
     def elements(self, *columns: str, prefix: str = "") -> DataFrame:
-        parts = (self.stacked(Shape.ACTIONS, c).withColumn("measure", F.lit(c)) for c in columns)
+        parts = (self._flattened(Shape.ACTIONS, c).withColumn("measure", F.lit(c)) for c in columns)
         return _of_types(union_all(parts), prefix)
 
     def pairs(self) -> DataFrame:
-        return union_all(self.stacked(Shape.PAIRS, column) for column in PAIR_FIGURES)
+        return union_all(self._flattened(Shape.PAIRS, column) for column in PAIR_FIGURES)
 
     def totals(
         self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
@@ -189,7 +197,7 @@ def open_facts(
 ) -> Facts:
     """The facts from `since` on: stored ones if `source` has them, else from its raw table."""
     stored = StoredFacts(Warehouse(spark, source), table, since)
-    if not is_catalog(source) and stored.exist():
+    if not is_catalog(source) and stored.feeds:
         return stored
     return ExtractFacts(Insights.read(spark, source, table), since, now)
 

@@ -62,11 +62,13 @@ def publish_report(
     """
     rows = build_report(reports.spark, source, config, now)
     table = reports.open(TableSpec(config.name, rows.schema.toNullable()))
-    table.replace(rows)
+    if table.exists and "published_at" not in table.progress:
+        raise ReportConfigError(f"Report {config.name}: a table of another kind has that name")
+    table.replace(rows, published_at=now.isoformat())
     return table.read()
 
 
 def has_stored_facts(warehouse: Warehouse, config: ReportConfig) -> bool:
     """Whether the warehouse holds the fact table that a report is about."""
     table, _ = SUBJECTS[config.subject]
-    return StoredFacts(warehouse, table).exist()
+    return bool(StoredFacts(warehouse, table).feeds)

@@ -39,13 +39,9 @@ def update_calendar(stored: Table, keyed: DataFrame) -> RunCalendar:
     table's size, which Parquet knows from its footers, rows have landed late and all are read.
     """
     known = RunCalendar.of_spans(stored.read())
-    if known:
-        new_rows = keyed.where(F.col(EXTRACTED) > instant_at(known.ended_at))
-        new_count = new_rows.count()
-        if known.row_count + new_count != keyed.count():
-            stored.replace(merge_spans(summarize_slots(keyed)))
-        elif new_count:
-            stored.replace(runs_with(stored, new_rows))
-    else:
-        stored.replace(runs_with(stored, keyed))
+    new_rows = keyed.where(F.col(EXTRACTED) > instant_at(known.ended_at)) if known else keyed
+    if known and known.row_count + new_rows.count() != keyed.count():
+        stored.replace(merge_spans(summarize_slots(keyed)))
+    elif not known or not new_rows.isEmpty():
+        stored.replace(runs_with(stored, new_rows))
     return RunCalendar.of_spans(stored.read())

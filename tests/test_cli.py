@@ -17,10 +17,19 @@ pytestmark = pytest.mark.usefixtures("spark")
 ROWS = [insight(0, "1", "2025-04-01", spend="2"), insight(HOUR, "2", "2025-04-01", spend="3")]
 
 
-def test_every_job_can_be_called_with_a_source_alone():
+def test_every_job_can_be_called_with_its_source_and_what_cannot_be_assumed():
+    needed = {
+        "entity_versions": ["--entity", "ads", "--entity-id", "1"],
+        "strict_load_validation": ["--target", "out"],
+        "tenant_extracts": ["--target", "out", "--tenants", "alder", "birch"],
+    }
     parser = build_parser(NOW)
     for job in RUNNABLE:
-        assert parser.parse_args(["run", job.__name__, "--source", "raw"]).job is job
+        command = ["run", job.__name__, "--source", "raw", *needed.get(job.__name__, ())]
+        assert parser.parse_args(command).job is job
+    for name in needed:
+        with pytest.raises(SystemExit):
+            parser.parse_args(["run", name, "--source", "raw"])
 
 
 def test_a_mistyped_source_or_configuration_ends_with_a_message(tmp_path, source):

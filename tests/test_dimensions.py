@@ -8,14 +8,10 @@ from random import Random
 
 import pytest
 
+from adstrata.analytics.entities import entity_versions
 from adstrata.jobs import dimensions
 from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.versions import (
-    current_versions,
-    state_as_of,
-    versions_of,
-    versions_of_snapshots,
-)
+from adstrata.operators.versions import current_versions, state_as_of, versions_of_snapshots
 from adstrata.plans.dimension_load import load_dimension, load_history
 from adstrata.plans.dimension_models import (
     AD_HISTORY,
@@ -161,7 +157,7 @@ def test_reading_a_history(spark, source):
     history = read_history(spark, source, CONVERSION_HISTORY)
     assert sorted(tuples(current_versions(history), "name")) == [("A",), ("C",)]
     assert tuples(state_as_of(history, at(HOUR)), "name") == [("B",)]
-    assert tuples(versions_of(history, "1"), "effective_from") == [
+    assert tuples(entity_versions(spark, source, "customconversions", "1"), "effective_from") == [
         (at(run * HOUR),) for run in (2, 1, 0)
     ]
 

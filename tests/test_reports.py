@@ -7,7 +7,9 @@ from datetime import date, datetime
 import pytest
 
 from adstrata.defaults import NOW
+from adstrata.jobs.facts import ad_report
 from adstrata.jobs.reports import incremental_ad_report
+from adstrata.plans.fact_models import AD_REPORT
 from adstrata.reports.config import ReportConfig, ReportConfigError
 from adstrata.reports.publish import build_report, publish_report
 from adstrata.sources.raw import ACCOUNTS, ADS, AD_SETS, CAMPAIGNS, INSIGHTS_AD, INSIGHTS_CAMPAIGN
@@ -100,6 +102,15 @@ def test_a_configuration_that_fails_leaves_the_old_report(shop, warehouse):
     assert bag(warehouse.read("report")) == before
 
 
+def test_a_report_neither_replaces_a_fact_table_nor_does_without_one(spark, shop, warehouse):
+    ad_report(spark, shop, warehouse.path)
+    with pytest.raises(ReportConfigError, match="another kind"):
+        publish_report(shop, config(name="ad_report"), warehouse, NOW)
+    with pytest.raises(FileNotFoundError, match="ad_report_actions"):
+        build_report(spark, warehouse.path, ReportConfig.bundled("taxonomy_report"), NOW)
+    assert warehouse.table("ad_report").schema == AD_REPORT.table.schema
+
+
 def test_an_inactive_report_is_empty_with_its_full_schema(shop, warehouse):
     active = publish_report(shop, config(), warehouse, NOW)
     inactive = publish_report(shop, config(active=False), warehouse, NOW)
