@@ -23,6 +23,7 @@ from adstrata.analytics import (
     extracts,
     platforms,
 )
+from adstrata.jobs import dimensions
 from adstrata.jobs.tenants import tenant_extracts
 from adstrata.jobs.validation import strict_load_validation
 from adstrata.jobs.warehouse import warehouse_refresh
@@ -98,6 +99,9 @@ RUNNABLE = (
     ad_days.click_rate_model,
     ad_days.purchase_propensity_model,
     response_curves.spend_response_curves,
+    dimensions.hierarchy_version_history,
+    dimensions.image_history_close_always,
+    dimensions.conversion_history_close_on_change,
     strict_load_validation,
     tenant_extracts,
 )
@@ -159,7 +163,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run an analysis, a model or a delivery, and print or save its result."""
+    """Run an analysis, a model or a special load, and print or save its result."""
     _, *parameters = inspect.signature(args.job).parameters
     _output(args.job(spark, **{name: getattr(args, name) for name in parameters}), args)
 

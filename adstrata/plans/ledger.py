@@ -26,7 +26,13 @@ class Entry(NamedTuple):
     def of(cls, run: Run) -> Entry:
         return cls(run.feed, run.started_at, run.ended_at, run.row_count)
 
+    def precedes(self, runs: RunCalendar) -> bool:
+        """Whether it had ended before any of the `runs` of its feed started."""
+        own = runs.feeds.get(self.feed)
+        return not own or self.ended_at < own[0].started_at
+
     def is_part_of(self, run: Run) -> bool:
+        """Whether `run` is this one, perhaps grown or joined with others."""
         within = run.started_at <= self.started_at and self.ended_at <= run.ended_at
         return within and self.row_count <= run.row_count
 
@@ -51,19 +57,20 @@ class Ledger:
 
     def precedes(self, pending: RunCalendar) -> bool:
         """Whether the pending runs simply come after all that are loaded."""
-        return not any(_is_superseded(entry, pending) for entry in self._entries)
+        return all(entry.precedes(pending) for entry in self._entries)
 
     def after(self, pending: RunCalendar) -> list[Entry]:
-        """The `runs` to commit with the pending runs, which supersede all from their start on."""
-        kept = [entry for entry in self._entries if not _is_superseded(entry, pending)]
-        return [*kept, *map(Entry.of, pending)]
-
-
-def _is_superseded(entry: Entry, pending: RunCalendar) -> bool:
-    """Raises `LostRowsError` if the load would drop rows of the entry that it cannot put back."""
-    runs = pending.feeds.get(entry.feed)
-    if not runs or entry.ended_at < runs[0].started_at:
-        return False
-    if entry.started_at <= runs[-1].ended_at and not any(map(entry.is_part_of, runs)):
-        raise LostRowsError(f"The source has lost rows of the run of {utc_time(entry.started_at)}")
-    return True
+        """The `runs` to commit with the pending runs.
+
+        A loaded run that comes after them stays listed, but as empty, so that it is loaded again.
+        Raises `LostRowsError` if the load would drop rows that it cannot put back.
+        """
+        entries = [Entry.of(run) for run in pending]
+        for entry in self._entries:
+            if entry.precedes(pending):
+                entries.append(entry)
+            elif entry.started_at > pending.feeds[entry.feed][-1].ended_at:
+                entries.append(entry._replace(row_count=0))
+            elif not any(map(entry.is_part_of, pending.feeds[entry.feed])):
+                raise LostRowsError(f"The source lacks rows fetched {utc_time(entry.started_at)}")
+        return sorted(entries)

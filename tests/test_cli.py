@@ -20,6 +20,9 @@ ROWS = [insight(0, "1", "2025-04-01", spend="2"), insight(HOUR, "2", "2025-04-01
 def test_every_job_can_be_called_with_its_source_and_what_cannot_be_assumed():
     needed = {
         "entity_versions": ["--entity", "ads", "--entity-id", "1"],
+        "hierarchy_version_history": ["--target", "out"],
+        "image_history_close_always": ["--target", "out"],
+        "conversion_history_close_on_change": ["--target", "out"],
         "strict_load_validation": ["--target", "out"],
         "tenant_extracts": ["--target", "out", "--tenants", "alder", "birch"],
     }

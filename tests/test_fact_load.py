@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adstrata.defaults import NOW
 from adstrata.jobs import facts
 from adstrata.jobs.validation import strict_load_validation
+from adstrata.jobs.warehouse import refresh_facts
 from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS, FactModel
@@ -136,6 +137,13 @@ def test_rejected_rows_are_kept_with_their_reason(spark, source, warehouse):
     assert not warehouse.has("daily_publisher_platform_account_report")
 
 
+def test_backfilling_behind_the_newest_run_doubles_no_rejected_row(spark, source, warehouse):
+    write_raw(source, INSIGHTS_AD, [insight(run * HOUR, "1", "n/a") for run in range(2)])
+    refresh_facts(source, [AD_REPORT], warehouse, NOW, catch_up=False)
+    facts.ad_report(spark, source, warehouse.path)
+    assert warehouse.read("insights_ad_rejects").count() == 2
+
+
 def test_pieces_without_a_colon_are_kept_aside(spark, source, warehouse):
     row = insight(0, "1", "2025-04-01", feed="region", conversions="lead:2,none")
     write_raw(source, INSIGHTS_BREAKDOWN, [row])
