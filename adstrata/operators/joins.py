@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting that limits broadcasts, and its default. The sides in question are a few
-# keys and dates wide, so the default comes to about 100 MB.
+# keys and dates wide, so the default comes to a hash table of some 200 MB.
 BROADCAST_ROWS_SETTING = "spark.adstrata.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 
