@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+# Spark takes an expression for never null only if it ends in a literal. These end the null checks.
+_NEVER_REACHED = {"string": "", "long": 0, "date": date(1970, 1, 1)}
+
 
 def names(text: str) -> tuple[str, ...]:
     """Column names, written with white space between them."""
@@ -35,7 +39,7 @@ def backfill_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` exactly the columns, order, types and descriptions of `schema`.
 
-    A null in a required column fails the job that meets it.
+    A null in a required column fails the job that meets it, and files declare the column required.
     """
     if rows.schema == schema:
         return rows
@@ -46,7 +50,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def _conformed(field: StructField) -> Column:
     column = F.col(field.name).cast(field.dataType.simpleString())
     if not field.nullable:
-        column = F.coalesce(column, F.raise_error(f"Required column {field.name} is null"))
+        failure = F.raise_error(f"Required column {field.name} is null")
+        column = F.coalesce(column, failure, F.lit(_NEVER_REACHED.get(field.dataType.typeName())))
     return column.alias(field.name, metadata=field.metadata)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from adstrata import plain_sql
@@ -31,6 +33,9 @@ def test_every_table_has_its_declared_schema(spark, loaded):
     for model in (*FACT_MODELS.values(), *ENTITY_MODELS.values()):
         files = spark.read.parquet(loaded.table(model.name).folders()[0])
         assert files.schema == model.table.schema.toNullable()
+        declared = pq.read_schema(urlparse(files.inputFiles()[0]).path)
+        required = {field.name for field in model.table.schema if not field.nullable}
+        assert required <= {field.name for field in declared if not field.nullable}
 
 
 @pytest.mark.parametrize(
