@@ -4,27 +4,38 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from adstrata import plain_sql
 from adstrata.defaults import NOW
 from adstrata.jobs import facts
 from adstrata.jobs.validation import strict_load_validation
 from adstrata.jobs.warehouse import refresh_facts
 from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.fact_load import load_facts
-from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS, FactModel
+from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS, FactModel, Shape, siblings
 from adstrata.plans.ledger import LostRowsError
 from adstrata.sources.files import Folder
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import INSIGHTS_ACCOUNT, INSIGHTS_AD, INSIGHTS_BREAKDOWN
+from adstrata.sources.raw import INSIGHTS_ACCOUNT, INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHT_TABLES
 from adstrata.sources.tables import Warehouse
 from tests import brute_force
 from tests.odd_tables import odd_insights
-from tests.support import HOUR, actions, bag, insight, raw_frame, tuples, write_raw
+from tests.support import (
+    HOUR,
+    actions,
+    assert_same_rows,
+    bag,
+    insight,
+    raw_frame,
+    run_sql,
+    tuples,
+    write_raw,
+)
 
 AD_ACTIONS = FACT_MODELS["ad_report_actions"]
 COMPARED = ("account_id", "date", "ad_id", "run_id", EXTRACTED)
@@ -58,6 +69,25 @@ def test_loading_as_rows_arrive_in_any_order_equals_loading_run_by_run(warehouse
     assert bag(warehouse.read("insights_ad_rejects"), "date_start") == Counter(rejected)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_mix_of_partial_refreshes_ends_in_the_same_tables(spark, source, warehouse, seed):
+    random, table = Random(seed), INSIGHTS_ACCOUNT
+    rows = odd_insights(random, table)
+    rows.sort(key=lambda row: row[EXTRACTED] + timedelta(days=random.choice((0, 0, 0, 9, 90))))
+    for other in INSIGHT_TABLES:
+        write_raw(source, other, [])
+    for arrived in (*sorted(random.sample(range(len(rows)), 3)), len(rows)):
+        write_raw(source, table, rows[:arrived])
+        some_models = random.sample(siblings(table, Shape.BASE), 2)
+        refresh_facts(source, some_models, warehouse, NOW, catch_up=random.random() < 0.5)
+
+    loaded = facts.account_platform_reports(spark, source, warehouse.path).toArrow()
+    assert_same_rows(loaded, run_sql(plain_sql.statements()["account_platform_reports"], source))
+    rejected = plain_sql.complete("SELECT feed, date_start FROM insight_rows WHERE NOT is_valid")
+    kept_aside = warehouse.read(table.rejects.name).select("feed", "date_start")
+    assert_same_rows(kept_aside.toArrow(), run_sql(rejected, source))
+
+
 def test_repeating_a_load_writes_nothing(warehouse):
     rows = [insight(0, None, "2025-04-01"), insight(0, "1", "n/a")]
     for _ in range(2):
