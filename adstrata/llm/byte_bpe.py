@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, as reductions over a binary tree.
 
 Encodings form a monoid: those of two neighbours join into that of their concatenation by encoding
-a window around the seam again. So a piece is encoded by halves, and halves that recur are looked up.
+a window around the seam again. So a piece is encoded by halves, and known halves are looked up.
 
 Why the tokens outside the window may stay: suppose that `x m` encodes as `X M` and `m y` as `M Y`,
 with `m` not empty. Until a merge crosses one of the two borders, merging `x m y` takes the same

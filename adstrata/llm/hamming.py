@@ -190,11 +190,12 @@ def _count_by_distance(histograms: np.ndarray, max_distance: int) -> np.ndarray:
 
 
 def _tile(indexed: DataFrame, probes: DataFrame, block_size: int) -> DataFrame:
-    """Lay each crowded bucket out as a grid, in which a probe meets an entry in exactly one tile."""
+    """Lay each crowded bucket out as a grid, where a probe meets an entry in exactly one tile."""
     sizes = indexed.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = write_out(sizes.where("blocks > 1"))
-    both = indexed.withColumn("probing", F.lit(False)).union(probes.withColumn("probing", F.lit(True)))
-    both = lookup(both, broadcast_if_small(crowded, crowded.count()), "bucket")
+    indexed = indexed.withColumn("probing", F.lit(False))
+    probes = probes.withColumn("probing", F.lit(True))
+    both = lookup(indexed.union(probes), broadcast_if_small(crowded, crowded.count()), "bucket")
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
     tile = F.when(F.col("probing"), other * blocks + own).otherwise(own * blocks + other)

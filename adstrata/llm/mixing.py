@@ -108,7 +108,8 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_copies: in
     Sources fill up in the order of ceiling over weight. Supposing that all before one are full
     gives a number of words per unit of weight that is never too high, and right for one source.
     """
-    sizes = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
+    sizes = sized.groupBy("key").agg(*totals)
     weights = weights.where("weight > 0").groupBy(_source_key())
     sources = sizes.join(weights.agg(F.sum("weight").cast("double").alias("weight")), "key", "left")
 
@@ -139,7 +140,8 @@ def _reduce(rows: DataFrame, n_nodes: int, seed: int, fan_in: int) -> DataFrame:
             return union_all([*decided, rows])
         rows = write_out(rows)
         decided.append(rows.where("chance IN (0, 1)"))
-        rows = rows.where("chance NOT IN (0, 1)").withColumn("node", F.floor(F.col("node") / fan_in))
+        parent = F.floor(F.col("node") / fan_in)
+        rows = rows.where("chance NOT IN (0, 1)").withColumn("node", parent)
         n_nodes = math.ceil(n_nodes / fan_in)
 
 

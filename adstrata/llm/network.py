@@ -12,7 +12,7 @@ HIDDEN_UNITS = 32
 BATCH_ROWS = 128
 LEARNING_RATE = 0.003
 WEIGHT_DECAY = 0.003
-# Training ends when this many checks in a row have not lowered the validation loss by the tolerance.
+# Training ends when so many checks in a row have not lowered the validation loss by the tolerance.
 STEPS_PER_CHECK = 50
 PATIENCE = 8
 TOLERANCE = 1e-4

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from adstrata.llm.batches import batch_function
 from adstrata.llm.network import Network, fit_network
 from adstrata.llm.word_vectors import RandomIndexing, learn_vectors
-from adstrata.operators.joins import broadcast_if_small
 
 # With the default space, the pooled vectors of this many documents take 26 MB.
 MAX_TRAINING_ROWS = 50_000
@@ -50,18 +49,19 @@ def fit_quality_model(
     usable = usable.agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = usable.withColumn("draw", F.xxhash64("doc_id", F.lit(space.seed)))
-    drawn = drawn.orderBy("draw", "doc_id").limit(max_training_rows)
+    drawn = F.broadcast(drawn.orderBy("draw", "doc_id").limit(max_training_rows))
 
     def as_bytes(pooled: np.ndarray) -> pa.Array:
         return pa.array([row.tobytes() for row in pooled], pa.binary())
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(drawn, max_training_rows), "doc_id")
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id")
     pooled = texts.withColumn("pooled", _from_pooled(docs, space, vectors, as_bytes, "binary"))
     sample = pooled.groupBy("draw", "doc_id", "label").agg(F.min("pooled").alias("pooled"))
     sample = sample.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     features = np.frombuffer(b"".join(sample["pooled"].to_pylist()), np.float32)
     features = features.reshape(len(sample), 2 * space.dimensions)
-    return QualityModel(space, vectors, fit_network(features, sample["label"].to_numpy(), space.seed))
+    network = fit_network(features, sample["label"].to_numpy(), space.seed)
+    return QualityModel(space, vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -75,7 +75,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def scores(pooled: np.ndarray) -> pa.Array:
         return pa.array(network.probabilities(pooled), pa.float64())
 
-    return docs.withColumn("score", _from_pooled(docs, model.space, model.vectors, scores, "double"))
+    score = _from_pooled(docs, model.space, model.vectors, scores, "double")
+    return docs.withColumn("score", score)
 
 
 def _from_pooled(

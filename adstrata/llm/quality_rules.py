@@ -77,7 +77,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null or empty text has counts of 0, a null ratio, and is rejected as short. A value that
     equals its limit passes. Rows with a repeated or null doc_id each get their own result.
     """
-    return docs.select("doc_id", _verdict(docs, rules).alias("verdict")).select("doc_id", "verdict.*")
+    judged = docs.select("doc_id", _verdict(docs, rules).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -96,7 +96,9 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count each document's tokens, with digests of the ids and of what they decode to."""
     return tokenize(read_table(spark, folder, "documents"), tokenizer_dir).drop("token_ids")
 

@@ -90,7 +90,8 @@ def canonical_url(url: Column) -> Column:
     site = F.regexp_replace(F.lower(origin), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     parameters = F.array_join(F.sort_array(F.array_remove(F.split(query, "&"), "")), "&")
     page = F.concat(site, F.coalesce(F.nullif(path, F.lit("")), F.lit("/")))
-    return F.when(origin == "", url).otherwise(F.concat_ws("?", page, F.nullif(parameters, F.lit(""))))
+    canonical = F.concat_ws("?", page, F.nullif(parameters, F.lit("")))
+    return F.when(origin != "", canonical).otherwise(url)
 
 
 def _with_latest_response(captures: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def near_duplicates(
         return pa.array([fingerprint(text, shingle_words) for text in utf8(texts)], pa.int64())
 
     fingerprint_of = batch_function(docs.sparkSession, fingerprint_batch, "long")
-    claim = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", content_hash().alias("content"))
+    content = content_hash().alias("content")
+    claim = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", content)
     rows = write_out(docs.select(fingerprint_of("text").alias("fingerprint"), claim.alias("claim")))
     distinct = write_out(rows.groupBy("fingerprint").agg(F.min("claim").alias("claim")))
 

@@ -2,8 +2,8 @@
 
 The minimiser of a window is the least hash among its short word sequences. Equal windows have the
 same one, and so do most neighbours. A stretch of windows with one minimiser, a super-k-mer, travels
-to that minimiser's bucket as a single string. There the windows are sorted by their words, so a hash
-only ever decides where a window goes and never whether it is a repeat.
+to that minimiser's bucket as a single string. There the windows are sorted by their words, so a
+hash only ever decides where a window goes and never whether it is a repeat.
 
 Minimisers are counted first, and a stretch stays at home if no other document has its minimiser. A
 crowded bucket is split into parts. Each part settles all but its first copy of a window, and the
@@ -157,7 +157,7 @@ def _pack(pieces: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
 
 
 def _sort_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Judge whole buckets. Returns repeated spans, with an `end`, and open pieces, with a `text`."""
+    """Judge whole buckets into repeated spans, with an `end`, and open pieces, with a `text`."""
     found = Words.of(batch["text"])
     starts = found.window_starts(window)
     rows = found.text_index[starts]
@@ -173,7 +173,8 @@ def _sort_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     owners = batch.select(_PIECE).take(rows[repeated][firsts])
     offsets = owners["offset"].to_numpy() + found.within_text(hits[firsts])
     ends = offsets + np.diff(firsts, append=len(hits)) + window - 1
-    spans = [owners["doc"], owners["content"], offsets, ends, pa.nulls(len(ends), batch["text"].type)]
+    no_texts = pa.nulls(len(ends), batch["text"].type)
+    spans = [owners["doc"], owners["content"], offsets, ends, no_texts]
 
     unsettled = batch.take(np.unique(rows[~repeated]))
     unsettled = unsettled.filter(unsettled["is_split"])

@@ -26,7 +26,7 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.I | re
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.I | re.M)
 _FRAME_SCHEMA = "file string, warc_head string, http_head string, payload binary, intact boolean"
 _FRAME_TYPE = pa.struct(
-    {"file": "utf8", "warc_head": "utf8", "http_head": "utf8", "payload": "binary", "intact": "bool"}
+    dict(file="utf8", warc_head="utf8", http_head="utf8", payload="binary", intact="bool")
 )
 
 
@@ -91,7 +91,8 @@ def header(headers: Column, name: str) -> Column:
 
 def _format_head(first_line: Column, headers: Column, *last_lines: Column) -> Column:
     def one_line(field: Column) -> Column:
-        return F.regexp_replace(F.concat(field["name"], F.lit(": "), field["value"]), r"[\r\n]", " ")
+        line = F.concat(field["name"], F.lit(": "), field["value"])
+        return F.regexp_replace(line, r"[\r\n]", " ")
 
     lines = F.concat_ws(LINE_END, first_line, F.transform(headers, one_line), *last_lines)
     return F.concat(lines, F.lit(2 * LINE_END)).cast("binary")
