@@ -110,7 +110,7 @@ def tally(
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for a null."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def hash_all(values: Iterator[bytes] | Sequence[bytes], seed: int) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, as reductions over a binary tree.
 
 Encodings form a monoid: those of two neighbours join into that of their concatenation by encoding
-a window around the seam again. So a piece is encoded by halves, and known halves are looked up.
+a window around the seam again. So a piece is encoded by halves. The trees of all pieces in a batch
+are reduced together, level by level, and equal pieces, halves and windows are encoded once.
 
 Why the tokens outside the window may stay: suppose that `x m` encodes as `X M` and `m y` as `M Y`,
 with `m` not empty. Until a merge crosses one of the two borders, merging `x m y` takes the same
@@ -12,29 +13,23 @@ therefore have happened there as well. It did not, so `x m y` encodes as `X M Y`
 from __future__ import annotations
 
 import base64
-import heapq
-from collections.abc import Mapping
-from functools import lru_cache
-from itertools import chain
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from adstrata.llm.batches import batch_function, utf8
-
-Tokens = tuple[int, ...]
+from adstrata.llm.merges import Merger, bytes_and_offsets
 
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LEAF_BYTES = 4
 LEAF_TOKENS = 4096
-# Each task remembers the encodings of this many strings, of at most this length.
-CACHE_ENTRIES = 1 << 18
-CACHED_BYTES = 64
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -49,9 +44,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty text has no tokens. A column of that name is replaced; all others, and
     repeated rows, pass through.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    encode = batch_function(docs.sparkSession, Codec(ranks).encode_batch, "array<int>")
+    encode = batch_function(docs.sparkSession, Encoder(ranks).encode_batch, "array<int>")
     # Otherwise the optimizer would encode the text again for each function that reads the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
 
@@ -62,124 +55,131 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty array gives no bytes, and an array with a null or unknown id gives null. A
     column of that name is replaced; all others, and repeated rows, pass through.
     """
-    decode = batch_function(rows.sparkSession, Codec(ranks).decode_batch, "binary")
-    return rows.withColumn("decoded", decode("token_ids"))
+    tokens = {rank: token for token, rank in ranks.items()}
 
+    def decode(ids: pa.Array | None) -> bytes | None:
+        try:
+            return _concatenate(ids.to_numpy(zero_copy_only=False), tokens) if ids else b""
+        except KeyError:
+            return None
 
-class Codec:
-    """Encodes and decodes with one vocabulary. Each task gets a copy with an empty cache."""
+    def decode_batch(arrays: pa.Array) -> pa.Array:
+        return pa.array([decode(array.values) for array in arrays], pa.binary())
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self.__setstate__(dict(ranks))
-
-    def __getstate__(self) -> dict[bytes, int]:
-        return self.ranks
-
-    def __setstate__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-        self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._known_word = lru_cache(CACHE_ENTRIES)(self._encode_word)
-        self._known_half = lru_cache(CACHE_ENTRIES)(self._encode_halves)
-        self._known_window = lru_cache(CACHE_ENTRIES)(self.merge)
-
-    def encode_batch(self, texts: pa.Array) -> pa.Array:
-        """Encode each distinct word of the batch once, and put the texts together from them."""
-        words, first_words = _cut_before_words(utf8(texts))
-        coded = words.dictionary_encode()
-        encodings = [
-            self._known_word(word) if len(word) <= CACHED_BYTES else self._encode_word(word)
-            for word in coded.dictionary.to_pylist()
-        ]
-        per_word = pa.array(encodings, pa.list_(pa.int32())).take(coded.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
-
-    def _encode_word(self, word: bytes) -> Tokens:
-        pieces = map(str.encode, self._pieces(word.decode(errors="replace")))
-        return tuple(chain.from_iterable(map(self.encode_piece, pieces)))
-
-    def encode_piece(self, piece: bytes) -> Tokens:
-        """Encode one match of the split pattern. One that is a token is taken whole."""
-        rank = self.ranks.get(piece)
-        return self._encode_halves(piece) if rank is None else (rank,)
-
-    def _encode_halves(self, data: bytes) -> Tokens:
-        if len(data) <= LEAF_BYTES:
-            return self.merge(data)
-        encode = self._known_half if len(data) <= CACHED_BYTES else self._encode_halves
-        middle = len(data) // 2
-        return self.join(encode(data[:middle]), encode(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """Join two encodings, doubling the window until its outermost tokens come out unchanged."""
-        if not left or not right:
-            return left or right
-        back = ahead = 1
-        while True:
-            data = self.decode(left[-back:] + right[:ahead])
-            window = self._known_window(data) if len(data) <= CACHED_BYTES else self.merge(data)
-            if back < len(left) and window[0] != left[-back]:
-                back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead *= 2
-            else:
-                return left[:-back] + window + right[ahead:]
-
-    def merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window: merge the pair with the lowest rank, leftmost first."""
-        ranks, size = self.ranks, len(data)
-        end_of = {start: start + 1 for start in range(size)}
-        start_of = {start + 1: start for start in range(size)}
-        pairs = []
-
-        def offer(start: int | None, middle: int, end: int | None) -> None:
-            if start is not None and end is not None and data[start:end] in ranks:
-                heapq.heappush(pairs, (ranks[data[start:end]], start, middle, end))
-
-        for middle in range(1, size):
-            offer(middle - 1, middle, middle + 1)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if end_of.get(start) == middle and end_of.get(middle) == end:
-                del end_of[middle]
-                end_of[start], start_of[end] = end, start
-                offer(start_of.get(start), start, end)
-                offer(start, end, end_of.get(end))
-        return tuple(ranks[data[start:end]] for start, end in end_of.items())
-
-    def decode(self, tokens: Tokens | list[int]) -> bytes:
-        """Concatenate the bytes of the two halves."""
-        if len(tokens) <= LEAF_TOKENS:
-            return b"".join(map(self._bytes_of, tokens))
-        middle = len(tokens) // 2
-        return self.decode(tokens[:middle]) + self.decode(tokens[middle:])
-
-    def decode_batch(self, arrays: pa.Array) -> pa.Array:
-        """Decode each array of ids."""
-
-        def decode(ids: pa.Array | None) -> bytes | None:
-            try:
-                return self.decode(ids.to_numpy(zero_copy_only=False).tolist() if ids else [])
-            except KeyError:
-                return None
+    decoded = batch_function(rows.sparkSession, decode_batch, "binary")("token_ids")
+    return rows.withColumn("decoded", decoded)
 
-        return pa.array([decode(array.values) for array in arrays], pa.binary())
+
+def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:
+    if len(ids) <= LEAF_TOKENS:
+        return b"".join(map(tokens.__getitem__, ids.tolist()))
+    middle = len(ids) // 2
+    return _concatenate(ids[:middle], tokens) + _concatenate(ids[middle:], tokens)
 
 
-def _cut_before_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that has a visible ASCII character next to it.
+class Encoder:
+    """Encodes with one vocabulary. Its methods take and return whole arrays."""
 
-    A match of the split pattern always starts there, and none looks across the cut. Returns the
-    parts, and for each text and the end the number of parts before it.
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._merger = Merger(ranks)
+        self._tokens = pa.array(list(ranks), pa.large_binary())
+        self._whole = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
+        self._sizes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        words, first_words = _cut_into_words(utf8(texts))
+        return _regroup(_once_each(self._encode_words, words), first_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Only a word that is more than a run of letters needs the split pattern."""
+        data, offsets = bytes_and_offsets(words)
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), r"\A ?\pL+\z")
+        split, cuts = regex.compile(SPLIT_PATTERN).findall, offsets.tolist()
+        for word in np.flatnonzero(~is_plain.to_numpy(zero_copy_only=False)).tolist():
+            start, end = cuts[word : word + 2]
+            for piece in split(str(data[start:end], "utf-8", "surrogateescape"))[:-1]:
+                start += len(piece.encode(errors="surrogateescape"))
+                cuts.append(start)
+        cuts = np.sort(cuts)
+        pieces = _once_each(self._encode_pieces, _cut(data, cuts))
+        return _regroup(pieces, np.searchsorted(cuts, offsets))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token is taken whole, even if no merges lead to it."""
+        whole = self._whole.take(pc.index_in(pieces, self._tokens))
+        return pc.coalesce(whole, self._encode_halves(pieces))
+
+    def _encode_halves(self, strings: pa.Array) -> pa.ListArray:
+        data, offsets = bytes_and_offsets(strings)
+        if np.diff(offsets).max(initial=0) <= LEAF_BYTES:
+            return self._merger.encode(strings)
+        cuts = np.sort(np.concatenate([offsets, (offsets[:-1] + offsets[1:]) // 2]), kind="stable")
+        return self.join(_once_each(self._encode_halves, _cut(data, cuts)), data)
+
+    def join(self, halves: pa.ListArray, data: np.ndarray) -> pa.ListArray:
+        """Join every two encodings, which together spell `data`, into one.
+
+        A seam's window doubles until its outermost tokens come out unchanged, or it holds all.
+        """
+        tokens, borders = halves.values.to_numpy(), halves.offsets.to_numpy()
+        byte_at = np.cumulative_sum(self._sizes[tokens], include_initial=True)
+        lows, seams, highs = borders[:-1:2], borders[1::2], borders[2::2]
+        firsts, ends, chosen = seams.copy(), seams.copy(), np.zeros(len(seams), int)
+        attempts, unsettled = [], np.arange(len(seams))
+        while len(unsettled):
+            reach, low, high = 1 << len(attempts), lows[unsettled], highs[unsettled]
+            first = firsts[unsettled] = np.maximum(seams[unsettled] - reach, low)
+            end = ends[unsettled] = np.minimum(seams[unsettled] + reach, high)
+            spans = _cut(data, byte_at[np.column_stack([first, end]).ravel()])
+            windows = _once_each(self._merger.encode, spans[::2])
+            chosen[unsettled] = sum(map(len, attempts)) + np.arange(len(windows))
+            attempts.append(windows)
+
+            new, new_borders = windows.values.to_numpy(), windows.offsets.to_numpy()
+            left, right = np.flatnonzero(first > low), np.flatnonzero(end < high)
+            moved = np.zeros(len(windows), bool)
+            moved[left] = new[new_borders[left]] != tokens[first[left]]
+            moved[right] |= new[new_borders[right + 1] - 1] != tokens[end[right] - 1]
+            unsettled = unsettled[moved]
+
+        thirds = np.append(np.column_stack([lows, firsts, ends]), len(tokens))
+        order = np.arange(len(thirds) - 1)
+        order[1::3] = len(order) + chosen
+        parts = pa.concat_arrays([pa.ListArray.from_arrays(thirds, tokens), *attempts])
+        return _regroup(parts.take(order), np.arange(0, len(thirds), 3))
+
+
+def _once_each(encode: Callable[[pa.Array], pa.ListArray], strings: pa.Array) -> pa.ListArray:
+    coded = strings.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    """The strings between sorted offsets into `data`, without a copy."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def _regroup(parts: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """Concatenate the lists from each of `firsts` up to the next."""
+    return pa.ListArray.from_arrays(parts.offsets.take(firsts), parts.values)
+
+
+def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where ASCII alone shows that a match of the split pattern starts.
+
+    That is before a space with a visible neighbour, and before a sign that follows a letter. No
+    match looks across such a cut. Returns the parts, and for each text and the end the number of
+    parts before it.
     """
-    joined = b"".join(texts)
-    data = np.frombuffer(joined, np.uint8)
-    visible = (data > 0x20) & (data < 0x7F)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut[1:-1] |= letter[:-1] & visible[1:] & ~letter[1:]
     text_starts = np.cumsum([0, *map(len, texts)])
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return parts, np.searchsorted(cuts, text_starts)
+    return _cut(data, cuts), np.searchsorted(cuts, text_starts)

@@ -5,15 +5,18 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections import Counter
+from itertools import chain, combinations_with_replacement
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
 from adstrata.llm import queries
-from adstrata.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_tokens, encode_texts, read_ranks
+from adstrata.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts, read_ranks
+from adstrata.llm.merges import Merger
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.support import tuples
 
@@ -24,7 +27,7 @@ def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 def assert_encodes_alike(ranks: dict[bytes, int], texts: list[str | None]) -> None:
     encoding = library(ranks)
-    found = Codec(ranks).encode_batch(pa.array(texts, pa.string())).to_pylist()
+    found = Encoder(ranks).encode_batch(pa.array(texts, pa.string())).to_pylist()
     assert [t for t, ids in zip(texts, found) if ids != encoding.encode_ordinary(t or "")] == []
 
 
@@ -53,12 +56,20 @@ def test_joins_are_exact_whatever_the_order_of_the_ranks(seed):
 
 
 def test_joining_is_associative_and_the_empty_encoding_neutral(ranks):
-    codec, data = Codec(ranks), b"counterrevolutionaries"
-    for first in range(len(data)):
-        for second in range(first, len(data) + 1):
-            a, b, c = map(codec.merge, (data[:first], data[first:second], data[second:]))
-            whole = codec.merge(data)
-            assert codec.join(codec.join(a, b), c) == codec.join(a, codec.join(b, c)) == whole
+    encoder, merger, word = Encoder(ranks), Merger(ranks), b"counterrevolutionaries"
+    cuts = list(combinations_with_replacement(range(len(word) + 1), 2))
+
+    def encoded(strings: list[bytes]) -> list[tuple[bytes, list[int]]]:
+        return list(zip(strings, merger.encode(pa.array(strings, pa.large_binary())).to_pylist()))
+
+    def join(lefts: list[tuple], rights: list[tuple]) -> list[tuple]:
+        strings, halves = zip(*chain.from_iterable(zip(lefts, rights)))
+        data = np.frombuffer(b"".join(strings), np.uint8)
+        joined = encoder.join(pa.array(halves, pa.list_(pa.int32())), data).to_pylist()
+        return list(zip(map(bytes.__add__, strings[::2], strings[1::2]), joined))
+
+    a, b, c = map(encoded, zip(*((word[:i], word[i:j], word[j:]) for i, j in cuts)))
+    assert join(join(a, b), c) == join(a, join(b, c)) == encoded([word] * len(cuts))
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["", ""], ["a"], [" a"], ["a", " ", "b"]])
