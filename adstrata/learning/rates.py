@@ -23,26 +23,38 @@ from adstrata.session import checkpoint
 
 HASHED_FEATURES = 2**13
 REGULARIZATION = 1e-4
-MAX_ITERATIONS = 15
+TOLERANCE = 1e-5
+
+# A fit takes some tens of iterations. One that takes this many has gone wrong, and is an error.
+MAX_ITERATIONS = 1_000
 
 # An id's record counts as much as the general model once it has this many expected successes.
 PRIOR_SUCCESSES = 10.0
 
 
+class ConvergenceError(RuntimeError):
+    """The regression did not reach its tolerance."""
+
+
 def estimate_rates(
-    examples: DataFrame, features: Sequence[str], groups: Sequence[str]
+    examples: DataFrame,
+    features: Sequence[str],
+    groups: Sequence[str],
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from the rows marked `is_training`, and return the others with their `rate`.
 
     Rows hold `successes` out of `trials`, which are not looked at outside training. Text `features`
     are categories and numeric ones magnitudes; nulls are skipped. `groups` are id columns, coarse
     to fine. `baseline` is the overall training rate, null if there is nothing to learn from.
+
+    The regression is trained to its tolerance, or raises `ConvergenceError` at `max_iterations`.
     """
     examples = checkpoint(examples)
     totals = examples.where("is_training").agg(*sums_or_zero("successes", "trials"))
     successes, trials = totals.first()
     if 0 < successes < trials:
-        scored = _with_log_odds(examples, features)
+        scored = _with_log_odds(examples, features, max_iterations)
     else:
         smoothed_odds = (successes + 1) / (trials - successes + 1)
         scored = examples.withColumn("log_odds", F.lit(math.log(smoothed_odds)))
@@ -64,7 +76,7 @@ def _expected() -> tuple[Column, Column]:
     return F.sum(F.col("trials") * _rate()), F.sum(F.col("trials") * (1 - _rate()))
 
 
-def _with_log_odds(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def _with_log_odds(examples: DataFrame, features: Sequence[str], max_iterations: int) -> DataFrame:
     """Fit on one weighted row per outcome and combination of features, not on one per trial."""
     outcomes = F.array(F.col("trials") - F.col("successes"), "successes")
     cells = (
@@ -78,9 +90,12 @@ def _with_log_odds(examples: DataFrame, features: Sequence[str]) -> DataFrame:
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     ).transform
     regression = LogisticRegression(
-        weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-5
+        weightCol="weight", regParam=REGULARIZATION, maxIter=max_iterations, tol=TOLERANCE
     )
-    predictions = regression.fit(hashed(cells)).transform(hashed(examples))
+    model = regression.fit(hashed(cells))
+    if model.summary.totalIterations >= max_iterations:
+        raise ConvergenceError(f"The regression has not converged in {max_iterations} iterations")
+    predictions = model.transform(hashed(examples))
     log_odds = vector_to_array("rawPrediction")[1]
     return predictions.select(*examples.columns, log_odds.alias("log_odds"))
 

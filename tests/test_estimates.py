@@ -12,7 +12,7 @@ import pytest
 from adstrata import plain_sql
 from adstrata.analytics.breakdowns import QUANTILES, approx_active_ads, approx_cpc_quantiles
 from adstrata.learning.ad_days import click_rate_model, purchase_propensity_model
-from adstrata.learning.rates import estimate_rates
+from adstrata.learning.rates import ConvergenceError, estimate_rates
 from adstrata.sources.raw import INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_BREAKDOWN_MONTHLY
 from tests.support import assert_same_rows, insight, run_sql, tuples, write_raw
 
@@ -119,6 +119,21 @@ def test_a_rate_rests_on_the_record_and_not_on_the_outcome_being_scored(spark):
     assert [ad for _, ad in rates] == ["a", "c", "b"]
 
 
+def test_a_fit_ends_on_its_tolerance_or_fails(spark):
+    random = Random(43)
+    rates = {(a, b): 1 / (1 + math.exp(3 - a / 9 - b / 7)) for a in range(30) for b in range(a, a + 3)}
+    examples = [
+        (str(a), str(b), "ad", is_training, rate * trials, trials)
+        for (a, b), rate in rates.items()
+        for is_training, trials in ((True, 10 ** random.randint(3, 4)), (False, 0))
+    ]
+    rows = spark.createDataFrame(examples, ["a", "b", "ad", "is_training", "successes", "trials"])
+    with pytest.raises(ConvergenceError):
+        estimate_rates(rows, ["a", "b"], ["ad"], max_iterations=5)
+    found = tuples(estimate_rates(rows, ["a", "b"], ["ad"]), "a", "b", "rate")
+    assert {(int(a), int(b)): rate for a, b, rate in found} == pytest.approx(rates, abs=0.01)
+
+
 def test_without_earlier_days_every_day_is_still_scored(spark, source):
     write_raw(source, INSIGHTS_AD, [insight(0, "1", "2025-06-01", clicks="1", impressions="9")])
     assert tuples(click_rate_model(spark, source), "baseline_ctr", "predicted_ctr") == [(None, 0.5)]
