@@ -1,8 +1,14 @@
-"""Read the JSON that extracts carry as text. Malformed text gives null, never an error."""
+"""Read the JSON that extracts carry as text. Malformed text gives null, never an error.
+
+Spark can hand out any JSON value as text, but then a string looks like the object that it spells,
+and a number loses its spelling. So documents are first *marked*: the string `"a"` becomes `":a"`,
+keys included, and the number `1.50` becomes `"1.50:"`. That changes nothing about whether a
+document is well-formed, and no entry of an array can spoil another.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -20,7 +26,13 @@ ACTION_FIGURES = {
     "7d_click": "_7_d_click",
     "1d_view": "_1_d_view",
 }
-_NESTED_ACTION_TYPE = r'"action_type"\s*+:\s*+[\[{]'
+
+_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
+_NUMBER = r"(?<![0-9])(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+
+# What the typed pass cannot be trusted with: a type that is no string, a key that may be spelt with
+# escapes, and the keyword with which a text could imitate the end of the wrapper.
+_UNUSUAL_ARRAY = r'"action_type"\s*+:\s*+[^"]|\\u00[5-7]|true'
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
@@ -28,6 +40,7 @@ def parse_document(text: Column | str, data_type: str) -> Column:
 
     On its own, `from_json` ignores trailing text and takes a bare object for an array. Inside a
     wrapper it does neither, and it reaches the wrapper's last member only if the text was whole.
+    Marked text cannot imitate that member, and neither can text without the keyword `true`.
     """
     wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"whole":true}'))
     parsed = F.from_json(wrapped, f"found array<{data_type}>, whole boolean", STRICT_JSON)
@@ -35,48 +48,66 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     return F.get(accepted, 0)["found"][0]
 
 
-def _text_if(value: Column, types: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(types), value.try_cast("string"))
+def _marked(text: Column | str) -> Column:
+    return F.regexp_replace(text, f"{_STRING}|{_NUMBER}", '"$2:$1"')
+
+
+def _marked_object(keys: Iterable[str]) -> str:
+    return f"struct<{','.join(f'`:{key}`:string' for key in keys)}>"
+
+
+def _entries(text: Column | str) -> Column:
+    return parse_document(_marked(text), "array<string>")
+
+
+def _parse_entry(entry: Column, keys: Iterable[str]) -> Column:
+    return F.from_json(F.when(entry.startswith("{"), entry), _marked_object(keys))
 
 
 def _scalar_text(value: Column) -> Column:
-    return _text_if(value, "^(?!OBJECT|ARRAY)")
+    """A marked string, number or boolean as text; null for an object or an array."""
+    return F.when(~value.rlike(r"^[\[{]"), F.regexp_replace(value, "^([^:]*+):", "$1"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply `use` without parsing again each time that it mentions the value."""
+    return F.transform(F.array(value), use)[0]
 
 
 def scalar_member(text: Column | str, key: str) -> Column:
     """A top-level member of a JSON object as text; null if it is absent or not a scalar."""
-    return _scalar_text(parse_document(text, f"struct<`{key}`:variant>")[key])
+    return _once(parse_document(_marked(text), _marked_object([key]))[f":{key}"], _scalar_text)
 
 
 def first_entry_string(text: Column | str, key: str) -> Column:
     """A string member of the first entry of a JSON array."""
-    first = F.get(parse_document(text, "array<variant>"), 0)
-    return _text_if(F.try_variant_get(first, f"$.{key}", "variant"), "^STRING")
+    member = _once(F.get(_entries(text), 0), lambda entry: _parse_entry(entry, [key])[f":{key}"])
+    return _once(member, lambda value: F.when(value.startswith(":"), _scalar_text(value)))
 
 
 def id_list(text: Column | str) -> Column:
-    """The distinct strings and numbers of a JSON array as text; empty if there is no array."""
-    entries = parse_document(text, "array<variant>")
-    ids = F.transform(entries, lambda entry: _text_if(entry, "^(STRING|BIGINT|DECIMAL|DOUBLE)"))
-    return F.coalesce(F.array_distinct(F.array_compact(ids)), F.array())
-
-
-def _has_scalar_type(entry: Column) -> Column:
-    return _scalar_text(F.try_variant_get(entry, "$.action_type", "variant")).isNotNull()
+    """The distinct strings and numbers of a JSON array as written; empty if there is no array."""
+    entries = F.filter(_entries(text), lambda entry: ~entry.isin("true", "false"))
+    ids = F.array_compact(F.transform(entries, _scalar_text))
+    return F.coalesce(F.array_distinct(ids), F.array())
 
 
 def action_elements(text: Column | str, figures: Iterable[str] = ACTION_FIGURES) -> Column:
     """The entries of an action array as structs of text: `action_type` and the `figures`.
 
-    An entry that is not an object with a scalar `action_type` is left out or has a null type.
-    Nearly every array is read in one typed pass. Only one that holds an entry of another
-    shape, which would spoil that pass, is sifted entry by entry.
+    An entry that is not an object with a scalar `action_type` has a null type. Nearly every array
+    is read in one typed pass. Only an unusual one, or one with an entry that spoils that pass, is
+    marked and read entry by entry.
     """
-    text = as_column(text)
-    element = f"struct<{','.join(f'`{key}`:string' for key in ('action_type', *figures))}>"
-    typed = F.when(~text.rlike(_NESTED_ACTION_TYPE), parse_document(text, f"array<{element}>"))
-    sifted = F.filter(parse_document(text, "array<variant>"), _has_scalar_type)
-    return F.coalesce(typed, F.transform(sifted, lambda entry: entry.try_cast(element)))
+    text, keys = as_column(text), ("action_type", *figures)
+
+    def unmarked(members: Column) -> Column:
+        return F.struct(*(_scalar_text(members[f":{key}"]).alias(key) for key in keys))
+
+    element = f"struct<{','.join(f'`{key}`:string' for key in keys)}>"
+    typed = F.when(~text.rlike(_UNUSUAL_ARRAY), parse_document(text, f"array<{element}>"))
+    objects = F.transform(_entries(text), lambda entry: _parse_entry(entry, keys))
+    return F.coalesce(typed, F.transform(objects, unmarked))
 
 
 def may_mention(text: Column | str, words: Iterable[str]) -> Column:

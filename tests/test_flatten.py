@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,14 @@ def test_an_odd_entry_does_not_spoil_the_others(spark, entry):
     assert elements(spark, f"[{LEAD},{entry},{LEAD}]") == [("lead", 3.0, None, None, None)] * 2
 
 
+def test_entries_are_read_one_by_one(spark):
+    spelt_out = json.dumps(LEAD)
+    texts = (f'[{LEAD},5,{{"x":1,"x":2}}]', f"[{spelt_out},{LEAD}]", f"[true,{LEAD},1e999]")
+    assert elements(spark, *texts) == [("lead", 3.0, None, None, None)] * 3
+    nested_under_an_escaped_key = r'[{"action\u005ftype":{"a":1}},{"action_type":1.50,"value":2}]'
+    assert elements(spark, nested_under_an_escaped_key) == [("1.50", 2.0, None, None, None)]
+
+
 def test_any_scalar_is_a_type(spark):
     text = '[{"action_type":7},{"action_type":true},{"action_type":"[1]"},{"action_type":""}]'
     for variant in (text, text.replace("[{", "[0,{")):
@@ -50,6 +60,9 @@ def test_text_that_is_not_one_whole_array_has_no_elements(spark):
     trailing = (f"[{LEAD}]{rest}" for rest in (" x", "]", "}", "]}", "[]", ",[]", ',"spend":"1"'))
     lax = (f"[{LEAD}]".replace('"', "'"), f"[{LEAD}]".replace('"3"', "NaN"))
     assert elements(spark, None, "", "[]", "null", LEAD, *cut_off, *trailing, *lax) == []
+    bad_numbers = (f"[{LEAD},{entry}]" for entry in ("01", "1.", "-", "1e", "+1", "{1:2}", '1"a"'))
+    imitations = (f'[{LEAD}]],"{key}":true}} junk' for key in ("whole", r"\u0077hole"))
+    assert elements(spark, *bad_numbers, *imitations, '["' + r"\"" * 500_000) == []
 
 
 def test_event_totals_keep_one_row_per_row(spark):

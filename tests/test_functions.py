@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.dates import utc_date, wall_clock
 from adstrata.functions.hashing import row_hash
-from adstrata.functions.json_text import id_list, scalar_member
+from adstrata.functions.json_text import first_entry_string, id_list, scalar_member
 from adstrata.functions.parsing import read_date, read_integer, read_number, read_time
 from adstrata.functions.text import category, url_parameter
 from adstrata.operators.filters import lookback_start
@@ -80,9 +80,17 @@ def test_scalar_member(spark):
 
 def test_id_list(spark):
     lists = {'["1",2,"1",null,true,["3"],{}]': ["1", "2"]}
+    lists |= {'["7",{"k":1,"k":2}]': ["7"], "[1.50,1e3,-0]": ["1.50", "1e3", "-0"]}
+    lists |= {r'["true","[1]","a:b","\"\n",""]': ["true", "[1]", "a:b", '"\n', ""]}
     check(spark, id_list, lists | dict.fromkeys(("[]", '["1"', '"1"', "{}", "", None), []))
 
 
+def test_first_entry_string(spark):
+    found = {'[{"url":"a:1"},{"k":1,"k":2}]': "a:1", '[{"k":1,"k":2,"url":"{}"},5]': "{}"}
+    absent = unreadable('[{"url":7}]', '[{"url":true}]', r'["{\"url\":\"a\"}"]', '[{"url":"a"},')
+    check(spark, lambda text: first_entry_string(text, "url"), found | absent)
+
+
 def test_categories(spark):
     names = {"a.\t b\u00a0.c": "b", "a..c": "", "a": None, "": None, None: None}
     check(spark, lambda name: category(name, ".", 2), names)
