@@ -210,11 +210,8 @@ def roas_by_attribution(
     """Rank campaigns by return on ad spend, overall and per attribution window.
 
     The values of all action types count. A campaign without values or without spend is left out.
-    Both sides are summed before the join, so spend counts once however many elements there are.
+    Spend counts once however many elements there are.
     """
-    facts = recent_campaign_facts(spark, source, as_of, months)
-    spend = facts.base().groupBy("campaign_id").agg(*sums(total_spend="spend"))
-    values = facts.elements(VALUES.column).groupBy("campaign_id").agg(*VALUES.window_sums())
     returns = {
         "overall_roas": ratio(VALUES.total, "total_spend"),
         "inline_roas": ratio(VALUES.inline, "total_spend"),
@@ -222,8 +219,12 @@ def roas_by_attribution(
         "view_roas": ratio(VALUES.view, "total_spend"),
     }
     return (
-        spend.where(F.col("total_spend") > 0)
-        .join(values, "campaign_id")
+        recent_campaign_facts(spark, source, as_of, months)
+        .with_elements(["campaign_id"], VALUES.column)
+        .groupBy("campaign_id")
+        .agg(*sums(total_spend="spend"), *VALUES.window_sums(), F.count("measure").alias("values"))
+        .where((F.col("total_spend") > 0) & (F.col("values") > 0))
+        .drop("values")
         .withColumns(returns)
         .orderBy(F.desc("overall_roas"))
     )

@@ -10,12 +10,12 @@ from adstrata.functions.metrics import sums, sums_or_zero
 from adstrata.operators.schema import union_all
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.plans.dimension_models import creative_id
+from adstrata.plans.dimensions import read_snapshots
 from adstrata.plans.facts import DELIVERY, open_facts
 from adstrata.plans.hierarchy import Hierarchy
 from adstrata.session import checkpoint
 from adstrata.sources import raw
 from adstrata.sources.raw import EntityTable, InsightTable
-from adstrata.sources.reading import read_raw
 
 # Sources report spend to the cent, so two sums that are a cent apart still agree.
 SPEND_TOLERANCE = 0.015
@@ -87,10 +87,11 @@ def broken_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """
 
     def newest(table: EntityTable, *columns: str) -> DataFrame:
-        return latest_per_key(read_raw(spark, source, table), ["id"], table.newest_by, columns)
+        snapshots = read_snapshots(spark, source, table)
+        return latest_per_key(snapshots, ["id"], table.newest_by, columns)
 
     def broken(link: str, referrers: DataFrame, target: EntityTable, key: str = "id") -> DataFrame:
-        known = read_raw(spark, source, target).select(F.col(key).alias("missing_key")).distinct()
+        known = read_snapshots(spark, source, target).select(key).toDF("missing_key").distinct()
         return (
             referrers.toDF("missing_key")
             .groupBy("missing_key")

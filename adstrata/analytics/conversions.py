@@ -40,7 +40,7 @@ def conversion_funnel(spark: SparkSession, source: str) -> DataFrame:
     }
     return (
         Hierarchy(spark, source)
-        .attach(per_ad, "campaign_id")
+        .attach_to_totals(per_ad, "campaign_id")
         .groupBy("campaign_id")
         .agg(*sums(cost="spend"), *sums_or_zero(*stages))
         .withColumns({**rates, "cost_per_purchase": ratio("cost", "purchases")})

@@ -14,11 +14,11 @@ from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import names
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.operators.versions import membership_periods
+from adstrata.plans.dimension_models import IMAGE_HISTORY
+from adstrata.plans.dimensions import read_snapshots, read_timeline
 from adstrata.plans.facts import DELIVERY, open_facts
-from adstrata.plans.hierarchy import Hierarchy, image_hash
-from adstrata.sources.raw import CREATIVES, IMAGES, INSIGHTS_AD, EntityTable
-from adstrata.sources.reading import read_raw
-from adstrata.sources.snapshots import offers
+from adstrata.plans.hierarchy import Hierarchy
+from adstrata.sources.raw import CREATIVES, IMAGES, INSIGHTS_AD, EntityTable, image_hash
 
 
 def creative_utm(spark: SparkSession, source: str) -> DataFrame:
@@ -34,7 +34,7 @@ def creative_images(spark: SparkSession, source: str) -> DataFrame:
 
 def image_creative_links(spark: SparkSession, source: str) -> DataFrame:
     """Trace which creatives each image was linked to, from when and until when."""
-    images = offers(read_raw(spark, source, IMAGES), columns=["creatives"])
+    images = read_timeline(spark, source, IMAGE_HISTORY, "creatives")
     listed = images.withColumn("creatives", id_list("creatives"))
     return membership_periods(listed, "creatives").selectExpr(
         "id AS image_id",
@@ -49,7 +49,7 @@ def _image_uses(spark: SparkSession, source: str) -> DataFrame:
     """Each creative with its own `image_hash`, or null, and those of the images that list it."""
 
     def last(table: EntityTable, column: str) -> DataFrame:
-        return latest_per_key(read_raw(spark, source, table), ["id"], [EXTRACTED], [column])
+        return latest_per_key(read_snapshots(spark, source, table), ["id"], [EXTRACTED], [column])
 
     own = last(CREATIVES, "image_hash").selectExpr("id AS creative_id", "image_hash")
     listed = last(IMAGES, "creatives").select(
@@ -80,7 +80,7 @@ def asset_family_performance(spark: SparkSession, source: str) -> DataFrame:
     Ads without a known creative form one row, so the costs add up to the whole spend.
     """
     per_ad = open_facts(spark, source, INSIGHTS_AD).totals(["ad_id"], DELIVERY, PURCHASES)
-    ads = Hierarchy(spark, source).attach(per_ad, "creative_id")
+    ads = Hierarchy(spark, source).attach_to_totals(per_ad, "creative_id")
     return (
         lookup(ads, creative_asset_families(spark, source), "creative_id")
         .groupBy("family_id", "family_size")

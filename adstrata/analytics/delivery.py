@@ -9,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adstrata.functions.dates import utc_date
 from adstrata.functions.metrics import delivery_sums, efficiency, ratio, sums
-from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.snapshots import latest_per_key
-from adstrata.operators.versions import join_as_of, open_on_change
+from adstrata.operators.versions import join_as_of
 from adstrata.plans.facts import DELIVERY, integer_account, open_facts
 from adstrata.plans.hierarchy import Hierarchy
-from adstrata.sources.insights import Insights
+from adstrata.session import checkpoint
 from adstrata.sources.raw import ADS, INSIGHTS_AD
 from adstrata.sources.reading import read_raw
+from adstrata.sources.snapshots import daily_versions
 
 # The levels of the rollup from the top, and the key that each adds.
 LEVEL_KEYS = {level: f"{level}_id" for level in ("account", "campaign", "ad_set", "ad")}
@@ -32,11 +30,11 @@ def newest_run_campaign_kpis(spark: SparkSession, source: str) -> DataFrame:
 
     Ads whose chain reaches no campaign form one row, so the costs add up to the run's spend.
     """
-    insights = Insights.read(spark, source, INSIGHTS_AD)
-    per_ad = insights.only(insights.runs.newest()).valid.groupBy("ad_id").agg(*sums(*DELIVERY))
+    newest = open_facts(spark, source, INSIGHTS_AD).of_newest_run()
+    per_ad = newest.groupBy("ad_id").agg(*sums(*DELIVERY))
     return (
         Hierarchy(spark, source)
-        .attach(per_ad, "campaign_id", "campaign_name")
+        .attach_to_totals(per_ad, "campaign_id", "campaign_name")
         .groupBy("campaign_id", "campaign_name")
         .agg(*delivery_sums())
         .withColumns(efficiency())
@@ -53,7 +51,7 @@ def hierarchy_kpi_rollup(spark: SparkSession, source: str) -> DataFrame:
     levels = F.lit([*reversed(LEVEL_KEYS), "total"])
     return (
         Hierarchy(spark, source)
-        .attach(per_ad, *keys[:-1])
+        .attach_to_totals(per_ad, *keys[:-1])
         .rollup(*keys)
         .agg(F.get(levels, F.bit_count(F.grouping_id())).alias("level"), *delivery_sums())
         .select("level", *keys, "cost", "clicks", "impressions")
@@ -101,18 +99,24 @@ def rolling_campaign_kpis(spark: SparkSession, source: str) -> DataFrame:
 
 
 def campaign_cost_anomalies(
-    spark: SparkSession, source: str, days: int = 14, threshold: float = 3.0
+    spark: SparkSession,
+    source: str,
+    days: int = 14,
+    threshold: float = 3.0,
+    least_variation: float = 1.0,
 ) -> DataFrame:
     """Find the days on which a campaign cost far more or less than in the `days` before.
 
-    `deviations` is the distance from their mean in standard deviations. At least half of those
-    days must have a cost. Runaway budgets and stalled delivery show up here.
+    `deviations` is the distance from their mean in standard deviations, which count as at least
+    `least_variation` in money. At least half of those days must have a cost. A day on which only
+    other campaigns have rows costs 0, so stalled delivery shows up as well as runaway budgets.
     """
     before = Window.partitionBy("campaign_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     usual = F.avg("cost").over(before)
-    variation = F.greatest(F.stddev_samp("cost").over(before), usual * LEAST_COST_VARIATION)
+    floors = usual * LEAST_COST_VARIATION, F.lit(least_variation)
+    variation = F.greatest(F.stddev_samp("cost").over(before), *floors)
     return (
-        campaign_days(spark, source)
+        _with_idle_days(campaign_days(spark, source), days)
         .select(
             "campaign_id",
             "date",
@@ -126,19 +130,39 @@ def campaign_cost_anomalies(
     )
 
 
+def _with_idle_days(costs: DataFrame, reach: int) -> DataFrame:
+    """Add a cost of 0 for the covered days since a campaign's first on which it has no row.
+
+    Only those within `reach` of one of its rows can be or reveal an anomaly, so a long pause or a
+    mistyped year adds no more rows than a short one.
+    """
+    costs = checkpoint(costs.select("campaign_id", "date", "cost"))
+    following = F.lead("date").over(Window.partitionBy("campaign_id").orderBy("date"))
+    pause = F.coalesce(F.date_diff(following, "date") - 1, F.lit(reach))
+    near_own = F.sequence(F.lit(0), F.least("pause", F.lit(reach)))
+    near_next = F.sequence(F.greatest(F.col("pause") - reach, F.lit(0)), "pause")
+    offset = F.explode(F.array_union(near_own, near_next))
+    every_day = costs.withColumn("pause", pause).withColumn("offset", offset)
+    # Years have four digits, so there are fewer than four million days to broadcast.
+    covered = F.broadcast(costs.select("date").distinct())
+    return every_day.select(
+        "campaign_id",
+        F.date_add("date", "offset").alias("date"),
+        F.when(F.col("offset") == 0, F.col("cost")).otherwise(0.0).alias("cost"),
+    ).join(covered, "date", "left_semi")
+
+
 def spend_by_historic_status(spark: SparkSession, source: str) -> DataFrame:
     """Attribute each day's spend to the status that its ad had by the end of that UTC day.
 
     `known` is false for the days before an ad was first fetched. Snapshots are first reduced to
     the days on which the status changed, so a row is compared with few, however many there are.
     """
-    snapshots = read_raw(spark, source, ADS).withColumn("effective_from", utc_date(EXTRACTED))
-    days = latest_per_key(snapshots, ["id", "effective_from"], [EXTRACTED], ["effective_status"])
-    statuses = open_on_change(days, ["effective_status"]).withColumn("known", F.lit(True))
+    statuses = daily_versions(read_raw(spark, source, ADS), "id", "effective_status")
     facts = open_facts(spark, source, INSIGHTS_AD).base()
     ad_days = facts.select("ad_id", "date", integer_account(), "spend", "clicks")
     return (
-        join_as_of(ad_days, statuses, "ad_id", "date", ["known", "effective_status"])
+        join_as_of(ad_days, statuses, "ad_id", "date", ["true AS known", "effective_status"])
         .groupBy("account_id", F.isnotnull("known").alias("known"), "effective_status")
         .agg(
             F.count("*").alias("row_count"),

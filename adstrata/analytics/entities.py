@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.defaults import PAST_INSTANT
-from adstrata.operators.schema import names
+from adstrata.operators.schema import names, union_all
 from adstrata.operators.versions import (
     attribute_changes,
     current_versions,
@@ -21,7 +21,7 @@ from adstrata.plans.dimension_models import (
     HIERARCHY_VERSIONS,
     HISTORY_MODELS,
 )
-from adstrata.plans.dimensions import read_history
+from adstrata.plans.dimensions import read_history, read_timeline
 from adstrata.plans.hierarchy import (
     AD_SET_DELIMITER,
     CAMPAIGN_DELIMITER,
@@ -30,13 +30,9 @@ from adstrata.plans.hierarchy import (
     name_categories,
 )
 from adstrata.sources.raw import ADS, CUSTOM_CONVERSIONS
-from adstrata.sources.reading import read_raw
-from adstrata.sources.snapshots import offers
 
 CHAIN = names("ad_set_id ad_set_name campaign_id campaign_name account_id account_name")
-AUDITED_AD_ATTRIBUTES = names(
-    "account_id campaign_id adset_id name effective_status updated_time created_time tenant"
-)
+HISTORIES = {model.source.name: model for model in (*HIERARCHY_VERSIONS, *HISTORY_MODELS)}
 
 
 def ad_taxonomy(
@@ -74,16 +70,32 @@ def creatives_as_of(
 
 def entity_versions(spark: SparkSession, source: str, entity: str, entity_id: str) -> DataFrame:
     """Every version of one entity, newest first. `entity` is the name of its raw table."""
-    models = {model.source.name: model for model in (*HISTORY_MODELS, *HIERARCHY_VERSIONS)}
-    if entity not in models:
-        raise ValueError(f"The entity must be one of {', '.join(models)}")
-    return versions_of(read_history(spark, source, models[entity]), entity_id)
+    if entity not in HISTORIES:
+        raise ValueError(f"The entity must be one of {', '.join(HISTORIES)}")
+    return versions_of(read_history(spark, source, HISTORIES[entity]), entity_id)
+
+
+def _changes(spark: SparkSession, source: str, entity: str) -> DataFrame:
+    model = HISTORIES[entity]
+    attributes = [name for name in model.tracked if name != "id"]
+    return attribute_changes(read_timeline(spark, source, model), attributes)
 
 
 def ad_version_changes(spark: SparkSession, source: str) -> DataFrame:
     """Which attribute of each ad changed from one run to the next, from what, to what and when."""
-    changes = attribute_changes(offers(read_raw(spark, source, ADS)), AUDITED_AD_ATTRIBUTES)
-    return changes.withColumnRenamed("id", "ad_id")
+    return _changes(spark, source, ADS.name).withColumnRenamed("id", "ad_id")
+
+
+def entity_change_log(spark: SparkSession, source: str) -> DataFrame:
+    """Audit what changed in accounts, campaigns, ad sets, creatives, images and custom conversions.
+
+    `entity` is the raw table. There is a row for each attribute that opened a version in a history.
+    """
+    return union_all(
+        _changes(spark, source, entity).select(F.lit(entity).alias("entity"), "*")
+        for entity in HISTORIES
+        if entity != ADS.name
+    )
 
 
 def current_custom_conversions(spark: SparkSession, source: str) -> DataFrame:

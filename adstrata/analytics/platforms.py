@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.functions.metrics import delivery_sums, efficiency, ratio, share, sums
-from adstrata.plans.facts import integer_account, open_facts
-from adstrata.sources.raw import INSIGHTS_ACCOUNT
+from adstrata.plans.facts import open_facts, stored_account
+from adstrata.sources.raw import ACCOUNT_DELIVERY
 
 
 def platform_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -17,9 +17,9 @@ def platform_mix(spark: SparkSession, source: str) -> DataFrame:
     """
     period = ["feed", "account_id", "date"]
     return (
-        open_facts(spark, source, INSIGHTS_ACCOUNT)
+        open_facts(spark, source, ACCOUNT_DELIVERY)
         .base()
-        .withColumn("account_id", integer_account())
+        .withColumn("account_id", stored_account(ACCOUNT_DELIVERY))
         .groupBy(*period, "publisher_platform")
         .agg(*delivery_sums(), *sums("reach"))
         .withColumns({"cost_share": share("cost", *period), **efficiency()})

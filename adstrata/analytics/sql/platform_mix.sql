@@ -1,9 +1,8 @@
 WITH platforms AS (
-    SELECT feed, account AS account_id, date, publisher_platform, sum(spend) AS cost,
+    SELECT feed, account_key AS account_id, date, publisher_platform, sum(spend) AS cost,
         sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
         sum(reach)::BIGINT AS reach
-    FROM standing
-    WHERE source = 'insights_account'
+    FROM account_delivery
     GROUP BY 1, 2, 3, 4
 )
 SELECT *,

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.analytics import (
@@ -21,23 +23,27 @@ from adstrata.analytics import (
     delivery,
     entities,
     extracts,
+    levels,
+    money,
     platforms,
 )
 from adstrata.jobs import dimensions
-from adstrata.jobs.tenants import tenant_extracts
+from adstrata.jobs.feeds import feed_tables_refresh
+from adstrata.jobs.tenants import tenant_action_delivery, tenant_extracts
 from adstrata.jobs.validation import strict_load_validation
 from adstrata.jobs.warehouse import warehouse_refresh
 from adstrata.learning import ad_days, response_curves
 from adstrata.plans.dimension_models import ENTITY_MODELS, DimensionModel, HistoryModel
 from adstrata.plans.fact_models import FACT_MODELS, models_of
 from adstrata.reports.config import ReportConfig, ReportConfigError
+from adstrata.reports.point_in_time import ad_days_as_they_were
 from adstrata.reports.publish import publish_report
 from adstrata.session import build_session
-from adstrata.sources.raw import RAW_TABLES
-from adstrata.sources.reading import source_exists
+from adstrata.sources.raw import RAW_TABLES, SETTING_TABLES
+from adstrata.sources.reading import MissingTableError, source_exists
 from adstrata.sources.tables import Warehouse
 from adstrata.sources.views import create_temporary_views, publish_views
-from adstrata.streaming.dimensions import stream_dimension, stream_history
+from adstrata.streaming.dimensions import stream_dimension, stream_history, stream_settings
 from adstrata.streaming.facts import stream_facts
 from adstrata.streaming.ingest import ingest_json_lines
 from adstrata.streaming.landing import Landing
@@ -80,6 +86,7 @@ RUNNABLE = (
     entities.creatives_as_of,
     entities.entity_versions,
     entities.ad_version_changes,
+    entities.entity_change_log,
     entities.current_custom_conversions,
     creatives.creative_utm,
     creatives.creative_images,
@@ -96,6 +103,11 @@ RUNNABLE = (
     consistency.breakdown_reconciliation,
     consistency.campaign_month_reconciliation,
     consistency.broken_reference_audit,
+    levels.hierarchy_attribution,
+    levels.hierarchy_breakdown_report,
+    money.budget_pacing,
+    money.tenant_spend_statement,
+    ad_days_as_they_were,
     ad_days.click_rate_model,
     ad_days.purchase_propensity_model,
     response_curves.spend_response_curves,
@@ -103,7 +115,9 @@ RUNNABLE = (
     dimensions.image_history_close_always,
     dimensions.conversion_history_close_on_change,
     strict_load_validation,
+    feed_tables_refresh,
     tenant_extracts,
+    tenant_action_delivery,
 )
 
 
@@ -119,6 +133,7 @@ _OPTIONS = {
     "date": {"type": date.fromisoformat},
     "datetime": {"type": _instant},
     "Sequence[str]": {"nargs": "+"},
+    "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
 }
 
 # Where a job writes, and for whom, has to be said.
@@ -128,8 +143,9 @@ _NEVER_ASSUMED = ("target", "tenants")
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all fact and dimension tables, publish the reports and print a manifest."""
     configs = [ReportConfig.from_file(path) for path in args.config] or None
+    places = args.source, args.target, args.reports
     manifest = warehouse_refresh(
-        spark, args.source, args.target, args.reports, args.now, args.catch_up, configs
+        spark, *places, args.now, args.catch_up, configs, args.keep_versions
     )
     if args.database:
         for folder in filter(None, (args.target, args.reports)):
@@ -157,6 +173,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             query = stream_dimension(landing, model, warehouse)
         case HistoryModel() as model:
             query = stream_history(landing, model, warehouse)
+        case _ if RAW_TABLES[args.table] in SETTING_TABLES:
+            query = stream_settings(landing, RAW_TABLES[args.table], warehouse)
         case _:
             query = stream_facts(landing, models_of(RAW_TABLES[args.table]), warehouse)
     query.awaitTermination()
@@ -202,6 +220,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep looking this often, as in '5 minutes'; else stop when done"},
     "--reports": {"help": "the folder of the reports, if it is not the target"},
     "--catch-up": {"action": "store_true", "help": "load every missing run, not only the newest"},
+    "--keep-versions": {"action": "store_true", "help": "keep full histories of the hierarchy"},
     "--config": {"action": "append", "default": [], "help": "publish this, not the standard ones"},
     "--database": {"help": "afterwards, point views in this catalog database at the tables"},
     "database": {"help": "the catalog database for the views"},
@@ -212,7 +231,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     "refresh": (
         _refresh,
-        ("--source", "--target", "--reports", "--catch-up", "--config", "--database"),
+        "--source --target --reports --catch-up --keep-versions --config --database".split(),
     ),
     "report": (_report, ("config", "--source", "--target")),
     "ingest": (_ingest, ("table", "--landing", "--target", "--interval")),
@@ -271,5 +290,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         sys.exit(f"There is no source {args.source}")
     try:
         args.command(spark, args)
-    except ReportConfigError as error:
+    except (ReportConfigError, MissingTableError) as error:
         sys.exit(str(error))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        sys.exit(error.getMessageParameters()["errorMessage"])

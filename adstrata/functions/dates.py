@@ -12,12 +12,27 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECONDS_PER_DAY = 86_400
 MICROSECONDS = 1_000_000
 
+# The areas of the IANA time zone database.
+ZONE_AREAS = "Africa America Antarctica Arctic Asia Atlantic Australia Europe Indian Pacific".split()
+
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def local_date(instant: Column, zone: Column) -> Column:
+    """The calendar day of an instant in a time zone."""
+    return utc_date(F.from_utc_timestamp(instant, zone))
+
+
+def zone_or_utc(name: Column) -> Column:
+    """A time zone's name if it is a known one of the form Area/City, and otherwise UTC."""
+    some_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
+    is_known = F.try_make_timestamp(*some_time, name).isNotNull()
+    return F.when(name.rlike(f"^({'|'.join(ZONE_AREAS)})/") & is_known, name).otherwise("UTC")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of the week."""
     return F.trunc(day, "week")

@@ -6,6 +6,7 @@ does nothing for an absent source. Rejected snapshots go to `<source>_rejects`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -19,35 +20,52 @@ from adstrata.operators.versions import with_recency
 from adstrata.plans import dimension_models as models
 from adstrata.plans.dimension_load import load_dimension, load_history
 from adstrata.plans.dimension_models import VALIDITY, DimensionModel, HistoryModel, MergeRule
+from adstrata.plans.newest import load_newest
 from adstrata.session import run_concurrently
 from adstrata.sources.reading import find_raw
 from adstrata.sources.snapshots import snapshot_runs
 from adstrata.sources.tables import Warehouse
 
 
+def _load(
+    model: DimensionModel | HistoryModel,
+    source: str,
+    warehouse: Warehouse,
+    merge: Callable[[DataFrame], None],
+) -> DataFrame:
+    """Merge the source's snapshots, if it has any, keep the newest beside them, and read back."""
+    snapshots = find_raw(warehouse.spark, source, model.source)
+    if snapshots is not None:
+        keep_newest = partial(load_newest, snapshots, model.source, warehouse)
+        run_concurrently(warehouse.spark, [partial(merge, snapshots), keep_newest])
+    return warehouse.open(model.table).read().select(*model.columns)
+
+
 def _dimension(
     model: DimensionModel, source: str, warehouse: Warehouse, cutoff: datetime
 ) -> DataFrame:
     """Load the snapshots fetched before `cutoff`, then the rest."""
-    snapshots = find_raw(warehouse.spark, source, model.source)
-    if snapshots is not None:
+
+    def merge(snapshots: DataFrame) -> None:
         if not warehouse.has(model.name):
             load_dimension(snapshots.where(F.col(EXTRACTED) < cutoff), model, warehouse)
         load_dimension(snapshots, model, warehouse)
-    return warehouse.open(model.table).read().select(*model.columns)
+
+    return _load(model, source, warehouse, merge)
 
 
 def _history(
     model: HistoryModel, source: str, warehouse: Warehouse, at_once: bool = False
 ) -> DataFrame:
     """Merge the runs before the newest, then the newest; or all of them `at_once`."""
-    snapshots = find_raw(warehouse.spark, source, model.source)
-    if snapshots is not None:
+
+    def merge(snapshots: DataFrame) -> None:
         runs = snapshot_runs(snapshots)
         if not (at_once or warehouse.has(model.name)):
             load_history(snapshots, model, warehouse, runs.before_newest())
         load_history(snapshots, model, warehouse, runs)
-    return warehouse.open(model.table).read().select(*model.columns)
+
+    return _load(model, source, warehouse, merge)
 
 
 def account_history(

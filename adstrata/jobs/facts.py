@@ -48,7 +48,7 @@ class _Loader:
         warehouse, models = self._warehouse, siblings(table, shape, column)
         raw = find_raw(warehouse.spark, self._source, table)
         if raw is not None:
-            insights = Insights.scan(raw, table)
+            insights = Insights.scan(raw, models[0].source)
             load_facts(insights.only(insights.runs.before_newest()), models, warehouse, self._now)
             load_facts(insights, models, warehouse, self._now)
         if len(models) == 1:
@@ -117,7 +117,8 @@ def account_platform_reports(
 ) -> DataFrame:
     """Delivery per account and publisher platform, in a daily, a weekly and a monthly table.
 
-    Reach does not add up, so each period comes from a feed of its own.
+    Reach does not add up, so each period comes from a feed of its own. The daily table keeps any
+    account id, as text; the other two need an integer.
     """
     return _Loader(spark, source, target, now).base(INSIGHTS_ACCOUNT)
 

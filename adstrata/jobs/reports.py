@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.defaults import BACKFILL_END, NOW
+from adstrata.jobs.warehouse import refresh_entities, refresh_facts
 from adstrata.operators.runs import EXTRACTED
+from adstrata.plans.dimension_models import HIERARCHY_VERSIONS
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import AD_REPORT
 from adstrata.plans.hierarchy import Hierarchy
 from adstrata.reports.config import ReportConfig
 from adstrata.reports.incremental import INCREMENTAL_AD_REPORT, extend_ad_report
+from adstrata.reports.point_in_time import ad_days_as_they_were
 from adstrata.reports.publish import publish_report
+from adstrata.session import run_concurrently
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import INSIGHTS_AD
 from adstrata.sources.reading import find_raw
@@ -76,7 +81,7 @@ def incremental_ad_report(
 
     A new report is first built as it would have stood at `cutoff`.
     """
-    warehouse, hierarchy = Warehouse(spark, target), Hierarchy(spark, source)
+    warehouse, hierarchy = Warehouse(spark, target), Hierarchy(spark, source, optional=True)
 
     def execute(seen: DataFrame, clock: datetime) -> None:
         load_facts(Insights.scan(seen, INSIGHTS_AD), [AD_REPORT], warehouse, clock)
@@ -88,3 +93,25 @@ def incremental_ad_report(
             execute(raw.where(F.col(EXTRACTED) < cutoff), cutoff)
         execute(raw, now)
     return warehouse.open(INCREMENTAL_AD_REPORT).read()
+
+
+def point_in_time_ad_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    now: datetime = NOW,
+    cutoff: datetime = BACKFILL_END,
+) -> DataFrame:
+    """Refresh the ad facts and the hierarchy's versions, and report each ad day as it was then.
+
+    A new warehouse is first backfilled with the rows fetched before `cutoff`.
+    """
+    warehouse = Warehouse(spark, target)
+    levels = [model.source for model in HIERARCHY_VERSIONS]
+    for until in [None] if warehouse.has(AD_REPORT.name) else [cutoff, None]:
+        steps = [
+            partial(refresh_facts, source, [AD_REPORT], warehouse, now, catch_up=True, until=until),
+            partial(refresh_entities, source, levels, warehouse, keep_versions=True, until=until),
+        ]
+        run_concurrently(spark, steps)
+    return ad_days_as_they_were(spark, warehouse.path)

@@ -1,5 +1,4 @@
-SELECT feed, account AS account_id, account_name, date,
+SELECT feed, account_key AS account_id, account_name, date,
     md5(to_json([account_id, date::VARCHAR, publisher_platform])) AS row_hash,
     fetched AS synced_at, impressions, reach, spend, clicks, frequency, publisher_platform
-FROM standing
-WHERE source = 'insights_account'
+FROM account_delivery

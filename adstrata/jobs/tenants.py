@@ -1,41 +1,63 @@
-"""Deliver to each client its own rows and nobody else's."""
+"""Deliver to each client its own rows and nobody else's.
+
+A tenant's folder is a warehouse of its own, so access can be granted by folder. Like any load, a
+delivery takes effect whole and replaces the one before, so it can be retried and scheduled.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.defaults import TENANTS
 from adstrata.functions.metrics import sums
 from adstrata.operators.filters import filter_tenants
-from adstrata.operators.schema import names, no_rows
-from adstrata.plans.facts import DELIVERY, open_facts
-from adstrata.session import scratch_folder
-from adstrata.sources.files import Folder
-from adstrata.sources.raw import INSIGHTS_BREAKDOWN
+from adstrata.operators.schema import names, no_rows, union_all
+from adstrata.plans.fact_models import ACTION_COLUMNS, list_columns
+from adstrata.plans.facts import DELIVERY, open_facts, stored_account
+from adstrata.session import run_concurrently, scratch_folder
+from adstrata.sources.raw import INSIGHTS_BREAKDOWN, INSIGHTS_BREAKDOWN_MONTHLY, InsightTable
+from adstrata.sources.tables import TableSpec, Warehouse
 
-DELIVERED = (*names("feed ad_id date account_id segment"), *DELIVERY, "tenant")
 _FOLDER_NAME = re.compile(r"[\w.-]+")
+_KEYS = names("tenant feed ad_id date account_id segment")
+
 
+def tenant_warehouse(spark: SparkSession, target: str, tenant: str) -> Warehouse:
+    """The tables that have been delivered to a tenant: `<target>/tenant=<name>`."""
+    return Warehouse(spark, f"{target}/tenant={tenant}")
 
-def deliver(rows: DataFrame, tenants: Sequence[str], target: str) -> DataFrame:
-    """Write each tenant's rows to `<target>/tenant=<name>` in one pass, and read them back.
 
-    `target` must not exist yet. A small tenant gets one file and a large one many; one without rows
-    gets an empty file.
+def deliver(rows: DataFrame, name: str, tenants: Sequence[str], target: str | None) -> DataFrame:
+    """Replace the table `name` of each tenant by its share of `rows`, and read all shares back.
+
+    The rows are worked out once and sorted into shares, so each tenant's load reads only its own.
+    A tenant without rows gets an empty table.
     """
-    spark = rows.sparkSession
+    spark, schema = rows.sparkSession, rows.schema.toNullable()
     if unfit := [tenant for tenant in tenants if not _FOLDER_NAME.fullmatch(tenant)]:
         raise ValueError(f"These tenants cannot name a folder: {unfit}")
+    target, staging = target or scratch_folder(spark, "tenants"), scratch_folder(spark, "shares")
     listed = filter_tenants(rows, tenants).hint("rebalance", "tenant")
-    listed.write.partitionBy("tenant").parquet(target)
-    folder = Folder(spark, target)
-    for name in {f"tenant={tenant}" for tenant in tenants}.difference(folder.list()):
-        no_rows(spark, rows.drop("tenant").schema).write.parquet(f"{folder.path}/{name}")
-    return spark.read.schema(rows.schema).parquet(target)
+    listed.write.partitionBy("tenant").parquet(staging)
+    shares = spark.read.schema(schema).parquet(staging)
+
+    def load(tenant: str) -> DataFrame:
+        table = tenant_warehouse(spark, target, tenant).open(TableSpec(name, schema))
+        table.replace(filter_tenants(shares, [tenant]))
+        return table.read()
+
+    delivered = run_concurrently(spark, [partial(load, tenant) for tenant in set(tenants)])
+    return union_all([no_rows(spark, schema), *delivered])
+
+
+def _extent() -> list[Column]:
+    first, last = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    return [F.count("*").alias("row_count"), first, last]
 
 
 def tenant_extracts(
@@ -43,13 +65,36 @@ def tenant_extracts(
 ) -> DataFrame:
     """Deliver the daily breakdown facts to the listed tenants, and total what each feed gave them.
 
-    Restatement comes first: a run replaces an account's rows whichever tenant they are marked for.
+    They go to the table `breakdown_reports`. Restatement comes first: a run replaces an account's
+    rows whichever tenant they are marked for.
     """
-    facts = open_facts(spark, source, INSIGHTS_BREAKDOWN).base().select(*DELIVERED)
-    delivered = deliver(facts, tenants, str(target or scratch_folder(spark, "tenants")))
-    return delivered.groupBy("tenant", "feed").agg(
-        F.count("*").alias("row_count"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        *sums(*DELIVERY),
+    facts = open_facts(spark, source, INSIGHTS_BREAKDOWN).base()
+    rows = facts.withColumn("account_id", stored_account(INSIGHTS_BREAKDOWN))
+    delivered = deliver(rows.select(*_KEYS, *DELIVERY), "breakdown_reports", tenants, target)
+    return delivered.groupBy("tenant", "feed").agg(*_extent(), *sums(*DELIVERY))
+
+
+def tenant_action_delivery(
+    spark: SparkSession, source: str, target: str | None = None, tenants: Sequence[str] = TENANTS
+) -> DataFrame:
+    """Deliver all breakdown actions, conversions and values to the listed tenants, and total them.
+
+    They go to the table `breakdown_actions`, where `source`, `feed` and `model` say which fact
+    table a row belongs to. The region feed's conversions have a count or a value and no windows.
+    """
+
+    def labelled(table: InsightTable, rows: DataFrame, figures: Sequence[str]) -> DataFrame:
+        labels = F.lit(table.name).alias("source"), F.col("measure").alias("model")
+        return rows.withColumn("account_id", stored_account(table)).select(*labels, *_KEYS, *figures)
+
+    daily, monthly = INSIGHTS_BREAKDOWN, INSIGHTS_BREAKDOWN_MONTHLY
+    facts = {table: open_facts(spark, source, table) for table in (daily, monthly)}
+    parts = [labelled(t, facts[t].elements(*list_columns(t)), ACTION_COLUMNS) for t in facts]
+    pairs = facts[daily].pairs().withColumnRenamed("conversion_type", "action_type")
+    parts.append(labelled(daily, pairs, names("action_type conversion_count conversion_value")))
+    amount = F.coalesce("value", "conversion_value", "conversion_count")
+    return (
+        deliver(union_all(parts), "breakdown_actions", tenants, target)
+        .groupBy("tenant", "source", "feed", "model", "action_type")
+        .agg(*_extent(), *sums(amount=amount))
     )

@@ -13,11 +13,13 @@ from adstrata.defaults import NOW
 from adstrata.functions.dates import month_start
 from adstrata.functions.metrics import sums
 from adstrata.functions.parsing import is_unreadable, read_integer
+from adstrata.operators.schema import no_rows
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import AD_REPORT
 from adstrata.plans.facts import DELIVERY
 from adstrata.sources.insights import FIGURE_READERS, Insights
 from adstrata.sources.raw import INSIGHTS_AD
+from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import Warehouse
 
 
@@ -30,7 +32,9 @@ def strict_load_validation(
     adds a row; the runs after it load as usual. Unreadable figures are counted and load as null.
     """
     warehouse = Warehouse(spark, target)
-    insights = Insights.read(spark, source, INSIGHTS_AD)
+    raw = find_raw(spark, source, INSIGHTS_AD)
+    raw = no_rows(spark, INSIGHTS_AD.schema) if raw is None else raw
+    insights = Insights.scan(raw, INSIGHTS_AD)
     if insights.runs:
         clean = insights.runs.where(lambda run: run.valid_rows == run.row_count)
         load_facts(insights.only(clean), [AD_REPORT], warehouse, now)

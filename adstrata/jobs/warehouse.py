@@ -11,23 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata.defaults import NOW
+from adstrata.functions.metrics import sums, sums_or_zero
+from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import small_frame, union_all
 from adstrata.plans.dimension_load import load_dimension, load_history
-from adstrata.plans.dimension_models import CURRENT, ENTITY_MODELS, DimensionModel, HistoryModel
+from adstrata.plans.dimension_models import (
+    ENTITY_MODELS,
+    HIERARCHY_VERSIONS,
+    DimensionModel,
+    HistoryModel,
+    current_partitions,
+)
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import FACT_MODELS, FactModel
+from adstrata.plans.facts import integer_account
 from adstrata.plans.hierarchy import Hierarchy
+from adstrata.plans.newest import load_newest
 from adstrata.reports.config import ReportConfig
 from adstrata.reports.incremental import extend_ad_report
 from adstrata.reports.publish import has_stored_facts, publish_report
-from adstrata.session import run_concurrently
+from adstrata.session import checkpoint, run_concurrently
 from adstrata.sources.calendars import runs_table, update_calendar
 from adstrata.sources.insights import Insights, with_keys
-from adstrata.sources.raw import InsightTable
+from adstrata.sources.raw import ENTITY_TABLES, SETTING_TABLES, EntityTable, InsightTable, RawTable
 from adstrata.sources.reading import find_raw
 from adstrata.sources.tables import Warehouse
 
 STANDARD_REPORTS = ("ad_performance_report", "campaign_performance_report")
+_DAY = ("source", "feed", "model", "date")
 
 
 def warehouse_refresh(
@@ -38,18 +49,22 @@ def warehouse_refresh(
     now: datetime = NOW,
     catch_up: bool = False,
     configs: Sequence[ReportConfig] | None = None,
+    keep_versions: bool = False,
 ) -> DataFrame:
     """Refresh all fact and dimension tables, then the reports, and return a manifest.
 
     Fact tables take the newest run of their feed, or with `catch_up`, every run that they lack.
-    The models of an absent source are skipped. `configs` replaces the two standard configured
-    reports; the incremental ad report is always extended. Reports go to the folder `reports`, by
-    default next to the tables.
+    With `keep_versions`, accounts, campaigns, ad sets and ads get full histories as well, which
+    every later refresh continues. The models of an absent source are skipped. `configs` replaces
+    the two standard configured reports; the incremental ad report is always extended. Reports go
+    to the folder `reports`, by default next to the tables.
     """
     warehouse = Warehouse(spark, target)
-    facts = partial(refresh_facts, source, list(FACT_MODELS.values()), warehouse, now, catch_up)
-    entities = [partial(_refresh_entities, source, m, warehouse) for m in ENTITY_MODELS.values()]
-    run_concurrently(spark, [facts, *entities])
+    steps = [
+        partial(refresh_facts, source, list(FACT_MODELS.values()), warehouse, now, catch_up),
+        partial(refresh_entities, source, ENTITY_TABLES + SETTING_TABLES, warehouse, keep_versions),
+    ]
+    run_concurrently(spark, steps)
     if configs is None:
         configs = [ReportConfig.bundled(name) for name in STANDARD_REPORTS]
     _publish_reports(warehouse, configs, Warehouse(spark, reports or warehouse.path), now)
@@ -57,15 +72,22 @@ def warehouse_refresh(
 
 
 def refresh_facts(
-    source: str, models: Sequence[FactModel], warehouse: Warehouse, now: datetime, catch_up: bool
+    source: str,
+    models: Sequence[FactModel],
+    warehouse: Warehouse,
+    now: datetime,
+    catch_up: bool,
+    until: datetime | None = None,
 ) -> None:
-    """Load fact tables, finding the runs of each raw table once for all that depend on it."""
+    """Load fact tables, finding the runs of each raw table once for all that depend on it.
+
+    `until` limits a backfill to the rows that were fetched before it.
+    """
 
     def refresh(table: InsightTable) -> None:
-        raw = find_raw(warehouse.spark, source, table)
-        if raw is not None:
+        if (raw := _fetched(warehouse.spark, source, table, until)) is not None:
             keyed = with_keys(raw, table)
-            runs = update_calendar(warehouse.open(runs_table(table.name)), keyed)
+            runs = update_calendar(warehouse.open(runs_table(table.label)), keyed)
             due = Insights(table, keyed, runs if catch_up else runs.newest())
             load_facts(due, [model for model in models if model.source == table], warehouse, now)
 
@@ -73,24 +95,43 @@ def refresh_facts(
     run_concurrently(warehouse.spark, [partial(refresh, table) for table in tables])
 
 
-def _refresh_entities(
-    source: str, model: DimensionModel | HistoryModel, warehouse: Warehouse
+def refresh_entities(
+    source: str,
+    tables: Sequence[EntityTable],
+    warehouse: Warehouse,
+    keep_versions: bool,
+    until: datetime | None = None,
 ) -> None:
-    snapshots = find_raw(warehouse.spark, source, model.source)
-    if snapshots is not None:
-        load = load_history if isinstance(model, HistoryModel) else load_dimension
-        load(snapshots, model, warehouse)
+    """Load all that depends on some entity tables: newest snapshots, dimensions and histories."""
+    versioned = [m for m in HIERARCHY_VERSIONS if keep_versions or warehouse.has(m.name)]
+    steps = []
+    for table in tables:
+        if (snapshots := _fetched(warehouse.spark, source, table, until)) is None:
+            continue
+        steps.append(partial(load_newest, snapshots, table, warehouse))
+        for model in (*ENTITY_MODELS.values(), *versioned):
+            if model.source == table:
+                load = load_history if isinstance(model, HistoryModel) else load_dimension
+                steps.insert(0, partial(load, snapshots, model, warehouse))
+    run_concurrently(warehouse.spark, steps)
+
+
+def _fetched(
+    spark: SparkSession, source: str, table: RawTable, until: datetime | None
+) -> DataFrame | None:
+    rows = find_raw(spark, source, table)
+    return rows if rows is None or until is None else rows.where(F.col(EXTRACTED) < until)
 
 
 def _publish_reports(
     warehouse: Warehouse, configs: Sequence[ReportConfig], reports: Warehouse, now: datetime
 ) -> None:
+    hierarchy = Hierarchy(warehouse.spark, warehouse.path, optional=True)
     steps = [
-        partial(publish_report, warehouse.path, config, reports, now)
+        partial(publish_report, warehouse.path, config, reports, now, hierarchy)
         for config in configs
         if not config.active or has_stored_facts(warehouse, config)
     ]
-    hierarchy = Hierarchy(warehouse.spark, warehouse.path)
     steps.append(partial(extend_ad_report, warehouse, hierarchy, reports))
     run_concurrently(warehouse.spark, steps)
 
@@ -98,15 +139,18 @@ def _publish_reports(
 def manifest(warehouse: Warehouse) -> DataFrame:
     """Count the rows of every stored fact table, and the entities of every dimension.
 
-    A plain count needs only the footers of the files.
+    Tables by account count their rows with an integer account, so that the daily one, which keeps
+    others too, compares with the weekly and monthly. Any other count needs only the files' footers.
     """
 
     def line(model: FactModel | DimensionModel | HistoryModel) -> tuple[str, str, str, int]:
-        partitions = [CURRENT] if isinstance(model, HistoryModel) else None
-        count = warehouse.open(model.table).read(partitions).count()
-        if isinstance(model, FactModel):
-            return model.source.name, model.feed, model.content.list_column or "base", count
-        return model.source.name, "", "history", count
+        table = warehouse.open(model.table)
+        rows = table.read(current_partitions(table) if isinstance(model, HistoryModel) else None)
+        if not isinstance(model, FactModel):
+            return model.source.name, "", "history", rows.count()
+        if model.source.keyed_by_account and not model.has_integer_account:
+            rows = rows.where(integer_account().isNotNull())
+        return model.source.name, model.feed, model.kind, rows.count()
 
     stored = [m for m in (*FACT_MODELS.values(), *ENTITY_MODELS.values()) if warehouse.has(m.name)]
     lines = run_concurrently(warehouse.spark, [partial(line, model) for model in stored])
@@ -128,3 +172,30 @@ def fact_inventory(warehouse: Warehouse, models: Sequence[FactModel]) -> DataFra
         )
 
     return union_all(describe(model) for model in models)
+
+
+def daily_totals(warehouse: Warehouse) -> DataFrame:
+    """Count and total every fact table per date, as it stands now and whatever is loaded later."""
+    rows = union_all(
+        warehouse.open(model.table)
+        .read()
+        .select(
+            F.lit(model.source.name).alias("source"),
+            F.lit(model.feed).alias("feed"),
+            F.lit(model.kind).alias("model"),
+            "date",
+            F.col(model.amount).cast("double").alias("amount"),
+        )
+        for model in FACT_MODELS.values()
+    )
+    return checkpoint(rows.groupBy(*_DAY).agg(F.count("*").alias("rows"), *sums("amount")))
+
+
+def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Put two results of `daily_totals` side by side, to show what a refresh has changed."""
+    both = union_all(
+        totals.toDF(*_DAY, f"rows_{side}", f"amount_{side}")
+        for side, totals in (("before", before), ("after", after))
+    )
+    counts = sums_or_zero("rows_before", "rows_after")
+    return both.groupBy(*_DAY).agg(*counts, *sums("amount_before", "amount_after"))

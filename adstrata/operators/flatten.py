@@ -28,19 +28,30 @@ PURCHASES = {
 
 def explode_actions(rows: DataFrame, array_text: Column | str) -> DataFrame:
     """One row per element of a JSON action array, with `action_type` and its four figures."""
-    return (
-        rows.select("*", F.inline(action_elements(array_text)))
-        .where(F.isnotnull("action_type"))
-        .withColumns({key: read_number(key) for key in ACTION_FIGURES})
-        .withColumnsRenamed(ACTION_FIGURES)
-    )
+    entries = rows.select("*", F.inline(action_elements(array_text)))
+    return _with_figures_read(entries.where(F.isnotnull("action_type")))
+
+
+def stack_rows_and_actions(rows: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
+    """Each row once with a null `measure`, and once more for each element of its `lists`."""
+    stacked = _stacked(rows, {**lists, None: F.lit(None)})
+    entries = stacked.select("*", F.inline_outer(action_elements("list")))
+    return _with_figures_read(entries.where("measure IS NULL OR action_type IS NOT NULL"))
+
+
+def _with_figures_read(entries: DataFrame) -> DataFrame:
+    figures = {key: read_number(key) for key in ACTION_FIGURES}
+    return entries.withColumns(figures).withColumnsRenamed(ACTION_FIGURES)
 
 
 def stack_lists(rows: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
     """One row per non-null list, so that one scan serves them all: `measure` names the `list`."""
+    return _stacked(rows, lists).where(F.isnotnull("list"))
+
+
+def _stacked(rows: DataFrame, lists: Mapping[str | None, Column]) -> DataFrame:
     labelled = [part for name, text in lists.items() for part in (F.lit(name), text)]
-    stacked = rows.select("*", F.stack(F.lit(len(lists)), *labelled).alias("measure", "list"))
-    return stacked.where(F.isnotnull("list"))
+    return rows.select("*", F.stack(F.lit(len(lists)), *labelled).alias("measure", "list"))
 
 
 def _explode_pieces(rows: DataFrame, column: str) -> DataFrame:

@@ -12,9 +12,8 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
-from functools import reduce
 from itertools import groupby
-from operator import attrgetter, or_
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,6 +42,12 @@ class Run(NamedTuple):
     max_date: date | None
     weeks: Sequence[date]
 
+    def overlaps(self, other: Run) -> bool:
+        """Whether the two ranges of dates have a day in common."""
+        if self.min_date is None or other.min_date is None:
+            return False
+        return self.min_date <= other.max_date and other.min_date <= self.max_date
+
     def covered(self, weeks: Sequence[date]) -> Sequence[date]:
         """Those of the sorted `weeks`, given by their Monday, that its range of dates touches."""
         if self.min_date is None:
@@ -54,6 +59,13 @@ def _slot() -> Column:
     return F.floor(F.unix_seconds(EXTRACTED) / SLOT_SECONDS)
 
 
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced tree, as a chain of thousands of tests would overflow the planner's stack."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])
+
+
 def summarize_slots(rows: DataFrame) -> DataFrame:
     """Reduce rows to spans of time without a pause. A row is valid if its `date` is not null."""
     return (
@@ -167,17 +179,18 @@ class RunCalendar:
         return RunCalendar(run for runs in self.feeds.values() for run in runs[:-1])
 
     def period(self) -> Column:
-        """Whether a row was fetched between the start of its feed's first run and its last's end.
+        """Whether a row was fetched by one of these runs.
 
-        The test is a plain comparison, so it reaches the scan and skips the files of other runs.
+        The test is a plain comparison for each stretch of consecutive runs, so it reaches the scan
+        and skips the files of other runs.
         """
-        feed, fetched = F.col("feed"), F.col(EXTRACTED)
-        tests = (
-            (feed == name)
-            & fetched.between(instant_at(runs[0].started_at), instant_at(runs[-1].ended_at))
-            for name, runs in self.feeds.items()
-        )
-        return reduce(or_, tests, F.lit(False))
+        tests = []
+        for feed, runs in self.feeds.items():
+            for _, numbered in groupby(enumerate(runs), lambda each: each[1].run_id - each[0]):
+                stretch = [run for _, run in numbered]
+                start, end = instant_at(stretch[0].started_at), instant_at(stretch[-1].ended_at)
+                tests.append((F.col("feed") == feed) & F.col(EXTRACTED).between(start, end))
+        return _any_of(tests)
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per run, with its range of dates."""

@@ -66,6 +66,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(select_nothing(schema)).to(schema.toNullable())
 
 
+def failing_rows(spark: SparkSession, schema: StructType, message: str) -> DataFrame:
+    """A frame that fails a job if it is read. It is harmless where the optimizer prunes it."""
+    failures = [F.raise_error(message).cast(f.dataType).alias(f.name) for f in schema]
+    return spark.range(0, 1, numPartitions=1).select(failures)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:
     """Hand a few rows about runs or tables to Spark. Through Arrow, no Python worker starts."""
     records = [dict(zip(types, row)) for row in rows]

@@ -147,20 +147,20 @@ def versions_of(history: DataFrame, entity_id: str) -> DataFrame:
 
 
 def attribute_changes(offers: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One row per text attribute that differs from the id's previous offer or version."""
+    """One row per attribute that differs from the id's previous offer or version, as text."""
     changes = F.array(
         *(
             F.struct(
                 F.lit(name).alias("attribute"),
-                F.col(f"_before.{name}").alias("old_value"),
-                F.col(name).alias("new_value"),
+                F.col(f"_before.{name}").cast("string").alias("old_value"),
+                F.col(name).cast("string").alias("new_value"),
             )
             for name in attributes
         )
     )
     return (
         offers.withColumn("_before", F.lag(F.struct(*attributes)).over(_timeline()))
-        .where(F.isnotnull("_before"))
+        .where(F.col("_before") != F.struct(*attributes))
         .select("id", F.col("effective_from").alias("changed_at"), F.inline(changes))
         .where(~F.equal_null("old_value", "new_value"))
     )

@@ -3,7 +3,8 @@
 The statements are in the `sql` folder of each package, named after the job and written for its
 default parameters. They favour clarity over speed and share no code with the jobs, so the tests
 use them as an independent check. A statement may read another as if it were a table; those that
-many build on, such as `standing` and `chain`, are in `sources/sql`.
+many build on, such as `standing` and `chain`, are in `sources/sql`. A first line
+`-- Instead of a: b` makes all that a statement builds on read `b` where they would read `a`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pathlib import Path
 
 PACKAGE = Path(__file__).parent
 _TABLE_NAME = re.compile(r"(?:FROM|JOIN) (\w+)")
+_SUBSTITUTION = re.compile(r"^-- Instead of (\w+): (\w+)$", re.MULTILINE)
 
 
 def _read(folder: Path, pattern: str = "*/sql/*.sql") -> dict[str, str]:
@@ -22,6 +24,9 @@ def _read(folder: Path, pattern: str = "*/sql/*.sql") -> dict[str, str]:
 def complete(sql: str) -> str:
     """Put the statements that `sql` reads in front of it, so that it needs only the raw tables."""
     known = _read(PACKAGE)
+    for usual, other in _SUBSTITUTION.findall(sql):
+        swapped = {name: text.replace(usual, other) for name, text in known.items() if name != other}
+        known |= swapped
 
     def read_by(text: str) -> list[str]:
         direct = [name for name in _TABLE_NAME.findall(text) if name in known]

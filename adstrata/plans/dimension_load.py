@@ -11,45 +11,58 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.dates import instant_at
+from adstrata.functions.dates import instant_at, monday, utc_time
 from adstrata.operators import versions
 from adstrata.operators.runs import EXTRACTED, RunCalendar
 from adstrata.operators.schema import backfill_columns, conform, union_all
 from adstrata.operators.snapshots import latest_per_key, upsert
-from adstrata.plans.dimension_models import CURRENT, DimensionModel, HistoryModel, MergeRule
-from adstrata.plans.ledger import Ledger
-from adstrata.session import run_concurrently
+from adstrata.plans.buckets import bucket_of, touched
+from adstrata.plans.dimension_models import (
+    CLOSED,
+    DimensionModel,
+    HistoryModel,
+    MergeRule,
+    current_partitions,
+)
+from adstrata.plans.ledger import Arrivals, Ledger
+from adstrata.session import checkpoint, run_concurrently
 from adstrata.sources.snapshots import EXTRACTOR_JOB, offers, snapshot_runs
 from adstrata.sources.tables import Table, Warehouse
 
 
 def load_dimension(snapshots: DataFrame, model: DimensionModel, warehouse: Warehouse) -> None:
-    """Upsert the newest of each entity's snapshots that were fetched since the last load.
+    """Upsert the newest of each entity's snapshots that no earlier load has consumed.
 
-    If snapshots have meanwhile landed with a time that is already consumed, there is no telling
-    which they are. Then all are offered again, so that none is lost.
+    Those are the ones fetched since, unless the count of the older ones has grown. Only then are
+    the receipts of the earlier loads read, to tell which snapshots have landed late.
     """
-    table = warehouse.open(model.table)
-    snapshots = backfill_columns(snapshots, model.source.schema)
-    through, consumed = table.progress.get("through"), table.progress.get("snapshots", 0)
-    is_new = F.lit(True) if through is None else F.col(EXTRACTED) > instant_at(through)
-    found = snapshots.agg(
-        F.count("*").alias("total"),
-        F.count_if(is_new).alias("new"),
-        F.count(model.rejection()).alias("rejected"),
-        F.unix_micros(F.max(EXTRACTED)).alias("through"),
-    ).first()
-    landed_late = found.total - found.new > consumed
+    spark, table = warehouse.spark, warehouse.open(model.table)
+    snapshots = conform(backfill_columns(snapshots, model.source.schema), model.source.schema)
+    bucket = bucket_of(spark, model.key())
+    if_new = F.when(Arrivals.is_new(table), bucket)
+    arrivals = Arrivals.of(snapshots, table, F.collect_set(if_new), F.count(model.rejection()))
+    new_buckets, n_rejected = arrivals.extra
 
     def merge() -> None:
-        if found.new or landed_late:
-            offered = model.rows(snapshots if landed_late else snapshots.where(is_new))
-            merged = upsert(table.read(), offered, ["id"])
-            table.replace(merged, through=found.through, snapshots=found.total)
-        table.create()
-
-    set_aside = partial(_set_aside, snapshots, found.rejected, model, warehouse)
-    run_concurrently(warehouse.spark, [merge, set_aside] if model.integers else [merge])
+        if not arrivals.any:
+            table.create()
+            return
+        receipts, loads = warehouse.open(model.receipts), table.progress.get("loads", 0)
+        digest = F.xxhash64(F.to_json(F.struct(*model.source.columns)))
+        signed = snapshots.withColumn("digest", digest)
+        offered, buckets = signed.where(Arrivals.is_new(table)), new_buckets
+        if arrivals.late:
+            # Receipts are written first, so those of a load that then died do not count.
+            consumed = receipts.read().where(F.col("load") <= loads)
+            offered = checkpoint(signed.join(consumed, [EXTRACTED, "digest"], "left_anti"))
+            (buckets,) = offered.agg(F.collect_set(bucket)).first()
+        receipts.append(offered.withColumn("load", F.lit(loads + 1)))
+        partitions = touched(spark, table.partitions, buckets)
+        merged = upsert(table.read(partitions), model.rows(offered), ["id"])
+        table.replace(merged, partitions, loads=loads + 1, **arrivals.progress)
+
+    set_aside = partial(_set_aside, snapshots, n_rejected, model, warehouse)
+    run_concurrently(spark, [merge, set_aside] if model.integers else [merge])
 
 
 def _set_aside(
@@ -83,7 +96,7 @@ def load_history(
         # load added them, and there is no winding back short of the beginning.
         pending = runs
     start = pending.started_at
-    partitions = partitions_to_revise(table, start)
+    partitions = current_partitions(table) + closed_since(table, start)
     known = table.read(partitions).where(F.col("effective_from") < instant_at(start))
     merged = _merge(known.where(~closed_before(start)), snapshots, model, runs, pending)
     table.replace(
@@ -94,10 +107,13 @@ def load_history(
     )
 
 
-def partitions_to_revise(history: Table, start: int) -> list[str]:
-    """What snapshots from `start` on can change: the current versions, or if they are late, all."""
-    is_late = "through" in history.progress and start <= history.progress["through"]
-    return history.partitions if is_late else [CURRENT]
+def closed_since(history: Table, start: int) -> list[str]:
+    """The partitions of closed versions that snapshots from `start` on can change, if late."""
+    if start > history.progress.get("through", start - 1):
+        return []
+    first = f"{CLOSED}-{monday(utc_time(start).date())}"
+    closed = [partition for partition in history.partitions if partition.startswith(CLOSED)]
+    return [partition for partition in closed if partition >= first or partition == CLOSED]
 
 
 def closed_before(start: int) -> Column:

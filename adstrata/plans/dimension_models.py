@@ -6,18 +6,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampType
 
+from adstrata.functions.dates import utc_date, week_start
 from adstrata.functions.hashing import row_hash
 from adstrata.functions.json_text import scalar_member
 from adstrata.functions.parsing import is_unreadable, read_integer
+from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import declare, names
 from adstrata.operators.snapshots import latest_per_key
+from adstrata.plans.buckets import BY_BUCKET, bucket_of
 from adstrata.sources import raw
 from adstrata.sources.raw import EntityTable
-from adstrata.sources.tables import Partitioning, TableSpec
+from adstrata.sources.tables import Partitioning, Table, TableSpec
 
 VALIDITY = {
     "effective_from": TimestampType(),
@@ -25,9 +28,22 @@ VALIDITY = {
     "is_current": BooleanType(),
 }
 
-# Closed versions do not change, so a load rewrites only the current ones.
-CURRENT = "current"
-BY_STATE = Partitioning("state", lambda: F.when(F.col("is_current"), CURRENT).otherwise("closed"))
+CURRENT, CLOSED = "current", "closed"
+
+
+def _state(spark: SparkSession) -> Column:
+    """Current versions lie by bucket, and closed ones by the week in which they ended."""
+    current = F.concat_ws("-", F.lit(CURRENT), bucket_of(spark))
+    closed = F.concat_ws("-", F.lit(CLOSED), week_start(utc_date("effective_to")).cast("string"))
+    return F.when(F.col("is_current"), current).otherwise(closed)
+
+
+BY_STATE = Partitioning("state", _state)
+
+
+def current_partitions(history: Table) -> list[str]:
+    """The partitions of a history that hold its current versions."""
+    return [partition for partition in history.partitions if partition.startswith(CURRENT)]
 
 
 def creative_id() -> Column:
@@ -55,7 +71,14 @@ class DimensionModel:
     def table(self) -> TableSpec:
         integers = {self.renamed.get(name, name): LongType() for name in self.integers}
         types = {**integers, "snapshot": self.source.schema}
-        return TableSpec(self.name, declare((*self.columns, "snapshot"), types, required=["id"]))
+        schema = declare((*self.columns, "snapshot"), types, required=["id"])
+        return TableSpec(self.name, schema, BY_BUCKET)
+
+    @property
+    def receipts(self) -> TableSpec:
+        """The side table with the time and `digest` of each snapshot, and the `load` it was in."""
+        types = {EXTRACTED: TimestampType(), "digest": LongType(), "load": LongType()}
+        return TableSpec(f"{self.name}_receipts", declare(types, types))
 
     def rejection(self) -> Column:
         """Why a snapshot cannot be loaded, or null."""

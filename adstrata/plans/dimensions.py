@@ -4,37 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adstrata.operators.runs import EXTRACTED
+from adstrata.operators.schema import union_all
 from adstrata.operators.versions import open_on_change
-from adstrata.plans.dimension_models import CURRENT, ENTITY_MODELS, DimensionModel, HistoryModel
-from adstrata.sources.raw import IMAGES, EntityTable
-from adstrata.sources.reading import is_catalog, read_raw
+from adstrata.plans.dimension_models import ENTITY_MODELS, DimensionModel, HistoryModel
+from adstrata.sources.raw import EntityTable
+from adstrata.sources.reading import MissingTableError, find_raw, is_catalog
 from adstrata.sources.snapshots import offers
-from adstrata.sources.tables import Table, Warehouse
+from adstrata.sources.tables import TableSpec, Warehouse
 
 
-def _stored(spark: SparkSession, source: str, model: DimensionModel | HistoryModel) -> Table | None:
+def _stored(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame | None:
     if is_catalog(source):
         return None
-    table = Warehouse(spark, source).open(model.table)
-    return table if table.exists else None
+    table = Warehouse(spark, source).open(spec)
+    return table.read() if table.exists else None
+
+
+def read_timeline(
+    spark: SparkSession, source: str, model: HistoryModel, *columns: str
+) -> DataFrame:
+    """States by `effective_from` that show every change: stored versions, else raw offers.
+
+    Name the tracked `columns` if only some are wanted.
+    """
+    if (versions := _stored(spark, source, model.table)) is not None:
+        return versions
+    if (snapshots := find_raw(spark, source, model.source)) is None:
+        raise MissingTableError(source, model.source.name, model.name)
+    return offers(snapshots, columns=columns or None)
 
 
 def read_history(spark: SparkSession, source: str, model: HistoryModel) -> DataFrame:
     """Every version of each entity: stored ones if `source` has them, else from its raw table."""
-    if stored := _stored(spark, source, model):
-        return stored.read()
-    return model.rows(open_on_change(offers(read_raw(spark, source, model.source)), model.tracked))
+    timeline = read_timeline(spark, source, model)
+    is_stored = "is_current" in timeline.columns
+    return timeline if is_stored else model.rows(open_on_change(timeline, model.tracked))
+
+
+def find_snapshots(spark: SparkSession, source: str, table: EntityTable) -> DataFrame | None:
+    """Snapshots that include the newest under each of the table's rankings, or None.
+
+    A warehouse keeps exactly those beside its dimensions, which cannot stand in for them: they
+    reject some snapshots, merge ids that differ as text, and ignore changes to untracked columns.
+    """
+    found = _stored(spark, source, table.newest)
+    found = find_raw(spark, source, table) if found is None else found
+    return dimension_snapshots(spark, source, table) if found is None else found
 
 
 def read_snapshots(spark: SparkSession, source: str, table: EntityTable) -> DataFrame:
-    """Snapshots that include each entity's newest: those that `source` has merged, else all."""
-    model = ENTITY_MODELS[table.name]
-    stored = _stored(spark, source, model)
+    """Like `find_snapshots`, but raise `MissingTableError` if there are none."""
+    if (found := find_snapshots(spark, source, table)) is None:
+        raise MissingTableError(source, table.name, table.newest.name)
+    return found
+
+
+def dimension_snapshots(spark: SparkSession, source: str, table: EntityTable) -> DataFrame | None:
+    """What a dimension that was taken over from elsewhere knows, its rejected rows included."""
+    model = ENTITY_MODELS.get(table.name)
+    stored = _stored(spark, source, model.table) if isinstance(model, DimensionModel) else None
     if stored is None:
-        return read_raw(spark, source, table)
-    if isinstance(model, DimensionModel):
-        return model.snapshots(stored.read())
-    # The most recently updated image need not be the one that was fetched last.
-    versions = stored.read(None if table == IMAGES else [CURRENT])
-    return versions.withColumnRenamed("effective_from", EXTRACTED).select(table.schema.names)
+        return None
+    rejected = Warehouse(spark, source).open(table.rejects).read().drop("reason")
+    return union_all([model.snapshots(stored), rejected])

@@ -3,6 +3,8 @@
 Each table's commit lists the runs that it holds. A load takes the runs that a table lacks, however
 many, and rewrites only the weeks that they cover. So repeating a load changes nothing, a load that
 died is simply started again, and a run that was still landing is loaded anew once it has grown.
+Runs that came after a grown one are not loaded again. Where they overlap it, their accounts and
+dates are read, so that they still replace its rows.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.dates import week_start
-from adstrata.operators.parallelism import spread
 from adstrata.operators.restatement import Scopes
 from adstrata.operators.runs import RunCalendar
 from adstrata.operators.schema import union_all
@@ -29,11 +30,21 @@ from adstrata.sources.tables import OPEN_FILES, Table, Warehouse
 
 
 class _Load(NamedTuple):
-    """A table and the runs that it lacks."""
+    """A table, the `runs` that it lacks, and those `pending`: the first of them and all later."""
 
     model: FactModel
     table: Table
     runs: RunCalendar
+    pending: RunCalendar
+
+    @property
+    def involved(self) -> RunCalendar:
+        """The runs that it lacks, and the loaded ones that may replace some of their rows."""
+        lacked = {run.run_id for run in self.runs}
+        return self.pending.where(
+            lambda run: run.run_id in lacked
+            or any(other.run_id < run.run_id and other.overlaps(run) for other in self.runs)
+        )
 
     @property
     def weeks(self) -> set[date]:
@@ -45,7 +56,9 @@ class _Load(NamedTuple):
 def _loads(runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse) -> list[_Load]:
     def load(model: FactModel) -> _Load:
         table = warehouse.open(model.table)
-        return _Load(model, table, Ledger(table).pending(runs.of_feeds(model.feed)))
+        ledger = Ledger(table)
+        pending = ledger.pending(runs.of_feeds(model.feed))
+        return _Load(model, table, ledger.changed(pending, "run_id" in model.columns), pending)
 
     return [load(each) for model in models for each in (model, *model.side_models)]
 
@@ -53,10 +66,11 @@ def _loads(runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse)
 def pending_runs(
     runs: RunCalendar, models: Sequence[FactModel], warehouse: Warehouse
 ) -> RunCalendar:
-    """The runs that `load_facts` would have to read, because some table lacks them."""
+    """The runs that `load_facts` may have to read: from the first that some table lacks."""
     runs = runs.of_feeds(*(model.feed for model in models))
     unchecked = Ledger(warehouse.open(models[0].source.rejects)).pending(runs)
-    return RunCalendar(chain(unchecked, *(load.runs for load in _loads(runs, models, warehouse))))
+    loads = _loads(runs, models, warehouse)
+    return RunCalendar(chain(unchecked, *(load.pending for load in loads)))
 
 
 def load_facts(
@@ -85,7 +99,7 @@ def _load_tables(insights: Insights, loads: Sequence[_Load], now: datetime) -> N
     """
     if not loads:
         return
-    pending = insights.only(RunCalendar(run for load in loads for run in load.runs))
+    pending = insights.only(RunCalendar(run for load in loads for run in load.involved))
     scopes = pending.scopes({week for load in loads for week in load.weeks}, reused=len(loads) > 1)
     standing = _arranged(pending.standing(scopes), pending.runs, scopes)
     contents = {each: each.rows(standing, now) for each in {load.model.content for load in loads}}
@@ -99,23 +113,21 @@ def _arranged(rows: DataFrame, runs: RunCalendar, scopes: Scopes | None) -> Data
     As scanned, a task's rows cover few weeks. Any shuffle mixes them, so in a load of many weeks
     they are then regrouped, or every task would write a small file for each week.
     """
-    if len(runs.weeks) <= OPEN_FILES:
-        return spread(rows, runs.valid_rows, jobs=len(runs.feeds))
-    if scopes and scopes.need_shuffle:
+    if len(runs.weeks) > OPEN_FILES and scopes and scopes.need_shuffle:
         return rows.withColumn("week", week_start("date")).hint("rebalance", "week")
-    return spread(rows, runs.valid_rows, week_start("date"), jobs=len(runs.feeds))
+    return rows
 
 
 def _restate(load: _Load, content: DataFrame, scopes: Scopes | None) -> None:
     """Swap the weeks in range for their surviving rows plus the new ones, in one commit."""
-    model, table, runs = load
+    model, table, runs, pending = load
     weeks, period = {week.isoformat() for week in load.weeks}, runs.period()
     rows = model.rows(content.where(period))
     if weeks:
         keys = {"feed": F.lit(model.feed), "account_key": F.col("account_id").cast("string")}
         of_other_runs = table.read(weeks).withColumns(keys).where(~period)
         rows = scopes.survivors(of_other_runs).drop(*keys).unionByName(rows)
-    table.replace(rows, weeks, runs=Ledger(table).after(runs))
+    table.replace(rows, weeks, runs=Ledger(table).after(pending))
 
 
 def _set_aside(insights: Insights, warehouse: Warehouse) -> None:

@@ -47,7 +47,7 @@ UNSYNCED_FEED = "dma"
 
 # A run reaches back some days, so with weekly folders a load rewrites little more than it replaces.
 # Monthly rows are dated the first, and so get a folder per month.
-BY_WEEK = Partitioning("week", lambda: week_start("date"))
+BY_WEEK = Partitioning("week", lambda _: week_start("date"))
 
 
 class Shape(Enum):
@@ -101,6 +101,18 @@ class FactModel:
     def has_integer_account(self) -> bool:
         return self.feed not in self.source.text_account_feeds
 
+    @property
+    def kind(self) -> str:
+        """`base`, or the list column that the table flattens."""
+        return self.content.list_column or "base"
+
+    @property
+    def amount(self) -> str:
+        """The column with a row's main figure."""
+        if self.content.shape is Shape.PAIRS:
+            return PAIR_FIGURES[self.kind][0]
+        return "spend" if self.content.shape is Shape.BASE else "value"
+
     @property
     def table(self) -> TableSpec:
         """Stored rows also keep `_time_extracted`, so that a run that grew can be loaded anew."""
@@ -130,7 +142,8 @@ def _child(base: FactModel, content: Content, columns: tuple[str, ...]) -> FactM
     return replace(base, name=name, content=content, columns=columns)
 
 
-def _lists(source: InsightTable) -> list[str]:
+def list_columns(source: InsightTable) -> list[str]:
+    """The columns of a raw table that hold lists of actions or conversions."""
     return [column for column in LIST_COLUMNS if column in source.columns]
 
 
@@ -138,7 +151,8 @@ def _unsegmented(name: str, source: InsightTable, entity: str, figures: str) ->
     keys, grain = (entity, "date", "row_hash", "account_id"), (entity, "date", "account_id")
     columns = (*keys, *names(figures), "run_id", "loaded_at")
     base = FactModel(name, source, "", Content(Shape.BASE, grain), columns, (entity, "date"))
-    actions = [Content(Shape.ACTIONS, (*grain, "action_type"), each) for each in _lists(source)]
+    lists = list_columns(source)
+    actions = [Content(Shape.ACTIONS, (*grain, "action_type"), each) for each in lists]
     return [base, *(_child(base, content, (*keys, *ACTION_COLUMNS)) for content in actions)]
 
 
@@ -165,7 +179,7 @@ def _breakdown(name: str, source: InsightTable, feed: str) -> list[FactModel]:
             columns = (*keys, *ACTION_COLUMNS, *labels)
         return _child(base, content, columns)
 
-    return [base, *map(child, _lists(source))]
+    return [base, *map(child, list_columns(source))]
 
 
 def _account_platform(period: str) -> list[FactModel]:
@@ -173,14 +187,15 @@ def _account_platform(period: str) -> list[FactModel]:
     grain = names("account_id date publisher_platform")
     base = FactModel(
         f"{period}_publisher_platform_account_report",
-        raw.INSIGHTS_ACCOUNT,
+        raw.ACCOUNT_DELIVERY,
         period,
         Content(Shape.BASE, grain),
         columns=(*keys, *names("impressions reach spend clicks frequency publisher_platform")),
         required=grain,
     )
     actions = Content(Shape.ACTIONS, (*grain, "action_type"), "actions")
-    return [base, _child(base, actions, (*keys, "publisher_platform", *ACTION_COLUMNS))]
+    child = _child(base, actions, (*keys, "publisher_platform", *ACTION_COLUMNS))
+    return [base, replace(child, source=raw.INSIGHTS_ACCOUNT)]
 
 
 _FAMILIES = (
@@ -206,8 +221,8 @@ AD_REPORT = FACT_MODELS["ad_report"]
 
 
 def models_of(source: InsightTable) -> list[FactModel]:
-    """The fact tables that are loaded from a raw table."""
-    return [model for model in FACT_MODELS.values() if model.source == source]
+    """The fact tables that are loaded from a raw table, by whichever variant of its rules."""
+    return [model for model in FACT_MODELS.values() if model.source.name == source.name]
 
 
 def siblings(source: InsightTable, shape: Shape, list_column: str | None = None) -> list[FactModel]:

@@ -7,6 +7,7 @@ Both ways give the standing rows of an insight table. Where it has feeds they co
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property, reduce
 from operator import or_
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstrata import defaults
-from adstrata.functions.dates import utc_time
+from adstrata.functions.dates import instant_at, utc_time
 from adstrata.functions.json_text import may_mention
 from adstrata.functions.metrics import sums
 from adstrata.functions.parsing import read_integer
@@ -26,15 +27,16 @@ from adstrata.operators.flatten import (
     explode_actions,
     explode_pairs,
     stack_lists,
+    stack_rows_and_actions,
     with_event_totals,
 )
-from adstrata.operators.parallelism import spread
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import union_all
-from adstrata.plans.fact_models import PAIR_FIGURES, FactModel, Shape, siblings
+from adstrata.plans.fact_models import ACTION_COLUMNS, PAIR_FIGURES, FactModel, Shape, siblings
+from adstrata.plans.ledger import Ledger
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import InsightTable, segment_column
-from adstrata.sources.reading import is_catalog
+from adstrata.sources.reading import MissingTableError, is_catalog
 from adstrata.sources.tables import Warehouse
 
 DELIVERY = ("spend", "clicks", "impressions")
@@ -65,42 +67,75 @@ class Facts(Protocol):
         `measure` says which array an element is from.
         """
 
+    def with_elements(self, keys: Sequence[str], *columns: str) -> DataFrame:
+        """The `keys` and `spend` of `base`, with a null `measure`, and the keys of `elements`.
+
+        One aggregation over both then counts spend once, and the facts are worked out once.
+        """
+
+    def of_newest_run(self) -> DataFrame:
+        """The rows of `base` that the newest run of their feed brought."""
+
+    def among(self, keys: DataFrame) -> Facts:
+        """The facts that match a row of `keys` in all its columns."""
+
     def pairs(self) -> DataFrame:
         """One row per `type:figure` pair, with a `conversion_count` or a `conversion_value`."""
 
+    def addends(
+        self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
+    ) -> DataFrame:
+        """Narrow rows of `keys`, figures and events, in which every amount occurs once."""
+
     def totals(
         self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
     ) -> DataFrame:
         """Sum figures and events by `keys` in one shuffle. A sum of nothing is null."""
+        return self.addends(keys, figures, events).groupBy(*keys).agg(*sums(*figures, *events))
 
     def freshness(self) -> Freshness:
         """The freshness of all the facts."""
 
 
-class ExtractFacts:
+@dataclass(frozen=True)
+class ExtractFacts(Facts):
     """Facts worked out from the raw table, as if it had been loaded `now`."""
 
-    def __init__(self, insights: Insights, since: date | None = None, now: datetime = defaults.NOW):
-        self._insights = insights.reaching(since) if since else insights
-        self._since, self._now = since, now
+    insights: Insights
+    since: date | None = None
+    now: datetime = defaults.NOW
+    keys: DataFrame | None = None
 
     @cached_property
     def _standing(self) -> DataFrame:
-        return filter_since(self._insights.standing(), self._since)
+        insights = self.insights.reaching(self.since) if self.since else self.insights
+        return _restricted(insights.standing(), self.since, self.keys)
+
+    def _texts(self, columns: Sequence[str], shape: Shape) -> dict[str, Column]:
+        """The text of list columns, in the feeds where it has the given shape."""
+        return {name: F.when(self._has_shape(name, shape), F.col(name)) for name in columns}
 
-    def _to_parse(self) -> DataFrame:
-        return spread(self._standing, self._insights.runs.valid_rows)
+    def _has_shape(self, column: str, shape: Shape) -> Column:
+        return F.col("feed").isin([m.feed for m in siblings(self.insights.table, shape, column)])
 
     def _lists(self, columns: Sequence[str], shape: Shape) -> DataFrame:
-        """The text of list columns, in the feeds where it has the given shape."""
-        table, feed = self._insights.table, F.col("feed")
-        fits = {name: feed.isin([m.feed for m in siblings(table, shape, name)]) for name in columns}
-        rows = self._to_parse().where(reduce(or_, fits.values()))
-        return stack_lists(rows, {name: F.when(fits[name], F.col(name)) for name in columns})
+        rows = self._standing.where(reduce(or_, (self._has_shape(name, shape) for name in columns)))
+        return stack_lists(rows, self._texts(columns, shape))
 
     def base(self) -> DataFrame:
         return self._standing
 
+    def with_elements(self, keys: Sequence[str], *columns: str) -> DataFrame:
+        rows = stack_rows_and_actions(self._standing, self._texts(columns, Shape.ACTIONS))
+        spend = F.when(F.isnull("measure"), F.col("spend")).alias("spend")
+        return rows.select(*keys, spend, "measure", *ACTION_COLUMNS)
+
+    def of_newest_run(self) -> DataFrame:
+        return replace(self, insights=self.insights.only(self.insights.runs.newest())).base()
+
+    def among(self, keys: DataFrame) -> Facts:
+        return replace(self, keys=keys)
+
     def elements(self, *columns: str, prefix: str = "") -> DataFrame:
         lists = self._lists(columns, Shape.ACTIONS)
         if prefix:
@@ -115,60 +150,75 @@ class ExtractFacts:
         lists = self._lists(list(PAIR_FIGURES), Shape.PAIRS)
         return explode_pairs(lists, "list").withColumns(figures)
 
-    def totals(
+    def addends(
         self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
     ) -> DataFrame:
-        rows = with_event_totals(self._to_parse(), events) if events else self.base()
-        return rows.groupBy(*keys).agg(*sums(*figures, *events))
+        return with_event_totals(self.base(), events).select(*keys, *figures, *events)
 
     def freshness(self) -> Freshness:
-        return Freshness(self._now, self._insights.last_date)
+        return Freshness(self.now, self.insights.last_date)
 
 
-class StoredFacts:
+@dataclass(frozen=True)
+class StoredFacts(Facts):
     """Facts as the warehouse has loaded them. Weeks before `since` are not read."""
 
-    def __init__(self, warehouse: Warehouse, table: InsightTable, since: date | None = None):
-        self._warehouse, self._table, self._since = warehouse, table, since
+    warehouse: Warehouse
+    table: InsightTable
+    since: date | None = None
+    keys: DataFrame | None = None
+    newest_run_only: bool = False
 
     @cached_property
     def feeds(self) -> set[str]:
         """The feeds whose base table the warehouse has."""
-        return {m.feed for m in siblings(self._table, Shape.BASE) if self._warehouse.has(m.name)}
+        return {m.feed for m in siblings(self.table, Shape.BASE) if self.warehouse.has(m.name)}
 
     def stacked(self, shape: Shape, list_column: str | None = None) -> DataFrame:
         """The tables of all feeds as one. If some keep the account as text, it is text in all."""
-        return union_all(map(self._with_feed, siblings(self._table, shape, list_column)))
+        return union_all(map(self._with_feed, siblings(self.table, shape, list_column)))
 
     def _with_feed(self, model: FactModel) -> DataFrame:
-        table = self._warehouse.open(model.table)
-        rows = table.read(table.weeks_since(self._since or date.min))
-        rows = filter_since(rows, self._since).drop(EXTRACTED)
+        table = self.warehouse.open(model.table)
+        rows = table.read(table.weeks_since(self.since or date.min))
+        if self.newest_run_only:
+            rows = rows.where(F.col(EXTRACTED) >= instant_at(Ledger(table).newest_start))
+        rows = _restricted(rows, self.since, self.keys).drop(EXTRACTED)
         if not model.feed:
             return rows
-        if self._table.text_account_feeds:
+        if model.source.text_account_feeds:
             rows = rows.withColumn("account_id", F.col("account_id").cast("string"))
         rows = rows.withColumnRenamed(segment_column(model.feed), "segment")
         return rows.select(F.lit(model.feed).alias("feed"), "*")
 
     def _flattened(self, shape: Shape, list_column: str) -> DataFrame:
         """A table that is missing beside its base table must not pass for one without events."""
-        for model in siblings(self._table, shape, list_column):
-            if model.feed in self.feeds and not self._warehouse.has(model.name):
-                raise FileNotFoundError(f"{self._warehouse.path} has not loaded {model.name}")
-        return self.stacked(shape, list_column)
+        for model in siblings(self.table, shape, list_column):
+            if model.feed in self.feeds and not self.warehouse.has(model.name):
+                raise MissingTableError(self.warehouse.path, model.name)
+        return self.stacked(shape, list_column).withColumn("measure", F.lit(list_column))
 
     def base(self) -> DataFrame:
         return self.stacked(Shape.BASE)
 
+    def with_elements(self, keys: Sequence[str], *columns: str) -> DataFrame:
+        elements = self.elements(*columns).select(*keys, "measure", *ACTION_COLUMNS)
+        return union_all([self.base().select(*keys, "spend"), elements])
+
+    def of_newest_run(self) -> DataFrame:
+        return replace(self, newest_run_only=True).base()
+
+    def among(self, keys: DataFrame) -> Facts:
+        return replace(self, keys=keys)
+
     def elements(self, *columns: str, prefix: str = "") -> DataFrame:
-        parts = (self._flattened(Shape.ACTIONS, c).withColumn("measure", F.lit(c)) for c in columns)
+        parts = (self._flattened(Shape.ACTIONS, column) for column in columns)
         return _of_types(union_all(parts), prefix)
 
     def pairs(self) -> DataFrame:
         return union_all(self._flattened(Shape.PAIRS, column) for column in PAIR_FIGURES)
 
-    def totals(
+    def addends(
         self, keys: Sequence[str], figures: Sequence[str], events: Mapping[str, Event]
     ) -> DataFrame:
         parts = [self.base().select(*keys, *figures)]
@@ -178,12 +228,17 @@ class StoredFacts:
             pivoted = [F.when(action_type == t, F.col("value")).alias(n) for n, t in types.items()]
             wanted = self.elements(column).where(action_type.isin(list(types.values())))
             parts.append(wanted.select(*keys, *pivoted))
-        return union_all(parts).groupBy(*keys).agg(*sums(*figures, *events))
+        return union_all(parts)
 
     def freshness(self) -> Freshness:
         return Freshness.of(self.base())
 
 
+def _restricted(rows: DataFrame, since: date | None, keys: DataFrame | None) -> DataFrame:
+    rows = filter_since(rows, since)
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+
 def _of_types(elements: DataFrame, prefix: str) -> DataFrame:
     return elements.where(F.col("action_type").startswith(prefix)) if prefix else elements
 
@@ -205,3 +260,10 @@ def open_facts(
 def integer_account() -> Column:
     """A fact's `account_id` as an integer, whether its table keeps it as one or as text."""
     return read_integer(F.col("account_id").cast("string")).alias("account_id")
+
+
+def stored_account(table: InsightTable) -> Column:
+    """A fact's `account_id` as text in the spelling of its stored table, wherever it was read."""
+    keeps_text = table.feed.isin(list(table.text_account_feeds))
+    as_sent = F.when(keeps_text, F.col("account_id").cast("string"))
+    return as_sent.otherwise(integer_account().cast("string")).alias("account_id")

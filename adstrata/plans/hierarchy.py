@@ -18,27 +18,22 @@ from pyspark.sql import functions as F
 from adstrata.functions.dates import utc_date
 from adstrata.functions.json_text import first_entry_string
 from adstrata.functions.parsing import read_time
-from adstrata.functions.text import category, piece, url_parameter
+from adstrata.functions.text import category, url_parameter
 from adstrata.operators.joins import lookup
 from adstrata.operators.runs import EXTRACTED
-from adstrata.operators.schema import names
+from adstrata.operators.schema import failing_rows, names, no_rows
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.plans.dimension_models import creative_id
-from adstrata.plans.dimensions import read_snapshots
+from adstrata.plans.dimensions import find_snapshots
 from adstrata.sources import raw
-from adstrata.sources.raw import EntityTable
-from adstrata.sources.reading import read_raw
+from adstrata.sources.raw import EntityTable, image_hash
+from adstrata.sources.reading import MissingTableError, read_raw
 
 CAMPAIGN_DELIMITER = "|"
 AD_SET_DELIMITER = "_"
 NAME_POSITIONS = 5
 
 
-def image_hash() -> Column:
-    """The hash in an image snapshot's id, which is `<account_id>:<hash>`."""
-    return piece("id", ":", 2)
-
-
 def name_categories(
     campaign_delimiter: str = CAMPAIGN_DELIMITER, ad_set_delimiter: str = AD_SET_DELIMITER
 ) -> dict[str, Column]:
@@ -51,16 +46,22 @@ def name_categories(
 
 
 class Hierarchy:
-    """Entities as the dimension tables of `source` have them, or else its newest raw snapshots.
+    """Entities by their newest snapshots, from a warehouse or from the raw tables.
 
-    Every frame has one row per key.
+    Every frame has one row per key. A job that uses a level which `source` lacks fails and names
+    the table, unless levels are `optional`, as after a refresh that has skipped absent sources.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
-        self._spark, self._source = spark, source
+    def __init__(self, spark: SparkSession, source: str, optional: bool = False):
+        self._spark, self._source, self._optional = spark, source, optional
 
     def _snapshots(self, table: EntityTable) -> DataFrame:
-        return read_snapshots(self._spark, self._source, table)
+        if (found := find_snapshots(self._spark, self._source, table)) is not None:
+            return found
+        if self._optional:
+            return no_rows(self._spark, table.schema)
+        missing = MissingTableError(self._source, table.name, table.newest.name)
+        return failing_rows(self._spark, table.schema, str(missing))
 
     def _order(self, table: EntityTable) -> Sequence[str]:
         return table.newest_by
@@ -115,7 +116,7 @@ class Hierarchy:
         """The most recently updated image of each hash, whatever its account."""
         snapshots = self._snapshots(raw.IMAGES).withColumn("image_hash", image_hash())
         wanted = names("id permalink_url url_128")
-        images = latest_per_key(snapshots, ["image_hash"], ["updated_time", EXTRACTED], wanted)
+        images = latest_per_key(snapshots, ["image_hash"], raw.IMAGES.alias.order, wanted)
         return images.selectExpr(
             "image_hash",
             "id AS image_id",
@@ -156,6 +157,10 @@ class Hierarchy:
         """Add the named columns of each row's ad, by `ad_id`. An unknown ad keeps its row."""
         return lookup(rows, self.ads.select("ad_id", *columns), "ad_id")
 
+    def attach_to_totals(self, per_ad: DataFrame, *columns: str) -> DataFrame:
+        """`attach` for rows just grouped by ad: no key is hot, and neither side moves again."""
+        return per_ad.join(self.ads.select("ad_id", *columns), "ad_id", "left")
+
 
 class PastHierarchy(Hierarchy):
     """Entities as they were known at an instant: by the last snapshot fetched until then."""

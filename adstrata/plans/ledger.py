@@ -1,12 +1,16 @@
-"""Which extraction runs a stored table holds, and which it has yet to load."""
+"""Which runs or snapshots a stored table holds, and which it has yet to load."""
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from itertools import dropwhile
 from typing import NamedTuple
 
-from adstrata.functions.dates import utc_time
-from adstrata.operators.runs import Run, RunCalendar
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adstrata.functions.dates import instant_at, utc_time
+from adstrata.operators.runs import EXTRACTED, Run, RunCalendar
 from adstrata.sources.tables import Table
 
 
@@ -43,6 +47,11 @@ class Ledger:
     def __init__(self, table: Table):
         self._entries = [Entry(*entry) for entry in table.progress.get("runs", ())]
 
+    @property
+    def newest_start(self) -> int:
+        """When the last loaded run started, in a table with a single feed; 0 without any."""
+        return max((entry.started_at for entry in self._entries), default=0)
+
     def pending(self, runs: RunCalendar) -> RunCalendar:
         """Each feed's first new or grown run, and all after it.
 
@@ -55,6 +64,23 @@ class Ledger:
             for run in dropwhile(lambda run: Entry.of(run) in loaded, own)
         )
 
+    def changed(self, pending: RunCalendar, numbered: bool) -> RunCalendar:
+        """Those of the `pending` runs whose rows have to be written: the new and the grown.
+
+        In a table whose rows are `numbered` by run, so have all that follow a run which has
+        appeared among the loaded ones, or has joined two of them, as their numbers have shifted.
+        """
+        loaded, changed = set(self._entries), []
+        for feed, runs in pending.feeds.items():
+            starts = sorted(entry.started_at for entry in self._entries if entry.feed == feed)
+            shift = 0
+            for run in runs:
+                if Entry.of(run) not in loaded or (numbered and shift):
+                    changed.append(run)
+                parts = bisect_right(starts, run.ended_at) - bisect_left(starts, run.started_at)
+                shift += 1 - parts
+        return RunCalendar(changed)
+
     def precedes(self, pending: RunCalendar) -> bool:
         """Whether the pending runs simply come after all that are loaded."""
         return all(entry.precedes(pending) for entry in self._entries)
@@ -74,3 +100,29 @@ class Ledger:
             elif not any(map(entry.is_part_of, pending.feeds[entry.feed])):
                 raise LostRowsError(f"The source lacks rows fetched {utc_time(entry.started_at)}")
         return sorted(entries)
+
+
+class Arrivals(NamedTuple):
+    """What a source has gained since a table last recorded its `progress`.
+
+    Snapshots have landed `late` if there are more with a time that was consumed than there were.
+    """
+
+    any: bool
+    late: bool
+    progress: dict[str, int | None]
+    extra: list
+
+    @classmethod
+    def of(cls, snapshots: DataFrame, table: Table, *extra: Column) -> Arrivals:
+        """Count a whole source, and compute any `extra` aggregates in the same pass."""
+        counts = F.count("*"), F.count_if(cls.is_new(table)), F.unix_micros(F.max(EXTRACTED))
+        total, new, through, *values = snapshots.agg(*counts, *extra).first()
+        late = total - new > table.progress.get("snapshots", 0)
+        return cls(late or new > 0, late, {"through": through, "snapshots": total}, values)
+
+    @staticmethod
+    def is_new(table: Table) -> Column:
+        """Whether a snapshot was fetched after all that the table has consumed."""
+        through = table.progress.get("through")
+        return F.lit(True) if through is None else F.col(EXTRACTED) > instant_at(through)

@@ -35,7 +35,11 @@ def aggregate(rows: DataFrame, config: ReportConfig) -> DataFrame:
 
 
 def build_report(
-    spark: SparkSession, source: str, config: ReportConfig, now: datetime
+    spark: SparkSession,
+    source: str,
+    config: ReportConfig,
+    now: datetime,
+    hierarchy: Hierarchy | None = None,
 ) -> DataFrame:
     """Plan a report over a warehouse or raw tables, or raise `ReportConfigError`.
 
@@ -47,20 +51,25 @@ def build_report(
             return spark.range(0).select([_column(field, F.lit(None)) for field in config.fields])
         table, subject_rows = SUBJECTS[config.subject]
         facts = open_facts(spark, source, table, now=now)
-        return aggregate(subject_rows(facts, Hierarchy(spark, source), config, now), config)
+        hierarchy = hierarchy or Hierarchy(spark, source)
+        return aggregate(subject_rows(facts, hierarchy, config, now), config)
     except AnalysisException as error:
         reason, *_ = str(error).strip().splitlines()
         raise ReportConfigError(f"Report {config.name}: {reason}") from error
 
 
 def publish_report(
-    source: str, config: ReportConfig, reports: Warehouse, now: datetime
+    source: str,
+    config: ReportConfig,
+    reports: Warehouse,
+    now: datetime,
+    hierarchy: Hierarchy | None = None,
 ) -> DataFrame:
     """Replace the stored report and return it.
 
     The previous one stays as it is if the configuration does not resolve or fails on the data.
     """
-    rows = build_report(reports.spark, source, config, now)
+    rows = build_report(reports.spark, source, config, now, hierarchy)
     table = reports.open(TableSpec(config.name, rows.schema.toNullable()))
     if table.exists and "published_at" not in table.progress:
         raise ReportConfigError(f"Report {config.name}: a table of another kind has that name")

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.dates import wall_clock
-from adstrata.operators.joins import lookup
+from adstrata.functions.metrics import sums
+from adstrata.operators.filters import filter_accounts, filter_pattern
+from adstrata.operators.joins import broadcast_if_small
 from adstrata.plans.facts import DELIVERY, Facts, Freshness
 from adstrata.plans.hierarchy import Hierarchy, name_categories
 from adstrata.reports.config import ReportConfig
+from adstrata.session import checkpoint
 from adstrata.sources import raw
 
 
@@ -33,20 +36,35 @@ def _constants(config: ReportConfig, freshness: Freshness, *zeros: str) -> dict[
 def ad_days(facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datetime) -> DataFrame:
     """One row per date and ad, with the ad's chain, name categories, post, image and events.
 
-    Whatever depends only on the ad is worked out once per ad, before the join. An ad has one row
-    per day, so that join has no hot key, and a report by ad needs no further shuffle after it.
+    Whatever depends only on the ad is worked out once per ad. Filters on such fields reach the
+    facts before these are parsed or shuffled. Standing facts have about one row per ad and day, so
+    they are shuffled just once, by ad, which serves the sums, the join and a report by ad alike.
     """
-    days = facts.totals(["date", "ad_id"], DELIVERY, config.events)
+    constants = _constants(config, facts.freshness(), "frequency", "reach", "conversions")
     ads = hierarchy.ads_with_creatives.withColumns(
         {
             **name_categories(config.campaign_delimiter, config.ad_set_delimiter),
             "post_url": F.concat(F.lit(config.post_url_prefix), "post_id"),
         }
     )
-    constants = _constants(config, facts.freshness(), "frequency", "reach", "conversions")
+    rows = _of_wanted_ads(facts, ads, config).addends(["date", "ad_id"], DELIVERY, config.events)
+    days = rows.repartition("ad_id").groupBy("date", "ad_id").agg(*sums(*DELIVERY, *config.events))
     return days.withColumnRenamed("spend", "cost").join(ads, "ad_id", "left").withColumns(constants)
 
 
+def _of_wanted_ads(facts: Facts, ads: DataFrame, config: ReportConfig) -> Facts:
+    """Apply the filters that name a plain field of the ad, and so fail for an unknown ad."""
+    fields = set(ads.columns) - {"ad_id"}
+    rules = [rule for rule in config.regexp_filters if rule.dimension in fields]
+    if not (rules or config.account_ids):
+        return facts
+    wanted = filter_accounts(ads, config.account_ids)
+    for rule in rules:
+        wanted = filter_pattern(wanted, F.col(rule.dimension), rule.expression, rule.result)
+    ids = checkpoint(wanted.select("ad_id"))
+    return facts.among(broadcast_if_small(ids, ids.count()))
+
+
 def campaign_months(
     facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datetime
 ) -> DataFrame:
@@ -56,13 +74,13 @@ def campaign_months(
     the facts, but `account_name` is that of the campaign's account.
     """
     figures = [*DELIVERY, "reach", "frequency"]
-    rows = facts.totals(["date", "campaign_id", "account_id"], figures, {})
-    if config.events:
-        events = facts.totals(["date", "campaign_id"], [], config.events)
-        rows = lookup(rows, events, "date", "campaign_id")
+    rows = facts.totals(["date", "campaign_id", "account_id"], figures, config.events)
+    month = Window.partitionBy("campaign_id", "date")
+    events = {name: F.sum(name).over(month) for name in config.events}
+    rows = rows.repartition("campaign_id").withColumns(events).withColumnRenamed("spend", "cost")
     campaigns = hierarchy.campaigns.select("campaign_id", "campaign_name", "account_name")
-    named = lookup(rows.withColumnRenamed("spend", "cost"), campaigns, "campaign_id")
     freshness = facts.freshness()._replace(loaded_at=now)
+    named = rows.join(campaigns, "campaign_id", "left")
     return named.withColumns(_constants(config, freshness, "conversions"))
 
 

@@ -17,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Where each partition of a shuffled lookup table proves this small, wide facts need no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Action arrays compress more than tenfold, so even a small split is worth a core of its own.
+    "spark.sql.files.openCostInBytes": "512k",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, TimestampType
@@ -36,12 +38,24 @@ def update_calendar(stored: Table, keyed: DataFrame) -> RunCalendar:
     """Bring the stored runs up to a whole raw table, and return them.
 
     Only the rows fetched since the last update are read. If the runs then do not add up to the
-    table's size, which Parquet knows from its footers, rows have landed late and all are read.
+    table's size, which Parquet knows from its footers, rows have landed late.
     """
     known = RunCalendar.of_spans(stored.read())
     new_rows = keyed.where(F.col(EXTRACTED) > instant_at(known.ended_at)) if known else keyed
     if known and known.row_count + new_rows.count() != keyed.count():
-        stored.replace(merge_spans(summarize_slots(keyed)))
+        stored.replace(_mended(stored, known, keyed))
     elif not known or not new_rows.isEmpty():
         stored.replace(runs_with(stored, new_rows))
     return RunCalendar.of_spans(stored.read())
+
+
+def _mended(stored: Table, known: RunCalendar, keyed: DataFrame) -> DataFrame:
+    """Count rows by their time alone, and read the dates of only the runs that have changed."""
+    extent = attrgetter("feed", "started_at", "ended_at", "row_count")
+    before = set(map(extent, known))
+    counted = RunCalendar.of_rows(keyed.withColumn("date", F.lit(None).cast("date")))
+    same = counted.where(lambda run: extent(run) in before)
+    changed = counted.where(lambda run: extent(run) not in before)
+    kept = stored.read().withColumn(EXTRACTED, F.col("started_at")).where(same.period())
+    redone = merge_spans(summarize_slots(keyed.where(changed.period())))
+    return kept.drop(EXTRACTED).unionByName(redone)

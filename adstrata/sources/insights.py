@@ -25,23 +25,29 @@ FIGURE_READERS = {
 }
 
 
+def _account_key(table: InsightTable) -> Column:
+    as_text = F.when(table.feed.isin(list(table.text_account_feeds)), F.col("account_id"))
+    return as_text.otherwise(read_integer("account_id").cast("string"))
+
+
 def _missing_key(table: InsightTable) -> Column:
     """What a row lacks besides a date, or null."""
     if not table.keyed_by_account:
         return F.lit(None).cast("string")
-    no_account = read_integer("account_id").isNull()
-    no_platform = F.isnull("publisher_platform")
-    return F.when(no_account, "no integer account_id").when(no_platform, "no publisher_platform")
+    return (
+        F.when(F.isnull("account_id"), "no account_id")
+        .when(_account_key(table).isNull(), "no integer account_id")
+        .when(F.isnull("publisher_platform"), "no publisher_platform")
+    )
 
 
 def with_keys(raw: DataFrame, table: InsightTable) -> DataFrame:
     """Add `feed`, `date` (null if the row is not valid) and `account_key`, as accounts compare."""
-    account = F.when(table.feed.isin(list(table.text_account_feeds)), F.col("account_id"))
     return raw.withColumns(
         {
             "feed": table.feed,
             "date": F.when(_missing_key(table).isNull(), read_date("date_start")),
-            "account_key": account.otherwise(read_integer("account_id").cast("string")),
+            "account_key": _account_key(table),
         }
     )
 
@@ -62,7 +68,7 @@ class Insights:
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, table: InsightTable) -> Insights:
-        """Scan a raw table of `source`; an absent one has no runs."""
+        """Scan a raw table of `source`, or raise `MissingTableError`."""
         return cls.scan(read_raw(spark, source, table), table)
 
     def only(self, runs: RunCalendar) -> Insights:

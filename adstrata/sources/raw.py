@@ -1,15 +1,17 @@
-"""The twelve raw tables that the extractor lands."""
+"""The raw tables that the extractor lands."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType, TimestampType
 
 from adstrata.functions.dates import utc_date, week_start
+from adstrata.functions.text import piece
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import declare, names
 from adstrata.sources.tables import Partitioning, TableSpec
@@ -30,7 +32,7 @@ RAW_TYPES = {
 # The platform's names for the breakdowns that it does not call like their feed.
 SEGMENT_COLUMNS = {"device": "device_platform", "platform": "publisher_platform"}
 
-BY_EXTRACTION_WEEK = Partitioning("extraction_week", lambda: week_start(utc_date(EXTRACTED)))
+BY_EXTRACTION_WEEK = Partitioning("extraction_week", lambda _: week_start(utc_date(EXTRACTED)))
 
 
 def segment_column(feed: str) -> str:
@@ -65,10 +67,15 @@ class RawTable:
         """The table in which a stream keeps the rows that it has seen."""
         return self.table._replace(name=f"{self.name}_log")
 
+    @property
+    def label(self) -> str:
+        """What the side tables that depend on its rules of validity are named after."""
+        return self.name
+
     @property
     def rejects(self) -> TableSpec:
         """The side table for rows that cannot be loaded, each with the `reason`."""
-        return TableSpec(f"{self.name}_rejects", self.schema.add("reason", "string"), sparse=True)
+        return TableSpec(f"{self.label}_rejects", self.schema.add("reason", "string"), sparse=True)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -78,25 +85,58 @@ class InsightTable(RawTable):
     `feeds` are separate sources, which never affect each other. They land either stacked in one
     table or each in its own `feed_table`; a table without feeds counts as the single feed `""`.
     Accounts compare as integers, but in `text_account_feeds` as text. With `keyed_by_account`, a
-    row is only valid with an account and a publisher platform.
+    row is only valid with such an account and a publisher platform. Where fact tables read one raw
+    table by different rules, each further set of rules is a `variant` with its own side tables.
     """
 
     feed_table: str
     feeds: tuple[str, ...] = ("",)
     text_account_feeds: tuple[str, ...] = ()
     keyed_by_account: bool = False
+    variant: str = ""
+
+    @property
+    def label(self) -> str:
+        return f"{self.name}_{self.variant}" if self.variant else self.name
 
     @property
     def feed(self) -> Column:
         return F.col("feed") if "feed" in self.columns else F.lit("")
 
 
+class Ranking(NamedTuple):
+    """Of the snapshots with one `key`, the greatest by `order` counts."""
+
+    key: Callable[[], Column]
+    order: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class EntityTable(RawTable):
-    """Repeated snapshots of entities. The newest is the greatest by `newest_by`."""
+    """Repeated snapshots of entities, keyed by their required column.
+
+    The newest is the greatest by `newest_by`. Other tables may refer to them by an `alias`.
+    """
 
     required: tuple[str, ...] = ("id",)
     newest_by: tuple[str, ...] = (EXTRACTED,)
+    alias: Ranking | None = None
+
+    @property
+    def rankings(self) -> list[Ranking]:
+        """The ways in which a newest snapshot is looked up."""
+        own = Ranking(lambda: F.col(self.required[0]), self.newest_by)
+        return [own, self.alias] if self.alias else [own]
+
+    @property
+    def newest(self) -> TableSpec:
+        """The table in which a warehouse keeps the newest snapshots, exactly as they were sent."""
+        return TableSpec(f"{self.name}_newest", self.schema)
+
+
+def image_hash() -> Column:
+    """The hash in an image snapshot's id, which is `<account_id>:<hash>`."""
+    return piece("id", ":", 2)
 
 
 INSIGHTS_AD = InsightTable(
@@ -147,10 +187,16 @@ INSIGHTS_ACCOUNT = InsightTable(
     feeds=names("daily weekly monthly"),
     keyed_by_account=True,
 )
+# Unlike their actions, the daily delivery figures keep any account id, as text.
+ACCOUNT_DELIVERY = replace(INSIGHTS_ACCOUNT, text_account_feeds=("daily",), variant="delivery")
 
 _BY_UPDATE = ("updated_time", EXTRACTED)
 
-ACCOUNTS = EntityTable("adaccounts", names("id account_id created_time name tenant"))
+ACCOUNTS = EntityTable(
+    "adaccounts",
+    names("id account_id created_time name tenant"),
+    alias=Ranking(lambda: F.col("account_id"), (EXTRACTED,)),
+)
 CAMPAIGNS = EntityTable(
     "campaigns",
     names("id name account_id updated_time created_time start_time stop_time tenant"),
@@ -189,10 +235,19 @@ IMAGES = EntityTable(
         " name original_height original_width permalink_url status updated_time url url_128"
         " width run_id tenant"
     ),
+    alias=Ranking(image_hash, _BY_UPDATE),
 )
 CUSTOM_CONVERSIONS = EntityTable(
     "customconversions", names("id account_id name creation_time last_fired_time tenant")
 )
+ACCOUNT_SETTINGS = EntityTable(
+    "account_settings", names("account_id currency timezone_name"), required=("account_id",)
+)
+CAMPAIGN_BUDGETS = EntityTable(
+    "campaign_budgets",
+    names("campaign_id account_id daily_budget lifetime_budget start_time stop_time"),
+    required=("campaign_id",),
+)
 
 INSIGHT_TABLES = (
     INSIGHTS_AD,
@@ -202,4 +257,5 @@ INSIGHT_TABLES = (
     INSIGHTS_ACCOUNT,
 )
 ENTITY_TABLES = (ACCOUNTS, CAMPAIGNS, AD_SETS, ADS, CREATIVES, IMAGES, CUSTOM_CONVERSIONS)
-RAW_TABLES = {table.name: table for table in (*INSIGHT_TABLES, *ENTITY_TABLES)}
+SETTING_TABLES = (ACCOUNT_SETTINGS, CAMPAIGN_BUDGETS)
+RAW_TABLES = {table.name: table for table in (*INSIGHT_TABLES, *ENTITY_TABLES, *SETTING_TABLES)}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.operators.schema import backfill_columns, conform, declare, no_rows, union_all
+from adstrata.operators.schema import backfill_columns, conform, declare, union_all
 from adstrata.sources.files import Folder
 from adstrata.sources.raw import RAW_TYPES, InsightTable, RawTable, with_segment_named
 from adstrata.sources.tables import TableSpec, Warehouse
@@ -18,6 +18,13 @@ from adstrata.sources.tables import TableSpec, Warehouse
 CATALOG_PREFIX = "catalog:"
 
 
+class MissingTableError(FileNotFoundError):
+    """A question cannot be answered, because the source has none of the tables that could tell."""
+
+    def __init__(self, source: str, *tables: str):
+        super().__init__(f"{source} has no table {' or '.join(tables)}")
+
+
 def is_catalog(source: str) -> bool:
     """Whether `source` names a database in Spark's catalog rather than a folder."""
     return str(source).startswith(CATALOG_PREFIX)
@@ -38,16 +45,18 @@ def find_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame | N
     """
     rows = _find(spark, source, table.table)
     if rows is None and isinstance(table, InsightTable):
-        feeds = [_find_feed(spark, source, table, feed) for feed in table.feeds]
+        own_tables = {feed: table.feed_table.format(feed=feed) for feed in table.feeds}
+        feeds = [find_feed(spark, source, table, *landed) for landed in own_tables.items()]
         found = [feed for feed in feeds if feed is not None]
         return union_all(found) if found else None
     return rows
 
 
 def read_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame:
-    """Like `find_raw`, but an absent table has no rows."""
-    rows = find_raw(spark, source, table)
-    return no_rows(spark, table.schema) if rows is None else rows
+    """Like `find_raw`, but raise `MissingTableError`: an absent table is not an empty one."""
+    if (rows := find_raw(spark, source, table)) is None:
+        raise MissingTableError(source, table.name)
+    return rows
 
 
 def _find(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame | None:
@@ -67,12 +76,13 @@ def _find(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame | None
     return None
 
 
-def _find_feed(
-    spark: SparkSession, source: str, table: InsightTable, feed: str
+def find_feed(
+    spark: SparkSession, source: str, table: InsightTable, feed: str, landed_as: str
 ) -> DataFrame | None:
+    """Read a feed that has a table of its own in the schema of the stacked one, or return None."""
     columns = [name for name in table.schema.names if name != "feed"]
     schema = declare(with_segment_named(columns, feed), RAW_TYPES)
-    rows = _find(spark, source, TableSpec(table.feed_table.format(feed=feed), schema))
+    rows = _find(spark, source, TableSpec(landed_as, schema))
     if rows is None:
         return None
     return rows.toDF(*columns).withColumn("feed", F.lit(feed)).select(table.schema.names)

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adstrata.functions.dates import utc_date
 from adstrata.operators.runs import EXTRACTED, RunCalendar
+from adstrata.operators.schema import union_all
 from adstrata.operators.snapshots import latest_per_key
+from adstrata.operators.versions import open_on_change
+from adstrata.sources.raw import EntityTable
 
 # Image snapshots bring a `run_id` of their own, the extractor's job number. Offers hold it here.
 EXTRACTOR_JOB = "extractor_job"
@@ -34,3 +38,23 @@ def offers(
     tagged = runs.tag(_as_feed(snapshots.withColumnRenamed("run_id", EXTRACTOR_JOB)))
     last = latest_per_key(tagged.drop("feed", "date"), ["id", "run_id"], [EXTRACTED], columns)
     return last.withColumnRenamed(EXTRACTED, "effective_from")
+
+
+def newest_snapshots(snapshots: DataFrame, table: EntityTable) -> DataFrame:
+    """The snapshots that come first under any of the table's rankings."""
+    columns = table.schema.names
+    return union_all(
+        latest_per_key(snapshots.select(*columns, key().alias("_key")), ["_key"], order)
+        for key, order in table.rankings
+    ).select(*columns)
+
+
+def daily_versions(snapshots: DataFrame, key: str, attribute: str) -> DataFrame:
+    """The history of one attribute as it stood at the end of each UTC day, with `key` as `id`.
+
+    Only the days on which it changed remain, however many snapshots there are.
+    """
+    dated = snapshots.withColumn("effective_from", utc_date(EXTRACTED))
+    days = latest_per_key(dated, [key, "effective_from"], [EXTRACTED], [attribute])
+    timeline = days.select(F.col(key).alias("id"), "effective_from", attribute)
+    return open_on_change(timeline, [attribute])

@@ -1,12 +1,5 @@
 -- Every row of the five insight tables, with its run and with its text read.
-WITH stacked AS (
-    SELECT 'insights_ad' AS source, '' AS feed, * FROM insights_ad
-    UNION ALL BY NAME SELECT 'insights_campaign' AS source, '' AS feed, * FROM insights_campaign
-    UNION ALL BY NAME SELECT 'insights_account' AS source, * FROM insights_account
-    UNION ALL BY NAME SELECT 'insights_breakdown' AS source, * FROM insights_breakdown
-    UNION ALL BY NAME
-    SELECT 'insights_breakdown_monthly' AS source, * FROM insights_breakdown_monthly
-), typed AS (
+WITH typed AS (
     SELECT * EXCLUDE (clicks, impressions, reach, spend, frequency),
         clicks AS raw_clicks, impressions AS raw_impressions, spend AS raw_spend,
         try_cast(regexp_extract(COLUMNS('^(clicks|impressions|reach)$'), '^ *[+-]?\d+ *$')
@@ -19,7 +12,7 @@ WITH stacked AS (
         make_timestamp(epoch_us(_time_extracted)) AS fetched,
         epoch_us(_time_extracted) - lag(epoch_us(_time_extracted))
             OVER (PARTITION BY source, feed ORDER BY _time_extracted) AS pause
-    FROM stacked
+    FROM landed_rows
 )
 SELECT *,
     1 + count(*) FILTER (pause >= 121000000)

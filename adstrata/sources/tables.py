@@ -36,10 +36,10 @@ WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}
 
 
 class Partitioning(NamedTuple):
-    """How a table is split into folders: their label, and the expression for its value."""
+    """How a table is split into folders: their label, and its value in a session."""
 
     label: str
-    expression: Callable[[], Column]
+    expression: Callable[[SparkSession], Column]
 
 
 class TableSpec(NamedTuple):
@@ -176,7 +176,7 @@ class Table:
             return [load]
         prefer(rows.sparkSession, WRITE_SETTINGS)
         label, expression = self._spec.partitioning
-        rows.withColumn(label, expression()).write.partitionBy(label).parquet(path)
+        rows.withColumn(label, expression(self._spark)).write.partitionBy(label).parquet(path)
         return self._parts(load)
 
     def _commit(self, folders: list[str], progress: dict[str, Any]) -> None:

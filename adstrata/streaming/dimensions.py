@@ -1,8 +1,8 @@
 """Keep dimensions and histories as snapshots land.
 
 Stored tables are the only state, and merging a micro-batch twice changes nothing. Only the ids in
-a micro-batch are worked out anew; other rows are copied. The tables are those that the scheduled
-refresh writes, so reports and analyses read them as usual.
+a micro-batch are worked out anew, and only their buckets are rewritten. The tables are those that
+the scheduled refresh writes, so reports and analyses read them as usual.
 """
 
 from __future__ import annotations
@@ -19,27 +19,47 @@ from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import union_all
 from adstrata.operators.snapshots import latest_per_key
 from adstrata.operators.versions import versions_of_snapshots
-from adstrata.plans.dimension_load import closed_before, partitions_to_revise
-from adstrata.plans.dimension_models import DimensionModel, HistoryModel
+from adstrata.plans.buckets import bucket_of, touched
+from adstrata.plans.dimension_load import closed_before, closed_since
+from adstrata.plans.dimension_models import DimensionModel, HistoryModel, current_partitions
+from adstrata.plans.newest import add_newest
 from adstrata.session import run_concurrently
+from adstrata.sources.raw import EntityTable
 from adstrata.sources.tables import Warehouse
 from adstrata.streaming.landing import Landing, append_once
 
 
+def stream_settings(landing: Landing, table: EntityTable, warehouse: Warehouse) -> StreamingQuery:
+    """Keep the newest snapshots of a table that has no dimension, such as the budgets."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        add_newest(batch, table, warehouse)
+
+    return landing.start(landing.parquet(warehouse, table), on_batch, warehouse, table.newest.name)
+
+
 def stream_dimension(
     landing: Landing, model: DimensionModel, warehouse: Warehouse
 ) -> StreamingQuery:
     """Keep a dimension at each entity's newest snapshot, even if an older one arrives later."""
+    spark = warehouse.spark
+
+    def merge(batch: DataFrame) -> None:
+        table, keyed = warehouse.open(model.table), batch.withColumn("id", model.key())
+        (buckets,) = keyed.agg(F.collect_set(bucket_of(spark))).first()
+        partitions = touched(spark, table.partitions, buckets)
+        own, others = _split(table.read(partitions), keyed)
+        newest = model.rows(model.snapshots(own).unionByName(batch))
+        table.replace(others.unionByName(newest), partitions)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table, rejects = warehouse.open(model.table), warehouse.open(model.source.rejects)
-        touched, others = _split(table.read(), batch.withColumn("id", model.key()))
-        newest = model.rows(model.snapshots(touched).unionByName(batch))
+        rejects = warehouse.open(model.source.rejects)
         steps = [
-            partial(table.replace, others.unionByName(newest)),
+            partial(merge, batch),
             partial(append_once, rejects, model.rejected(batch), batch_id),
+            partial(add_newest, batch, model.source, warehouse),
         ]
-        run_concurrently(warehouse.spark, steps)
+        run_concurrently(spark, steps)
 
     return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, model.name)
 
@@ -52,27 +72,33 @@ def stream_history(landing: Landing, model: HistoryModel, warehouse: Warehouse)
     all snapshots are kept in a log, and the history is redone from the micro-batch's earliest on.
     When snapshots arrive in order, that touches only the current versions.
     """
+    spark = warehouse.spark
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         table, log = warehouse.open(model.table), warehouse.open(model.source.log)
         fetched = F.unix_micros(EXTRACTED)
-        start, end = batch.agg(F.min(fetched), F.max(fetched)).first()
+        extent = batch.agg(F.min(fetched), F.max(fetched), F.collect_set(bucket_of(spark)))
+        start, end, buckets = extent.first()
         if start is None:
             table.create()
             return
         append_once(log, batch, batch_id)
         logged = log.read(log.weeks_since(utc_time(start).date()))
-        partitions = partitions_to_revise(table, start)
+        partitions = touched(spark, current_partitions(table), buckets) + closed_since(table, start)
         history = table.read(partitions)
-        touched, others = _split(history.where(~closed_before(start)), batch)
+        own, others = _split(history.where(~closed_before(start)), batch)
         snapshots, _ = _split(logged.where(F.col(EXTRACTED) >= instant_at(start)), batch)
-        redone = _redo(touched, snapshots, model)
+        redone = _redo(own, snapshots, model)
         table.replace(
             union_all([history.where(closed_before(start)), others, redone]),
             partitions,
             through=max(end, table.progress.get("through", end)),
         )
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_newest = partial(add_newest, batch, model.source, warehouse)
+        run_concurrently(spark, [partial(merge, batch, batch_id), keep_newest])
+
     return landing.start(landing.parquet(warehouse, model.source), on_batch, warehouse, model.name)
 
 

@@ -2,8 +2,8 @@
 
 A micro-batch is not a run. A run may span several, and a late row may widen an old run or join two
 into one, which brings back rows that had been replaced. So the stream keeps every landed row in a
-log and the runs in a small table, and lets the batch loader redo the tables from the first run that
-changed. Usually that is the newest, and only its weeks are rewritten.
+log and the runs in a small table, and lets the batch loader redo the runs that changed. Only their
+weeks are rewritten.
 """
 
 from __future__ import annotations
@@ -31,20 +31,20 @@ def stream_facts(
     landing: Landing, models: Sequence[FactModel], warehouse: Warehouse
 ) -> StreamingQuery:
     """Keep fact tables, all of one raw table, in step with its landing folder."""
-    table, *others = {model.source for model in models}
-    if others:
+    table, *variants = dict.fromkeys(model.source for model in models)
+    if any(other.name != table.name for other in variants):
         raise ValueError("One stream can only serve the fact tables of one raw table")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log, runs = warehouse.open(table.log), warehouse.open(runs_table(table.log.name))
-        steps = [
-            partial(append_once, log, batch, batch_id),
-            partial(merge_batch, runs, batch, batch_id, table),
-        ]
-        run_concurrently(warehouse.spark, steps)
-        due = pending_runs(RunCalendar.of_spans(runs.read()), models, warehouse)
-        logged = log.read(log.weeks_since(utc_time(due.started_at).date()) if due else ())
-        insights = Insights(table, with_keys(logged, table), due)
-        load_facts(insights, models, warehouse, datetime.now(timezone.utc))
+        log = warehouse.open(table.log)
+        calendars = {t: warehouse.open(runs_table(f"{t.label}_log")) for t in (table, *variants)}
+        steps = [partial(merge_batch, runs, batch, batch_id, t) for t, runs in calendars.items()]
+        run_concurrently(warehouse.spark, [partial(append_once, log, batch, batch_id), *steps])
+        for rules, runs in calendars.items():
+            own = [model for model in models if model.source == rules]
+            due = pending_runs(RunCalendar.of_spans(runs.read()), own, warehouse)
+            logged = log.read(log.weeks_since(utc_time(due.started_at).date()) if due else ())
+            insights = Insights(rules, with_keys(logged, rules), due)
+            load_facts(insights, own, warehouse, datetime.now(timezone.utc))
 
     return landing.start(landing.parquet(warehouse, table), on_batch, warehouse, table.log.name)

@@ -33,12 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the sample tables at their three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
 def odd_source(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A folder with all twelve raw tables, small and full of odd rows."""
+    """A folder with all raw tables, small and full of odd rows."""
     folder = tmp_path_factory.mktemp("odd")
     for table, rows in odd_tables().items():
         write_raw(folder, table, rows)

@@ -6,11 +6,13 @@ Ids come from small pools, so that keys repeat, references dangle and snapshots
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date, timedelta
 from random import Random
 
 from adstrata.operators.runs import EXTRACTED
-from adstrata.sources.raw import ENTITY_TABLES, INSIGHT_TABLES, EntityTable, InsightTable, RawTable
+from adstrata.sources import raw
+from adstrata.sources.raw import EntityTable, InsightTable, RawTable
 from tests.support import HOUR, at, snapshot
 
 DAY = 24 * HOUR
@@ -102,6 +104,9 @@ POOLS = {
     "permalink_url": ("https://media.example/a", "https://media.example/b", None),
     "height": (600, 600, None),
     "run_id": (1, 2, None),
+    "currency": ("USD", "EUR", "eur", "", None),
+    "timezone_name": ("Asia/Tokyo", "America/Los_Angeles", "asia/tokyo", "+09:00", "No/Town", None),
+    **dict.fromkeys(("daily_budget", "lifetime_budget"), ("100", " 7.5", "0", "-1", "x", None)),
 }
 
 # The newest snapshots of one ad and its parents, so that at least one chain is whole.
@@ -181,10 +186,31 @@ def odd_snapshots(random: Random, table: EntityTable, per_run: int = 10) -> list
     return random.sample(rows, len(rows))
 
 
+def odd_settings(random: Random, table: EntityTable) -> list[dict]:
+    """Snapshots of settings or budgets. Most periods reach into or past the insights' dates."""
+    rows = [_row(random, table, start) for start in RUN_STARTS for _ in range(6)]
+    for row in rows[::2] + rows[1::4]:
+        row["start_time"] = f"2025-0{random.choice('4456')}-06T{random.choice(('03', '20'))}:00:00Z"
+        row["stop_time"] = f"2025-0{random.choice('567')}-20T23:30:00-0100"
+    return rows
+
+
+def odd_feed(random: Random, feed: str, *lacking: str) -> dict[RawTable, list[dict]]:
+    """A daily breakdown feed in a table of its own."""
+    stacked = raw.INSIGHTS_BREAKDOWN
+    kept = [name for name in stacked.columns if name not in ("feed", *lacking)]
+    table = RawTable(f"feed_{feed}", tuple(raw.with_segment_named(kept, feed)), required=())
+    rows = odd_insights(random, replace(stacked, feeds=(feed,)), per_run=20)
+    return {table: [{**row, raw.segment_column(feed): row["segment"]} for row in rows]}
+
+
 def odd_tables(seed: int = 1) -> dict[RawTable, list[dict]]:
-    """Rows for all twelve raw tables."""
+    """Rows for all raw tables."""
     random = Random(seed)
     return {
-        **{table: odd_insights(random, table) for table in INSIGHT_TABLES},
-        **{table: odd_snapshots(random, table) for table in ENTITY_TABLES},
+        **{table: odd_insights(random, table) for table in raw.INSIGHT_TABLES},
+        **{table: odd_snapshots(random, table) for table in raw.ENTITY_TABLES},
+        **{table: odd_settings(random, table) for table in raw.SETTING_TABLES},
+        **odd_feed(random, "device", "conversions", "conversion_values"),
+        **odd_feed(random, "region"),
     }

@@ -95,17 +95,17 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*map(_values, table.columns)), key=key)
 
 
-def _same(one, other) -> bool:
+def _same(one, other, tolerance: float = 1e-9) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
     return type(one) is type(other) and one == other
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns and, in any order, the same rows."""
     assert actual.column_names == expected.column_names, expected.column_names
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, row, wanted)), f"{row} is not {wanted}"
+        assert all(_same(*pair, tolerance) for pair in zip(row, wanted)), f"{row} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} is not {expected.num_rows}"
 
 

@@ -12,6 +12,7 @@ from adstrata.analytics.entities import entity_versions
 from adstrata.jobs import dimensions
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.versions import current_versions, state_as_of, versions_of_snapshots
+from adstrata.plans.buckets import BUCKETS_SETTING
 from adstrata.plans.dimension_load import load_dimension, load_history
 from adstrata.plans.dimension_models import (
     AD_HISTORY,
@@ -19,6 +20,7 @@ from adstrata.plans.dimension_models import (
     CAMPAIGN_HISTORY,
     CONVERSION_HISTORY,
     CREATIVE_HISTORY,
+    DIMENSION_MODELS,
     DimensionModel,
     HistoryModel,
     MergeRule,
@@ -51,23 +53,44 @@ def test_a_load_overwrites_even_a_newer_row_and_deletes_nothing(warehouse):
 
 
 def test_snapshots_are_consumed_only_by_a_merge_that_succeeds(warehouse, monkeypatch):
-    def die(*_):
-        raise OSError("made-up failure")
+    create_text = Folder.create_text
 
-    rows = [snapshot(0, "1"), snapshot(HOUR, "2")]
+    def die(folder: Folder, *arguments) -> None:
+        if folder.path.endswith("/campaign_history"):
+            raise OSError("made-up failure")
+        create_text(folder, *arguments)
+
+    rows = [snapshot(0, "1"), snapshot(HOUR, "2"), snapshot(-HOUR, "3")]
     load(warehouse, rows[:1], CAMPAIGN_HISTORY)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "create_text", die)
         load(warehouse, rows, CAMPAIGN_HISTORY)
     load(warehouse, rows, CAMPAIGN_HISTORY)
-    assert warehouse.read("campaign_history").count() == 2
+    assert warehouse.read("campaign_history").count() == 3
+
 
+@pytest.mark.parametrize("model", DIMENSION_MODELS, ids=lambda model: model.name)
+def test_a_late_snapshot_is_merged_and_no_other_a_second_time(warehouse, model):
+    rows = [snapshot(0, key, name="first", updated_time="2025-04") for key in "12"]
+    load(warehouse, rows, model)
+    rows.append(snapshot(HOUR, "1", name="second", updated_time="2025-03"))
+    load(warehouse, rows, model)
+    for _ in range(2):
+        load(warehouse, [*rows, snapshot(0, "2", name="a late one")], model)
+    table = warehouse.table(model.name)
+    assert sorted(tuples(table.read(), "name")) == [("a late one",), ("second",)]
+    assert table.version == 3
 
-def test_a_snapshot_that_lands_late_is_not_lost(warehouse):
-    rows = [snapshot(HOUR, "1")]
+
+def test_a_table_is_regrouped_when_the_number_of_buckets_changes(spark, warehouse):
+    rows = [snapshot(0, str(key), name="old") for key in range(40)]
     load(warehouse, rows, CAMPAIGN_HISTORY)
-    load(warehouse, [*rows, snapshot(0, "2")], CAMPAIGN_HISTORY)
-    assert warehouse.read("campaign_history").count() == 2
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, 3)
+    load(Warehouse(session, warehouse.path), [*rows, snapshot(HOUR, "1")], CAMPAIGN_HISTORY)
+    table = warehouse.table("campaign_history")
+    assert table.partitions == ["0of3", "1of3", "2of3"]
+    assert bag(table.read(), "name") == {("old",): 39, (None,): 1}
 
 
 def test_snapshots_with_unreadable_ids_are_rejected_before_the_newest_is_chosen(warehouse):
@@ -146,7 +169,7 @@ def test_loading_in_steps_and_late_equals_merging_run_by_run(warehouse, rule):
 def test_a_load_does_not_rewrite_closed_versions(warehouse):
     rows = [snapshot(run * HOUR, "1", name=name) for run, name in enumerate("ABC")]
     load(warehouse, rows[:2], CREATIVE_HISTORY)
-    (closed,) = warehouse.table("creative_history").folders(["closed"])
+    (closed,) = warehouse.table("creative_history").folders(["closed-2025-04-28"])
     load(warehouse, rows, CREATIVE_HISTORY)
     assert closed in warehouse.table("creative_history").folders()
 

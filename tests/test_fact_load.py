@@ -21,8 +21,10 @@ from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS, FactModel, Shape,
 from adstrata.plans.ledger import LostRowsError
 from adstrata.sources.files import Folder
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import INSIGHTS_ACCOUNT, INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHT_TABLES
+from adstrata.sources.raw import ACCOUNT_DELIVERY, INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHT_TABLES
 from adstrata.sources.tables import Warehouse
+from adstrata.streaming.facts import stream_facts
+from adstrata.streaming.landing import Landing
 from tests import brute_force
 from tests.odd_tables import odd_insights
 from tests.support import (
@@ -71,7 +73,7 @@ def test_loading_as_rows_arrive_in_any_order_equals_loading_run_by_run(warehouse
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_any_mix_of_partial_refreshes_ends_in_the_same_tables(spark, source, warehouse, seed):
-    random, table = Random(seed), INSIGHTS_ACCOUNT
+    random, table = Random(seed), ACCOUNT_DELIVERY
     rows = odd_insights(random, table)
     rows.sort(key=lambda row: row[EXTRACTED] + timedelta(days=random.choice((0, 0, 0, 9, 90))))
     for other in INSIGHT_TABLES:
@@ -83,7 +85,10 @@ def test_any_mix_of_partial_refreshes_ends_in_the_same_tables(spark, source, war
 
     loaded = facts.account_platform_reports(spark, source, warehouse.path).toArrow()
     assert_same_rows(loaded, run_sql(plain_sql.statements()["account_platform_reports"], source))
-    rejected = plain_sql.complete("SELECT feed, date_start FROM insight_rows WHERE NOT is_valid")
+    as_text = "feed = 'daily' AND year(date) > 0 AND account_id || publisher_platform IS NOT NULL"
+    rejected = plain_sql.complete(
+        f"SELECT feed, date_start FROM insight_rows WHERE (is_valid OR {as_text}) IS NOT TRUE"
+    )
     kept_aside = warehouse.read(table.rejects.name).select("feed", "date_start")
     assert_same_rows(kept_aside.toArrow(), run_sql(rejected, source))
 
@@ -105,6 +110,54 @@ def test_a_load_rewrites_only_the_weeks_that_it_covers(warehouse):
     assert tuples(warehouse.read(AD_ACTIONS.name), "date") == [(date(2025, 4, 1),)]
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_late_row_rewrites_only_the_weeks_of_its_run(source, warehouse, streamed):
+    def refresh(rows: list[dict], file: str) -> dict[str, list[str]]:
+        write_raw(f"{source}/insights_ad", INSIGHTS_AD, rows, file)
+        if streamed:
+            landing = Landing(f"{source}/insights_ad")
+            stream_facts(landing, [AD_REPORT], warehouse).awaitTermination()
+        else:
+            refresh_facts(source, [AD_REPORT], warehouse, NOW, catch_up=True)
+        table = warehouse.table("ad_report")
+        return {week: table.folders([week]) for week in table.partitions}
+
+    mondays = [str(date(2025, 3, 3) + timedelta(weeks=week)) for week in range(7)]
+    rows = [
+        insight(run * HOUR, account, day)
+        for run in range(6)
+        for account in ("1", None, *(["2"] if run == 2 else []))
+        for day in mondays[run : run + 2]
+    ]
+    # The second of these is replaced by the run after its own, which has long been loaded.
+    late = [insight(HOUR + 60, "2", day) for day in mondays[1:3]]
+    before, after = refresh(rows, "first"), refresh(late, "late")
+    assert [week for week in mondays if before[week] != after[week]] == mondays[1:3]
+    stored = bag(warehouse.read("ad_report"), *COMPARED)
+    assert stored == Counter(brute_force.load_runs(rows + late))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stragglers_that_grow_join_and_add_runs_equal_loading_run_by_run(source, warehouse, seed):
+    random = Random(seed)
+    rows = [
+        insight(
+            run * HOUR + random.choice((0, 0, 100, 200)),
+            random.choice(("1", "2", "3", None)),
+            str(date(2025, 3, 1) + timedelta(days=4 * run + random.randrange(12))),
+            actions=actions(lead=1),
+        )
+        for run in random.choices(range(12), k=60)
+    ]
+    for arrived in (48, 50, 53, 56, 60):
+        write_raw(source, INSIGHTS_AD, rows[:arrived])
+        refresh_facts(source, [AD_REPORT, AD_ACTIONS], warehouse, NOW, catch_up=True)
+        expected = brute_force.load_runs(rows[:arrived])
+        assert bag(warehouse.read("ad_report"), *COMPARED) == Counter(expected)
+        unnumbered = bag(warehouse.read(AD_ACTIONS.name), "account_id", "date", EXTRACTED)
+        assert unnumbered == Counter((account, day, at) for account, day, *_, at in expected)
+
+
 def test_a_run_clears_a_stored_week_in_which_it_has_no_rows(warehouse):
     rows = [insight(0, account, "2025-04-15") for account in "12"]
     load(warehouse, rows, AD_REPORT)
@@ -157,9 +210,9 @@ def test_a_table_added_later_catches_up_alone(warehouse):
 def test_rejected_rows_are_kept_with_their_reason(spark, source, warehouse):
     keys = (("1", "a", "2025-04-01"), ("act_1", "a", "2025-04-01"), ("1", None, ""), ("1", "a", ""))
     rows = [insight(0, a, day, feed="weekly", publisher_platform=p) for a, p, day in keys]
-    write_raw(source, INSIGHTS_ACCOUNT, rows)
+    write_raw(source, ACCOUNT_DELIVERY, rows)
     assert facts.account_platform_reports(spark, source, warehouse.path).count() == 1
-    assert sorted(tuples(warehouse.read("insights_account_rejects"), "reason")) == [
+    assert sorted(tuples(warehouse.read("insights_account_delivery_rejects"), "reason")) == [
         ("no integer account_id",),
         ("no publisher_platform",),
         ("unreadable date_start",),

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.analytics import campaigns, conversions, creatives, delivery, extracts
+from adstrata.analytics import attribution, campaigns, conversions, creatives, delivery, extracts
 from adstrata.defaults import NOW
 from adstrata.operators.joins import BROADCAST_ROWS_SETTING, lookup
-from adstrata.operators.parallelism import COMPACT_ROWS, ROWS_PER_TASK, spread
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import backfill_columns
 from adstrata.plans.fact_load import load_facts
@@ -85,6 +85,46 @@ def test_a_report_does_not_read_the_levels_that_it_does_not_show(spark, odd_sour
     assert not re.search(DOES_NOT_SCALE, text)
 
 
+def steps_from_scan(rows: DataFrame, capsys) -> list[str]:
+    """The operators above the one scan that reads `spend`, from the scan upwards."""
+    rows.explain()
+    lines = capsys.readouterr().out.splitlines()
+    (scan,) = (at for at, line in enumerate(lines) if re.search(r"FileScan parquet \S*spend#", line))
+    steps, depth = [], math.inf
+    for line in reversed(lines[1 : scan + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            steps.append(line[indent:])
+            depth = indent
+    return steps
+
+
+def shuffles(steps: list[str]) -> list[int]:
+    return [at for at, step in enumerate(steps) if step.startswith("Exchange hashpartitioning")]
+
+
+def test_report_filters_reach_the_facts_before_their_first_shuffle(spark, odd_source, capsys):
+    report = build_report(spark, odd_source, ReportConfig.bundled("filtered_ad_report"), NOW)
+    steps = steps_from_scan(report, capsys)
+    assert any("LeftSemi" in step for step in steps[: shuffles(steps)[0]])
+
+
+def test_facts_are_shuffled_once_on_their_way_to_the_hierarchy(spark, odd_source, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    report = build_report(session, odd_source, ReportConfig.bundled("ad_performance_report"), NOW)
+    assert len(shuffles(steps_from_scan(report, capsys))) == 1
+    # The second shuffle is that of the subtotals.
+    rollup = delivery.hierarchy_kpi_rollup(session, odd_source)
+    assert len(shuffles(steps_from_scan(rollup, capsys))) == 2
+
+
+def test_spend_and_values_are_restated_together(spark, odd_source, plan):
+    config = ReportConfig.bundled("campaign_performance_report")
+    report = build_report(spark, odd_source, config, NOW)
+    for rows in (report, attribution.roas_by_attribution(spark, odd_source)):
+        assert plan(rows).count("Join type: LeftAnti") == 1
+
+
 def test_a_hot_key_in_a_lookup_is_split(large, plan):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = large.range(30_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")))
@@ -105,10 +145,3 @@ def test_a_shuffled_backfill_does_not_write_a_file_per_task_and_week(large):
     stored = warehouse.read("ad_report")
     assert stored.count() == 15_000
     assert len(stored.inputFiles()) < 101 * SHUFFLE_PARTITIONS / 4
-
-
-def test_only_small_inputs_are_spread(spark):
-    rows = spark.range(10)
-    assert spread(rows, COMPACT_ROWS + 1) is rows
-    assert spread(rows, ROWS_PER_TASK) is rows
-    assert spread(rows, COMPACT_ROWS).count() == 10

@@ -16,11 +16,18 @@ from pyspark.errors import StreamingQueryException
 from adstrata import plain_sql
 from adstrata.operators.runs import EXTRACTED
 from adstrata.plans.dimension_models import AD_HISTORY, CONVERSION_HISTORY
-from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS
+from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS, models_of
 from adstrata.sources.files import Folder
-from adstrata.sources.raw import ADS, INSIGHTS_AD, INSIGHT_TABLES, RawTable
+from adstrata.sources.raw import (
+    ACCOUNT_SETTINGS,
+    ADS,
+    INSIGHTS_ACCOUNT,
+    INSIGHTS_AD,
+    INSIGHT_TABLES,
+    RawTable,
+)
 from adstrata.sources.reading import find_raw
-from adstrata.streaming.dimensions import stream_dimension, stream_history
+from adstrata.streaming.dimensions import stream_dimension, stream_history, stream_settings
 from adstrata.streaming.facts import stream_facts
 from adstrata.streaming.ingest import ingest_json_lines
 from adstrata.streaming.landing import Landing
@@ -29,6 +36,7 @@ from tests import brute_force
 from tests.odd_tables import odd_insights
 from tests.support import (
     HOUR,
+    actions,
     assert_same_rows,
     bag,
     insight,
@@ -147,6 +155,39 @@ def test_history(landing, warehouse, deliver, in_order):
     assert stored == Counter(brute_force.merge_runs(instants, model))
 
 
+@pytest.mark.parametrize(
+    ("stream", "model"), [(stream_dimension, AD_HISTORY), (stream_history, CONVERSION_HISTORY)]
+)
+def test_a_late_snapshot_of_one_id_replaces_one_folder(landing, warehouse, stream, model):
+    def folders_after(file: str, rows: list[dict]) -> set[str]:
+        write_raw(landing.folder, model.source, rows, file)
+        stream(landing, model, warehouse).awaitTermination()
+        return set(warehouse.table(model.name).folders())
+
+    states = ((0, "A"), (1, "B"), (900, "B"))
+    rows = [snapshot(hour * HOUR, str(key), name=name) for hour, name in states for key in range(40)]
+    before = folders_after("first", rows)
+    after = folders_after("late", [snapshot(800 * HOUR, "7", name="C")])
+    assert len(before) >= 8 and len(before - after) == 1
+
+
+def test_account_tables_follow_their_own_rules_in_one_stream(landing, warehouse):
+    keys = {"feed": "daily", "publisher_platform": "feed", "actions": actions(lead=1)}
+    rows = [insight(0, account, "2025-04-01", **keys) for account in ("act_7", "007")]
+    write_raw(landing.folder, INSIGHTS_ACCOUNT, rows)
+    stream_facts(landing, models_of(INSIGHTS_ACCOUNT), warehouse).awaitTermination()
+    name = "daily_publisher_platform_account_report"
+    assert sorted(tuples(warehouse.read(name), "account_id")) == [("007",), ("act_7",)]
+    assert tuples(warehouse.read(f"{name}_actions"), "account_id") == [(7,)]
+
+
+def test_settings(landing, warehouse):
+    rows = [snapshot(hour * HOUR, "", account_id="7", currency=str(hour)) for hour in (2, 1)]
+    write_raw(landing.folder, ACCOUNT_SETTINGS, rows)
+    stream_settings(landing, ACCOUNT_SETTINGS, warehouse).awaitTermination()
+    assert tuples(warehouse.read("account_settings_newest"), "currency") == [("2",)]
+
+
 def test_json_lines_survive_ingestion_exactly(spark, tmp_path, warehouse, crash):
     rows = odd_insights(Random(31), INSIGHTS_AD, per_run=10)
     lines = [

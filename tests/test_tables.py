@@ -20,7 +20,7 @@ from tests.support import bag, insight, raw_frame, tuples
 SPEC = TableSpec(
     "things",
     declare(("id", "kind"), {}, required=["id"]),
-    Partitioning("part", lambda: F.col("kind")),
+    Partitioning("part", lambda _: F.col("kind")),
 )
 
 

@@ -2,33 +2,92 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from adstrata import plain_sql
-from adstrata.analytics import attribution, breakdowns, campaigns, conversions, entities, platforms
+from adstrata.analytics import creatives, entities
+from adstrata.cli import RUNNABLE
 from adstrata.defaults import NOW
+from adstrata.jobs import reports
 from adstrata.jobs.facts import breakdown_report_actions
-from adstrata.jobs.tenants import tenant_extracts
-from adstrata.jobs.warehouse import STANDARD_REPORTS, refresh_facts, warehouse_refresh
+from adstrata.jobs.feeds import feed_tables_refresh
+from adstrata.jobs.tenants import tenant_action_delivery, tenant_extracts, tenant_warehouse
+from adstrata.jobs.warehouse import (
+    STANDARD_REPORTS,
+    refresh_entities,
+    refresh_facts,
+    warehouse_refresh,
+)
+from adstrata.plans import newest
 from adstrata.plans.dimension_models import ENTITY_MODELS
 from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS
+from adstrata.plans.hierarchy import Hierarchy
+from adstrata.sources import raw
 from adstrata.sources.raw import INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_CAMPAIGN, segment_column
-from adstrata.sources.reading import read_raw
+from adstrata.sources.reading import MissingTableError, read_raw
 from adstrata.sources.tables import Warehouse
-from tests.support import HOUR, actions, assert_same_rows, bag, insight, run_sql, tuples, write_raw
+from tests.support import (
+    HOUR,
+    actions,
+    assert_same_rows,
+    bag,
+    insight,
+    run_sql,
+    snapshot,
+    tuples,
+    write_raw,
+)
+
+STATEMENTS = plain_sql.statements()
+READERS = {
+    job.__name__: job
+    for job in (
+        *(job for job in RUNNABLE if "target" not in inspect.signature(job).parameters),
+        reports.user_defined_report,
+        reports.ad_performance_report,
+        reports.campaign_performance_report,
+        reports.taxonomy_report,
+        reports.filtered_ad_report,
+        tenant_extracts,
+        tenant_action_delivery,
+    )
+}
+READERS["entity_versions"] = partial(entities.entity_versions, entity="ads", entity_id="1")
+
+# The analyses of what a warehouse does not keep, and the raw table that each has to name.
+NEEDS_RAW = {
+    **dict.fromkeys(("spend_by_historic_status", "hierarchy_as_of"), "ads"),
+    "tenant_spend_statement": "adaccounts",
+    **dict.fromkeys(("extraction_runs", "account_freshness", "extract_gaps"), "insights_ad"),
+    **dict.fromkeys(("restatement_audit", "late_correction_profile"), "insights_ad"),
+    "deduplicated_ad_report": "insights_ad",
+}
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, odd_source) -> Warehouse:
     warehouse = Warehouse(spark)
-    warehouse_refresh(spark, odd_source, warehouse.path, catch_up=True)
+    warehouse_refresh(spark, odd_source, warehouse.path, catch_up=True, keep_versions=True)
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, loaded) -> Iterator[dict[str, Future]]:
+    """Start the readers of all selected tests side by side."""
+    own = (test for test in request.session.items if "answers" in test.fixturenames)
+    selected = [test.callspec.params["name"] for test in own]
+    pool = ThreadPoolExecutor(4)
+    yield {n: pool.submit(lambda n=n: READERS[n](spark, loaded.path).toArrow()) for n in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_table_has_its_declared_schema(spark, loaded):
     for model in (*FACT_MODELS.values(), *ENTITY_MODELS.values()):
         files = spark.read.parquet(loaded.table(model.name).folders()[0])
@@ -38,25 +97,48 @@ def test_every_table_has_its_declared_schema(spark, loaded):
         assert required <= {field.name for field in declared if not field.nullable}
 
 
-@pytest.mark.parametrize(
-    "analysis",
-    [
-        campaigns.monthly_campaign_performance,
-        attribution.roas_by_attribution,
-        breakdowns.breakdown_kpis,
-        breakdowns.breakdown_with_actions,
-        breakdowns.breakdown_attribution,
-        breakdowns.regional_conversion_stats,
-        breakdowns.segment_trends,
-        platforms.platform_mix,
-        conversions.custom_conversion_performance,
-        entities.creatives_as_of,
-        entities.current_custom_conversions,
-    ],
-)
-def test_analyses_give_the_same_from_the_warehouse(spark, loaded, odd_source, analysis):
-    expected = run_sql(plain_sql.statements()[analysis.__name__], odd_source)
-    assert_same_rows(analysis(spark, loaded.path).toArrow(), expected)
+@pytest.mark.parametrize("name", READERS)
+def test_a_warehouse_gives_the_same_answer_or_names_what_it_lacks(spark, odd_source, answers, name):
+    if name in NEEDS_RAW:
+        with pytest.raises(MissingTableError, match=f"has no table {NEEDS_RAW[name]}"):
+            answers[name].result()
+    elif name in STATEMENTS:
+        assert_same_rows(answers[name].result(), run_sql(STATEMENTS[name], odd_source))
+    else:
+        # A fit stops within its tolerance, at a point that depends on the order of the sums.
+        tolerance = 0.01 if name.endswith("_model") else 1e-9
+        expected = READERS[name](spark, odd_source).toArrow()
+        assert_same_rows(answers[name].result(), expected, tolerance)
+
+
+def test_a_change_of_link_alone_and_a_rejected_snapshot_reach_the_analyses(
+    spark, source, warehouse, monkeypatch
+):
+    def link(run: int) -> dict:
+        urls = f'[{{"website_url":"x?utm_campaign={run}"}}]'
+        return snapshot(run * HOUR, "1", asset_feed_spec_link_urls=urls)
+
+    monkeypatch.setattr(newest, "LOADS_PER_REWRITE", 2)
+    for runs in ((0,), (0, 2), (0, 1, 2)):
+        write_raw(source, raw.CREATIVES, map(link, runs))
+        ads = [snapshot(run * HOUR, "1", name=str(run), account_id="act_" * run + "7") for run in runs]
+        write_raw(source, raw.ADS, ads)
+        refresh_entities(source, [raw.CREATIVES, raw.ADS], warehouse, keep_versions=False)
+        expected = [(str(max(runs)),)]
+        assert tuples(creatives.creative_utm(spark, warehouse.path), "utm_campaign") == expected
+        assert tuples(Hierarchy(spark, warehouse.path).ads, "ad_name") == expected
+    assert warehouse.read("ads_newest").count() == warehouse.read("creative_history").count() == 1
+    with pytest.raises(Exception, match="has no table adimages"):
+        creatives.creative_images(spark, warehouse.path).collect()
+    with pytest.raises(MissingTableError, match="ads or ad_versions"):
+        entities.ad_version_changes(spark, warehouse.path)
+
+
+def test_later_refreshes_continue_the_versions(source, warehouse):
+    for runs, keep_versions in ((1, True), (2, False)):
+        write_raw(source, raw.ADS, [snapshot(run * HOUR, "1", name=str(run)) for run in range(runs)])
+        refresh_entities(source, [raw.ADS], warehouse, keep_versions)
+    assert dict(tuples(warehouse.read("ad_versions"), "name", "is_current")) == {"0": 0, "1": 1}
 
 
 @pytest.mark.parametrize(
@@ -91,16 +173,24 @@ def test_feeds_landed_as_tables_of_their_own_load_the_same(spark, odd_source, so
     assert_same_rows(breakdown_report_actions(spark, source).toArrow(), expected)
 
 
+def test_only_landed_feeds_get_tables_even_if_they_are_empty(spark, source, warehouse):
+    write_raw(source, raw.RawTable("by_country", ("ad_id", "country"), required=()), [])
+    names = {"insights_breakdown_monthly/country": "by_country", "insights_breakdown/age": "absent"}
+    found = feed_tables_refresh(spark, source, warehouse.path, feed_tables=names)
+    assert bag(found, "source", "row_count") == {("by_country", 0): 2}
+    assert warehouse.names() == ["monthly_country_report", "monthly_country_report_actions"]
+
+
 def test_absent_sources_are_skipped(spark, source, warehouse):
-    reports = Warehouse(spark)
-    assert warehouse_refresh(spark, source, warehouse.path, reports.path).count() == 0
-    assert warehouse.names() == reports.names() == []
+    published = Warehouse(spark)
+    assert warehouse_refresh(spark, source, warehouse.path, published.path).count() == 0
+    assert warehouse.names() == published.names() == []
 
     write_raw(source, INSIGHTS_CAMPAIGN, [insight(0, "1", "2025-04-01", actions=actions(lead=1))])
-    manifest = warehouse_refresh(spark, source, warehouse.path, reports.path)
+    manifest = warehouse_refresh(spark, source, warehouse.path, published.path)
     counts = {"base": 1, "actions": 1, "action_values": 0}
     assert dict(tuples(manifest, "model", "row_count")) == counts
-    assert reports.names() == ["campaign_performance_report"]
+    assert published.names() == ["campaign_performance_report"]
 
 
 def test_catching_up_loads_the_runs_that_a_refresh_skipped(source, warehouse):
@@ -112,17 +202,12 @@ def test_catching_up_loads_the_runs_that_a_refresh_skipped(source, warehouse):
         assert stored == dict.fromkeys(expected.items(), 1)
 
 
-def test_each_tenant_gets_a_folder_with_only_its_rows(spark, source, tmp_path):
-    tenants = ("alder", "alder", "ALDER", " alder", "007", "oak", None)
-    rows = [insight(0, "1", "2025-04-01", feed="age", tenant=t, segment=t) for t in tenants]
-    write_raw(source, INSIGHTS_BREAKDOWN, rows)
-    tenant_extracts(spark, source, str(tmp_path / "out"), ["alder", "007", "cedar"])
-    delivered = {
-        folder.name: tuples(spark.read.parquet(str(folder)), "segment")
-        for folder in Path(tmp_path / "out").glob("tenant=*")
-    }
-    assert delivered == {
-        "tenant=alder": [("alder",)] * 2,
-        "tenant=007": [("007",)],
-        "tenant=cedar": [],
-    }
+def test_each_tenant_gets_only_its_rows_however_often_they_are_delivered(spark, source, tmp_path):
+    target, listed = str(tmp_path / "out"), ["alder", "007", "cedar"]
+    for tenants in (("alder", "cedar"), ("alder", "alder", "ALDER", " alder", "007", "oak", None)):
+        rows = [insight(0, "1", "2025-04-01", feed="age", tenant=t, segment=t) for t in tenants]
+        write_raw(source, INSIGHTS_BREAKDOWN, rows)
+        tenant_extracts(spark, source, target, listed)
+    delivered = [tenant_warehouse(spark, target, t).read("breakdown_reports") for t in listed]
+    assert [tuples(rows, "segment") for rows in delivered] == [[("alder",)] * 2, [("007",)], []]
+    assert len(list((tmp_path / "out").iterdir())) == 3
