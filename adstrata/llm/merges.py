@@ -66,7 +66,7 @@ class Merger:
             going = best >> 32 != _NO_TOKEN
             left = best[going] & 0xFFFFFFFF
             token_at[places[left]], token_at[places[left + 1]] = ranks[left], _NO_TOKEN
-            before, merged, after = (token_at[places.take(left + i, mode="wrap")] for i in (-1, 0, 2))
+            before, merged, after = token_at[places.take([left - 1, left, left + 2], mode="wrap")]
             ranks[left - 1], ranks[left] = self._rank(before, merged), self._rank(merged, after)
             stays = going.repeat(sizes)
             stays[left + 1] = False

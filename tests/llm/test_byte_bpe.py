@@ -22,7 +22,7 @@ from tests.support import tuples
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def assert_encodes_alike(ranks: dict[bytes, int], texts: list[str | None]) -> None:

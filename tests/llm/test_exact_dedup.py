@@ -52,7 +52,8 @@ def test_each_round_is_one_exchange(spark, capsys):
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_dropping_handles_repeated_rows_and_ids(request, session):
-    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b "), (None, "a"), (None, "c"), (None, "c"), (3, None)]
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b "), (3, None)]
+    rows += [(None, "a"), (None, "c"), (None, "c")]
     docs = documents(request.getfixturevalue(session), rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns

@@ -23,7 +23,7 @@ def plain_targets(sizes: dict) -> dict:
     while weights:
         left = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
         shares = {source: left * w / sum(weights.values()) for source, w in weights.items()}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        full = {each: 2 * sizes[each] for each, share in shares.items() if share > 2 * sizes[each]}
         targets |= full or shares
         weights = {source: w for source, w in weights.items() if source not in targets}
     return targets

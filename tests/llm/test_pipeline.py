@@ -45,8 +45,9 @@ def test_a_run_ends_in_tokens_that_decode_to_the_clean_texts(spark, tmp_path):
     assert set(found) <= {(n, hashlib.sha256(text.encode()).hexdigest()) for n, text, _ in CLEAN}
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, name, stage):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
     assert tuples(stage(spark, write_out(documents(spark, [])), "")) == []
     survivors = {"exact_dedup": 1, "simhash_near_dedup": 1, "byte_bpe": 2}.get(name, 0)
     assert len(tuples(stage(spark, documents(spark, [(None, None, None)] * 2), ""))) == survivors

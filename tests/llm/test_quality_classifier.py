@@ -87,7 +87,8 @@ def test_held_out_accuracy_on_the_sample(spark, data):
     assert all(row["held_out"] == is_held_out(doc_id) for doc_id, row in result.items())
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in result.values())
     labels = pq.read_table(data / "sf0.1" / "labels.parquet").to_pylist()
-    pairs = [(result[row["doc_id"]], row["quality"]) for row in labels if is_held_out(row["doc_id"])]
+    unseen = [row for row in labels if is_held_out(row["doc_id"])]
+    pairs = [(result[row["doc_id"]], row["quality"]) for row in unseen]
     for label in (0, 1):
         assert mean(row["predicted"] == label for row, truth in pairs if truth == label) > 0.9
     assert mean((row["score"] - truth) ** 2 for row, truth in pairs) < 0.03

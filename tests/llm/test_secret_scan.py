@@ -105,7 +105,8 @@ def test_dismissals_equal_the_step_up_procedure_on_sorted_p_values(spark):
     random, rate = Random(3), 0.3
     tokens = ["1a" + "".join(random.choices("0123456789abcdef01", k=18 + i)) for i in range(300)]
     docs, token = documents(spark, enumerate(tokens)), F.col("text")
-    p_values = dict(tuples(docs.select("doc_id", combined_p_value(token, inferred_encoding(token)))))
+    p_value = combined_p_value(token, inferred_encoding(token))
+    p_values = dict(tuples(docs.select("doc_id", p_value)))
     expected = set()
     for length_class in range(4):
         family = [i for i, text in enumerate(tokens) if len(text) // 20 >> length_class == 1]

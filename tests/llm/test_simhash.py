@@ -94,7 +94,8 @@ def test_the_allocation_is_the_cheapest_that_satisfies_the_pigeonhole_principle(
     assert set(thresholds.sum(axis=0)) == {3 - 3 + 1}
     for query, chosen in enumerate(thresholds.T):
         valid = (units for units in product(range(5), repeat=3) if sum(units) == 4)
-        assert tuple(chosen + 1) == min(valid, key=lambda units: costs[range(3), units, query].sum())
+        cheapest = min(valid, key=lambda units: costs[range(3), units, query].sum())
+        assert tuple(chosen + 1) == cheapest
 
 
 def test_correlated_bits_share_a_part():

@@ -59,7 +59,8 @@ def test_nested_rules_equal_trying_every_rule(cramped, plan_nodes):
 
 
 def test_the_stack_holds_every_enclosing_prefix_in_order(spark):
-    prefixes = spark.createDataFrame([(k, k) for k in ("", "a", "abc", "abd", "b")], ["key", "value"])
+    nested = ("", "a", "abc", "abd", "b")
+    prefixes = spark.createDataFrame([(k, k) for k in nested], ["key", "value"])
     points = spark.createDataFrame([(k, k) for k in ("abcd", "ab", "abd", "c")], ["key", "point"])
     assert dict(tuples(enclosing_prefixes(points, prefixes))) == {
         "abcd": ["", "a", "abc"],

@@ -87,7 +87,8 @@ def test_a_plain_archive_is_read_in_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3_001)
     bodies = [Random(n).randbytes(n * 7) for n in range(100)]
-    (tmp_path / "a.warc").write_bytes(b"".join(response("r", "http://a/", 0, body=b) for b in bodies))
+    responses = (response("r", "http://a/", 0, body=body) for body in bodies)
+    (tmp_path / "a.warc").write_bytes(b"".join(responses))
     records = read_warc(session, str(tmp_path))
     assert bag(records, "payload", "intact") == Counter((body, True) for body in bodies)
 
@@ -139,7 +140,8 @@ def test_every_outcome(archive):
 def test_only_permitted_headers_are_merged(archive):
     stored = ("Content-Type: text/html", "Vary: a", "Vary: b", "ETag: 1", "Expires: never")
     offered = ("Content-Type: text/plain", "Content-Length: 0", "vary: c", "ETag: 1")
-    records = archive(response("a", "http://a/", 0, *stored), revisit("r", "http://a/", 1, *offered))
+    url = "http://a/"
+    records = archive(response("a", url, 0, *stored), revisit("r", url, 1, *offered))
     ((headers,),) = tuples(resolve_revisits(records), "http_headers")
     merged = [f"{field['name']}: {field['value']}" for field in headers]
     assert merged == ["Content-Type: text/html", "Expires: never", "vary: c", "ETag: 1"]
@@ -170,7 +172,8 @@ def test_a_hot_url_with_ties_and_repeats_equals_a_search_per_revisit(archive):
 
 
 def test_null_columns_and_empty_archives(archive):
-    records = archive(response("a", "http://a/", 0, "ETag: 1"), revisit("r", "http://a/", 1, "ETag: 1"))
+    url = "http://a/"
+    records = archive(response("a", url, 0, "ETag: 1"), revisit("r", url, 1, "ETag: 1"))
     for nulled, expected in {
         ("payload", "record_id", "warc_headers"): [("resolved", b"")],
         ("http_headers",): [("unverified", None)],
@@ -178,5 +181,6 @@ def test_null_columns_and_empty_archives(archive):
         ("record_type",): [],
     }.items():
         nulls = {name: F.lit(None).cast(records.schema[name].dataType) for name in nulled}
-        assert tuples(resolve_revisits(records.withColumns(nulls)), "outcome", "payload") == expected
+        result = resolve_revisits(records.withColumns(nulls))
+        assert tuples(result, "outcome", "payload") == expected
     assert tuples(resolve_revisits(archive())) == []
