@@ -10,16 +10,20 @@ from adstrata.operators.runs import EXTRACTED, RunCalendar
 from adstrata.operators.schema import union_all
 from adstrata.sources.insights import Insights, with_keys
 from adstrata.sources.raw import INSIGHTS_AD, INSIGHT_TABLES
-from adstrata.sources.reading import read_raw
+from adstrata.sources.reading import MissingTableError, find_raw
 
 
 def _all_feeds(spark: SparkSession, source: str) -> tuple[DataFrame, RunCalendar]:
-    """Stack all insight tables as feeds named `<table>/<feed>`, so that one job serves them all."""
+    """Stack the landed insight tables as feeds named `<table>/<feed>`, so one job serves all."""
+    found = {table: find_raw(spark, source, table) for table in INSIGHT_TABLES}
+    if all(rows is None for rows in found.values()):
+        raise MissingTableError(source, *(table.name for table in found))
     rows = union_all(
-        with_keys(read_raw(spark, source, table), table)
+        with_keys(landed, table)
         .select("feed", "date", "account_key", EXTRACTED)
         .withColumn("feed", F.concat(F.lit(f"{table.name}/"), "feed"))
-        for table in INSIGHT_TABLES
+        for table, landed in found.items()
+        if landed is not None
     )
     runs = RunCalendar.of_rows(rows)
     return runs.tag(rows), runs

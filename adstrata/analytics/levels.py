@@ -27,9 +27,7 @@ WINDOW_SHARES = names("inline_percentage click_attribution_percentage view_attri
 
 def _at_levels(per_ad: DataFrame, hierarchy: Hierarchy, *levels: str) -> DataFrame:
     """Repeat each row for its ad's entity at each of the `levels`."""
-    entities = [
-        part for level in levels for part in (F.lit(level), f"{level}_id", f"{level}_name")
-    ]
+    entities = [part for level in levels for part in (F.lit(level), f"{level}_id", f"{level}_name")]
     described = per_ad.join(hierarchy.ads_with_creatives, "ad_id", "left")
     return described.select(*per_ad.columns, F.stack(F.lit(len(levels)), *entities).alias(*ENTITY))
 

@@ -13,7 +13,7 @@ SECONDS_PER_DAY = 86_400
 MICROSECONDS = 1_000_000
 
 # The areas of the IANA time zone database.
-ZONE_AREAS = "Africa America Antarctica Arctic Asia Atlantic Australia Europe Indian Pacific".split()
+ZONE_AREAS = "Africa|America|Antarctica|Arctic|Asia|Atlantic|Australia|Europe|Indian|Pacific"
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -30,7 +30,7 @@ def zone_or_utc(name: Column) -> Column:
     """A time zone's name if it is a known one of the form Area/City, and otherwise UTC."""
     some_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
     is_known = F.try_make_timestamp(*some_time, name).isNotNull()
-    return F.when(name.rlike(f"^({'|'.join(ZONE_AREAS)})/") & is_known, name).otherwise("UTC")
+    return F.when(name.rlike(f"^({ZONE_AREAS})/") & is_known, name).otherwise("UTC")
 
 
 def week_start(day: Column | str) -> Column:

@@ -85,7 +85,8 @@ def tenant_action_delivery(
 
     def labelled(table: InsightTable, rows: DataFrame, figures: Sequence[str]) -> DataFrame:
         labels = F.lit(table.name).alias("source"), F.col("measure").alias("model")
-        return rows.withColumn("account_id", stored_account(table)).select(*labels, *_KEYS, *figures)
+        spelt_as_stored = rows.withColumn("account_id", stored_account(table))
+        return spelt_as_stored.select(*labels, *_KEYS, *figures)
 
     daily, monthly = INSIGHTS_BREAKDOWN, INSIGHTS_BREAKDOWN_MONTHLY
     facts = {table: open_facts(spark, source, table) for table in (daily, monthly)}

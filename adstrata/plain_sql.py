@@ -25,8 +25,7 @@ def complete(sql: str) -> str:
     """Put the statements that `sql` reads in front of it, so that it needs only the raw tables."""
     known = _read(PACKAGE)
     for usual, other in _SUBSTITUTION.findall(sql):
-        swapped = {name: text.replace(usual, other) for name, text in known.items() if name != other}
-        known |= swapped
+        known |= {name: known[name].replace(usual, other) for name in known if name != other}
 
     def read_by(text: str) -> list[str]:
         direct = [name for name in _TABLE_NAME.findall(text) if name in known]

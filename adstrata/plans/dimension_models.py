@@ -56,8 +56,8 @@ class DimensionModel:
     """A table with one row per entity, which each load overwrites.
 
     `integers` and `hashed` name raw columns; `renamed` maps raw names to stored ones. After its
-    `columns`, a row keeps the raw `snapshot` that it was made from. Reports take further fields
-    from there, and a stream ranks late snapshots against it.
+    `columns`, a row keeps the raw `snapshot` that it was made from, against which a stream ranks
+    late snapshots.
     """
 
     name: str
@@ -138,16 +138,12 @@ class MergeRule(Enum):
 
 @dataclass(frozen=True)
 class HistoryModel:
-    """A table with one row per version. Changes to its `untracked` attributes are ignored.
-
-    `carried` columns are not tracked either. They are stored last, for the sake of the reports.
-    """
+    """A table with one row per version. Changes to its `untracked` attributes are ignored."""
 
     name: str
     source: EntityTable
     attributes: tuple[str, ...]
     untracked: tuple[str, ...] = ()
-    carried: tuple[str, ...] = ()
     rule: MergeRule = MergeRule.OPEN_ON_CHANGE
 
     @property
@@ -160,13 +156,13 @@ class HistoryModel:
 
     @property
     def table(self) -> TableSpec:
-        schema = declare((*self.columns, *self.carried), {**raw.RAW_TYPES, **VALIDITY}, ["id"])
+        schema = declare(self.columns, {**raw.RAW_TYPES, **VALIDITY}, ["id"])
         return TableSpec(self.name, schema, BY_STATE)
 
     def rows(self, versions: DataFrame) -> DataFrame:
         """Make the table's rows from snapshots that have been given their validity."""
         hashed = versions.withColumn("row_hash", row_hash(self.tracked))
-        return hashed.select(*self.columns, *self.carried)
+        return hashed.select(*self.columns)
 
     def under(self, rule: MergeRule) -> HistoryModel:
         """The same history under another rule, in a table of its own."""
@@ -214,10 +210,7 @@ AD_HISTORY = DimensionModel(
 DIMENSION_MODELS = (ACCOUNT_HISTORY, CAMPAIGN_HISTORY, AD_SET_HISTORY, AD_HISTORY)
 
 CREATIVE_HISTORY = HistoryModel(
-    "creative_history",
-    raw.CREATIVES,
-    _without(raw.CREATIVES.columns, "asset_feed_spec_link_urls"),
-    carried=("asset_feed_spec_link_urls",),
+    "creative_history", raw.CREATIVES, _without(raw.CREATIVES.columns, "asset_feed_spec_link_urls")
 )
 IMAGE_HISTORY = HistoryModel(
     "ad_image_history", raw.IMAGES, raw.IMAGES.columns, untracked=("run_id",)

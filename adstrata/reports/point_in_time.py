@@ -30,7 +30,7 @@ def ad_days_as_they_were(spark: SparkSession, source: str) -> DataFrame:
         _by_day(read_history(spark, source, model)) for model in HIERARCHY_VERSIONS
     )
     levels = (
-        (ads, "name AS ad_name", "effective_status", "since AS ad_effective_from", "adset_id AS up"),
+        (ads, "name AS ad_name", "effective_status", "opened_at", "adset_id AS up"),
         (ad_sets, "id AS ad_set_id", "name AS ad_set_name", "campaign_id AS up"),
         (campaigns, "id AS campaign_id", "name AS campaign_name", "account_id AS up"),
         (_by_account_id(accounts), "id AS account_id", "name AS account_name", "tenant"),
@@ -40,13 +40,14 @@ def ad_days_as_they_were(spark: SparkSession, source: str) -> DataFrame:
     for versions, *columns in levels:
         rows = join_as_of(rows.withColumnRenamed("up", "key"), versions, "key", "date", columns)
         rows = rows.drop("key")
-    return rows.withColumnRenamed("spend", "cost").select(*COLUMNS)
+    rows = rows.withColumnsRenamed({"spend": "cost", "opened_at": "ad_effective_from"})
+    return rows.select(*COLUMNS)
 
 
 def _by_day(history: DataFrame) -> DataFrame:
-    """Validity in UTC days. `since` keeps the instant at which a version was opened."""
+    """Validity in UTC days. `opened_at` keeps the instant at which a version was opened."""
     days = {bound: utc_date(bound) for bound in ("effective_from", "effective_to")}
-    return history.withColumns({"since": F.col("effective_from"), **days})
+    return history.withColumns({"opened_at": F.col("effective_from"), **days})
 
 
 def _by_account_id(accounts: DataFrame) -> DataFrame:

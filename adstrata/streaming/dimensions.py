@@ -110,7 +110,8 @@ def _split(rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _redo(versions: DataFrame, snapshots: DataFrame, model: HistoryModel) -> DataFrame:
     """Work out versions anew from the snapshots that opened them and further `snapshots`."""
-    openers = versions.withColumnRenamed("effective_from", EXTRACTED).select(snapshots.columns)
-    timeline = latest_per_key(snapshots.unionByName(openers), ["id", EXTRACTED], order=[])
+    openers = versions.withColumnRenamed("effective_from", EXTRACTED)
+    together = union_all([snapshots, openers]).select(snapshots.columns)
+    timeline = latest_per_key(together, ["id", EXTRACTED], order=[])
     timeline = timeline.withColumnRenamed(EXTRACTED, "effective_from")
     return model.rows(versions_of_snapshots(timeline, model.tracked))

@@ -24,7 +24,7 @@ def test_every_job_can_be_called_with_its_source_and_what_cannot_be_assumed():
         "image_history_close_always": ["--target", "out"],
         "conversion_history_close_on_change": ["--target", "out"],
         "strict_load_validation": ["--target", "out"],
-        "feed_tables_refresh": ["--target", "out", "--feed-tables", '{"insights_account/daily":"a"}'],
+        "feed_tables_refresh": ["--target", "out", "--feed-tables", "{}"],
         "tenant_action_delivery": ["--target", "out", "--tenants", "alder"],
         "tenant_extracts": ["--target", "out", "--tenants", "alder", "birch"],
     }

@@ -121,7 +121,8 @@ def test_a_rate_rests_on_the_record_and_not_on_the_outcome_being_scored(spark):
 
 def test_a_fit_ends_on_its_tolerance_or_fails(spark):
     random = Random(43)
-    rates = {(a, b): 1 / (1 + math.exp(3 - a / 9 - b / 7)) for a in range(30) for b in range(a, a + 3)}
+    cells = [(a, b) for a in range(30) for b in range(a, a + 3)]
+    rates = {(a, b): 1 / (1 + math.exp(3 - a / 9 - b / 7)) for a, b in cells}
     examples = [
         (str(a), str(b), "ad", is_training, rate * trials, trials)
         for (a, b), rate in rates.items()

@@ -89,7 +89,7 @@ def steps_from_scan(rows: DataFrame, capsys) -> list[str]:
     """The operators above the one scan that reads `spend`, from the scan upwards."""
     rows.explain()
     lines = capsys.readouterr().out.splitlines()
-    (scan,) = (at for at, line in enumerate(lines) if re.search(r"FileScan parquet \S*spend#", line))
+    (scan,) = (at for at, line in enumerate(lines) if re.search(r"Scan parquet \S*spend#", line))
     steps, depth = [], math.inf
     for line in reversed(lines[1 : scan + 1]):
         if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:

@@ -165,7 +165,7 @@ def test_a_late_snapshot_of_one_id_replaces_one_folder(landing, warehouse, strea
         return set(warehouse.table(model.name).folders())
 
     states = ((0, "A"), (1, "B"), (900, "B"))
-    rows = [snapshot(hour * HOUR, str(key), name=name) for hour, name in states for key in range(40)]
+    rows = [snapshot(hour * HOUR, str(n), name=name) for hour, name in states for n in range(40)]
     before = folders_after("first", rows)
     after = folders_after("late", [snapshot(800 * HOUR, "7", name="C")])
     assert len(before) >= 8 and len(before - after) == 1

@@ -121,7 +121,7 @@ def test_a_change_of_link_alone_and_a_rejected_snapshot_reach_the_analyses(
     monkeypatch.setattr(newest, "LOADS_PER_REWRITE", 2)
     for runs in ((0,), (0, 2), (0, 1, 2)):
         write_raw(source, raw.CREATIVES, map(link, runs))
-        ads = [snapshot(run * HOUR, "1", name=str(run), account_id="act_" * run + "7") for run in runs]
+        ads = [snapshot(n * HOUR, "1", name=str(n), account_id="act_" * n + "7") for n in runs]
         write_raw(source, raw.ADS, ads)
         refresh_entities(source, [raw.CREATIVES, raw.ADS], warehouse, keep_versions=False)
         expected = [(str(max(runs)),)]
@@ -136,7 +136,7 @@ def test_a_change_of_link_alone_and_a_rejected_snapshot_reach_the_analyses(
 
 def test_later_refreshes_continue_the_versions(source, warehouse):
     for runs, keep_versions in ((1, True), (2, False)):
-        write_raw(source, raw.ADS, [snapshot(run * HOUR, "1", name=str(run)) for run in range(runs)])
+        write_raw(source, raw.ADS, [snapshot(n * HOUR, "1", name=str(n)) for n in range(runs)])
         refresh_entities(source, [raw.ADS], warehouse, keep_versions)
     assert dict(tuples(warehouse.read("ad_versions"), "name", "is_current")) == {"0": 0, "1": 1}
 

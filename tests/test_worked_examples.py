@@ -59,8 +59,8 @@ def test_segment_trends(spark, shop):
         figures = {"spend": str(spend), "clicks": "5", "impressions": "1000"}
         return insight(0, "7", str(april(day)), feed="age", segment=segment, **figures, **others)
 
-    fetched = [row(1, "young", 10, actions=actions(purchase=3)), row(9, "young", 20), row(1, "old", 10)]
-    write_raw(shop, raw.INSIGHTS_BREAKDOWN_MONTHLY, fetched)
+    young = [row(1, "young", 10, actions=actions(purchase=3)), row(9, "young", 20)]
+    write_raw(shop, raw.INSIGHTS_BREAKDOWN_MONTHLY, [*young, row(1, "old", 10)])
     shown = ("segment", "month", "cost_share", "cost_per_click", "cpm", "cost_per_purchase")
     assert rows(breakdowns.segment_trends(spark, shop), *shown) == {
         ("young", april(1), 75, 3, 15, 10),
@@ -70,7 +70,7 @@ def test_segment_trends(spark, shop):
 
 def test_platform_mix_compares_accounts_as_their_table_does(spark, shop):
     fetched = [
-        insight(0, account, "2025-04-07", feed=feed, publisher_platform=name, spend=cost, reach="500")
+        insight(0, account, "2025-4-7", feed=feed, publisher_platform=name, spend=cost, reach="500")
         for feed in ("daily", "weekly")
         for account, name, cost in (("7", "feed", "1"), ("007", "stories", "3"))
     ]
@@ -110,7 +110,8 @@ def test_fatigue_counts_weeks_from_the_first_impression(spark, shop):
 def test_creatives_that_share_an_image_are_assessed_together(spark, shop):
     write_raw(shop, raw.CREATIVES, [snapshot(0, n, image_hash=h) for n, h in zip("123", "aab")])
     bought = {"spend": "10", "action_values": actions(purchase=25)}
-    write_raw(shop, raw.INSIGHTS_AD, [insight(0, "7", "2025-04-01", ad_id=n, **bought) for n in "1239"])
+    fetched = [insight(0, "7", "2025-04-01", ad_id=ad, **bought) for ad in "1239"]
+    write_raw(shop, raw.INSIGHTS_AD, fetched)
     shown = ("family_id", "family_size", "ad_count", "cost", "roas")
     assert rows(creatives.asset_family_performance(spark, shop), *shown) == {
         ("1", 2, 2, 20, 2.5),
@@ -128,8 +129,8 @@ def test_freshness_and_gaps(spark, shop):
         for day in days
     ]
     write_raw(shop, raw.INSIGHTS_AD, fetched)
-    behind = rows(coverage.account_freshness(spark, shop), "account_id", "runs_missed", "days_behind")
-    assert behind == {("1", 0, 0), ("2", 1, 4)}
+    behind = coverage.account_freshness(spark, shop)
+    assert rows(behind, "account_id", "runs_missed", "days_behind") == {("1", 0, 0), ("2", 1, 4)}
     assert rows(coverage.extract_gaps(spark, shop)) == {(1, april(4), april(8), 5)}
 
 
