@@ -17,25 +17,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.llm.batches import Words, batch_function, hash_all, map_batches, map_groups, utf8
 from adstrata.llm.columns import content_hash, let, words
-from adstrata.operators.joins import lookup
+from adstrata.operators.joins import broadcast_if_small, lookup
 from adstrata.operators.schema import union_all
 from adstrata.session import write_out
 
 WINDOW_WORDS = 50
 MINIMISER_WORDS = 16
-BUCKET_SIZE = 1024
+BUCKET_SIZE = 512
 
 _LAST_ID = np.iinfo(np.int64).max
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
+_DOCUMENT = ["doc", "content"]
 # A piece is a document's text from the word at `offset` on. In the first round it is all of it.
-_PIECE = ["doc", "content", "offset"]
+_PIECE = [*_DOCUMENT, "offset"]
 _PIECE_SCHEMA = "doc long, content long, offset long"
 
 
@@ -71,11 +72,11 @@ def remove_repeated_passages(
         found.append(judged.where("end IS NOT NULL"))
         pieces = judged.where("text IS NOT NULL").select(*_PIECE, "text")
 
-    spans = union_all(found).groupBy("doc", "content")
-    spans = spans.agg(F.collect_set(F.array("offset", "end")).alias("spans"))
+    gaps = write_out(_merge_spans(union_all(found)))
+    n_gaps = gaps.agg(F.sum(F.size("gaps"))).first()[0] or 0
     returns = "n_words long, n_removed long, removed array<array<long>>, text string"
-    cut = batch_function(docs.sparkSession, _cut_batch, returns)("text", "spans")
-    joined = docs.join(spans, ["doc", "content"], "left")
+    cut = batch_function(docs.sparkSession, _cut_batch, returns)("text", "gaps")
+    joined = docs.join(broadcast_if_small(gaps, n_gaps), _DOCUMENT, "left")
     return joined.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 
@@ -184,23 +185,24 @@ def _sort_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.concat_batches([pa.record_batch(spans, names), pa.record_batch(pieces, names)])
 
 
-def _cut_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    bounds = spans.flatten().flatten().to_numpy().reshape(-1, 2)
-    per_text = np.split(bounds, spans.value_lengths().fill_null(0).to_numpy().cumsum()[:-1])
-    gaps = pa.list_(pa.list_(pa.int64()))
-    fields = {"n_words": pa.int64(), "n_removed": pa.int64(), "removed": gaps, "text": pa.string()}
-    return pa.array(list(map(_cut, utf8(texts), per_text)), pa.struct(fields))
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Join each document's spans that overlap or touch into its sorted `gaps`."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("offset", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.col("offset") > reach)
+    gaps = marked.withColumn("gap", F.count_if("opens").over(in_order)).groupBy(*_DOCUMENT, "gap")
+    bounds = gaps.agg(F.array(F.min("offset"), F.max("end")).alias("bounds"))
+    return bounds.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("bounds")).alias("gaps"))
 
 
-def _cut(text: bytes, spans: np.ndarray) -> tuple[int, int, list[list[int]], str]:
+def _cut_batch(texts: pa.Array, gaps: pa.Array) -> pa.Array:
+    fields = {"n_words": "int64", "n_removed": "int64", "removed": gaps.type, "text": "string"}
+    return pa.array(map(_cut, utf8(texts), gaps.fill_null([]).to_pylist()), pa.struct(fields))
+
+
+def _cut(text: bytes, gaps: list[list[int]]) -> tuple[int, int, list[list[int]], str]:
     is_space = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
     word_starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
-    gaps = []
-    for start, end in sorted(spans.tolist()):
-        if gaps and start <= gaps[-1][1]:
-            gaps[-1][1] = max(gaps[-1][1], end)
-        else:
-            gaps.append([start, end])
     edges = [0, *(word_starts[word] for gap in gaps for word in gap), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     n_removed = sum(end - start for start, end in gaps)
