@@ -107,6 +107,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_copies: in
 
     Sources fill up in the order of ceiling over weight. Supposing that all before one are full
     gives a number of words per unit of weight that is never too high, and right for one source.
+    The windows run over these sums, one row per source, and never over documents.
     """
     totals = F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     sizes = sized.groupBy("key").agg(*totals)

@@ -7,15 +7,16 @@ text that is half loop and half blob has an unremarkable ratio as a whole.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
+from functools import partial
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from adstrata.llm.batches import batch_function, utf8
+from adstrata.llm.batches import Words, batch_function, utf8
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -91,30 +92,37 @@ def _verdict(docs: DataFrame, rules: QualityRules) -> Column:
 
     def judge_batch(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, write_content_size=False)
-        return pa.array([_judge(text, rules, compressor) for text in utf8(texts)], arrow_type)
+        judge, words = partial(_judge, rules, compressor), Words.of(texts)
+        n_words = np.bincount(words.text_index, minlength=len(texts)).tolist()
+        n_repeat_words = _count_repeat_words(words, len(texts)).tolist()
+        return pa.array(map(judge, utf8(texts), n_words, n_repeat_words), arrow_type)
 
     returns = ", ".join(f"{name} {kind}" for name, kind in _VERDICT_FIELDS.items())
     return batch_function(docs.sparkSession, judge_batch, returns)("text")
 
 
-def _judge(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
-    words = text.split()
+def _judge(
+    rules: QualityRules,
+    compressor: zstandard.ZstdCompressor,
+    text: bytes,
+    n_words: int,
+    n_repeat_words: int,
+) -> dict:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    n_repeat_words = _count_repeat_words(words)
     ratio = len(compressor.compress(text)) / max(len(text), 1)
     odd_chunk_share = _odd_chunk_share(text, rules, compressor)
     low, high = rules.band(len(text))
     faults = {
-        "short": len(words) < rules.min_words,
-        "repeats": 100 * n_repeat_words > rules.max_repeat_percent * len(words),
+        "short": n_words < rules.min_words,
+        "repeats": 100 * n_repeat_words > rules.max_repeat_percent * n_words,
         "compressible": ratio < low,
         "incompressible": ratio > high,
         "chunks": odd_chunk_share > rules.max_odd_chunk_share,
     }
     reason = next((name for name, failed in faults.items() if failed), None)
     return {
-        "n_words": len(words),
-        "word_chars": len(b"".join(words).decode(errors="replace")),
+        "n_words": n_words,
+        "word_chars": len(text.translate(None, whitespace.encode()).decode(errors="replace")),
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": n_repeat_words,
@@ -126,13 +134,23 @@ def _judge(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompresso
     }
 
 
-def _count_repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
+def _count_repeat_words(words: Words, n_texts: int) -> np.ndarray:
+    """Number the windows of each text exactly, by doubling their width, and find the repeats."""
+    kinds = words.codes.astype(np.int64) * n_texts + words.text_index
+    width = 1
+    while width < REPEAT_WINDOW:
+        numbers, shift = _number(kinds), min(width, REPEAT_WINDOW - width)
+        kinds = numbers[:-shift] * len(numbers) + numbers[shift:]
+        width += shift
+    starts = words.window_starts(REPEAT_WINDOW)
+    numbers = _number(kinds[starts])
+    repeats = starts[np.bincount(numbers)[numbers] > 1]
+    newly_covered = np.minimum(np.diff(repeats, prepend=-REPEAT_WINDOW), REPEAT_WINDOW)
+    return np.bincount(words.text_index[repeats], newly_covered, n_texts).astype(np.int64)
+
+
+def _number(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _odd_chunk_share(
