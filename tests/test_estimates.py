@@ -13,7 +13,12 @@ from adstrata import plain_sql
 from adstrata.analytics.breakdowns import QUANTILES, approx_active_ads, approx_cpc_quantiles
 from adstrata.learning.ad_days import click_rate_model, purchase_propensity_model
 from adstrata.learning.rates import ConvergenceError, estimate_rates
-from adstrata.sources.raw import INSIGHTS_AD, INSIGHTS_BREAKDOWN, INSIGHTS_BREAKDOWN_MONTHLY
+from adstrata.sources.raw import (
+    ENTITY_TABLES,
+    INSIGHTS_AD,
+    INSIGHTS_BREAKDOWN,
+    INSIGHTS_BREAKDOWN_MONTHLY,
+)
 from tests.support import assert_same_rows, insight, run_sql, tuples, write_raw
 
 
@@ -136,5 +141,7 @@ def test_a_fit_ends_on_its_tolerance_or_fails(spark):
 
 
 def test_without_earlier_days_every_day_is_still_scored(spark, source):
+    for table in ENTITY_TABLES:
+        write_raw(source, table, [])
     write_raw(source, INSIGHTS_AD, [insight(0, "1", "2025-06-01", clicks="1", impressions="9")])
     assert tuples(click_rate_model(spark, source), "baseline_ctr", "predicted_ctr") == [(None, 0.5)]
