@@ -68,17 +68,17 @@ class Ledger:
         """Those of the `pending` runs whose rows have to be written: the new and the grown.
 
         In a table whose rows are `numbered` by run, so have all that follow a run which has
-        appeared among the loaded ones, or has joined two of them, as their numbers have shifted.
+        appeared among the loaded ones or has joined two of them, as their numbers may have shifted.
         """
         loaded, changed = set(self._entries), []
         for feed, runs in pending.feeds.items():
             starts = sorted(entry.started_at for entry in self._entries if entry.feed == feed)
-            shift = 0
+            renumbered = False
             for run in runs:
-                if Entry.of(run) not in loaded or (numbered and shift):
+                if Entry.of(run) not in loaded or renumbered:
                     changed.append(run)
                 parts = bisect_right(starts, run.ended_at) - bisect_left(starts, run.started_at)
-                shift += 1 - parts
+                renumbered |= numbered and parts != 1
         return RunCalendar(changed)
 
     def precedes(self, pending: RunCalendar) -> bool:
