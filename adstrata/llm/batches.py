@@ -129,7 +129,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split texts at ASCII white space."""
-        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+        pieces = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
         coded = pieces.flatten().filter(is_word).dictionary_encode()
         text_index = pieces.value_parent_indices().to_numpy()[is_word]
