@@ -55,6 +55,30 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     A null or empty array gives no bytes, and an array with a null or unknown id gives null. A
     column of that name is replaced; all others, and repeated rows, pass through.
     """
+    decode = batch_function(rows.sparkSession, _decoder(ranks), "binary")
+    return rows.withColumn("decoded", decode("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Return doc_id, token_ids, packed_ids and decoded for every row of `docs`.
+
+    This is `encode_texts` followed by `decode_tokens`, with one Python worker per task instead of
+    two. `packed_ids` holds the ids as little-endian 32-bit integers, as training shards do.
+    """
+    encode, decode = Encoder(ranks).encode_batch, _decoder(ranks)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], "binary")
+        names = ["token_ids", "packed_ids", "decoded"]
+        return pa.StructArray.from_arrays([ids, packed, decode(ids)], names)
+
+    returns = "token_ids array<int>, packed_ids binary, decoded binary"
+    coded = batch_function(docs.sparkSession, both, returns)("text")
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     tokens = {rank: token for token, rank in ranks.items()}
 
     def decode(ids: pa.Array | None) -> bytes | None:
@@ -63,11 +87,7 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         except KeyError:
             return None
 
-    def decode_batch(arrays: pa.Array) -> pa.Array:
-        return pa.array([decode(array.values) for array in arrays], pa.binary())
-
-    decoded = batch_function(rows.sparkSession, decode_batch, "binary")("token_ids")
-    return rows.withColumn("decoded", decoded)
+    return lambda arrays: pa.array([decode(array.values) for array in arrays], pa.binary())
 
 
 def _concatenate(ids: np.ndarray, tokens: Mapping[int, bytes]) -> bytes:

@@ -5,16 +5,13 @@ Results hold counts and SHA-256 digests in place of long texts, so that runs are
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import batch_function
-from adstrata.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from adstrata.llm.byte_bpe import encode_and_decode, read_ranks
 from adstrata.llm.columns import words
 from adstrata.llm.exact_dedup import exact_duplicates
 from adstrata.llm.mixing import plan_mix, repeating_weights
@@ -82,15 +79,10 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     if not tokenizer_dir:
         raise ValueError(f"Pass the folder that holds {VOCABULARY_FILE}, or set TOKENIZER_DIR")
     ranks = read_ranks(Path(tokenizer_dir) / VOCABULARY_FILE)
-
-    def digests(arrays: pa.Array) -> pa.Array:
-        packed = (array.values.to_numpy().astype("<u4") for array in arrays)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_function(docs.sparkSession, digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
