@@ -42,7 +42,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
     )
     frames = map_batches(fragments, _frame_batches, _FRAME_SCHEMA)
-    parsed = frames.withColumn("warc_headers", _parse_headers(F.col("warc_head")))
+    # Filters stop at a generator. Through a plain column, each would parse the headers again.
+    once = F.explode(F.array(_parse_headers(F.col("warc_head"))))
+    parsed = frames.withColumn("warc_headers", once)
 
     def field(name: str) -> Column:
         return header(F.col("warc_headers"), name)
