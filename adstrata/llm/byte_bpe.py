@@ -13,6 +13,7 @@ therefore have happened there as well. It did not, so `x m y` encodes as `X M Y`
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
@@ -31,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 4
 LEAF_TOKENS = 4096
 
+# Characters that are no letter, digit or space, by their length in UTF-8.
+_SIGNS = {1: "#", 2: "¤", 3: "€", 4: "𝄞"}
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Read a vocabulary with one token in base64 and its rank per line."""
@@ -105,6 +109,7 @@ class Encoder:
         self._tokens = pa.array(list(ranks), pa.large_binary())
         self._whole = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
         self._sizes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+        self._stand_ins = _stand_ins()
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -118,7 +123,8 @@ class Encoder:
         split, cuts = regex.compile(SPLIT_PATTERN).findall, offsets.tolist()
         for word in np.flatnonzero(~is_plain.to_numpy(zero_copy_only=False)).tolist():
             start, end = cuts[word : word + 2]
-            for piece in split(str(data[start:end], "utf-8", "surrogateescape"))[:-1]:
+            text = str(data[start:end], "utf-8", "surrogateescape")
+            for piece in split(text if text.isascii() else text.translate(self._stand_ins))[:-1]:
                 start += len(piece.encode(errors="surrogateescape"))
                 cuts.append(start)
         cuts = np.sort(cuts)
@@ -170,6 +176,18 @@ class Encoder:
         return _regroup(parts.take(order), np.arange(0, len(thirds), 3))
 
 
+def _stand_ins() -> dict[int, str]:
+    """Map the letters and digits that are too new for Arrow to signs of the same length.
+
+    `regex` follows each new Unicode version long before tokenizers do, and to those such characters
+    are still unassigned. Arrow 23 has Unicode 16, as tiktoken does. The signs only place the cuts.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+    return {ord(character): _SIGNS[len(character.encode())] for character in newer}
+
+
 def _once_each(encode: Callable[[pa.Array], pa.ListArray], strings: pa.Array) -> pa.ListArray:
     coded = strings.dictionary_encode()
     return encode(coded.dictionary).take(coded.indices)

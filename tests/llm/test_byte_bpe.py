@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import sys
 from collections import Counter
 from itertools import chain, combinations_with_replacement
 from pathlib import Path
@@ -46,6 +47,14 @@ def test_mixed_scripts_white_space_and_long_runs(tokenizer_dir, file):
     assert_encodes_alike(read_ranks(Path(tokenizer_dir) / file), [*ODD_TEXTS, *texts, *runs, glued])
 
 
+def test_every_code_point_splits_as_in_the_library():
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    # A sign takes the apostrophe along, while a letter or digit leaves it to the "s".
+    words = [f"{chr(point)}'s" for point in points]
+    texts = [" ".join(words[start : start + 64]) for start in range(0, len(words), 64)]
+    assert_encodes_alike({**{bytes([byte]): byte for byte in range(256)}, b"'s": 256}, texts)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_joins_are_exact_whatever_the_order_of_the_ranks(seed):
     random = Random(seed)
