@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import count
+from itertools import accumulate, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -48,17 +48,19 @@ def plan_mix(
     taken words are within half of one document of its target. The result depends on `seed`, but
     not on the order or partitioning of the rows.
 
-    Null is a source like any other. One without a positive weight gets nothing, and several
+    Null is a source like any other. One without a finite, positive weight gets nothing, and several
     weights for one source add up. A document without words is never taken. Rows with a repeated
     or null doc_id each get their own decision.
     """
-    if budget < 0 or max_copies < 1 or fan_in < 2:
+    if not 0 <= budget < math.inf or max_copies < 1 or fan_in < 2:
         raise ValueError("budget must be at least 0, max_copies at least 1 and fan_in at least 2")
     size = F.size(words(whole_text())).cast("long").alias("size")
     content = content_hash("source").alias("content")
     sized = write_out(docs.select("doc_id", content, _source_key(), size))
-    sources = write_out(_targets(sized, weights, budget, max_copies))
+    number = F.monotonically_increasing_id()
+    sources = write_out(_sources(sized, weights).withColumn("source_number", number))
     n_sources, most_docs = sources.agg(F.count("*"), F.max("n_docs")).first()
+    sources = sources.withColumn("target", _target(sources, budget, max_copies)).drop("weight")
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     leaf = F.pmod(F.xxhash64("doc_id", "content", F.lit(seed)), F.ceil(F.col("n_docs") / fan_in))
@@ -92,9 +94,22 @@ def mix_sources(
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Deal the weights in `pattern` to the sources in turn, by code point and with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(pattern)
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(pattern))[turn])
+    """Deal the weights in `pattern` to the sources in turn, by code point and with null last.
+
+    Sources are sorted into ranges and numbered within each. Only one count per range is collected,
+    so there may be as many sources as documents.
+    """
+    if not pattern:
+        raise ValueError("pattern needs at least one weight")
+    order = F.asc_nulls_last("source")
+    in_order = docs.select("source").distinct().orderBy(order)
+    sources = write_out(in_order.withColumn("range", F.spark_partition_id()))
+    counts = dict(sources.groupBy("range").count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    first_turns = F.lit([before % len(pattern) for before in accumulate(sizes, initial=0)])
+    place = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    turn = (first_turns[F.col("range")] + place) % len(pattern)
+    return sources.select("source", F.lit(list(pattern))[turn].alias("weight"))
 
 
 def _source_key() -> Column:
@@ -102,30 +117,31 @@ def _source_key() -> Column:
     return F.struct("source").alias("key")
 
 
-def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """One row per source, with its `target` in words.
-
-    Sources fill up in the order of ceiling over weight. Supposing that all before one are full
-    gives a number of words per unit of weight that is never too high, and right for one source.
-    The windows run over these sums, one row per source, and never over documents.
-    """
+def _sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row per source, with its `source_size`, `n_docs` and `weight`, which may be 0."""
     totals = F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
-    sizes = sized.groupBy("key").agg(*totals)
-    weights = weights.where("weight > 0").groupBy(_source_key())
-    sources = sizes.join(weights.agg(F.sum("weight").cast("double").alias("weight")), "key", "left")
+    weight = F.sum("weight").cast("double").alias("weight")
+    usable = (F.col("weight") > 0) & (F.col("weight") < math.inf)
+    weights = weights.where(usable).groupBy(_source_key()).agg(weight)
+    return sized.groupBy("key").agg(*totals).join(weights, "key", "left").fillna({"weight": 0.0})
 
+
+def _target(sources: DataFrame, budget: float, max_copies: int) -> Column:
+    """A source's share of the words, after those that overflow have passed on their excess.
+
+    Each pass sums over the sources and raises the level, in words per unit of weight, to what the
+    ones that are not yet full must supply. That is Newton's method, so a few passes are enough.
+    """
     ceiling, weight = F.col("source_size") * float(max_copies), F.col("weight")
-    filling = Window.orderBy(ceiling / weight, "key")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    before, everything = filling.rowsBetween(first, -1), filling.rowsBetween(first, last)
-    full = F.sum(F.when(weight.isNotNull(), ceiling)).over(before)
-    words_left = budget * F.sum("source_size").over(everything) - F.coalesce(full, F.lit(0))
-    weight_left = F.sum(weight).over(everything) - F.coalesce(F.sum(weight).over(before), F.lit(0))
-    levels = sources.withColumns(
-        {"level": F.try_divide(words_left, weight_left), "source_number": F.rank().over(filling)}
-    )
-    share = F.coalesce(weight * F.max("level").over(everything), F.lit(0.0))
-    return levels.withColumn("target", F.least(ceiling, share)).drop("level", "weight")
+    level = 0.0
+    while True:
+        share = F.least(ceiling, weight * level)
+        is_open = (weight > 0) & (share < ceiling)
+        words_left = budget * F.sum("source_size") - F.sum(F.when(is_open, 0.0).otherwise(share))
+        needed = sources.agg(words_left / F.sum(F.when(is_open, weight))).first()[0]
+        if needed is None or needed <= level:
+            return share
+        level = needed
 
 
 def _reduce(rows: DataFrame, n_nodes: int, seed: int, fan_in: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
@@ -63,6 +64,17 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(spark, cramped)
     assert first == plan(spark, rows[::-1], 2) != plan(spark, rows, 2, seed=1)
 
 
+def test_thousands_of_sources_are_weighed_and_filled_by_many_tasks(spark):
+    session, random = spark.newSession(), Random(3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sources = [None, "", "\uffff", "🌿", *(f"site{n}" for n in range(3_000))]
+    rows = [(n, "w " * int(2 ** random.uniform(0, 9)), each) for n, each in enumerate(sources)]
+    docs = documents(session, rows)
+    weights = repeating_weights(docs, (5, 2, 1))
+    assert len(weights.inputFiles()) > 1
+    assert_on_target(by_id(plan_mix(docs, weights)), {doc_id: text for doc_id, text, _ in rows})
+
+
 def test_a_pivot_settles_one_and_keeps_words_and_chances():
     random, draws = Random(2), [(n + 0.5) / 1_000 for n in range(1_000)]
     for _ in range(100):
@@ -86,6 +98,7 @@ def test_documents_are_repeated_as_planned_even_with_repeated_rows_and_odd_weigh
     rows = [(1, "x", "a"), (1, "x", "a"), (1, "x", "b"), (None, "y", None), (2, "z", "c")]
     docs = documents(cramped, [*rows, (3, "", "a")])
     listed = [("a", 1.0), ("a", 1.0), (None, 1.0), ("b", None), ("c", -1.0), ("absent", 9.0)]
+    listed += [("b", math.nan), ("c", math.inf)]
     mixed = mix_sources(docs, cramped.createDataFrame(listed, "source string, weight double"))
     assert mixed.columns == docs.columns
     assert bag(mixed, "doc_id", "text", "source") == Counter({rows[0]: 4, rows[3]: 2})
