@@ -32,6 +32,7 @@ from adstrata.operators.flatten import (
 )
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import union_all
+from adstrata.operators.skew import hot_keys
 from adstrata.plans.fact_models import ACTION_COLUMNS, PAIR_FIGURES, FactModel, Shape, siblings
 from adstrata.plans.ledger import Ledger
 from adstrata.sources.insights import Insights
@@ -96,6 +97,9 @@ class Facts(Protocol):
     def freshness(self) -> Freshness:
         """The freshness of all the facts."""
 
+    def hot_keys(self, key: str) -> list[int]:
+        """The hashes of the values of `key` that may have too many facts for one task."""
+
 
 @dataclass(frozen=True)
 class ExtractFacts(Facts):
@@ -158,6 +162,10 @@ class ExtractFacts(Facts):
     def freshness(self) -> Freshness:
         return Freshness(self.now, self.insights.last_date)
 
+    def hot_keys(self, key: str) -> list[int]:
+        """Replaced rows count too, so that this reads one column and restates nothing."""
+        return hot_keys(self.insights.keyed, key)
+
 
 @dataclass(frozen=True)
 class StoredFacts(Facts):
@@ -233,6 +241,9 @@ class StoredFacts(Facts):
     def freshness(self) -> Freshness:
         return Freshness.of(self.base())
 
+    def hot_keys(self, key: str) -> list[int]:
+        return hot_keys(self.base(), key)
+
 
 def _restricted(rows: DataFrame, since: date | None, keys: DataFrame | None) -> DataFrame:
     rows = filter_since(rows, since)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.dates import wall_clock
-from adstrata.functions.metrics import sums
 from adstrata.operators.filters import filter_accounts, filter_pattern
 from adstrata.operators.joins import broadcast_if_small
+from adstrata.operators.skew import sum_within
 from adstrata.plans.facts import DELIVERY, Facts, Freshness
 from adstrata.plans.hierarchy import Hierarchy, name_categories
 from adstrata.reports.config import ReportConfig
@@ -39,6 +39,7 @@ def ad_days(facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datet
     Whatever depends only on the ad is worked out once per ad. Filters on such fields reach the
     facts before these are parsed or shuffled. Standing facts have about one row per ad and day, so
     they are shuffled just once, by ad, which serves the sums, the join and a report by ad alike.
+    An ad with too many rows for one task is down to one per day before that.
     """
     constants = _constants(config, facts.freshness(), "frequency", "reach", "conversions")
     ads = hierarchy.ads_with_creatives.withColumns(
@@ -48,7 +49,7 @@ def ad_days(facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datet
         }
     )
     rows = _of_wanted_ads(facts, ads, config).addends(["date", "ad_id"], DELIVERY, config.events)
-    days = rows.repartition("ad_id").groupBy("date", "ad_id").agg(*sums(*DELIVERY, *config.events))
+    days = sum_within(rows, "ad_id", ["date"], [*DELIVERY, *config.events], facts.hot_keys("ad_id"))
     return days.withColumnRenamed("spend", "cost").join(ads, "ad_id", "left").withColumns(constants)
 
 

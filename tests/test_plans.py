@@ -14,6 +14,7 @@ from adstrata.defaults import NOW
 from adstrata.operators.joins import BROADCAST_ROWS_SETTING, lookup
 from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import backfill_columns
+from adstrata.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, sum_within
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import AD_REPORT
 from adstrata.reports.config import ReportConfig
@@ -21,6 +22,7 @@ from adstrata.reports.publish import build_report
 from adstrata.sources.insights import Insights
 from adstrata.sources.raw import INSIGHTS_AD
 from adstrata.sources.tables import Warehouse
+from tests.support import assert_same_rows
 
 SHUFFLE_PARTITIONS = 32
 DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas"
@@ -133,6 +135,27 @@ def test_a_hot_key_in_a_lookup_is_split(large, plan):
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_summed_before_its_rows_meet(spark, plan, hot_key):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, 1_000)
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    rows = session.range(30_000).select(key, (F.col("id") % 2).alias("day"), F.lit(1).alias("n"))
+    hot = hot_keys(rows, "key")
+    summed = sum_within(rows, "key", ["day"], ["n"], hot)
+    assert len(hot) == 1 and summed.count() == 20_002
+    assert sorted(summed.where("n > 1").collect()) == [(0, hot_key, 5_000), (1, hot_key, 5_000)]
+    assert re.search(r"hashpartitioning\(day\S+ key", plan(summed))
+
+
+def test_a_report_is_the_same_when_ads_are_hot(spark, odd_source, plan):
+    session, config = spark.newSession(), ReportConfig.bundled("ad_performance_report")
+    session.conf.set(HOT_KEY_ROWS_SETTING, 3)
+    usual, apart = (build_report(each, odd_source, config, NOW) for each in (spark, session))
+    assert plan(apart).count("Union") > plan(usual).count("Union")
+    assert_same_rows(apart.toArrow(), usual.toArrow())
+
+
 def test_a_hot_account_is_split_when_it_is_restated(large, plan):
     standing = two_runs(large, weeks=1).standing()
     assert len(standing.collect()) == 15_000
