@@ -11,7 +11,7 @@ WITH rules(verdict, host, path) AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS u
     FROM pages
 ), urls AS (
-    SELECT page_id, u.path AS path,
+    SELECT row_number() OVER () AS number, page_id, u.path AS path,
         translate(u.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
     FROM parts
 )
@@ -19,7 +19,7 @@ SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule,
     coalesce(verdict, 'allow') AS verdict
 FROM urls LEFT JOIN rules
     ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(rule) DESC) = 1
 """
 
 EXACT_COPIES = r"""

@@ -32,10 +32,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Without any, `rule` is null and the verdict is `default`.
 
     The host is all between `://` and the path, a port included, with A-Z in lower case. A URL
-    that is null or has no `://` has an empty host and path. A null page_id is judged like any
-    other, and rows that agree in page_id, host and path give one row. A rule without a host or a
-    known verdict is ignored, one with a null path fits every path, and where two rules differ
-    only in their verdict, `block` wins.
+    that is null or has no `://` has an empty host and path. Rows with a repeated or null page_id
+    each get their own result. A rule without a host or a known verdict is ignored, one with a null
+    path fits every path, and where two rules differ only in their verdict, `block` wins.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}, not {default!r}")
@@ -43,9 +42,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     url = F.coalesce("url", F.lit(""))
     host = _lower_ascii(F.regexp_extract(url, HOST_AND_PATH, 1))
     path = F.regexp_extract(url, HOST_AND_PATH, 2)
-    page = F.struct("page_id", host.alias("host"), path.alias("path"))
+    # The number keeps repeated rows apart, in the result and where a hot URL is cut into ranges.
+    number = F.monotonically_increasing_id().alias("number")
+    page = F.struct(number, "page_id", host.alias("host"), path.alias("path"))
+    points = write_out(pages.select(page.alias("point")))
 
-    by_host = pages.select(_host_key(host).alias("key"), page.alias("point"))
+    by_host = points.withColumn("key", _host_key(F.col("point.host")))
     domains = rules.selectExpr("domain AS key", "domain AS value").distinct()
     with_domains = write_out(enclosing_prefixes(by_host, domains))
 
@@ -56,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     best = fitting.groupBy("point").agg(F.max(F.try_element_at("stack", F.lit(-1))).alias("best"))
     verdict = F.coalesce("best.verdict", F.lit(default))
-    return best.select("point.*", "best.rule", verdict.alias("verdict"))
+    return best.select("point.*", "best.rule", verdict.alias("verdict")).drop("number")
 
 
 def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -87,13 +87,19 @@ def test_odd_rules_and_repeated_pages(spark):
     ]
     pages = [(1, "x://a.com"), (1, "x://a.com"), (None, "x://b.com/"), (2, "x://c.com/"), (3, None)]
     assert bag(judged(spark, pages, rules, default="block"), "page_id", "rule", "verdict") == {
-        (1, "a.com", "allow"): 1,
+        (1, "a.com", "allow"): 2,
         (None, "b.com/", "block"): 1,
         (2, None, "block"): 1,
         (3, None, "block"): 1,
     }
 
 
+def test_pages_without_an_id_that_differ_only_in_their_query_each_get_a_row(cramped):
+    pages = [(None, f"x://a.com/search?q={number}") for number in range(300)]
+    result = judged(cramped, pages, [("com", "/", "allow"), ("a.com", "/s", "block")])
+    assert bag(result) == {(None, "a.com", "/search", "a.com/s", "block"): 300}
+
+
 @pytest.mark.parametrize("pages", [[], [(1, "x://a/b")]])
 def test_empty_tables(spark, pages):
     assert tuples(judged(spark, pages, [])) == [(1, "a", "/b", None, "allow")] * len(pages)
