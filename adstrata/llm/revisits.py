@@ -17,6 +17,9 @@ from adstrata.session import write_out
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 FULL_RESPONSE, NOT_MODIFIED = 200, 304
 
+# The fields by which a record says that it holds only part of a body.
+PARTIAL_FIELDS = ("warc-truncated", "warc-segment-number")
+
 # The headers that a 304 response may update (RFC 9110, 15.4.5). None of them describes the body.
 PERMITTED_HEADERS = (
     "cache-control",
@@ -37,8 +40,9 @@ def resolve_revisits(
     """Resolve every revisit among `records`, as `read_warc` returns them.
 
     Returns record_id, url, canonical_url, fetched_at, outcome, response_id, response_fetched_at,
-    http_headers and payload. The response is the latest intact one with status 200 that was fetched
-    strictly earlier under the same canonical URL; a tie goes to the greater record_id. Outcomes:
+    http_headers and payload. The response is the latest full one that was fetched strictly earlier
+    under the same canonical URL; a tie goes to the greater record_id. A full response is intact,
+    has the status 200 and is neither truncated nor a segment. Outcomes:
 
     - `resolved`: the payload is the response's, and so are the headers, but for the permitted ones
       that the revisit brings. Both are null with every other outcome.
@@ -46,7 +50,7 @@ def resolve_revisits(
     - `other_profile`: neither its profile nor, without one, a status of 304 says "not modified".
     - `no_response`: there is no such response.
     - `mismatch`: the entity tags differ, or without two of those the modification dates, or the
-      payload digests. No older response is tried.
+      payload digests, if those have one algorithm and encoding. No older response is tried.
     - `unverified`: the two have none of these in common.
 
     Repeated revisits each get a row, and repeated responses change nothing. A null payload is
@@ -56,6 +60,7 @@ def resolve_revisits(
     payload_key = F.unhex(F.sha2(payload, 256)).alias("payload_key")
     is_revisit = F.col("record_type") == "revisit"
     is_response = (F.col("record_type") == "response") & (F.col("status") == FULL_RESPONSE)
+    is_partial = F.exists("warc_headers", lambda each: F.lower(each["name"]).isin(*PARTIAL_FIELDS))
     usable = F.col("intact") & (F.col("url") != "") & F.isnotnull("fetched_at")
     profile = header(F.col("warc_headers"), "WARC-Profile").endswith(NOT_MODIFIED_PROFILE)
     capture = F.struct(
@@ -69,7 +74,7 @@ def resolve_revisits(
         header(F.col("warc_headers"), "WARC-Payload-Digest").alias("digest"),
         payload_key,
     )
-    relevant = records.where(is_revisit | (is_response & usable))
+    relevant = records.where(is_revisit | (is_response & usable & ~is_partial.eqNullSafe(True)))
     captures = write_out(relevant.select(is_revisit.alias("is_revisit"), capture.alias("capture")))
     judged = write_out(_judge(_with_latest_response(captures), permitted_headers))
 
@@ -165,7 +170,14 @@ def _validators_agree(revisit: Column, response: Column) -> Column:
 
     same_tag = entity_tag(revisit) == entity_tag(response)
     same_version = F.coalesce(same_tag, modified(revisit) == modified(response))
-    return F.least(same_version, revisit["digest"] == response["digest"])
+    return F.least(same_version, _digests_agree(revisit["digest"], response["digest"]))
+
+
+def _digests_agree(*digests: Column) -> Column:
+    """Null unless both name the same algorithm and, to judge by their length, are encoded alike."""
+    first, second = (F.translate(F.lower(digest), "-=", "") for digest in digests)
+    same_algorithm = F.substring_index(first, ":", 1) == F.substring_index(second, ":", 1)
+    return F.when(same_algorithm & (F.length(first) == F.length(second)), first == second)
 
 
 def _merge_headers(stored: Column, offered: Column, permitted: tuple[str, ...]) -> Column:

@@ -6,7 +6,9 @@ Headers are arrays of (name, value), which keeps their order, spelling and repea
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,6 +22,7 @@ from adstrata.llm.columns import let
 LINE_END = "\r\n"
 MAGIC = b"WARC/"
 BATCH_BYTES = 2 << 20
+LOOKAHEAD_BYTES = 128 << 20
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.I | re.M)
@@ -30,18 +33,24 @@ _FRAME_TYPE = pa.struct(
 )
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, lookahead_bytes: int = LOOKAHEAD_BYTES) -> DataFrame:
     """Read plain or gzipped archives as a stream, so that a task holds records and never a file.
 
     Returns file, record_id, record_type, url, fetched_at, warc_headers, status_line, status,
     http_headers, payload and intact. The payload is the HTTP body as it was sent, or the whole
     block of a record that holds no HTTP. What is missing or unreadable is null. A record that is
     cut short or has a wrong length, and any text that is no record, is returned as not `intact`.
+    The records after it are read as usual.
+
+    A payload may hold a line that starts like a record. It is read across that line if its declared
+    end lies within `lookahead_bytes` and, in a plain archive, within the same split of the file.
+    Otherwise it counts as cut short there.
     """
     fragments = spark.read.text(path, lineSep="\n" + MAGIC.decode()).select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
     )
-    frames = map_batches(fragments, _frame_batches, _FRAME_SCHEMA)
+    cut = partial(_frame_batches, lookahead_bytes=lookahead_bytes)
+    frames = map_batches(fragments, cut, _FRAME_SCHEMA)
     # Filters stop at a generator. Through a plain column, each would parse the headers again.
     once = F.explode(F.array(_parse_headers(F.col("warc_head"))))
     parsed = frames.withColumn("warc_headers", once)
@@ -110,7 +119,7 @@ def _parse_headers(head: Column) -> Column:
     return F.transform(lines, lambda line: let(F.split(line, ":", 2), field))
 
 
-def _frame_batches(batches: Batches) -> Batches:
+def _frame_batches(batches: Batches, lookahead_bytes: int) -> Batches:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     frames, size = [], 0
     for (file, split_start), split in groupby(rows, itemgetter(0, 1)):
@@ -118,7 +127,7 @@ def _frame_batches(batches: Batches) -> Batches:
             MAGIC + fragment if split_start or number else fragment
             for number, (_, _, fragment) in enumerate(split)
         )
-        for warc_head, http_head, payload, intact in _frames(fragments):
+        for warc_head, http_head, payload, intact in _frames(fragments, lookahead_bytes):
             frames.append((file, warc_head, http_head, payload, intact))
             size += len(warc_head) + len(payload)
             if size >= BATCH_BYTES:
@@ -127,18 +136,18 @@ def _frame_batches(batches: Batches) -> Batches:
     yield pa.RecordBatch.from_struct_array(pa.array(frames, _FRAME_TYPE))
 
 
-def _frames(fragments: Iterator[bytes]) -> Iterator[tuple[str, str | None, bytes, bool]]:
+def _frames(
+    fragments: Iterator[bytes], lookahead_bytes: int
+) -> Iterator[tuple[str, str | None, bytes, bool]]:
     """Cut records by their declared length, as a payload may itself hold what looks like one."""
-    for fragment in fragments:
+    ahead = deque()
+    while (fragment := ahead.popleft() if ahead else next(fragments, None)) is not None:
         head, rest = _split_head(fragment)
         declared = _CONTENT_LENGTH.search(head) if head.startswith(MAGIC) else None
         length = int(declared[1]) if declared else len(rest)
-        parts, missing = [rest], length - len(rest)
-        while missing > 0 and (more := next(fragments, None)):
-            parts.append(more)
-            missing -= 1 + len(more)
-        rest = b"\n".join(parts)
-        intact = bool(declared) and missing <= 0 and not rest[length:].strip()
+        if 0 < length - len(rest) <= lookahead_bytes:
+            rest = b"\n".join([rest, *_continuation(length - len(rest), ahead, fragments)])
+        intact = bool(declared) and len(rest) >= length and not rest[length:].strip()
         http_head, payload = None, rest[:length]
         if payload and _HOLDS_HTTP.search(head):
             http_bytes, payload = _split_head(payload)
@@ -146,6 +155,21 @@ def _frames(fragments: Iterator[bytes]) -> Iterator[tuple[str, str | None, bytes
         yield head.decode(errors="replace"), http_head, payload, intact
 
 
+def _continuation(missing: int, ahead: deque[bytes], fragments: Iterator[bytes]) -> list[bytes]:
+    """Take the fragments that hold a record's `missing` bytes, if it then ends where one does.
+
+    Otherwise its length is wrong, and all that were looked at stay `ahead`, to be read as records.
+    """
+    taken = []
+    while missing > 0 and (more := ahead.popleft() if ahead else next(fragments, None)):
+        taken.append(more)
+        missing -= 1 + len(more)
+    if missing == 0 or (missing < 0 and not taken[-1][missing:].strip()):
+        return taken
+    ahead.extendleft(reversed(taken))
+    return []
+
+
 def _split_head(data: bytes) -> tuple[bytes, bytes]:
     head, *rest = _BLANK_LINE.split(data, maxsplit=1)
     return head, b"".join(rest)

@@ -45,9 +45,9 @@ def revisit(name, url, seconds, *headers, fields=(PROFILES + "server-not-modifie
 
 @pytest.fixture
 def archive(cramped, tmp_path):
-    def read(*records: bytes):
+    def read(*records: bytes, **options):
         (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records or [b""])))
-        return read_warc(cramped, str(tmp_path / "crawl.warc.gz"))
+        return read_warc(cramped, str(tmp_path / "crawl.warc.gz"), **options)
 
     return read
 
@@ -83,6 +83,26 @@ def test_damage_is_reported_and_spares_the_other_records(archive):
     assert [intact for (intact,) in tuples(records, "intact")] == [0, 1, 0, 0, 1, 0]
 
 
+@pytest.mark.parametrize("declared", [60, 400, 10**6, 10**17])
+def test_a_length_that_is_too_great_swallows_no_later_record(archive, declared):
+    wrong = record("resource", "wrong", "http://a/", 0, b"short")
+    wrong = wrong.replace(b"Length: 5", b"Length: %d" % declared)
+    nested = response("nested", "http://a/", 0, body=b"\n" + response("inner", "http://a/", 0))
+    records = archive(wrong, response("a", "http://a/", 0), wrong, nested, response("b", None, 0))
+    assert tuples(records, "record_id", "intact") == [
+        (name, name != "wrong") for name in ("wrong", "a", "wrong", "nested", "b")
+    ]
+
+
+def test_only_a_record_that_holds_a_look_alike_needs_the_lookahead(archive):
+    plain = response("plain", "http://a/", 0, body=b"x" * 500)
+    tricky = response("tricky", "http://a/", 0, body=b"x\nWARC/" + b"x" * 500)
+    records = archive(plain, tricky, plain, lookahead_bytes=100)
+    assert tuples(records, "record_id", "intact") == [
+        (name, name == "plain") for name in ("plain", "tricky", None, "plain")
+    ]
+
+
 def test_a_plain_archive_is_read_in_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3_001)
@@ -105,6 +125,30 @@ def test_canonical_urls(spark):
     assert dict(tuples(urls.select("url", canonical_url(F.col("url"))))) == expected
 
 
+@pytest.mark.parametrize("field", ["WARC-Truncated: length", "warc-segment-number: 1"])
+def test_a_response_with_part_of_its_body_restores_nothing(archive, field):
+    records = archive(
+        response("whole", "http://a/", 0, 'ETag: "1"'),
+        response("part", "http://a/", 1, 'ETag: "1"', body=b"pa", fields=[field]),
+        revisit("again", "http://a/", 2, 'ETag: "1"'),
+    )
+    assert tuples(resolve_revisits(records), "response_id", "payload") == [("whole", b"page")]
+
+
+def test_digests_are_compared_only_if_they_are_of_one_kind(archive):
+    outcomes = {
+        "SHA1:abcd": "resolved",
+        "sha-1:ABCD": "resolved",
+        "sha1:ABCE": "mismatch",
+        "sha1:00ff00": "unverified",
+        "md5:ABCD": "unverified",
+    }
+    stored = response("first", "http://a/", 0, fields=["WARC-Payload-Digest: sha1:ABCD"])
+    visits = (revisit(d, "http://a/", 1, fields=[f"WARC-Payload-Digest: {d}"]) for d in outcomes)
+    resolved = resolve_revisits(archive(stored, *visits))
+    assert dict(tuples(resolved, "record_id", "outcome")) == outcomes
+
+
 def test_every_outcome(archive):
     tag, date, digest = 'ETag: "1"', "Last-Modified: Monday", "WARC-Payload-Digest: sha1:"
     records = archive(
