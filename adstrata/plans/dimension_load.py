@@ -81,7 +81,8 @@ def load_history(
     """Merge the `runs`, by default all, that the history lacks. Each counts as one load.
 
     Old versions are closed and their successors added in one commit. If a run that was merged
-    has grown since, the history is first wound back to that run's start.
+    has grown since, the history is first wound back to that run's start. Of the current versions,
+    only the buckets that the runs can change are rewritten.
     """
     table = warehouse.open(model.table)
     snapshots = conform(backfill_columns(snapshots, model.source.schema), model.source.schema)
@@ -96,7 +97,7 @@ def load_history(
         # load added them, and there is no winding back short of the beginning.
         pending = runs
     start = pending.started_at
-    partitions = current_partitions(table) + closed_since(table, start)
+    partitions = _current_at_stake(table, snapshots, model, pending) + closed_since(table, start)
     known = table.read(partitions).where(F.col("effective_from") < instant_at(start))
     merged = _merge(known.where(~closed_before(start)), snapshots, model, runs, pending)
     table.replace(
@@ -107,6 +108,22 @@ def load_history(
     )
 
 
+def _current_at_stake(
+    history: Table, snapshots: DataFrame, model: HistoryModel, pending: RunCalendar
+) -> list[str]:
+    """The partitions of current versions that hold an id of the pending runs.
+
+    All are at stake if the load undoes later runs, or if its rule offers earlier runs' ids again.
+    """
+    spark, current = snapshots.sparkSession, current_partitions(history)
+    undoes_later_runs = pending.ended_at < history.progress.get("through", pending.ended_at)
+    if not current or undoes_later_runs or model.rule is MergeRule.CLOSE_ON_CHANGE:
+        return current
+    fetched = F.col(EXTRACTED).between(instant_at(pending.started_at), instant_at(pending.ended_at))
+    (buckets,) = snapshots.where(fetched).agg(F.collect_set(bucket_of(spark))).first()
+    return touched(spark, current, buckets)
+
+
 def closed_since(history: Table, start: int) -> list[str]:
     """The partitions of closed versions that snapshots from `start` on can change, if late."""
     if start > history.progress.get("through", start - 1):

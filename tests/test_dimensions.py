@@ -24,6 +24,7 @@ from adstrata.plans.dimension_models import (
     DimensionModel,
     HistoryModel,
     MergeRule,
+    current_partitions,
 )
 from adstrata.plans.dimensions import read_history
 from adstrata.plans.hierarchy import Hierarchy
@@ -174,6 +175,21 @@ def test_a_load_does_not_rewrite_closed_versions(warehouse):
     assert closed in warehouse.table("creative_history").folders()
 
 
+@pytest.mark.parametrize("rule", [MergeRule.OPEN_ON_CHANGE, MergeRule.CLOSE_ALWAYS])
+@pytest.mark.parametrize("fetched", [2 * HOUR, HOUR + 1], ids=["new", "late"])
+def test_a_history_load_rewrites_only_the_buckets_of_its_ids(warehouse, rule, fetched):
+    model = CONVERSION_HISTORY.under(rule)
+    rows = [snapshot(0, str(key), name="A") for key in range(60)] + [snapshot(HOUR, "7", name="B")]
+    load(warehouse, rows, model)
+    table = warehouse.table(model.name)
+    before = set(table.folders(current_partitions(table)))
+    rows.append(snapshot(fetched, "7", name="C"))
+    load(warehouse, rows, model)
+    assert len(before) == 8 and len(before - set(warehouse.table(model.name).folders())) == 1
+    expected = brute_force.merge_runs(brute_force.split_runs(rows), model)
+    assert bag(warehouse.read(model.name), *VERSION) == Counter(expected)
+
+
 def test_reading_a_history(spark, source):
     rows = [snapshot(run * HOUR, "1", name=name) for run, name in enumerate("ABA")]
     write_raw(source, CUSTOM_CONVERSIONS, [*rows, snapshot(2 * HOUR, "2", name="C")])
