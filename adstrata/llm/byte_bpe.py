@@ -214,10 +214,11 @@ def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     visible = (data > ord(" ")) & (data <= ord("~"))
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    is_cut[1:-1] |= letter[:-1] & visible[1:] & ~letter[1:]
     text_starts = np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_starts] = True
+    visible_next_in_text = visible[2:] & ~is_cut[2:-1]
+    is_cut[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | visible_next_in_text)
+    is_cut[1:-1] |= letter[:-1] & visible[1:] & ~letter[1:]
     cuts = np.flatnonzero(is_cut)
     return _cut(data, cuts), np.searchsorted(cuts, text_starts)

@@ -55,6 +55,13 @@ def test_every_code_point_splits_as_in_the_library():
     assert_encodes_alike({**{bytes([byte]): byte for byte in range(256)}, b"'s": 256}, texts)
 
 
+def test_trailing_white_space_does_not_depend_on_the_next_text():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"  ", b"\n ", b"    "]
+    random = Random(2)
+    texts = ["".join(random.choices("   \na.", k=random.randrange(7))) for _ in range(2_000)]
+    assert_encodes_alike({token: rank for rank, token in enumerate(tokens)}, ["a  ", "b", *texts])
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_joins_are_exact_whatever_the_order_of_the_ranks(seed):
     random = Random(seed)
