@@ -30,10 +30,6 @@ ACTION_FIGURES = {
 _STRING = r'"((?:[^"\\]++|\\.)*+)"?'
 _NUMBER = r"(?<![0-9])(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
 
-# What the typed pass cannot be trusted with: a type that is no string, a key that may be spelt with
-# escapes, and the keyword with which a text could imitate the end of the wrapper.
-_UNUSUAL_ARRAY = r'"action_type"\s*+:\s*+[^"]|\\u00[5-7]|true'
-
 
 def parse_document(text: Column | str, data_type: str) -> Column:
     """Parse text that is one well-formed JSON value of `data_type`, and nothing more.
@@ -92,6 +88,17 @@ def id_list(text: Column | str) -> Column:
     return F.coalesce(F.array_distinct(ids), F.array())
 
 
+def _is_unusual(text: Column) -> Column:
+    """Whether an array has something that the typed pass cannot be trusted with.
+
+    That is a type that is no string, a key that may be spelt with escapes, or the keyword with
+    which a text could imitate the end of the wrapper. Each is searched for on its own: a pattern
+    that starts with fixed text skips ahead, while alternatives are all tried at every character.
+    """
+    patterns = (r'"action_type"\s*+:\s*+[^"]', r"\\u00[5-7]", "true")
+    return reduce(or_, map(text.rlike, patterns))
+
+
 def action_elements(text: Column | str, figures: Iterable[str] = ACTION_FIGURES) -> Column:
     """The entries of an action array as structs of text: `action_type` and the `figures`.
 
@@ -105,7 +112,7 @@ def action_elements(text: Column | str, figures: Iterable[str] = ACTION_FIGURES)
         return F.struct(*(_scalar_text(members[f":{key}"]).alias(key) for key in keys))
 
     element = f"struct<{','.join(f'`{key}`:string' for key in keys)}>"
-    typed = F.when(~text.rlike(_UNUSUAL_ARRAY), parse_document(text, f"array<{element}>"))
+    typed = F.when(~_is_unusual(text), parse_document(text, f"array<{element}>"))
     objects = F.transform(_entries(text), lambda entry: _parse_entry(entry, keys))
     return F.coalesce(typed, F.transform(objects, unmarked))
 

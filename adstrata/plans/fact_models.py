@@ -72,6 +72,9 @@ class Content(NamedTuple):
         return self._flatten(insights).withColumns({"row_hash": row_hash(self.grain), **stamps})
 
     def _flatten(self, insights: DataFrame) -> DataFrame:
+        """Rows without the list are dropped at the scan, before they are restated or shuffled."""
+        if self.list_column:
+            insights = insights.where(F.isnotnull(self.list_column))
         match self.shape:
             case Shape.ACTIONS:
                 return explode_actions(insights, self.list_column)

@@ -16,7 +16,7 @@ from adstrata.operators.runs import EXTRACTED
 from adstrata.operators.schema import backfill_columns
 from adstrata.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, sum_within
 from adstrata.plans.fact_load import load_facts
-from adstrata.plans.fact_models import AD_REPORT
+from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS
 from adstrata.reports.config import ReportConfig
 from adstrata.reports.publish import build_report
 from adstrata.sources.insights import Insights
@@ -81,6 +81,14 @@ def test_only_the_needed_columns_and_times_are_read(spark, odd_source, plan):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_time_extracted", text)
 
 
+@pytest.mark.parametrize("name", ["ad_report_conversions", "region_report_conversions"])
+def test_rows_without_the_list_are_dropped_at_the_scan(large, odd_source, plan, name):
+    model = FACT_MODELS[name]
+    standing = Insights.read(large, odd_source, model.source).standing()
+    text = plan(model.content.rows(standing, NOW))
+    assert re.search(r"PushedFilters: .*IsNotNull\(conversions\)", text)
+
+
 def test_a_report_does_not_read_the_levels_that_it_does_not_show(spark, odd_source, plan):
     text = plan(build_report(spark, odd_source, ReportConfig.bundled("taxonomy_report"), NOW))
     assert set(re.findall(r"(\w+)\.parquet", text)) == {"insights_ad", "ads", "adsets", "campaigns"}
