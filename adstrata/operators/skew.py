@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ HOT_KEY_ROWS = 1_000_000
 # No further key can hold more than one in this many rows.
 MAX_HOT_KEYS = 10_000
 
+# The session setting for how many rows go to a task that will widen them, and its default.
+TASK_ROWS_SETTING = "spark.adstrata.taskRows"
+TASK_ROWS = 200_000
+
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The hashes of the values of `key`, null included, that have too many rows for one task."""
@@ -23,13 +28,33 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
     return [hashed for hashed, _ in crowded.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
 
 
+def divide_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Shuffle by `key` into enough tasks for `row_count` rows, however few bytes those take.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, which is far too generous
+    for narrow rows that a join then widens. It leaves a stated number of tasks alone. Divide both
+    sides of that join with the same `row_count`, or one of them is shuffled again.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    if tasks < 2:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+
+
 def sum_within(
-    rows: DataFrame, key: str, by: Sequence[str], figures: Sequence[str], hot: Sequence[int]
+    rows: DataFrame,
+    key: str,
+    by: Sequence[str],
+    figures: Sequence[str],
+    hot: Sequence[int],
+    row_count: int = 0,
 ) -> DataFrame:
     """Sum `figures` by `by` and `key`, and leave the sums partitioned by `key` alone.
 
     A join on `key` then needs no further shuffle. Spark cannot sum partially before such a shuffle,
     so the rows of the `hot` keys are summed apart first. Which keys those are changes no result.
+    With a `row_count`, the tasks are sized as `divide_by` does.
     """
 
     def summed(part: DataFrame) -> DataFrame:
@@ -39,4 +64,4 @@ def sum_within(
     if hot:
         is_hot = F.xxhash64(key).isin(list(hot))
         rows = rows.where(~is_hot).union(summed(rows.where(is_hot)))
-    return summed(rows.repartition(key))
+    return summed(divide_by(rows, key, row_count))

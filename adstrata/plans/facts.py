@@ -100,6 +100,9 @@ class Facts(Protocol):
     def hot_keys(self, key: str) -> list[int]:
         """The hashes of the values of `key` that may have too many facts for one task."""
 
+    def at_most(self) -> int:
+        """A bound on the rows of `base`, found without working them out."""
+
 
 @dataclass(frozen=True)
 class ExtractFacts(Facts):
@@ -166,6 +169,9 @@ class ExtractFacts(Facts):
         """Replaced rows count too, so that this reads one column and restates nothing."""
         return hot_keys(self.insights.keyed, key)
 
+    def at_most(self) -> int:
+        return self.insights.runs.valid_rows
+
 
 @dataclass(frozen=True)
 class StoredFacts(Facts):
@@ -244,6 +250,9 @@ class StoredFacts(Facts):
     def hot_keys(self, key: str) -> list[int]:
         return hot_keys(self.base(), key)
 
+    def at_most(self) -> int:
+        return self.base().count()
+
 
 def _restricted(rows: DataFrame, since: date | None, keys: DataFrame | None) -> DataFrame:
     rows = filter_since(rows, since)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.dates import wall_clock
 from adstrata.operators.filters import filter_accounts, filter_pattern
 from adstrata.operators.joins import broadcast_if_small
-from adstrata.operators.skew import sum_within
+from adstrata.operators.skew import divide_by, sum_within
 from adstrata.plans.facts import DELIVERY, Facts, Freshness
 from adstrata.plans.hierarchy import Hierarchy, name_categories
 from adstrata.reports.config import ReportConfig
@@ -39,7 +39,8 @@ def ad_days(facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datet
     Whatever depends only on the ad is worked out once per ad. Filters on such fields reach the
     facts before these are parsed or shuffled. Standing facts have about one row per ad and day, so
     they are shuffled just once, by ad, which serves the sums, the join and a report by ad alike.
-    An ad with too many rows for one task is down to one per day before that.
+    An ad with too many rows for one task is down to one per day before that. The tasks grow
+    in number with the facts, because each holds its ad days with all the texts of their ads.
     """
     constants = _constants(config, facts.freshness(), "frequency", "reach", "conversions")
     ads = hierarchy.ads_with_creatives.withColumns(
@@ -49,8 +50,10 @@ def ad_days(facts: Facts, hierarchy: Hierarchy, config: ReportConfig, now: datet
         }
     )
     rows = _of_wanted_ads(facts, ads, config).addends(["date", "ad_id"], DELIVERY, config.events)
-    days = sum_within(rows, "ad_id", ["date"], [*DELIVERY, *config.events], facts.hot_keys("ad_id"))
-    return days.withColumnRenamed("spend", "cost").join(ads, "ad_id", "left").withColumns(constants)
+    hot, row_count = facts.hot_keys("ad_id"), facts.at_most()
+    days = sum_within(rows, "ad_id", ["date"], [*DELIVERY, *config.events], hot, row_count)
+    named = days.join(divide_by(ads, "ad_id", row_count), "ad_id", "left")
+    return named.withColumnRenamed("spend", "cost").withColumns(constants)
 
 
 def _of_wanted_ads(facts: Facts, ads: DataFrame, config: ReportConfig) -> Facts:
@@ -74,14 +77,15 @@ def campaign_months(
     Events are totalled per month and campaign, whatever the account. `account_id` is the one in
     the facts, but `account_name` is that of the campaign's account.
     """
-    figures = [*DELIVERY, "reach", "frequency"]
+    figures, row_count = [*DELIVERY, "reach", "frequency"], facts.at_most()
     rows = facts.totals(["date", "campaign_id", "account_id"], figures, config.events)
     month = Window.partitionBy("campaign_id", "date")
     events = {name: F.sum(name).over(month) for name in config.events}
-    rows = rows.repartition("campaign_id").withColumns(events).withColumnRenamed("spend", "cost")
+    rows = divide_by(rows, "campaign_id", row_count)
+    rows = rows.withColumns(events).withColumnRenamed("spend", "cost")
     campaigns = hierarchy.campaigns.select("campaign_id", "campaign_name", "account_name")
     freshness = facts.freshness()._replace(loaded_at=now)
-    named = rows.join(campaigns, "campaign_id", "left")
+    named = rows.join(divide_by(campaigns, "campaign_id", row_count), "campaign_id", "left")
     return named.withColumns(_constants(config, freshness, "conversions"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,13 @@ from adstrata.operators.schema import backfill_columns
 from adstrata.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, sum_within
 from adstrata.plans.fact_load import load_facts
 from adstrata.plans.fact_models import AD_REPORT, FACT_MODELS
+from adstrata.plans.hierarchy import Hierarchy
 from adstrata.reports.config import ReportConfig
 from adstrata.reports.publish import build_report
 from adstrata.sources.insights import Insights
-from adstrata.sources.raw import INSIGHTS_AD
+from adstrata.sources.raw import ADS, CAMPAIGNS, INSIGHTS_AD
 from adstrata.sources.tables import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, insight, snapshot, write_raw
 
 SHUFFLE_PARTITIONS = 32
 DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas"
@@ -128,6 +130,38 @@ def test_facts_are_shuffled_once_on_their_way_to_the_hierarchy(spark, odd_source
     assert len(shuffles(steps_from_scan(rollup, capsys))) == 2
 
 
+@pytest.mark.parametrize("stored", [False, True])
+@pytest.mark.parametrize(
+    ("name", "model", "entities"),
+    [
+        ("ad_performance_report", AD_REPORT, ADS),
+        ("campaign_performance_report", FACT_MODELS["monthly_campaign_report"], CAMPAIGNS),
+    ],
+)
+def test_no_task_holds_more_than_its_share_of_a_report(
+    spark, source, warehouse, name, model, entities, stored
+):
+    ids = [str(number) for number in range(2_000)]
+    rows = [insight(0, "1", "2025-04-01", ad_id=n, campaign_id=n, spend=n) for n in ids]
+    write_raw(source, model.source, rows)
+    write_raw(source, entities, [snapshot(0, n, name=f"Name {n}") for n in ids])
+    if stored:
+        models = [FACT_MODELS[model.name + end] for end in ("", "_actions", "_action_values")]
+        load_facts(Insights.read(spark, source, model.source), models, warehouse, NOW)
+
+    def report(session: SparkSession) -> DataFrame:
+        config, hierarchy = ReportConfig.bundled(name), Hierarchy(session, source, optional=True)
+        return build_report(session, warehouse.path if stored else source, config, NOW, hierarchy)
+
+    session = spark.newSession()
+    session.conf.set("spark.adstrata.taskRows", 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    divided = report(session).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(divided["task"].to_pylist()).values()) < 150
+    assert divided.num_rows == len(ids)
+    assert_same_rows(divided.drop_columns("task"), report(spark).toArrow())
+
+
 def test_spend_and_values_are_restated_together(spark, odd_source, plan):
     config = ReportConfig.bundled("campaign_performance_report")
     report = build_report(spark, odd_source, config, NOW)
